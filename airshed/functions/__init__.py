@@ -1 +1,5 @@
-"""Column expressions, usable in batch and streaming queries alike."""
+"""Column expressions, usable in batch and streaming queries alike.
+
+The larger ones are written as SQL text over column names. Every `Column` operation is a call into the JVM, and
+hundreds of them would take longer than a small batch does.
+"""

@@ -30,34 +30,30 @@ LEGACY_CARD_DECIMALS = {
 
 # `format_number` stops at the digits that identify a double. Between these sizes the decimals shown may lie
 # beyond those digits while the whole part still fits a BIGINT, so the two parts are printed separately.
-_LONG_NUMBERS = (2.0**40, 2.0**63)
+_IS_LONG = "{size} >= pow(2, 40) AND {size} < pow(2, 63)"
 
 
-def fixed_decimals(value: Column, decimals: int, signed: bool = False) -> Column:
-    """Text with a fixed number of decimals and no thousands separator.
+def fixed_decimals(name: str, decimals: int, signed: bool = False) -> Column:
+    """The named column as text with a fixed number of decimals and no thousands separator.
 
     The exact binary value is rounded, ties to even: 26.25 gives `26.2` and 2.675 gives `2.67`, where
     `format_string` would round both up. Small negative values keep their sign (`-0.0`), and infinities
     read `inf` and `-inf`. With `signed`, other values start with `+`.
     """
-    value = value.cast("double")
-    size = F.abs(value)
+    value = f"double({name})" if decimals else f"rint({name})"
+    size = f"abs({value})"
     digits = "0." + "0" * decimals if decimals else "0"
     plus = "+" if signed else ""
-    sign = F.when(value < 0, "-").otherwise(plus)
-
-    def formatted(number: Column, pattern: str) -> Column:
-        return F.call_function("format_number", number, F.lit(pattern))
-
-    in_parts = size.cast("bigint") + formatted(size % 1, digits).cast(f"decimal({decimals + 1}, {decimals})")
-    return (
-        F.when(F.isnan(value), plus + "nan")
-        .when(size == float("inf"), F.concat(sign, F.lit("inf")))
-        .when((size >= _LONG_NUMBERS[0]) & (size < _LONG_NUMBERS[1]), F.concat(sign, in_parts.cast("string")))
-        .otherwise(formatted(value, f"{plus}{digits};-{digits}"))
-    )
+    sign = f"if({value} < 0, '-', '{plus}')"
+    fraction = f"CAST(format_number({size} % 1, '{digits}') AS DECIMAL({decimals + 1}, {decimals}))"
+    return F.expr(f"""
+        CASE WHEN isnan({value}) THEN '{plus}nan'
+             WHEN {size} = double('inf') THEN {sign} || 'inf'
+             WHEN {_IS_LONG.format(size=size)} THEN {sign} || string(bigint({size}) + {fraction})
+             ELSE format_number({value}, '{plus}{digits};-{digits}')
+        END""")
 
 
 def format_metrics(decimals: Mapping[str, int]) -> list[Column]:
     """Each named measurement as text, under its own name."""
-    return [fixed_decimals(F.col(name), places).alias(name) for name, places in decimals.items()]
+    return [fixed_decimals(name, places).alias(name) for name, places in decimals.items()]

@@ -3,10 +3,11 @@
 `from_json` on its own accepts text after the first value, returns the start of a document that was cut off,
 reads the quoted word "Infinity" as a number, and loses a whole list over one mistyped element. These
 expressions close those gaps while staying in the JVM. Bare NaN, Infinity and -Infinity count as numbers.
+
+`text` is the name of a string column throughout.
 """
 
-import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,43 +15,43 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
 from airshed.schema import DOUBLE, STRING, record
 
-WHITE_SPACE = " \t\r\n"
-
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
+_IS_FAULTLESS = "frame.fault IS NULL AND frame.closed IS NOT NULL AND size(frame.values) <=> 1"
+
 
-def strip(text: Column) -> Column:
+def strip(text: str) -> Column:
     """`text` without spaces, tabs and line breaks at its ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.expr(_stripped(text))
 
 
-def is_one_line(text: Column) -> Column:
+def is_one_line(text: str) -> Column:
     """Whether `text` has line breaks at most at its ends."""
-    return ~_has_line_break(text) | ~_has_line_break(strip(text))
+    return F.expr(f"NOT {_has_line_break(text)} OR NOT {_has_line_break(_stripped(text))}")
 
 
-def to_one_line(text: Column) -> Column:
+def to_one_line(text: str) -> Column:
     """Valid JSON on one line. Line breaks can only stand between its tokens, so no value changes."""
-    return F.when(_has_line_break(text), F.translate(text, "\r\n", "  ")).otherwise(text)
+    return F.expr(rf"if({_has_line_break(text)}, translate({text}, '\r\n', '  '), {text})")
 
 
-def is_json(text: Column) -> Column:
+def is_json(text: str) -> Column:
     """Whether `text` is exactly one JSON value of any kind. Never null."""
-    is_plain_object = _once(_read_framed(text, record(), non_finite=False), _is_faultless)
-    return is_plain_object | _is_any_value(text)
+    is_plain_object = _with_frame(text, record(), _IS_FAULTLESS, non_finite=False)
+    return F.expr(f"{is_plain_object} OR {_is_any_value(text)}")
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
+def parse_object(text: str, schema: StructType) -> Column:
     """The fields of `schema` in `text`, or null unless `text` is exactly one JSON object.
 
     A missing or mistyped value is null and leaves the others intact. Faultless documents, which are nearly
     all, are parsed once; only the others are examined again.
     """
-    careful = F.when(strip(text).startswith("{") & _is_any_value(text), _salvage(text, schema))
-    return _once(
-        _read_framed(text, schema, non_finite=False),
-        lambda frame: F.when(_is_faultless(frame), frame["values"][0]).otherwise(careful),
-    )
+    result = f"""
+        CASE WHEN {_IS_FAULTLESS} THEN frame.values[0]
+             WHEN startswith({_stripped(text)}, '{{') AND {_is_any_value(text)} THEN {_salvaged(text, schema)}
+        END"""
+    return F.expr(_with_frame(text, schema, result, non_finite=False))
 
 
 def text_value(value: Column) -> Column:
@@ -58,42 +59,45 @@ def text_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def _has_line_break(text: Column) -> Column:
-    return text.contains("\n") | text.contains("\r")
+def blank_values(text: str) -> Column:
+    """`text` with its plain member values replaced by `0` and `""`, so that documents of one shape coincide.
+
+    Keys, types and validity stay as they are: a quote after a letter or digit can only close a string.
+    """
+    after_key = r'":(?<=\w":) ?'
+    numbers_blanked = F.regexp_replace(text, after_key + r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}])", '":0')
+    return F.regexp_replace(numbers_blanked, after_key + r'"[^"\\\x00-\x1f]*+"', '":""')
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, evaluating `value` once however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
+def _stripped(text: str) -> str:
+    return rf"btrim({text}, ' \t\r\n')"
 
 
-def _read_framed(text: Column, kind: DataType, non_finite: bool) -> Column:
-    """Parse `text` inside a frame whose end the parser reaches only after reading all of the text."""
-    return F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        record(values=ArrayType(kind), closed=BooleanType(), fault=STRING),
-        {
-            "columnNameOfCorruptRecord": "fault",
-            "allowSingleQuotes": "false",
-            "allowNonNumericNumbers": str(non_finite).lower(),
-        },
-    )
+def _has_line_break(text: str) -> str:
+    # Searching bytes is faster than searching characters.
+    return rf"(contains(binary({text}), binary('\n')) OR contains(binary({text}), binary('\r')))"
 
 
-def _is_faultless(frame: Column) -> Column:
-    return frame["fault"].isNull() & frame["closed"].isNotNull() & F.size(frame["values"]).eqNullSafe(1)
+def _with_frame(text: str, kind: DataType, result: str, non_finite: bool) -> str:
+    """Evaluate `result` on `frame`: `text`, parsed once inside an object that closes only after all of it."""
+    schema = record(values=ArrayType(kind), closed=BooleanType(), fault=STRING)
+    frame = f"""from_json(
+        concat('{{"values":[', {text}, '],"closed":true}}'), '{schema.json()}',
+        map('columnNameOfCorruptRecord', 'fault', 'allowSingleQuotes', 'false',
+            'allowNonNumericNumbers', '{str(non_finite).lower()}'))"""
+    return f"transform(array({frame}), frame -> {result})[0]"
 
 
-def _is_any_value(text: Column) -> Column:
-    misspells_infinity = F.regexp_replace(text, _STRING_LITERAL, "").rlike(r"INF|\+Infinity")
-    return _once(_read_framed(text, STRING, non_finite=True), _is_faultless) & ~misspells_infinity
+def _is_any_value(text: str) -> str:
+    misspells_infinity = rf"regexp_replace({text}, r'{_STRING_LITERAL}', '') RLIKE r'INF|\+Infinity'"
+    return f"({_with_frame(text, STRING, _IS_FAULTLESS, non_finite=True)} AND NOT {misspells_infinity})"
 
 
-def _salvage(text: Column, schema: StructType) -> Column:
+def _salvaged(text: str, schema: StructType) -> str:
     """Read a well-formed object that has mistyped values, parsing each list element on its own."""
-    number_keys = "|".join(map(re.escape, _double_fields(schema)))
-    unquoted = F.regexp_replace(text, rf'("(?:{number_keys})"\s*:\s*){_STRING_LITERAL}', "$1null")
-    return _parse_elements(F.from_json(unquoted, _with_text_elements(schema)), schema)
+    number_keys = "|".join(rf"\Q{name}\E" for name in _double_fields(schema))
+    unquoted = rf"""regexp_replace({text}, r'("(?:{number_keys})"\s*:\s*){_STRING_LITERAL}', '$1null')"""
+    return _with_parsed_elements(f"from_json({unquoted}, '{_with_text_elements(schema).json()}')", schema)
 
 
 def _double_fields(kind: DataType) -> Iterator[str]:
@@ -110,13 +114,11 @@ def _with_text_elements(kind: DataType) -> DataType:
     return ArrayType(STRING) if isinstance(kind, ArrayType) else kind
 
 
-def _parse_elements(value: Column, kind: DataType) -> Column:
+def _with_parsed_elements(value: str, kind: DataType) -> str:
     if isinstance(kind, ArrayType):
-        return F.transform(
-            value, lambda element: F.when(element.startswith("{"), F.from_json(element, kind.elementType))
-        )
-    parsed = value
-    for field in kind:
-        if _with_text_elements(field.dataType) != field.dataType:
-            parsed = parsed.withField(field.name, _parse_elements(value[field.name], field.dataType))
-    return parsed
+        element = f"if(startswith(item, '{{'), from_json(item, '{kind.elementType.json()}'), NULL)"
+        return f"transform({value}, item -> {element})"
+    if _with_text_elements(kind) == kind:
+        return value
+    fields = (f"{_with_parsed_elements(f'part.`{field.name}`', field.dataType)} AS `{field.name}`" for field in kind)
+    return f"transform(array({value}), part -> if(part IS NULL, NULL, struct({', '.join(fields)})))[0]"

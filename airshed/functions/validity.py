@@ -1,16 +1,13 @@
 """Predicates that decide which readings a job may use."""
 
-import operator
+import math
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airshed.schema import FEATURES, POLLUTANTS
 
-INFINITY = float("inf")
-
 # Physically possible values, bounds included: °C, %, hPa, m/s, %, the index, and µg/m³.
 VALID_RANGES = {
     "temp": (-90, 60),
@@ -19,31 +16,31 @@ VALID_RANGES = {
     "wind_speed": (0, 120),
     "cloudiness": (0, 100),
     "aqi": (1, 5),
-    **dict.fromkeys(POLLUTANTS, (0, INFINITY)),
+    **dict.fromkeys(POLLUTANTS, (0, math.inf)),
 }
 
 
-def all_present(values: Iterable[Column]) -> Column:
-    """Whether none of the values is null or NaN. Infinity counts as present. Never null."""
-    return reduce(operator.and_, (value.isNotNull() & ~F.isnan(value) for value in values))
+def all_present(names: Iterable[str]) -> str:
+    """A SQL condition: none of the columns or fields is null or NaN. Infinity counts as present."""
+    return "(" + " AND ".join(f"{name} IS NOT NULL AND NOT isnan({name})" for name in names) + ")"
 
 
 def has_finite_features() -> Column:
     """Whether a row can be used for training."""
-    return F.greatest(*(F.abs(F.col(name).cast("double")) for name in FEATURES)) < INFINITY
+    sizes = ", ".join(f"abs(double({name}))" for name in FEATURES)
+    return F.expr(f"greatest({sizes}) < double('inf')")
 
 
 def is_plausible() -> Column:
     """Whether a row can enter statistics: no infinite feature and no negative pollutant such as -9999."""
-    return has_finite_features() & (F.least(*POLLUTANTS) >= 0)
+    return has_finite_features() & F.expr(f"least({', '.join(POLLUTANTS)}) >= 0")
 
 
 def range_problem(name: str) -> Column:
     """`infinite`, `too_low` or `too_high` if the named measurement is outside its range, else null."""
-    value = F.col(name).cast("double")
     low, high = VALID_RANGES[name]
-    return (
-        F.when(F.abs(value) == INFINITY, "infinite")
-        .when(value < low, "too_low")
-        .when(value > high, "too_high")
-    )
+    return F.expr(f"""
+        CASE WHEN abs(double({name})) = double('inf') THEN 'infinite'
+             WHEN {name} < double('{low}') THEN 'too_low'
+             WHEN {name} > double('{high}') THEN 'too_high'
+        END""")

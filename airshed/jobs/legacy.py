@@ -20,8 +20,8 @@ from airshed.models.forest import SMALL_FOREST, Forest
 from airshed.models.scoring import prediction, with_prediction
 from airshed.models.training import train_forest
 from airshed.operators.envelopes import PROVIDER_CLOCK, first_complete_row, flatten, parse_envelopes
-from airshed.operators.responses import assemble_legacy_envelopes, with_leading_members
-from airshed.operators.series import latest
+from airshed.operators.responses import assemble_legacy_envelopes, both_endpoints, with_leading_members
+from airshed.operators.series import first_per_file, latest
 from airshed.operators.slices import Slices
 from airshed.schema import (
     DOUBLE,
@@ -69,15 +69,15 @@ def land(weather: DataFrame, air: DataFrame, folder: str) -> DataFrame:
 
     Each landed line carries its poll, station and number in front of the two sides.
     """
-    polls = materialize(assemble_legacy_envelopes(weather, air))
-    numbered = Slices(polls, ["station_id"], ["poll_epoch", "poll_id"]).running_total(polls, F.lit(1), "nth")
-    envelopes = numbered.select(
-        "poll_id",
-        "station_id",
-        (F.col("nth") - 1).alias("sequence_no"),
-        "weather_failed",
-        "air_failed",
-        "envelope",
+    polls = assemble_legacy_envelopes(weather, air)
+    # Only the keys are sorted for numbering. The bodies stay where pairing has put them.
+    keys = polls.select("poll_id", "station_id", "poll_epoch")
+    slices = Slices(both_endpoints(weather, air), ["station_id"], ["poll_epoch", "poll_id"])
+    numbers = slices.running_total(keys, F.lit(1), "nth").selectExpr("poll_id", "nth - 1 AS sequence_no")
+    envelopes = materialize(
+        polls.join(numbers, "poll_id").select(
+            "poll_id", "station_id", "sequence_no", "weather_failed", "air_failed", "envelope"
+        )
     )
     identity = {name: F.col(name) for name in ("poll_id", "station_id", "sequence_no")}
     lines = envelopes.withColumn("envelope", with_leading_members(F.col("envelope"), **identity))
@@ -140,10 +140,8 @@ def cold_start_monitor(writes: DataFrame, model_path: str, history_path: str) ->
     is_first_file = (F.col("file_name") == F.col("first_name")).alias("is_first_file")
     rows = materialize(rows.select("write_id", "air_pos", "station_id", is_first_file, *READING))
     forest = train_forest(rows.where("is_first_file"), model_path, SMALL_FOREST)
-    firsts = (F.min_by(name, "air_pos").alias(name) for name in ("station_id", "is_first_file", *READING))
     scored = (
-        rows.groupBy("write_id")
-        .agg(*firsts)
+        first_per_file(rows, ["station_id", "is_first_file", *READING], file_id="write_id")
         .withColumn("prediction", prediction(forest))
         .withColumn("prediction_int", aqi_class(F.col("prediction")))
     )
@@ -156,12 +154,13 @@ def snapshot(writes: DataFrame, forest: Forest | None) -> DataFrame:
         F.count("*").alias("points"), F.max_by(F.struct("write_id", *MEASUREMENTS), "file_name").alias("last")
     )
     last_points = stations.where(F.col("points") >= LEAST_POINTS).select("station_id", "last.*")
-    return with_prediction(last_points, forest).select(
+    scored = with_prediction(last_points, forest).withColumn("delta", residual(F.col("pred_aqi"), F.col("aqi")))
+    return scored.select(
         "station_id",
         "write_id",
         aqi_display(F.col("aqi")).alias("current_aqi"),
         aqi_display(F.col("pred_aqi")).alias("predicted_aqi"),
-        fixed_decimals(residual(F.col("pred_aqi"), F.col("aqi")), 1, signed=True).alias("delta"),
+        fixed_decimals("delta", 1, signed=True).alias("delta"),
         *format_metrics(LEGACY_CARD_DECIMALS),
     )
 

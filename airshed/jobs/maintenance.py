@@ -1,5 +1,7 @@
 """Keeping stored tables tidy and up to date."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,23 +41,21 @@ def compact_history(history: DataFrame, path: str) -> None:
 
 
 def history_growth(before: DataFrame, after_one_run: DataFrame, after: DataFrame) -> DataFrame:
-    """How collector runs have grown the history, per station.
-
-    `before` and `after_one_run` hold each station's `count` of rows at those moments; `after` is the table.
-    """
-    copies = after.groupBy("station_id", *ROW_KEY).agg(F.count("*").alias("copies"))
-    counts = copies.groupBy("station_id").agg(
-        F.sum("copies").alias("rows_after"), F.count("*").alias("distinct_rows")
-    )
+    """How collector runs have grown a history per station, from the table as it was read at three moments."""
+    moments = [
+        rows.selectExpr("station_id", f"{moment} AS moment", "1 AS copies")
+        for moment, rows in enumerate((before, after_one_run))
+    ]
+    final = after.groupBy("station_id", *ROW_KEY).count().selectExpr("station_id", "2", "count")
+    rows_at = [F.sum(F.expr(f"if(moment = {moment}, copies, 0)")) for moment in range(3)]
     return (
-        counts.join(before.withColumnRenamed("count", "start"), "station_id", "left")
-        .join(after_one_run, "station_id", "left")
-        .select(
-            "station_id",
-            F.zeroifnull("start").alias("rows_before"),
-            (F.zeroifnull("count") - F.zeroifnull("start")).alias("rows_per_run"),
-            "rows_after",
-            "distinct_rows",
+        reduce(DataFrame.union, [*moments, final])
+        .groupBy("station_id")
+        .agg(
+            rows_at[0].alias("rows_before"),
+            (rows_at[1] - rows_at[0]).alias("rows_per_run"),
+            rows_at[2].alias("rows_after"),
+            F.count_if(F.col("moment") == 2).alias("distinct_rows"),
         )
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import HOUR, hour_start, period_start
-from airshed.functions.json_text import is_json, strip
+from airshed.functions.json_text import blank_values, is_json, strip
 from airshed.functions.validity import VALID_RANGES, range_problem
 from airshed.operators.envelopes import envelope_defect, has_json_name, json_files, parse_envelopes
 from airshed.operators.responses import HTTP_OK, both_endpoints
@@ -33,7 +33,7 @@ def quarantine_files(files: DataFrame, path: str) -> DataFrame:
 
     The job fails unless the accepted and the stored rejected files add up to the input.
     """
-    is_empty = F.col("envelope").isNull() & (F.coalesce(strip(F.col("content")), F.lit("")) == "")
+    is_empty = F.col("envelope").isNull() & (F.coalesce(strip("content"), F.lit("")) == "")
     reason = F.when(~has_json_name(), "wrong_name").when(is_empty, "empty").otherwise(envelope_defect())
     tally = Observation()
     judged = parse_envelopes(files).select(*LANDED_FILES.names, reason.alias("reason"))
@@ -77,7 +77,7 @@ def endpoint_health(weather: DataFrame, air: DataFrame) -> DataFrame:
     outcome = (
         F.when(F.col("status").isNull(), "no_answer")
         .when(F.col("status") != HTTP_OK, "http_errors")
-        .when(is_json(F.col("body")), "succeeded")
+        .when(is_json("body"), "succeeded")
         .otherwise("bad_bodies")
     )
     hour = hour_start(F.col("poll_epoch")).alias("hour_start")
@@ -113,23 +113,25 @@ def field_census(weather: DataFrame, air: DataFrame) -> DataFrame:
     Bodies come in few shapes, so responses are counted by shape before the shapes are taken apart.
     """
 
-    @F.arrow_udf("string")
-    def shape(bodies: pa.Array) -> pa.Array:
-        return pa.array(map(_shape, bodies.to_pylist()), pa.string())
+    @F.arrow_udf("array<array<string>>")
+    def fields_of(bodies: pa.Array) -> pa.Array:
+        return pa.array(map(_fields, bodies.to_pylist()), pa.list_(pa.list_(pa.string())))
 
-    responses = both_endpoints(weather, air).select("endpoint", "poll_id", "poll_epoch", "body").distinct()
-    shapes = responses.groupBy("endpoint", shape("body").alias("shape")).agg(
+    logs = both_endpoints(weather, air)
+    responses = logs.select("endpoint", "poll_id", "poll_epoch", blank_values("body").alias("shape")).distinct()
+    shapes = responses.groupBy("endpoint", "shape").agg(
         F.count("*").alias("responses"),
         F.min("poll_epoch").alias("first_epoch"),
         F.max("poll_epoch").alias("last_epoch"),
     )
-    fields = shapes.withColumn("field", F.explode(F.from_json("shape", "array<array<string>>")))
-    return fields.groupBy(
-        "endpoint", F.col("field")[0].alias("path"), F.col("field")[1].alias("json_type")
-    ).agg(
-        F.sum("responses").alias("responses"),
-        F.min("first_epoch").alias("first_epoch"),
-        F.max("last_epoch").alias("last_epoch"),
+    return (
+        shapes.withColumn("field", F.explode(fields_of("shape")))
+        .groupBy("endpoint", F.col("field")[0].alias("path"), F.col("field")[1].alias("json_type"))
+        .agg(
+            F.sum("responses").alias("responses"),
+            F.min("first_epoch").alias("first_epoch"),
+            F.max("last_epoch").alias("last_epoch"),
+        )
     )
 
 
@@ -213,13 +215,13 @@ def station_freshness(history: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _shape(body: str | None) -> str | None:
-    """The distinct pairs of path and JSON type in an object, as JSON; `None` for any other body."""
+def _fields(body: str | None) -> list[tuple[str, str]]:
+    """The distinct pairs of path and JSON type in an object; none for any other body."""
     try:
         document = json.loads(body or "", parse_int=float)
-        return json.dumps(sorted(set(_scalars(document)))) if isinstance(document, dict) else None
+        return list(set(_scalars(document))) if isinstance(document, dict) else []
     except (ValueError, RecursionError):
-        return None
+        return []
 
 
 def _scalars(value: object, path: str | None = None) -> Iterator[tuple[str, str]]:

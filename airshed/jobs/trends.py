@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.aqi import is_known_class, is_poor
-from airshed.functions.clock import DAY, HOUR, MINUTE, period_start
-from airshed.operators.ranks import long_form, lower_median
+from airshed.functions.clock import DAY, HOUR, MINUTE, hour_start, period_start
+from airshed.operators.ranks import long_form, median_and_mad
 from airshed.operators.series import history_points, latest, plausible_points
 from airshed.operators.slices import Slices, join_lookup
 from airshed.operators.timeline import trailing_sums
@@ -175,24 +175,18 @@ def pollutant_spikes(history: DataFrame) -> DataFrame:
     Normal means the station's exact median and median absolute deviation, which the spikes themselves cannot
     distort. A station is judged once it has points in 24 different hours.
     """
-    point_key, key = ["file_id", "station_id", "time_epoch"], ["station_id", "pollutant"]
+    point_key = ["file_id", "station_id", "time_epoch"]
     points = materialize(plausible_points(history).select(*point_key, *POLLUTANTS))
-    values = long_form(points, point_key, POLLUTANTS, "pollutant")
-    counts = materialize(values.groupBy(*key, "value").count())
-    excess = F.col("value") - F.col("median_value")
-
-    medians = materialize(lower_median(counts, key, "median_value"))
-    deviations = join_lookup(counts, medians, key, ["value"]).withColumn("value", F.abs(excess))
-    hours = F.count_distinct(period_start(F.col("time_epoch"), HOUR))
-    judged = points.groupBy("station_id").agg(hours.alias("hours")).where(F.col("hours") >= SPIKE_LEAST_HOURS)
-    norms = materialize(
-        lower_median(deviations, [*key, "median_value"], "mad")
-        .where(F.col("mad") > 0)
-        .join(judged, "station_id", "semi")
+    judged = materialize(
+        points.groupBy("station_id")
+        .agg(F.count("*").alias("points"), F.count_distinct(hour_start(F.col("time_epoch"))).alias("hours"))
+        .where(F.col("hours") >= SPIKE_LEAST_HOURS)
     )
+    norms = materialize(median_and_mad(points, judged, POLLUTANTS, "pollutant"))
+    values = long_form(points, point_key, POLLUTANTS, "pollutant")
     return (
-        join_lookup(values, norms, key, ["file_id"])
-        .withColumn("score", excess / (MAD_TO_SIGMA * F.col("mad")))
+        join_lookup(values, norms, ["station_id", "pollutant"], ["file_id"])
+        .withColumn("score", F.try_divide(F.col("value") - F.col("median_value"), MAD_TO_SIGMA * F.col("mad")))
         .where(F.col("score") > SPIKE_SCORE)
         .select("file_id", "pollutant", "station_id", "time_epoch", "value", "median_value", "mad", "score")
     )

@@ -11,12 +11,11 @@ from airshed.schema import FEATURES
 
 def as_doubles(names: Sequence[str] = FEATURES) -> list[Column]:
     """The named columns as doubles, under their own names."""
-    return [F.col(name).cast("double").alias(name) for name in names]
+    return [F.expr(f"double({name}) AS {name}") for name in names]
 
 
 def feature_array(names: Sequence[str] = FEATURES) -> Column:
     """The features in order, unscaled. A null or NaN among them fails the job."""
-    values = [F.col(name).cast("double") for name in names]
-    features = F.array(*values)
+    features = F.array(*as_doubles(names))
     complaint = F.concat(F.lit("a feature is null or NaN: "), features.cast("string"))
-    return F.when(all_present(values), features).otherwise(F.raise_error(complaint))
+    return F.when(F.expr(all_present(names)), features).otherwise(F.raise_error(complaint))

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 # Rows walked through the trees together: few enough for the work arrays to stay in the processor's cache.
-_ROWS_PER_WALK = 256
+_ROWS_PER_WALK = 128
 
 
 class DamagedModelError(ValueError):
@@ -103,11 +103,19 @@ class Forest:
         return np.concatenate(credits) / len(self.roots)
 
     def _tested_cells(self, matrix: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        return self.tested.take(nodes) + np.arange(0, matrix.size, len(self.features))[:, None]
+        cells = _pick(self.tested, nodes)
+        cells += np.arange(0, matrix.size, len(self.features))[:, None]
+        return cells
 
     def _step(self, matrix: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        goes_left = matrix.take(self._tested_cells(matrix, nodes)) <= self.thresholds.take(nodes)
-        return self.children.take(2 * nodes + ~goes_left)
+        branches = nodes + nodes
+        branches += _pick(matrix, self._tested_cells(matrix, nodes)) > _pick(self.thresholds, nodes)
+        return _pick(self.children, branches)
+
+
+def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """`values` at flat positions that are known to be valid. Clipping them is faster than checking them."""
+    return values.take(positions, mode="clip")
 
 
 def _in_parts(matrix: np.ndarray) -> Iterator[np.ndarray]:

@@ -29,7 +29,7 @@ def prediction(forest: Forest | None, **replaced: Column) -> Column:
         matrix = feature_matrix(columns)
         return pa.array(forest.predict(matrix), mask=np.isnan(matrix).any(axis=1))
 
-    return predict_aqi(*(replaced.get(name, F.col(name)) for name in forest.features))
+    return predict_aqi(*(replaced.get(name, name) for name in forest.features))
 
 
 def contributions(forest: Forest) -> Column:

@@ -18,7 +18,7 @@ from airshed.schema import ENVELOPE, OBSERVATIONS, POLLUTANTS, READING
 POLL_CLOCK = "timestamp"
 PROVIDER_CLOCK = "weather.dt"
 
-# Where an envelope holds each weather value.
+# Where an envelope holds each weather value, and where an element of its air list holds each air value.
 WEATHER_PATHS = {
     "temp": "weather.main.temp",
     "humidity": "weather.main.humidity",
@@ -26,6 +26,9 @@ WEATHER_PATHS = {
     "wind_speed": "weather.wind.speed",
     "cloudiness": "weather.clouds.all",
 }
+AIR_PATHS = {"aqi": "main.aqi"} | {name: f"components.{name}" for name in POLLUTANTS}
+
+_IS_COMPLETE_ELEMENT = "element -> " + all_present(f"element.{path}" for path in AIR_PATHS.values())
 
 
 def has_json_name() -> Column:
@@ -40,8 +43,7 @@ def json_files(files: DataFrame) -> DataFrame:
 
 def parse_envelopes(files: DataFrame, schema: StructType = ENVELOPE) -> DataFrame:
     """Add `envelope`, the parsed `content`. It is null unless that is one JSON object on one line."""
-    content = F.col("content")
-    envelope = F.when(is_one_line(content), parse_object(content, schema))
+    envelope = F.when(is_one_line("content"), parse_object("content", schema))
     # The optimizer would copy a plain column's expression into each filter on it, and parse once per copy.
     return files.select("*", F.explode(F.array(envelope)).alias("envelope"))
 
@@ -49,7 +51,7 @@ def parse_envelopes(files: DataFrame, schema: StructType = ENVELOPE) -> DataFram
 def project_weather(envelopes: DataFrame, clock: str = POLL_CLOCK) -> DataFrame:
     """Add `time_epoch`, read from `clock`, and the five weather values."""
     paths = {"time_epoch": clock} | WEATHER_PATHS
-    return envelopes.withColumns({name: F.col(f"envelope.{path}") for name, path in paths.items()})
+    return envelopes.selectExpr("*", *(f"envelope.{path} AS {name}" for name, path in paths.items()))
 
 
 def explode_air(envelopes: DataFrame) -> DataFrame:
@@ -59,7 +61,7 @@ def explode_air(envelopes: DataFrame) -> DataFrame:
 
 def project_pollutants(elements: DataFrame) -> DataFrame:
     """Add the index and the five pollutants of `element`."""
-    return elements.withColumns(_air_values(F.col("element")))
+    return elements.selectExpr("*", *(f"element.{path} AS {name}" for name, path in AIR_PATHS.items()))
 
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str] = READING) -> DataFrame:
@@ -72,21 +74,16 @@ def air_element_count() -> Column:
     return F.array_size("envelope.air.list")
 
 
-def is_complete_element(element: Column) -> Column:
-    """Whether an element of the air list has its index and all five pollutants."""
-    return all_present(_air_values(element).values())
-
-
 def envelope_defect() -> Column:
     """Why `envelope` gives no complete row, or null if it gives one."""
-    weather = (F.col(f"envelope.{path}") for path in WEATHER_PATHS.values())
-    return (
-        F.when(F.col("envelope").isNull(), "malformed")
-        .when(F.col(f"envelope.{POLL_CLOCK}").isNull(), "no_timestamp")
-        .when(~all_present(weather), "bad_weather")
-        .when(F.coalesce(air_element_count(), F.lit(0)) == 0, "no_air")
-        .when(~F.exists("envelope.air.list", is_complete_element), "bad_air")
-    )
+    has_weather = all_present(f"envelope.{path}" for path in WEATHER_PATHS.values())
+    return F.expr(f"""
+        CASE WHEN envelope IS NULL THEN 'malformed'
+             WHEN envelope.{POLL_CLOCK} IS NULL THEN 'no_timestamp'
+             WHEN NOT {has_weather} THEN 'bad_weather'
+             WHEN coalesce(array_size(envelope.air.list), 0) = 0 THEN 'no_air'
+             WHEN NOT exists(envelope.air.list, {_IS_COMPLETE_ELEMENT}) THEN 'bad_air'
+        END""")
 
 
 def flatten(envelopes: DataFrame, clock: str = POLL_CLOCK) -> DataFrame:
@@ -96,8 +93,8 @@ def flatten(envelopes: DataFrame, clock: str = POLL_CLOCK) -> DataFrame:
 
 def first_complete_row(envelopes: DataFrame, clock: str = POLL_CLOCK) -> DataFrame:
     """Of each envelope's complete rows the first, which need not be at position 0."""
-    first = F.slice(F.filter("envelope.air.list", is_complete_element), 1, 1)
-    elements = project_weather(envelopes, clock).select("*", F.explode(first).alias("element"))
+    first = f"slice(filter(envelope.air.list, {_IS_COMPLETE_ELEMENT}), 1, 1)"
+    elements = project_weather(envelopes, clock).selectExpr("*", f"explode({first}) AS element")
     return drop_incomplete(project_pollutants(elements))
 
 
@@ -110,8 +107,3 @@ def landed_points(files: DataFrame) -> DataFrame:
     """The *point* of each landed file, its first complete row, in place of the file's content."""
     kept = [name for name in files.columns if name != "content"]
     return first_complete_row(parse_envelopes(json_files(files))).select(*kept, *READING)
-
-
-def _air_values(element: Column) -> dict[str, Column]:
-    components = element["components"]
-    return {"aqi": element["main"]["aqi"]} | {name: components[name] for name in POLLUTANTS}

@@ -1,16 +1,20 @@
-"""Exact order statistics, computed from value counts so that no task holds a whole group."""
+"""Exact order statistics, for groups of any size."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.slices import Slices
+from airshed.operators.slices import Slices, join_lookup
+from airshed.sources.workspace import materialize
+
+# A station with at most this many points has its values sorted in memory: under a megabyte per column.
+MAX_POINTS_IN_MEMORY = 100_000
 
 
 def long_form(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
     """One row per row and column, with the column's name in `name` and its content in the double `value`."""
-    values = [F.col(column).cast("double").alias(column) for column in columns]
+    values = [F.expr(f"double({column}) AS {column}") for column in columns]
     return rows.unpivot(list(keys), values, name, "value")
 
 
@@ -27,3 +31,35 @@ def lower_median(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame
     middle, last_rank = F.expr("(total + 1) DIV 2"), F.col("last_rank")
     holds_middle = (last_rank - F.col("count") < middle) & (middle <= last_rank)
     return rank_values(counts, keys).where(holds_middle).select(*keys, F.col("value").alias(name))
+
+
+def median_and_mad(points: DataFrame, stations: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Per station and column, the lower `median_value` and the lower median absolute deviation `mad`.
+
+    Both inputs should be stored. `stations` lists the stations wanted, each with its number of `points`.
+    """
+    points = join_lookup(points, stations.select("station_id", "points"), ["station_id"], ["file_id"])
+    is_large = F.col("points") > MAX_POINTS_IN_MEMORY
+    result = _median_and_mad_by_sorting(points.where(~is_large), columns, name)
+    if stations.where(is_large).isEmpty():
+        return result
+    return result.unionByName(_median_and_mad_by_ranking(points.where(is_large), columns, name))
+
+
+def _median_and_mad_by_sorting(points: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    lists = points.groupBy("station_id").agg(*(F.collect_list(column).alias(column) for column in columns))
+    middle = "int((size(series) - 1) DIV 2)"
+    return (
+        lists.unpivot("station_id", list(columns), name, "series")
+        .selectExpr("*", f"explode(array(sort_array(series)[{middle}])) AS median_value")
+        .selectExpr("*", f"sort_array(transform(series, value -> abs(value - median_value)))[{middle}] AS mad")
+        .drop("series")
+    )
+
+
+def _median_and_mad_by_ranking(points: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    key = ["station_id", name]
+    counts = materialize(long_form(points, ["station_id"], columns, name).groupBy(*key, "value").count())
+    medians = materialize(lower_median(counts, key, "median_value"))
+    deviations = join_lookup(counts, medians, key, ["value"]).withColumn("value", F.expr("abs(value - median_value)"))
+    return lower_median(deviations, [*key, "median_value"], "mad")

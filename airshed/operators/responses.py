@@ -7,6 +7,8 @@ from airshed.functions.json_text import is_json, to_one_line
 
 HTTP_OK = 200
 
+_SIDES = ("weather", "air")
+
 
 def both_endpoints(weather: DataFrame, air: DataFrame) -> DataFrame:
     """The two logs as one, told apart by `endpoint`."""
@@ -21,8 +23,8 @@ def envelope_line() -> Column:
         poll_id=F.col("poll_id"),
         station_id=F.col("station_id"),
         timestamp=F.col("time_epoch"),
-        weather=to_one_line(F.col("weather_body")),
-        air=to_one_line(F.col("air_body")),
+        weather=to_one_line("weather_body"),
+        air=to_one_line("air_body"),
     )
 
 
@@ -31,20 +33,25 @@ def assemble_envelopes(weather: DataFrame, air: DataFrame) -> DataFrame:
 
     The status is not looked at, so an error message in JSON is kept like any other answer.
     """
-    polls = _distinct_json(
-        weather.select("poll_id", "station_id", F.col("poll_epoch").alias("time_epoch"), "body"), "weather"
-    ).join(_distinct_json(air.select("poll_id", "body"), "air"), "poll_id")
+    polls = (
+        _side_by_side(weather, air)
+        .where(is_json("weather_body") & is_json("air_body"))
+        .withColumnsRenamed({"weather_station_id": "station_id", "weather_poll_epoch": "time_epoch"})
+    )
     return polls.select("poll_id", "station_id", "time_epoch", envelope_line().alias("envelope"))
 
 
 def assemble_legacy_envelopes(weather: DataFrame, air: DataFrame) -> DataFrame:
     """One `envelope` without timestamp for every poll in either log, with `{}` for a side that failed."""
-    polls = _legacy_side(weather, "weather").join(_legacy_side(air, "air"), "poll_id", "full")
-    sides = {side: F.coalesce(to_one_line(F.col(f"{side}_body")), F.lit("{}")) for side in ("weather", "air")}
+    polls = _side_by_side(weather, air)
+    for side in _SIDES:
+        succeeded = (F.col(f"{side}_status") == HTTP_OK) & is_json(f"{side}_body")
+        polls = polls.withColumn(f"{side}_body", F.when(succeeded, F.col(f"{side}_body")))
+    sides = {side: F.coalesce(to_one_line(f"{side}_body"), F.lit("{}")) for side in _SIDES}
     return polls.select(
         "poll_id",
-        F.coalesce("weather_station", "air_station").alias("station_id"),
-        F.coalesce("weather_epoch", "air_epoch").alias("poll_epoch"),
+        F.coalesce("weather_station_id", "air_station_id").alias("station_id"),
+        F.coalesce("weather_poll_epoch", "air_poll_epoch").alias("poll_epoch"),
         F.col("weather_body").isNull().alias("weather_failed"),
         F.col("air_body").isNull().alias("air_failed"),
         _object_text(**sides).alias("envelope"),
@@ -56,18 +63,17 @@ def with_leading_members(envelope: Column, **members: Column) -> Column:
     return F.concat(_open_object(members), F.lit(","), F.substr(envelope, F.lit(2)))
 
 
-def _distinct_json(log: DataFrame, side: str) -> DataFrame:
-    return log.where(is_json(F.col("body"))).distinct().withColumnRenamed("body", f"{side}_body")
-
+def _side_by_side(weather: DataFrame, air: DataFrame) -> DataFrame:
+    """One row per poll with the columns of both sides, such as `air_body`; null for a side that is missing.
 
-def _legacy_side(log: DataFrame, side: str) -> DataFrame:
-    succeeded = (F.col("status") == HTTP_OK) & is_json(F.col("body"))
-    return log.select(
-        "poll_id",
-        F.col("station_id").alias(f"{side}_station"),
-        F.col("poll_epoch").alias(f"{side}_epoch"),
-        F.when(succeeded, F.col("body")).alias(f"{side}_body"),
-    ).distinct()
+    This is a full join that also drops repeats, in a single shuffle.
+    """
+    columns = (
+        F.expr(f"first({name}) FILTER (WHERE endpoint = '{side}') IGNORE NULLS AS {side}_{name}")
+        for side in _SIDES
+        for name in ("station_id", "poll_epoch", "status", "body")
+    )
+    return both_endpoints(weather, air).groupBy("poll_id").agg(*columns)
 
 
 def _object_text(**members: Column) -> Column:

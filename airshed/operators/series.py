@@ -25,15 +25,22 @@ def distinct_rows(history: DataFrame) -> DataFrame:
 
 def history_points(history: DataFrame) -> DataFrame:
     """The *point* of each file in the history: its row with the lowest `air_pos`."""
-    # One `min_by` per column, unlike one over a struct, allows a hash aggregate and column pruning. Rows that
-    # tie are copies, so the columns cannot come from different readings.
-    firsts = [F.min_by(name, "air_pos").alias(name) for name in ("station_id", *READING)]
-    return history.groupBy("file_id").agg(*firsts)
+    return first_per_file(history, ["station_id", *READING])
 
 
 def plausible_points(history: DataFrame) -> DataFrame:
     """The points that may enter statistics and training. A later row never replaces an implausible point."""
-    return history_points(history).where(is_plausible())
+    # Judging the rows first lets the shuffle carry one flag instead of features that the job does not use.
+    judged = history.withColumn("is_plausible", is_plausible())
+    points = first_per_file(judged, ["station_id", *READING, "is_plausible"])
+    return points.where("is_plausible").drop("is_plausible")
+
+
+def first_per_file(rows: DataFrame, columns: Sequence[str], file_id: str = "file_id") -> DataFrame:
+    """The `columns` of each file's row with the lowest `air_pos`."""
+    # One `min_by` per column, unlike one over a struct, allows a hash aggregate and column pruning. Rows that
+    # tie are copies, so the columns cannot come from different readings.
+    return rows.groupBy(file_id).agg(*(F.expr(f"min_by({name}, air_pos) AS {name}") for name in columns))
 
 
 def latest(

@@ -1,8 +1,8 @@
 """Windows and joins that stay balanced when one key holds much of a table.
 
-`Window.partitionBy("station_id")` sends all rows of a station to one task. Here the rows, in the order of key
-and time, are cut into slices of about equal size. A window runs within each slice, and the few keys that a
-cut runs through pass one summary row from slice to slice. Results are exact and equal the plain window's.
+`Window.partitionBy("station_id")` sends all rows of a station to one task. Here the rows of a frequent key
+are cut, in order, into slices of about equal size. A window runs within each slice, and one summary row is
+passed from each slice to the next. Results are exact and equal the plain window's.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,8 +19,8 @@ MAX_CUTS = 20_000
 # The most rows of a narrow lookup table that `join_lookup` broadcasts.
 MAX_BROADCAST_ROWS = 1_000_000
 
-_CUTS_PER_PARTITION = 4
-_PROBES_PER_CUT = 20
+_CUTS_PER_PARTITION = 8
+_PROBES_PER_CUT = 10
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE_HERE = (Window.unboundedPreceding, -1)
@@ -39,10 +39,12 @@ class Slices:
         self._within = Window.partitionBy(*keys, SLICE).orderBy(*order)
         self._across = Window.partitionBy(*keys).orderBy(SLICE)
         positions = like.select(*keys, *order)
-        cuts = F.lit(_choose_cuts(positions))
-        self._cuts = F.sort_array(F.from_json(cuts, ArrayType(positions.schema)))
-        self._cut_keys = F.sort_array(F.from_json(cuts, ArrayType(positions.schema[: len(keys)])))
-        self._strides = [2**bit for bit in reversed(range(_wanted_cuts(like).bit_length() + 1))]
+        cuts, key_hashes = _choose_cuts(positions, keys)
+        self._cuts = F.from_json(F.lit(cuts), ArrayType(positions.schema))
+        self._cut_keys = F.from_json(F.lit(cuts), ArrayType(positions.schema[: len(keys)]))
+        self._strides = [2**bit for bit in reversed(range(len(key_hashes).bit_length()))]
+        listed = ", ".join(map(str, sorted(set(key_hashes))))
+        self._is_cut = f"xxhash64({', '.join(keys)}) IN ({listed})" if key_hashes else "false"
 
     def running_total(self, rows: DataFrame, amount: Column, name: str, total: str = "total") -> DataFrame:
         """Add `name`, the key's sum of `amount` up to and including each row, and `total`, its whole sum."""
@@ -108,30 +110,30 @@ class Slices:
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join `lookup` on the keys (inner or left), repeating its rows for each slice of their key."""
-        key = F.struct(*self._keys)
-        first = self._count_cuts(self._cut_keys, lambda cut: cut < key)
-        last = self._count_cuts(self._cut_keys, lambda cut: cut <= key)
-        repeated = lookup.withColumn(SLICE, F.explode(F.sequence(first, last)))
+        key = f"struct({', '.join(self._keys)})"
+        lookup = self._count_cuts(lookup, self._cut_keys, f"< {key}", "_first")
+        lookup = self._count_cuts(lookup, self._cut_keys, f"<= {key}", "_last")
+        repeated = lookup.withColumn(SLICE, F.explode(F.sequence("_first", "_last"))).drop("_first", "_last")
         return self._assign(rows).join(repeated, [*self._keys, SLICE], how).drop(SLICE)
 
     def _assign(self, rows: DataFrame) -> DataFrame:
-        position = F.struct(*self._keys, *self._order)
-        return rows.withColumn(SLICE, self._count_cuts(self._cuts, lambda cut: cut <= position))
-
-    def _count_cuts(self, cuts: Column, is_passed: Callable[[Column], Column]) -> Column:
-        """How many of the sorted `cuts` a row has passed, by binary search."""
-        return F.aggregate(
-            F.lit(self._strides),
-            F.lit(0),
-            lambda count, stride: count
-            + F.when(is_passed(F.try_element_at(cuts, count + stride)), stride).otherwise(0),
-        )
+        return self._count_cuts(rows, self._cuts, f"<= struct({', '.join(self._keys + self._order)})", SLICE)
+
+    def _count_cuts(self, rows: DataFrame, cuts: Column, comparison: str, name: str) -> DataFrame:
+        """Add how many of the sorted `cuts` satisfy `comparison`, by binary search.
+
+        Each step is a projection, which is compiled. A loop in `aggregate` would be interpreted, at many
+        times the cost.
+        """
+        rows = rows.withColumns({"_cuts": cuts, name: F.lit(0)})
+        for stride in self._strides:
+            is_passed = f"try_element_at(_cuts, {name} + {stride}) {comparison}"
+            rows = rows.withColumn(name, F.expr(f"{name} + if({is_passed}, {stride}, 0)"))
+        return rows.drop("_cuts")
 
     def _summarize(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """One row per slice of each key that a cut touches."""
-        key, number = F.struct(*self._keys), F.col(SLICE)
-        is_cut = (F.get(self._cut_keys, number - 1) == key) | (F.get(self._cut_keys, number) == key)
-        return rows.where(is_cut).groupBy(*self._keys, SLICE).agg(*aggregates)
+        """One row per slice of each key that is cut."""
+        return rows.where(self._is_cut).groupBy(*self._keys, SLICE).agg(*aggregates)
 
     def _finish(self, rows: DataFrame, carry: DataFrame, results: dict[str, Column]) -> DataFrame:
         kept = [name for name in rows.columns if name != SLICE]
@@ -157,16 +159,20 @@ def join_lookup(
     return Slices(rows if like is None else like, keys, spread_by).join(rows, lookup, how)
 
 
-def _wanted_cuts(rows: DataFrame) -> int:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(partitions * _CUTS_PER_PARTITION, MAX_CUTS)
-
+def _choose_cuts(positions: DataFrame, keys: Sequence[str]) -> tuple[str, list[int]]:
+    """Evenly spaced positions within the frequent keys as a JSON list, and the hash of each one's key.
 
-def _choose_cuts(positions: DataFrame) -> str:
-    """Evenly spaced positions as a JSON list. As a constant they stay the same when tasks are run again."""
-    wanted = _wanted_cuts(positions)
+    As constants of the plan, they stay the same when tasks are run again.
+    """
+    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(partitions * _CUTS_PER_PARTITION, MAX_CUTS)
     share = min(1.0, wanted * _PROBES_PER_CUT / max(positions.count(), 1))
-    probes = positions.sample(share, seed=0).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("probes"))
-    spacing = F.ceil(F.size("probes") / wanted)
-    cuts = F.filter("probes", lambda _, index: (index + 1) % spacing == 0)
-    return probes.select(F.to_json(cuts)).first()[0]
+    probe = f"struct(struct({', '.join(positions.columns)}) AS position, xxhash64({', '.join(keys)}) AS key)"
+    ends_full_slice = "(probe, i) -> i % spacing = 0 AND probe.key = get(probes, int(i - spacing)).key"
+    return (
+        positions.sample(share, seed=0)
+        .selectExpr(f"sort_array(collect_list({probe})) AS probes", f"ceil(count(*) / {wanted}) AS spacing")
+        .selectExpr(f"filter(probes, {ends_full_slice}) AS cuts")
+        .selectExpr("to_json(cuts.position)", "cuts.key")
+        .first()
+    )

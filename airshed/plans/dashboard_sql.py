@@ -16,7 +16,7 @@ from airshed.plans.shared_sql import (
 )
 
 SERVE_NEWEST_FILE = f"""
-WITH RECURSIVE newest AS (SELECT * FROM {JSON_FILES} QUALIFY {LANDING_RANK} = 1),
+WITH newest AS (SELECT * FROM {JSON_FILES} QUALIFY {LANDING_RANK} = 1),
 {parsed("newest")}, {scored("landed", "main")}
 SELECT station_id, file_id, file_name, modified_at, {READING},
        pred_aqi, pred_aqi AS forecast_10min, {TIME} AS time
@@ -31,14 +31,14 @@ FROM landed
 """
 
 DASHBOARD_SNAPSHOT = f"""
-WITH RECURSIVE {LANDED}, latest AS (SELECT * FROM landed QUALIFY {AGE_RANK} = 1), {scored("latest", "main")}
+WITH {LANDED}, latest AS (SELECT * FROM landed QUALIFY {AGE_RANK} = 1), {scored("latest", "main")}
 SELECT station_id, file_id, {TIME} AS time, {display("aqi")} AS current_aqi,
        {display("pred_class")} AS predicted_aqi, predicted_aqi AS forecast_aqi, {CARD_TEXTS}
 FROM scored
 """
 
 DASHBOARD_RECENT_ROWS = f"""
-WITH RECURSIVE {LANDED}, recent AS (SELECT * FROM landed QUALIFY {AGE_RANK} <= 10), {scored("recent", "main")}
+WITH {LANDED}, recent AS (SELECT * FROM landed QUALIFY {AGE_RANK} <= 10), {scored("recent", "main")}
 SELECT station_id, (row_number() OVER {IN_TIME_ORDER})::INTEGER AS row_no, file_id, {READING},
        pred_aqi, pred_aqi AS forecast_10min, {TIME} AS time
 FROM scored
@@ -52,7 +52,7 @@ FROM landed
 """
 
 DASHBOARD_AQI_TREND = f"""
-WITH RECURSIVE {LANDED}, {scored("landed", "main")}
+WITH {LANDED}, {scored("landed", "main")}
 SELECT file_id, unnest(['Actual AQI', 'Predicted AQI', 'Forecast AQI (+10 min)']) AS series, station_id,
        unnest([{TIME}, {TIME}, {timestamp("time_epoch + 600")}]) AS time,
        unnest([aqi, pred_aqi, pred_aqi]) AS value,

@@ -19,7 +19,7 @@ FROM {LEGACY_FILES} GROUP BY station_id
 """
 
 LEGACY_SNAPSHOT = f"""
-WITH RECURSIVE {LEGACY}, latest AS (SELECT * FROM shown WHERE point_no = points), {scored("latest", "small")}
+WITH {LEGACY}, latest AS (SELECT * FROM shown WHERE point_no = points), {scored("latest", "small")}
 SELECT station_id, write_id, {display("aqi")} AS current_aqi, {display("pred_class")} AS predicted_aqi,
        printf('%+.1f', pred_aqi - aqi) AS delta,
        {each("temp, humidity, wind_speed", "printf('%.1f', {0}) AS {0}")}, cloudiness::VARCHAR AS cloudiness,
@@ -28,7 +28,7 @@ FROM scored
 """
 
 LEGACY_TRENDS = f"""
-WITH RECURSIVE {LEGACY}, {scored("shown", "small")}
+WITH {LEGACY}, {scored("shown", "small")}
 SELECT write_id, unnest(['Temp (°C)', 'Humidity (%)', 'Wind Speed (m/s)', 'AQI', 'Predicted AQI']) AS series,
        station_id, point_no, {TIME} AS time, unnest([temp, humidity, wind_speed, aqi, pred_class]) AS value
 FROM scored

@@ -10,18 +10,19 @@ from airshed.operators.series import distinct_rows
 from airshed.schema import OBSERVATIONS, widen
 from airshed.sources.dataset import history, landed_files
 from airshed.sources.tables import read_parquet
-from airshed.sources.workspace import materialize, scratch_path
+from airshed.sources.workspace import scratch_path
 
 
 def append_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a copy of the history grows per station when the plain collector runs twice, as after a restart."""
     path, files = scratch_path(spark, "history"), landed_files(spark, data_dir)
     ingest.append_history(history(spark, data_dir), path)
-    counts = []
+    # A DataFrame keeps to the files that the table had when it was opened.
+    states = [ingest.read_history(spark, path)]
     for _ in range(2):
-        counts.append(materialize(ingest.read_history(spark, path).groupBy("station_id").count()))
         ingest.collect(files, path)
-    return maintenance.history_growth(*counts, ingest.read_history(spark, path))
+        states.append(ingest.read_history(spark, path))
+    return maintenance.history_growth(*states)
 
 
 def merge_new_observations(spark: SparkSession, data_dir: str) -> DataFrame:

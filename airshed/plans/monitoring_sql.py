@@ -6,6 +6,7 @@ from airshed.plans.shared_sql import (
     HISTORY,
     IS_PLAUSIBLE,
     LANDED,
+    MAX_TREE_DEPTH,
     OBS_DATE,
     each,
     label,
@@ -26,7 +27,7 @@ OUTCOMES = """
     )"""
 
 SCORE_OBSERVATIONS = f"""
-WITH RECURSIVE distinct_rows AS (SELECT DISTINCT * FROM observations), {scored("distinct_rows", "main")}
+WITH distinct_rows AS (SELECT DISTINCT * FROM observations), {scored("distinct_rows", "main")}
 SELECT file_id, air_pos, station_id, aqi, pred_aqi, {timestamp("time_epoch + 600")} AS forecast_time,
        pred_aqi AS forecast_10min, pred_aqi - aqi AS residual, pred_class, {label("pred_class")} AS pred_label,
        {label("pred_aqi")} AS strict_label, {label("aqi")} AS actual_label
@@ -34,7 +35,7 @@ FROM scored
 """
 
 PREDICTION_ERROR_BY_DAY = f"""
-WITH RECURSIVE {HISTORY}, {scored("plausible", "main")}
+WITH {HISTORY}, {scored("plausible", "main")}
 SELECT station_id, {OBS_DATE} AS obs_date, count(*) AS points, count(*) FILTER (pred_class = aqi) AS hits,
        avg(pred_aqi - aqi) AS bias, avg(abs(pred_aqi - aqi)) AS mae, sqrt(avg((pred_aqi - aqi) ** 2)) AS rmse,
        max(abs(pred_aqi - aqi)) AS worst_error
@@ -42,7 +43,7 @@ FROM scored GROUP BY ALL
 """
 
 PREDICTION_CONFUSION = f"""
-WITH RECURSIVE {HISTORY}, {scored("plausible", "main")},
+WITH {HISTORY}, {scored("plausible", "main")},
 cells AS (SELECT {label("range // 6")} AS actual_label, {label("range % 6")} AS pred_label FROM range(36)),
 seen AS (SELECT {label("aqi")} AS actual_label, {label("pred_class")} AS pred_label, file_id FROM scored)
 SELECT actual_label, pred_label, count(file_id) AS points,
@@ -52,14 +53,14 @@ FROM cells LEFT JOIN seen USING (actual_label, pred_label) GROUP BY actual_label
 """
 
 FORECAST_BACKTEST = f"""
-WITH RECURSIVE {HISTORY}, {scored("plausible", "main")}, {OUTCOMES}
+WITH {HISTORY}, {scored("plausible", "main")}, {OUTCOMES}
 SELECT file_id, station_id, time_epoch, pred_aqi AS forecast_10min, outcome_file_id, outcome_aqi,
        pred_aqi - outcome_aqi AS forecast_error, aqi - outcome_aqi AS persistence_error
 FROM scored LEFT JOIN outcomes USING (file_id)
 """
 
 COMPARE_STORED_MODELS = f"""
-WITH RECURSIVE {HISTORY}, {scored("plausible", "main", "large")}, {scored("plausible", "small", "small")}
+WITH {HISTORY}, {scored("plausible", "main", "large")}, {scored("plausible", "small", "small")}
 SELECT station_id, count(*) AS points,
        sqrt(avg((large.pred_aqi - aqi) ** 2)) AS rmse_main, sqrt(avg((small.pred_aqi - aqi) ** 2)) AS rmse_small,
        count(*) FILTER (large.pred_class <> small.pred_class) AS disagreements,
@@ -97,9 +98,10 @@ FROM bins GROUP BY ALL
 """
 
 EXPLAIN_LATEST_PREDICTION = f"""
-WITH RECURSIVE {HISTORY}, latest AS (SELECT * FROM points QUALIFY {AGE_RANK} = 1), {scored("latest", "main")},
+WITH {HISTORY}, latest AS (SELECT * FROM points QUALIFY {AGE_RANK} = 1), {scored("latest", "main")},
 roots AS (SELECT * FROM forest_nodes WHERE model_name = 'main' AND node_no = 0),
-credits AS (SELECT {FEATURES}, credited AS feature, sum(credit) AS credit FROM scored_walk GROUP BY ALL),
+steps AS ({" UNION ALL ".join(f"FROM scored_{step}" for step in range(1, MAX_TREE_DEPTH + 1))}),
+credits AS (SELECT {FEATURES}, credited AS feature, sum(credit) AS credit FROM steps GROUP BY ALL),
 cells AS (SELECT *, {_FEATURE_NAMES} AS feature, unnest([{FEATURES}]) AS feature_value FROM scored)
 SELECT station_id, feature, file_id, feature_value,
        coalesce(credit, 0) / (SELECT count(*) FROM roots) AS contribution,

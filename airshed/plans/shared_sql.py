@@ -11,6 +11,8 @@ AIR = f"aqi, {POLLUTANTS}"
 MEASUREMENTS = f"{WEATHER}, {AIR}"
 READING = f"time_epoch, {MEASUREMENTS}"
 
+MAX_TREE_DEPTH = 7
+
 
 def each(columns: str, template: str, separator: str = ", ") -> str:
     """`template` once per column, with the column's name in place of `{0}`."""
@@ -57,33 +59,35 @@ def display(whole_class: str) -> str:
 
 
 def scored(rows: str, model: str, name: str = "scored") -> str:
-    """Common table expressions that end in `name`: `rows` with a deployed model's `pred_aqi` and `pred_class`."""
-    value = f"CASE node.feature {each(FEATURES, _FEATURE_CASE, ' ')} END"
+    """Common table expressions that end in `name`: `rows` with a deployed model's `pred_aqi` and `pred_class`.
+
+    `<name>_<n>` holds the node that each distinct reading has reached in each tree after n steps.
+    """
+    value = f"""CASE feature {each(FEATURES, "WHEN '{0}' THEN {0}", " ")} END"""
+    steps = "".join(
+        f"""
+    {name}_{step} AS (
+        SELECT {FEATURES}, credited, node_value - value_before AS credit, node.*
+        FROM (
+            SELECT {FEATURES}, tree_no, feature AS credited, node_value AS value_before,
+                   CASE WHEN left_no = -1 THEN node_no WHEN {value} <= threshold THEN left_no ELSE right_no END
+                       AS node_no
+            FROM {name}_{step - 1}
+        ) LEFT JOIN {name}_nodes node USING (tree_no, node_no)
+    ),"""
+        for step in range(1, MAX_TREE_DEPTH + 1)
+    )
     return f"""
-    {name}_walk AS (
-        SELECT {FEATURES}, tree_no, node_no, '' AS credited, 0.0::DOUBLE AS credit, node_value, left_no
-        FROM (SELECT DISTINCT {FEATURES} FROM {rows}) JOIN forest_nodes ON model_name = '{model}' AND node_no = 0
-        UNION ALL
-        SELECT {each(FEATURES, "walk.{0}")}, child.tree_no, child.node_no, node.feature,
-               child.node_value - node.node_value, child.node_value, child.left_no
-        FROM {name}_walk walk
-        JOIN forest_nodes node
-          ON node.model_name = '{model}' AND node.tree_no = walk.tree_no AND node.node_no = walk.node_no
-        JOIN forest_nodes child
-          ON child.model_name = '{model}' AND child.tree_no = walk.tree_no
-         AND child.node_no = if({value} <= node.threshold, node.left_no, node.right_no)
-    ),
+    {name}_nodes AS (SELECT * FROM forest_nodes WHERE model_name = '{model}'),
+    {name}_0 AS (SELECT * FROM (SELECT DISTINCT {FEATURES} FROM {rows}) JOIN {name}_nodes ON node_no = 0),{steps}
     {name} AS (
         SELECT *, round_even(pred_aqi, 0)::INTEGER AS pred_class
         FROM {rows} LEFT JOIN (
-            SELECT {FEATURES}, sum(node_value) / count(*) AS pred_aqi
-            FROM {name}_walk WHERE left_no = -1 GROUP BY ALL
+            SELECT {FEATURES}, sum(node_value) / count(*) AS pred_aqi FROM {name}_{MAX_TREE_DEPTH} GROUP BY ALL
         ) USING ({FEATURES})
     )"""
 
 
-_FEATURE_CASE = "WHEN '{0}' THEN walk.{0}"
-
 TIME = timestamp("time_epoch")
 HOUR_START = f"date_trunc('hour', {TIME})"
 OBS_DATE = f"{TIME}::DATE"

@@ -27,7 +27,7 @@ from airshed.plans.shared_sql import (
 )
 
 _ALL_WRITES = parsed("legacy_writes", clock="weather_dt", file_id="write_id")
-_PREDICTIONS = f"WITH RECURSIVE {scored('observations', 'main')} SELECT file_id, air_pos, pred_aqi"
+_PREDICTIONS = f"WITH {scored('observations', 'main')} SELECT file_id, air_pos, pred_aqi"
 _SCORED_POINT = f"station_id, file_id, {READING}, pred_aqi, pred_aqi AS forecast_10min, {TIME} AS time"
 
 FILTERED_SCAN = f"SELECT file_id, station_id, file_name, modified_at, content FROM {JSON_FILES}"
@@ -78,10 +78,10 @@ WITH {HISTORY}, recent AS (SELECT * FROM points QUALIFY {AGE_RANK} <= 10)
 SELECT *, (row_number() OVER {IN_TIME_ORDER})::INTEGER AS row_no FROM recent
 """
 
-SCORED_HISTORY = f"WITH RECURSIVE {LANDED}, {scored('landed', 'main')} SELECT {_SCORED_POINT} FROM scored"
+SCORED_HISTORY = f"WITH {LANDED}, {scored('landed', 'main')} SELECT {_SCORED_POINT} FROM scored"
 
 HISTORY_APPEND = f"""
-WITH RECURSIVE {HISTORY}, {LANDED},
+WITH {HISTORY}, {LANDED},
 appended AS (SELECT * FROM points UNION ALL SELECT file_id, station_id, {READING} FROM landed),
 {scored("appended", "main")}
 SELECT {_SCORED_POINT} FROM scored

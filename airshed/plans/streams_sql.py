@@ -83,12 +83,12 @@ FROM news QUALIFY (aqi >= 4) <> lag(aqi >= 4, 1, false) OVER {IN_TIME_ORDER}
 """
 
 STREAM_SCORED_HISTORY = f"""
-WITH RECURSIVE {LANDED}, {scored("landed", "main")}
+WITH {LANDED}, {scored("landed", "main")}
 SELECT file_id, station_id, {READING}, pred_aqi, pred_aqi AS forecast_10min, {TIME} AS time FROM scored
 """
 
 STREAM_NEWEST_ONLY_HISTORY = f"""
-WITH RECURSIVE picked AS (
+WITH picked AS (
     SELECT *, {timestamp("10 * ceil(epoch_us(modified_at) / 10000000)")} AS refreshed_at FROM {JSON_FILES}
     QUALIFY row_number() OVER (
         PARTITION BY station_id, refreshed_at ORDER BY modified_at DESC, file_name DESC, file_id DESC) = 1

@@ -38,7 +38,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def landed_files(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
-    """The table of landed files, ready for parsing.
+    """The pollers' landing folders, one row per file, ready for parsing.
 
     A table too small to give every core a split is spread over the cores first. A large one is not shuffled.
     """

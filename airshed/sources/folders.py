@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import uuid
 from collections.abc import Callable
 
@@ -43,6 +44,10 @@ class Location:
         """Bytes stored at or below this location."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def modified_at(self) -> datetime.datetime:
+        milliseconds = self._system.getFileStatus(self._path).getModificationTime()
+        return datetime.datetime.fromtimestamp(milliseconds / 1000, datetime.UTC)
+
     def names(self) -> list[str]:
         """The sorted names in this folder that are not hidden; none if there is no such folder."""
         if not self.exists():

@@ -5,14 +5,15 @@ layouts are read into the columns of `schema.LANDED_FILES`, so every job takes a
 """
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.json_text import strip
-from airshed.schema import LANDED_FILES, LONG, record
+from airshed.schema import LANDED_FILES, LONG, STRING, TIMESTAMP, record
 from airshed.sources.folders import Location, file_stream
-from airshed.sources.tables import no_rows
+from airshed.sources.tables import constant_rows, no_rows
 
 JSON_FILES = "*.json"
 
@@ -23,7 +24,7 @@ def read_landing_folder(
     """One row per line of the files below `folder` whose names match `glob`; no rows if there are none.
 
     With `whole_files` there is one row per file instead, which suits audits of a poller's folder: a file
-    broken over many lines is then reported once.
+    broken over many lines is then reported once, and so is an empty one.
 
     An envelope's own `poll_id` and `station_id` members identify it. Without them, `file_id` is a hash of
     path and text, and the station comes from a `station_id=N` folder in the path, else from `station_id`.
@@ -31,17 +32,15 @@ def read_landing_folder(
     if not Location(spark, folder).exists():
         return no_rows(spark, LANDED_FILES)
     texts = spark.read.text(folder, wholetext=whole_files, pathGlobFilter=glob, recursiveFileLookup=True)
-    return _as_landed_files(texts, station_id)
+    stored = _with_origin(texts)
+    return _as_landed_files(stored.union(_empty_files(texts)) if whole_files else stored, station_id)
 
 
-def watch_landing_folder(
-    spark: SparkSession, folder: str, glob: str = JSON_FILES, station_id: int = 0, whole_files: bool = False
-) -> DataFrame:
+def watch_landing_folder(spark: SparkSession, folder: str, glob: str = JSON_FILES, station_id: int = 0) -> DataFrame:
     """`read_landing_folder` as a stream. It may start before the first file has landed."""
     Location(spark, folder).make_folder()
-    reader = file_stream(spark)
-    texts = reader.text(folder, wholetext=whole_files, pathGlobFilter=glob, recursiveFileLookup=True)
-    return _as_landed_files(texts, station_id)
+    texts = file_stream(spark).text(folder, pathGlobFilter=glob, recursiveFileLookup=True)
+    return _as_landed_files(_with_origin(texts), station_id)
 
 
 def write_landing_folder(envelopes: DataFrame, folder: str, load: str | None = None) -> bool:
@@ -61,14 +60,33 @@ def write_landing_folder(envelopes: DataFrame, folder: str, load: str | None = N
     return Location(envelopes.sparkSession, folder).publish(f"load={load or uuid.uuid4().hex}", write)
 
 
+def _with_origin(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr(
+        "_metadata.file_path AS uri", "_metadata.file_modification_time AS modified_at", "value AS content"
+    )
+
+
+def _empty_files(texts: DataFrame) -> DataFrame:
+    """The files of zero bytes, which a scan lists but gives no row for."""
+    spark = texts.sparkSession
+    listed = constant_rows(spark, record(uri=STRING), zip(texts.inputFiles()))
+    unread = listed.withColumn("path", _path()).join(_with_origin(texts).select(_path()), "path", "anti")
+    rows = [(row.uri, Location(spark, unquote(row.uri)).modified_at(), "") for row in unread.collect()]
+    return constant_rows(spark, record(uri=STRING, modified_at=TIMESTAMP, content=STRING), rows)
+
+
+def _path() -> Column:
+    """The decoded path of `uri`, without scheme and host, which Spark spells in more than one way."""
+    return F.expr("url_decode(replace(regexp_replace(uri, '^[^:/]+:(//[^/]*)?', ''), '+', '%2B')) AS path")
+
+
 def _as_landed_files(texts: DataFrame, default_station: int) -> DataFrame:
-    content, path = F.col("value"), F.col("_metadata.file_path")
-    stated = F.when(content.contains('_id"'), F.from_json(content, record(poll_id=LONG, station_id=LONG)))
-    folder_station = F.regexp_extract(path, r"/station_id=(-?\d+)/", 1).try_cast("bigint")
-    return texts.select(content, "_metadata", F.inline(F.array(stated))).select(
-        F.coalesce("poll_id", F.xxhash64(path, strip(content))).alias("file_id"),
+    stated = """if(contains(content, '_id"'), from_json(content, 'poll_id BIGINT, station_id BIGINT'), NULL)"""
+    folder_station = F.regexp_extract("path", r"/station_id=(-?\d+)/", 1).try_cast("bigint")
+    return texts.select("*", _path(), F.expr(f"inline(array({stated}))")).select(
+        F.coalesce("poll_id", F.xxhash64("path", strip("content"))).alias("file_id"),
         F.coalesce("station_id", folder_station, F.lit(default_station)).alias("station_id"),
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        content.alias("content"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        "modified_at",
+        "content",
     )

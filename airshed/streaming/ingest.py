@@ -59,7 +59,7 @@ def pair_responses(
     A poll is paired once both sides have answered with JSON, in either order, provided that they were logged
     at most an hour apart. Repeats are ignored.
     """
-    responses = both_endpoints(weather, air).where(is_json(F.col("body"))).withColumn("arrived", batch_time())
+    responses = both_endpoints(weather, air).where(is_json("body")).withColumn("arrived", batch_time())
     poll = ["poll_id"]
     if late_limit:
         responses = responses.withColumn("polled_at", F.timestamp_seconds("poll_epoch"))
