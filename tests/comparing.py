@@ -1,14 +1,21 @@
 """Comparing a Spark result with the same result computed by DuckDB."""
 
+import importlib
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 
+from airshed.plans.catalog import Query
 from airshed.sources.dataset import TABLE_SCHEMAS
 
 
+def sql_of(query: Query) -> str | None:
+    """The SQL that stands beside a named query, if any."""
+    return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of `sql`, with the tables of `data_dir` as views."""
     with duckdb.connect() as connection:
