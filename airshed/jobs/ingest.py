@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.functions.clock import utc_date
 from airshed.functions.json_text import text_value
 from airshed.operators.envelopes import (
     PROVIDER_CLOCK,
@@ -19,6 +20,7 @@ from airshed.operators.envelopes import (
 from airshed.operators.responses import assemble_envelopes
 from airshed.operators.series import distinct_rows
 from airshed.schema import AIR_VALUES, EXTENDED_ENVELOPE, OBSERVATIONS, ROW_KEY, WEATHER_VALUES
+from airshed.sources.folders import Location
 from airshed.sources.landing import read_landing_folder, write_landing_folder
 from airshed.sources.tables import read_parquet
 
@@ -39,7 +41,7 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 def append_history(rows: DataFrame, path: str) -> None:
     """Append rows to a history table, matching columns by name. Earlier rows stay, and so do copies."""
-    rows.select(*OBSERVATIONS.names).write.mode("append").parquet(path)
+    _append(rows.select(*OBSERVATIONS.names), path)
 
 
 def collect(files: DataFrame, history_path: str) -> None:
@@ -63,8 +65,7 @@ def merge_new(rows: DataFrame, history_path: str) -> None:
     readable and a rerun adds exactly what is missing.
     """
     stored = read_history(rows.sparkSession, history_path).select(*ROW_KEY).distinct()
-    missing = distinct_rows(rows).join(stored, list(ROW_KEY), "anti")
-    missing.write.mode("append").parquet(history_path)
+    _append(distinct_rows(rows).join(stored, list(ROW_KEY), "anti"), history_path)
 
 
 def scan(files: DataFrame) -> DataFrame:
@@ -134,3 +135,14 @@ def air_series(files: DataFrame) -> DataFrame:
         )
         .select("station_id", "air_dt", "winner.*", "reports", "versions")
     )
+
+
+def _append(rows: DataFrame, history_path: str) -> None:
+    """Append in the layout that the table has: by date once it has been compacted, else flat."""
+    table = Location(rows.sparkSession, history_path)
+    if (table / "_spark_metadata").exists():
+        raise ValueError(f"{history_path} is written by a stream, and readers would not see appended rows")
+    writer = rows.write
+    if any(name.startswith("obs_date=") for name in table.names()):
+        writer = rows.withColumn("obs_date", utc_date(F.col("time_epoch"))).write.partitionBy("obs_date")
+    writer.mode("append").parquet(history_path)

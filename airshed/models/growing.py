@@ -5,7 +5,6 @@ and a station that is spread over many.
 """
 
 import math
-from dataclasses import replace
 
 import numpy as np
 
@@ -61,34 +60,30 @@ def histogram_size(forest: Forest, settings: ForestSettings) -> int:
 def grow(forest: Forest, histogram: np.ndarray, edges: np.ndarray, settings: ForestSettings) -> Forest:
     """Split each open node where that lowers the squared error most, if any split lowers it."""
     candidates = _candidate_features(forest, settings)
-    trees, width, _ = candidates.shape
-    candidates = candidates.reshape(trees * width, -1)
-    running = histogram.reshape(2, *candidates.shape, settings.bins).cumsum(axis=-1)
-    total = running[:, :, 0, -1]
-    left = running[..., :-1].reshape(2, len(candidates), -1)
-    right = total[..., None] - left
-    left_mean, right_mean, mean = (side[1] / np.maximum(side[0], 1) for side in (left, right, total))
-    gain = left[0] * right[0] * (left_mean - right_mean) ** 2
-
-    splitting = np.flatnonzero(gain.max(axis=1) > 0)
-    best = gain.argmax(axis=1)[splitting]
-    feature = candidates[splitting, best // (settings.bins - 1)]
-    in_tree = splitting % width + width - 1
-    nodes = forest.roots[splitting // width] + in_tree
-    left_child = nodes + in_tree + 1
-
-    grown = replace(
-        forest,
-        depth=forest.depth + 1,
-        **{name: getattr(forest, name).copy() for name in ("tested", "thresholds", "children", "values")},
-    )
-    if forest.depth == 0:
-        grown.values[forest.roots] = mean
-    grown.tested[nodes], grown.thresholds[nodes] = feature, edges[feature, best % (settings.bins - 1)]
-    grown.children[2 * nodes], grown.children[2 * nodes + 1] = left_child, left_child + 1
-    grown.values[left_child] = left_mean[splitting, best]
-    grown.values[left_child + 1] = right_mean[splitting, best]
-    return grown
+    _, width, tried = candidates.shape
+    histogram = histogram.reshape(2, -1, tried, settings.bins)
+    reached = np.flatnonzero(histogram[0, :, 0].any(axis=-1))
+
+    # Along the last axis, every way to split a node: each candidate feature after each of its bins.
+    left_weight, left_sum = histogram[:, reached].cumsum(axis=-1).reshape(2, len(reached), -1)
+    weight, label_sum = left_weight[:, -1:], left_sum[:, -1:]
+    left_mean = left_sum / np.maximum(left_weight, 1)
+    right_mean = (label_sum - left_sum) / np.maximum(weight - left_weight, 1)
+    gain = left_weight * (weight - left_weight) * (left_mean - right_mean) ** 2
+
+    tested, thresholds = forest.tested.copy(), forest.thresholds.copy()
+    children, values = forest.children.copy(), forest.values.copy()
+    in_tree = reached % width + width - 1
+    nodes = forest.roots[reached // width] + in_tree
+    values[nodes] = (label_sum / weight).ravel()
+
+    splits = np.flatnonzero(gain.max(axis=1) > 0)
+    best, parents, lefts = gain[splits].argmax(axis=1), nodes[splits], (nodes + in_tree + 1)[splits]
+    tested[parents] = candidates.reshape(-1, tried)[reached[splits], best // settings.bins]
+    thresholds[parents] = edges[tested[parents], best % settings.bins]
+    children[2 * parents], children[2 * parents + 1] = lefts, lefts + 1
+    values[lefts], values[lefts + 1] = left_mean[splits, best], right_mean[splits, best]
+    return Forest(forest.features, forest.roots, tested, thresholds, children, values, forest.depth + 1)
 
 
 def _candidate_features(forest: Forest, settings: ForestSettings) -> np.ndarray:

@@ -6,7 +6,7 @@ from airshed.jobs.dashboard import SCORE_COLUMNS
 from airshed.jobs.training import train_on_history
 from airshed.models.store import MAIN_MODEL, load_deployed
 from airshed.schema import DATED_OBSERVATIONS, READING
-from airshed.sources.dataset import forest_nodes, landed_files, request_logs, table_path
+from airshed.sources.dataset import arriving_files, forest_nodes, request_logs, table_path
 from airshed.sources.tables import read_parquet
 from airshed.sources.workspace import scratch_path
 from airshed.streaming import alerts, ingest, live_tables, scoring
@@ -15,7 +15,7 @@ from airshed.streaming import alerts, ingest, live_tables, scoring
 def stream_collect_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that the continuous collector builds from the landed files."""
     path = scratch_path(spark, "history")
-    ingest.collect(_arrivals(spark, data_dir), path, drain=True).awaitTermination()
+    ingest.collect(arriving_files(spark, data_dir), path, drain=True).awaitTermination()
     return read_parquet(spark, path, DATED_OBSERVATIONS)
 
 
@@ -30,49 +30,49 @@ def stream_pair_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_provider_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider's weather updates without the repeats of fast polling."""
     path = scratch_path(spark, "updates")
-    ingest.provider_updates(_arrivals(spark, data_dir), path, drain=True).awaitTermination()
+    ingest.provider_updates(arriving_files(spark, data_dir), path, drain=True).awaitTermination()
     return read_parquet(spark, path, ingest.PROVIDER_UPDATES)
 
 
 def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of each station's current reading."""
     path = scratch_path(spark, "latest_readings")
-    live_tables.track_latest_readings(_arrivals(spark, data_dir), path, drain=True).awaitTermination()
+    live_tables.track_latest_readings(arriving_files(spark, data_dir), path, drain=True).awaitTermination()
     return live_tables.latest_readings(spark, path).read()
 
 
 def stream_recent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of each station's last ten readings."""
     path = scratch_path(spark, "recent_readings")
-    live_tables.track_recent_readings(_arrivals(spark, data_dir), path, drain=True).awaitTermination()
+    live_tables.track_recent_readings(arriving_files(spark, data_dir), path, drain=True).awaitTermination()
     return live_tables.recent_readings(spark, path).read()
 
 
 def stream_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of sliding ten-minute summaries."""
     path = scratch_path(spark, "window_summaries")
-    live_tables.track_window_summaries(_arrivals(spark, data_dir), path, drain=True).awaitTermination()
+    live_tables.track_window_summaries(arriving_files(spark, data_dir), path, drain=True).awaitTermination()
     return live_tables.window_summaries(spark, path).read()
 
 
 def stream_polling_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of the spells in which each station's pollers were running."""
     path = scratch_path(spark, "polling_sessions")
-    live_tables.track_polling_sessions(_arrivals(spark, data_dir), path, drain=True).awaitTermination()
+    live_tables.track_polling_sessions(arriving_files(spark, data_dir), path, drain=True).awaitTermination()
     return live_tables.polling_sessions(spark, path).read()
 
 
 def stream_aqi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised and cleared as the files arrive."""
-    folder = scratch_path(spark, "alerts")
-    alerts.track_alerts(_arrivals(spark, data_dir), folder, drain=True).awaitTermination()
+    files, folder = arriving_files(spark, data_dir, in_landing_order=True), scratch_path(spark, "alerts")
+    alerts.track_alerts(files, folder, drain=True).awaitTermination()
     return alerts.read_alerts(spark, folder)
 
 
 def stream_scored_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving file scored by the deployed model."""
     forest, path = load_deployed(forest_nodes(spark, data_dir), MAIN_MODEL), scratch_path(spark, "scored")
-    scoring.score_arrivals(_arrivals(spark, data_dir), forest, MAIN_MODEL, path, drain=True).awaitTermination()
+    scoring.score_arrivals(arriving_files(spark, data_dir), forest, MAIN_MODEL, path, drain=True).awaitTermination()
     return scoring.read_scored_history(spark, path).select("file_id", "station_id", *READING, *SCORE_COLUMNS)
 
 
@@ -80,7 +80,7 @@ def stream_score_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving file scored by a forest that is first trained on the history and saved."""
     model_path, path = scratch_path(spark, "model"), scratch_path(spark, "scored")
     train_on_history(spark, table_path(data_dir, "observations"), model_path)
-    scoring.serve_saved_model(_arrivals(spark, data_dir), model_path, path, drain=True).awaitTermination()
+    scoring.serve_saved_model(arriving_files(spark, data_dir), model_path, path, drain=True).awaitTermination()
     scored = scoring.read_scored_history(spark, path)
     return scored.select("file_id", "station_id", "time_epoch", "aqi", "pred_aqi", "forecast_10min")
 
@@ -88,11 +88,7 @@ def stream_score_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_newest_only_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of a dashboard that scored only each station's newest file, every ten seconds all along."""
     forest, path = load_deployed(forest_nodes(spark, data_dir), MAIN_MODEL), scratch_path(spark, "scored")
-    files = _arrivals(spark, data_dir)
+    files = arriving_files(spark, data_dir, in_landing_order=True)
     scoring.score_newest_only(files, forest, MAIN_MODEL, path, drain=True, replay=True).awaitTermination()
     scored = read_parquet(spark, path, scoring.REFRESH_HISTORY)
     return scored.select("file_id", "station_id", "refreshed_at", *READING, *SCORE_COLUMNS)
-
-
-def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed_files(spark, data_dir, streaming=True)

@@ -30,23 +30,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table as a stream of its present and future files."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool = False) -> DataFrame:
+    """One input table as a stream of its present and future files; see `file_stream` for `at_once`."""
     # A file stream rejects the path of a single file, but accepts a pattern that matches only that file.
     pattern = f"{data_dir}/{name}[.]parquet"
-    return file_stream(spark).schema(TABLE_SCHEMAS[name]).parquet(pattern)
+    return file_stream(spark, at_once).schema(TABLE_SCHEMAS[name]).parquet(pattern)
 
 
-def landed_files(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
-    """The pollers' landing folders, one row per file, ready for parsing.
+def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pollers' landing folders, one row per file, ready for parsing."""
+    return _spread_for_parsing(read_table(spark, data_dir, "landed_files"), data_dir)
 
-    A table too small to give every core a split is spread over the cores first. A large one is not shuffled.
+
+def arriving_files(spark: SparkSession, data_dir: str, in_landing_order: bool = False) -> DataFrame:
+    """`landed_files` as a stream.
+
+    A table's rows are stored in any order, so its backlog is only `in_landing_order` if it is one batch.
     """
-    files = (stream_table if streaming else read_table)(spark, data_dir, "landed_files")
-    size = Location(spark, table_path(data_dir, "landed_files")).size()
-    tasks = min(spark.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
-    splits = size // _SMALLEST_SPLIT_BYTES + 1
-    return files.repartition(tasks, "file_id") if tasks > 2 * splits else files
+    return _spread_for_parsing(stream_table(spark, data_dir, "landed_files", in_landing_order), data_dir)
 
 
 def request_logs(spark: SparkSession, data_dir: str, streaming: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -73,3 +74,12 @@ def legacy_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed models, one row per tree node."""
     return read_table(spark, data_dir, "forest_nodes")
+
+
+def _spread_for_parsing(files: DataFrame, data_dir: str) -> DataFrame:
+    """Spread a table that is too small to give every core a split. A large one is not shuffled."""
+    spark = files.sparkSession
+    size = Location(spark, table_path(data_dir, "landed_files")).size()
+    tasks = min(spark.sparkContext.defaultParallelism, size // _JSON_BYTES_PER_TASK)
+    splits = size // _SMALLEST_SPLIT_BYTES + 1
+    return files.repartition(tasks, "file_id") if tasks > 2 * splits else files

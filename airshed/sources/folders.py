@@ -15,13 +15,14 @@ STAGING = "_staging"
 _BATCH_BYTES_PER_CORE = 256 << 20
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader of arriving files that works off a backlog in bounded batches.
+def file_stream(spark: SparkSession, at_once: bool = False) -> DataStreamReader:
+    """A reader of arriving files that works off a backlog in bounded batches, or with `at_once` in one.
 
     By default Spark ignores a file dated a week before the newest one. Here no file is too old.
     """
+    reader = spark.readStream.option("maxFileAge", "36500d")
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader if at_once else reader.option("maxBytesPerTrigger", batch_bytes)
 
 
 class Location:

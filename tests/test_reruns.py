@@ -87,6 +87,20 @@ def test_a_compacted_date_is_one_file_that_can_be_read_alone(spark, history, tmp
     assert_same_rows(spark.read.parquet(str(day)).drop("copies").toArrow(), expected.toArrow())
 
 
+def test_collecting_goes_on_in_a_compacted_history(spark, awkward_tables, history, files, tmp_path):
+    path = str(tmp_path / "compact")
+    maintenance.compact_history(history, path)
+    ingest.merge_new(landed_observations(files), path)
+    expected = run_sql(maintenance_sql.MERGE_NEW_OBSERVATIONS, awkward_tables).drop_columns("inserted")
+    assert_same_rows(ingest.read_history(spark, path).toArrow(), expected)
+
+
+def test_a_history_that_a_stream_writes_refuses_batch_appends(history, tmp_path):
+    (tmp_path / "_spark_metadata").mkdir()
+    with pytest.raises(ValueError, match="written by a stream"):
+        ingest.append_history(history, str(tmp_path))
+
+
 def test_every_distinct_row_is_either_clean_or_quarantined(spark, history, tmp_path):
     paths = str(tmp_path / "clean"), str(tmp_path / "quarantine")
     quality.split_by_ranges(history, *paths)

@@ -109,6 +109,13 @@ def test_each_pair_is_landed_once_after_a_stop_between_its_two_writes(spark, awk
     )
 
 
+@pytest.mark.parametrize("query", [streams.stream_aqi_alerts, streams.stream_newest_only_history])
+def test_order_sensitive_queries_cope_with_a_large_unordered_table(spark, awkward_tables, arriving, monkeypatch, query):
+    monkeypatch.setattr("airshed.sources.folders._BATCH_BYTES_PER_CORE", 1)
+    *_, data_dir = arriving(in_order=False)
+    assert_same_rows(query(spark, data_dir).toArrow(), run_sql(sql_of(query), awkward_tables))
+
+
 def test_a_late_file_joins_two_sessions(spark, inbox, tmp_path):
     def files_per_session_after(*hours):
         inbox.deliver(*(landed_file(hour, envelope(), landed=MIDNIGHT + hour * HOUR) for hour in hours))
@@ -135,6 +142,7 @@ def test_a_late_limit_drops_old_state_and_ignores_what_comes_later(spark, inbox,
         for query in queries:
             query.awaitTermination()
     assert [query.lastProgress.stateOperators[0].numRowsTotal for query in queries] == [2, 1, 1]
+    assert all("rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics for query in queries)
     assert live_tables.window_summaries(spark, windows).read().count() == 4
     assert read_parquet(spark, updates, ingest.PROVIDER_UPDATES).count() == 2
     assert read_parquet(spark, pairs, ingest.PAIRS).count() == 2
