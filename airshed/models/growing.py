@@ -65,7 +65,7 @@ def grow(forest: Forest, histogram: np.ndarray, edges: np.ndarray, settings: For
     reached = np.flatnonzero(histogram[0, :, 0].any(axis=-1))
 
     # Along the last axis, every way to split a node: each candidate feature after each of its bins.
-    left_weight, left_sum = histogram[:, reached].cumsum(axis=-1).reshape(2, len(reached), -1)
+    left_weight, left_sum = histogram[:, reached].cumsum(axis=-1).reshape(2, -1, tried * settings.bins)
     weight, label_sum = left_weight[:, -1:], left_sum[:, -1:]
     left_mean = left_sum / np.maximum(left_weight, 1)
     right_mean = (label_sum - left_sum) / np.maximum(weight - left_weight, 1)

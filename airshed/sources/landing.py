@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.json_text import strip
-from airshed.schema import LANDED_FILES, LONG, STRING, TIMESTAMP, record
+from airshed.schema import LANDED_FILES, STRING, TIMESTAMP, record
 from airshed.sources.folders import Location, file_stream
 from airshed.sources.tables import constant_rows, no_rows
 
