@@ -70,23 +70,29 @@ def _empty_files(texts: DataFrame) -> DataFrame:
     """The files of zero bytes, which a scan lists but gives no row for."""
     spark = texts.sparkSession
     listed = constant_rows(spark, record(uri=STRING), zip(texts.inputFiles()))
-    unread = listed.withColumn("path", _path()).join(_with_origin(texts).select(_path()), "path", "anti")
+    read = _with_origin(texts).select(_path().alias("path"))
+    unread = listed.withColumn("path", _path()).join(read, "path", "anti")
     rows = [(row.uri, Location(spark, unquote(row.uri)).modified_at(), "") for row in unread.collect()]
     return constant_rows(spark, record(uri=STRING, modified_at=TIMESTAMP, content=STRING), rows)
 
 
 def _path() -> Column:
     """The decoded path of `uri`, without scheme and host, which Spark spells in more than one way."""
-    return F.expr("url_decode(replace(regexp_replace(uri, '^[^:/]+:(//[^/]*)?', ''), '+', '%2B')) AS path")
+    return F.expr("url_decode(replace(regexp_replace(uri, '^[^:/]+:(//[^/]*)?', ''), '+', '%2B'))")
 
 
 def _as_landed_files(texts: DataFrame, default_station: int) -> DataFrame:
-    stated = """if(contains(content, '_id"'), from_json(content, 'poll_id BIGINT, station_id BIGINT'), NULL)"""
-    folder_station = F.regexp_extract("path", r"/station_id=(-?\d+)/", 1).try_cast("bigint")
-    return texts.select("*", _path(), F.expr(f"inline(array({stated}))")).select(
-        F.coalesce("poll_id", F.xxhash64("path", strip("content"))).alias("file_id"),
+    # Lines landed by this package start with the two members, so the rest of them need not be parsed here.
+    head = F.substring_index("content", ",", 2)
+    identified = F.when(head.like('{"poll_id":%,"station_id":%'), F.concat(head, F.lit("}"))).when(
+        F.col("content").contains('_id"'), F.col("content")
+    )
+    stated = F.from_json(identified, "poll_id BIGINT, station_id BIGINT")
+    folder_station = F.regexp_extract(_path(), r"/station_id=(-?\d+)/", 1).try_cast("bigint")
+    return texts.select("*", F.inline(F.array(stated))).select(
+        F.coalesce("poll_id", F.xxhash64(_path(), strip("content"))).alias("file_id"),
         F.coalesce("station_id", folder_station, F.lit(default_station)).alias("station_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+        F.substring_index(_path(), "/", -1).alias("file_name"),
         "modified_at",
         "content",
     )

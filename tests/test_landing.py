@@ -48,6 +48,11 @@ def test_a_scan_has_one_row_per_json_file_with_name_and_time(spark, folder):
     ]
 
 
+def test_an_envelope_may_name_its_own_station_and_poll(spark, tmp_path):
+    (tmp_path / "named.json").write_text(json.dumps(envelope() | {"station_id": 5, "poll_id": -6}))
+    assert read_landing_folder(spark, str(tmp_path)).select("station_id", "file_id").collect() == [(5, -6)]
+
+
 def test_the_collector_appends_to_earlier_rows(spark, folder, tmp_path):
     history = str(tmp_path / "history")
     for _ in range(2):
@@ -61,8 +66,10 @@ def test_the_collector_appends_to_earlier_rows(spark, folder, tmp_path):
 def test_without_a_matching_file_nothing_is_read_or_written(spark, tmp_path, name):
     (tmp_path / "without_json").mkdir()
     (tmp_path / "without_json" / "notes.txt").write_text(json.dumps(envelope()))
-    scanned = ingest.scan(read_landing_folder(spark, str(tmp_path / name), whole_files=True))
+    files = read_landing_folder(spark, str(tmp_path / name), whole_files=True)
+    scanned = ingest.scan(files)
     assert scanned.isEmpty()
+    assert quality.quarantine_files(files, str(tmp_path / "aside")).isEmpty()
     assert scanned.dtypes == ingest.scan(frame(spark, LANDED_FILES, [])).dtypes
     ingest.collect_folder(spark, str(tmp_path / name), str(tmp_path / "history"))
     assert not (tmp_path / "history").exists()

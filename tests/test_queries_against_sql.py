@@ -1,5 +1,7 @@
 """Every named query that has an exact result returns what its SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from airshed.plans.catalog import named_queries
@@ -8,10 +10,25 @@ from tests.comparing import assert_same_rows, run_sql, sql_of
 EXACT_QUERIES = {name: query for name, query in named_queries().items() if sql_of(query)}
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The results of all selected cases, computed side by side, since one small query leaves most cores idle."""
+
+    def compute(name, data_dir):
+        return EXACT_QUERIES[name](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(compute, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_query_matches_its_sql(spark, request, name, tables):
-    query, data_dir = EXACT_QUERIES[name], request.getfixturevalue(tables)
-    expected = run_sql(sql_of(query), data_dir)
+def test_query_matches_its_sql(request, results, name, tables):
+    expected = run_sql(sql_of(EXACT_QUERIES[name]), request.getfixturevalue(tables))
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir).toArrow(), expected)
+    assert_same_rows(results[name, tables].result(), expected)
