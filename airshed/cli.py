@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs import dashboard, ingest, launcher, legacy, maintenance, quality, training
-from airshed.models.store import load_model
+from airshed.models.forest import Forest
+from airshed.models.store import load_deployed, load_model
 from airshed.operators.envelopes import landed_observations, landed_points
 from airshed.plans.catalog import named_queries
-from airshed.schema import OBSERVATIONS, RESPONSES
+from airshed.schema import FOREST_NODES, OBSERVATIONS, RESPONSES
 from airshed.session import build_session
 from airshed.sources.landing import read_landing_folder, watch_landing_folder
 from airshed.sources.tables import no_rows
@@ -25,6 +26,7 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "folder of JSON envelopes"},
     "--history": {"required": True, "help": "Parquet table of observations"},
     "--model": {"required": True, "help": "folder of the saved model"},
+    "--deployed": {"metavar": "NAME", "help": "read --model as a node table, and use its model of this name"},
     "--into": {"required": True, "help": "folder that the job writes to"},
     "--output": {"help": "write the result to this new Parquet table instead of showing its first rows"},
     "--station": {"type": int, "default": 0, "help": "station of envelopes that name none (default 0)"},
@@ -75,16 +77,21 @@ def train(spark: SparkSession, history: str, model: str) -> None:
         raise SystemExit(f"{history} has no rows to train on")
 
 
-def serve(spark: SparkSession, landing: str, model: str, into: str, station: int, drain: bool) -> None:
-    """Score files as they land with the newest saved model, and append them to a table."""
+def serve(
+    spark: SparkSession, landing: str, model: str, deployed: str | None, into: str, station: int, drain: bool
+) -> None:
+    """Score files as they land, and append them to a table."""
     files = watch_landing_folder(spark, landing, station_id=station)
-    scoring.serve_saved_model(files, model, into, drain).awaitTermination()
+    if deployed:
+        scoring.score_arrivals(files, _load(spark, model, deployed), deployed, into, drain).awaitTermination()
+    else:
+        scoring.serve_saved_model(files, model, into, drain).awaitTermination()
 
 
-def snapshot(spark: SparkSession, landing: str, model: str, station: int) -> DataFrame:
+def snapshot(spark: SparkSession, landing: str, model: str, deployed: str | None, station: int) -> DataFrame:
     """Show each station's dashboard cards."""
     points = landed_points(read_landing_folder(spark, landing, station_id=station))
-    return dashboard.snapshot(points, load_model(spark, model))
+    return dashboard.snapshot(points, _load(spark, model, deployed))
 
 
 def alert(spark: SparkSession, landing: str, into: str, station: int, drain: bool) -> None:
@@ -118,8 +125,8 @@ _COMMANDS: dict[Callable[..., DataFrame | None], tuple[str, ...]] = {
     scan: ("--landing", "--station"),
     quarantine: ("--landing", "--into", "--station"),
     train: ("--history", "--model"),
-    serve: ("--landing", "--model", "--into", "--station", "--drain"),
-    snapshot: ("--landing", "--model", "--station"),
+    serve: ("--landing", "--model", "--deployed", "--into", "--station", "--drain"),
+    snapshot: ("--landing", "--model", "--deployed", "--station"),
     alert: ("--landing", "--into", "--station", "--drain"),
     run: ("--weather", "--air", "--into"),
     live: ("--landing", "--into", "--station"),
@@ -168,3 +175,9 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _read_logs(spark: SparkSession, *paths: str) -> list[DataFrame]:
     return [spark.read.schema(RESPONSES).parquet(path) for path in paths]
+
+
+def _load(spark: SparkSession, path: str, deployed: str | None) -> Forest | None:
+    if deployed:
+        return load_deployed(spark.read.schema(FOREST_NODES).parquet(path), deployed)
+    return load_model(spark, path)

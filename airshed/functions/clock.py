@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECONDS = 1_000_000
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
@@ -10,6 +11,11 @@ DAY = 86400
 FORECAST_MINUTES = 10
 
 
+def as_timestamp(epoch: Column | str) -> Column:
+    """Unix seconds as a timestamp. Null if they are too large for one, so that no single file stops a job."""
+    return F.timestamp_micros(F.try_multiply(epoch, F.lit(MICROSECONDS)))
+
+
 def period_start(epoch: Column, seconds: int) -> Column:
     """The greatest multiple of `seconds` at or before `epoch`, also before 1970."""
     return epoch - F.pmod(epoch, F.lit(seconds))
@@ -17,7 +23,7 @@ def period_start(epoch: Column, seconds: int) -> Column:
 
 def hour_start(epoch: Column) -> Column:
     """The start of the UTC hour, as a timestamp."""
-    return F.timestamp_seconds(period_start(epoch, HOUR))
+    return as_timestamp(period_start(epoch, HOUR))
 
 
 def utc_date(epoch: Column) -> Column:
@@ -27,4 +33,4 @@ def utc_date(epoch: Column) -> Column:
 
 def shift_horizon(epoch: Column, minutes: int = FORECAST_MINUTES) -> Column:
     """The moment that a forecast made at `epoch` is for."""
-    return epoch + minutes * MINUTE
+    return F.try_add(epoch, F.lit(minutes * MINUTE))

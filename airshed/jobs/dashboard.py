@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.aqi import aqi_display, aqi_label
-from airshed.functions.clock import shift_horizon
+from airshed.functions.clock import as_timestamp, shift_horizon
 from airshed.functions.formatting import CARD_DECIMALS, format_metrics
 from airshed.models.forest import Forest
 from airshed.models.scoring import score_points
@@ -65,7 +65,7 @@ def recent_rows(points: DataFrame, forest: Forest | None) -> DataFrame:
 
 def weather_trend(points: DataFrame) -> DataFrame:
     """The lines of the weather chart: raw temperature and humidity at every point."""
-    timed = points.withColumn("time", F.timestamp_seconds("time_epoch"))
+    timed = points.withColumn("time", as_timestamp("time_epoch"))
     return chart_lines(timed, "file_id", ["station_id", "time"], WEATHER_SERIES)
 
 
@@ -82,9 +82,9 @@ def aqi_trend(files: DataFrame, forest: Forest | None) -> DataFrame:
         "file_id",
         "series",
         "station_id",
-        F.timestamp_seconds(drawn_at).alias("time"),
+        as_timestamp(drawn_at).alias("time"),
         "value",
-        F.timestamp_seconds("last_epoch").alias("last_time"),
+        as_timestamp("last_epoch").alias("last_time"),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from airshed.functions.aqi import aqi_class, aqi_display, residual
-from airshed.functions.clock import utc_date
+from airshed.functions.clock import as_timestamp, utc_date
 from airshed.functions.formatting import LEGACY_CARD_DECIMALS, fixed_decimals, format_metrics
 from airshed.functions.validity import has_finite_features
 from airshed.jobs.dashboard import chart_lines
@@ -168,7 +168,7 @@ def snapshot(writes: DataFrame, forest: Forest | None) -> DataFrame:
 def trends(writes: DataFrame, forest: Forest | None) -> DataFrame:
     """The lines of the older charts: three weather values, and the reported and predicted class."""
     points = numbered_points(writes).withColumns(
-        {"time": F.timestamp_seconds("time_epoch"), "pred_class": aqi_class(prediction(forest))}
+        {"time": as_timestamp("time_epoch"), "pred_class": aqi_class(prediction(forest))}
     )
     return chart_lines(points, "write_id", ["station_id", "point_no", "time"], LEGACY_SERIES)
 

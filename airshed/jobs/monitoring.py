@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.aqi import AQI_LABELS, UNKNOWN_LABEL, aqi_class, aqi_label, residual, strict_aqi_label
-from airshed.functions.clock import FORECAST_MINUTES, MINUTE, shift_horizon, utc_date
+from airshed.functions.clock import FORECAST_MINUTES, MINUTE, as_timestamp, shift_horizon, utc_date
 from airshed.functions.validity import is_plausible
 from airshed.models.features import as_doubles
 from airshed.models.forest import Forest
@@ -37,7 +37,7 @@ def score_history(history: DataFrame, forest: Forest | None) -> DataFrame:
         "station_id",
         "aqi",
         "pred_aqi",
-        F.timestamp_seconds(shift_horizon(F.col("time_epoch"))).alias("forecast_time"),
+        as_timestamp(shift_horizon(F.col("time_epoch"))).alias("forecast_time"),
         "forecast_10min",
         residual(predicted, actual).alias("residual"),
         aqi_class(predicted).alias("pred_class"),

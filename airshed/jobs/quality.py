@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.clock import HOUR, hour_start, period_start
+from airshed.functions.clock import HOUR, as_timestamp, hour_start, period_start
 from airshed.functions.json_text import blank_values, is_json, strip
 from airshed.functions.validity import VALID_RANGES, range_problem
 from airshed.operators.envelopes import envelope_defect, has_json_name, json_files, parse_envelopes
@@ -178,8 +178,8 @@ def polling_outages(history: DataFrame, stations: DataFrame) -> DataFrame:
     )
     return gaps.where(F.col("gap_seconds") > OUTAGE_INTERVALS * F.col("poll_interval")).select(
         "station_id",
-        F.timestamp_seconds("before").alias("last_seen"),
-        F.timestamp_seconds("time_epoch").alias("next_seen"),
+        as_timestamp("before").alias("last_seen"),
+        as_timestamp("time_epoch").alias("next_seen"),
         "gap_seconds",
         F.expr("gap_seconds DIV poll_interval - 1").alias("missed_polls"),
     )
@@ -206,7 +206,7 @@ def station_freshness(history: DataFrame, stations: DataFrame) -> DataFrame:
             F.col("listed").isNotNull().alias("listed"),
             F.zeroifnull("files").alias("files"),
             F.zeroifnull("hours_covered").alias("hours_covered"),
-            F.timestamp_seconds("last_epoch").alias("last_seen"),
+            as_timestamp("last_epoch").alias("last_seen"),
             (newest - F.col("last_epoch")).alias("age_seconds"),
         )
         .withColumn(

@@ -17,6 +17,7 @@ from airshed.sources.workspace import materialize
 NEARBY_KM = 25.0
 STATION_TYPES = 5
 
+_DIGITS_PER_SIZE = 4
 _KMEANS_SEED = 42
 _KMEANS_MAX_ITERATIONS = 100
 
@@ -37,22 +38,29 @@ def neighbour_comparison(history: DataFrame, stations: DataFrame, radius_km: flo
     )
     members, links = find_nearby(stations, radius_km)
     grouped = hours.join(members, "station_id")
-    offered = grouped.groupBy(F.col("group").alias("other_group"), "hour_start").agg(
+
+    # A station is within its own reach and must be subtracted again. Values of very different sizes are summed
+    # apart, so that the absurd value of a faulty feed cannot swallow those of its neighbours.
+    own_size = F.floor(F.log10(F.greatest("mean_pm2_5", F.lit(1.0))) / _DIGITS_PER_SIZE)
+    offered = grouped.groupBy(F.col("group").alias("other_group"), "hour_start", own_size.alias("size")).agg(
         F.count("*").alias("stations"), F.sum("mean_pm2_5").alias("dust")
     )
-    totals = [F.sum(name).alias(name) for name in ("stations", "dust")]
-    received = links.join(offered, "other_group").groupBy("group", "hour_start").agg(*totals)
-    in_reach = (
-        grouped.join(received, ["group", "hour_start"])
-        .groupBy("station_id", "hour_start", "mean_pm2_5")
-        .agg(*totals)
+    received = (
+        links.join(offered, "other_group")
+        .groupBy("group", "hour_start", "size")
+        .agg(F.sum("stations").alias("stations"), F.sum("dust").alias("dust"))
     )
-    # A station is within its own reach.
+    is_alike = F.col("size") == own_size
+    alike, unlike = (F.sum(F.when(kept, F.col("dust")).otherwise(0.0)) for kept in (is_alike, ~is_alike))
+    neighbours = F.sum("stations") - 1
     return (
-        in_reach.withColumn("neighbours", F.col("stations") - 1)
-        .withColumn("neighbour_pm2_5", F.try_divide(F.col("dust") - F.col("mean_pm2_5"), "neighbours"))
+        grouped.join(received, ["group", "hour_start"])
+        .groupBy("station_id", "hour_start", "mean_pm2_5")
+        .agg(
+            neighbours.alias("neighbours"),
+            F.try_divide(alike - F.col("mean_pm2_5") + unlike, neighbours).alias("neighbour_pm2_5"),
+        )
         .withColumn("ratio", F.try_divide("mean_pm2_5", "neighbour_pm2_5"))
-        .drop("stations", "dust")
     )
 
 

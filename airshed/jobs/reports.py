@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.aqi import AQI_LABELS, aqi_label, is_known_class, is_poor
-from airshed.functions.clock import DAY, HOUR, period_start, utc_date
+from airshed.functions.clock import DAY, HOUR, as_timestamp, period_start, utc_date
 from airshed.functions.json_text import text_value
 from airshed.functions.validity import is_plausible
 from airshed.functions.weather import sky_condition, wind_sector
@@ -35,7 +35,7 @@ def latest_air_quality(history: DataFrame, stations: DataFrame) -> DataFrame:
         "station_name",
         "country",
         "file_id",
-        F.timestamp_seconds("time_epoch").alias("time"),
+        as_timestamp("time_epoch").alias("time"),
         "aqi",
         aqi_label(F.col("aqi")).alias("aqi_label"),
         "pm2_5",

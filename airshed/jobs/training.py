@@ -3,6 +3,7 @@
 import itertools
 import statistics
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,7 +107,7 @@ def tune(
     fold_sizes = dict(points.groupBy("fold").count().collect())
     if len(fold_sizes) < 2:
         return constant_rows(spark, _TUNING, [])
-    largest = ForestSettings(max(size.trees for size in candidates), max(size.depth for size in candidates))
+    largest = replace(max(candidates, key=lambda size: size.trees), depth=max(size.depth for size in candidates))
     baselines, errors = {}, {size: {} for size in candidates}
     for fold in sorted(fold_sizes):
         training = points.where(F.col("fold") != fold)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.aqi import is_known_class, is_poor
-from airshed.functions.clock import DAY, HOUR, MINUTE, hour_start, period_start
+from airshed.functions.clock import DAY, HOUR, MINUTE, as_timestamp, hour_start, period_start
 from airshed.operators.ranks import long_form, median_and_mad
 from airshed.operators.series import history_points, latest, plausible_points
 from airshed.operators.slices import Slices, join_lookup
@@ -35,7 +35,7 @@ def collapse_repeats(history: DataFrame) -> DataFrame:
     )
     # The point that opens a run also reports to the run before, which it closes.
     roles = F.when(F.col("is_change") & (F.col("run_no") > 1), F.lit([False, True])).otherwise(F.lit([False]))
-    closes, time = F.col("closes"), F.timestamp_seconds("time_epoch")
+    closes, time = F.col("closes"), as_timestamp("time_epoch")
     return (
         points.withColumn("closes", F.explode(roles))
         .groupBy("station_id", (F.col("run_no") - closes.cast("int")).alias("run_no"))
@@ -64,13 +64,13 @@ def pollution_episodes(history: DataFrame) -> DataFrame:
         points.where(poor)
         .groupBy("station_id", "episode_no")
         .agg(
-            F.timestamp_seconds(F.min(epoch)).alias("started_at"),
-            F.timestamp_seconds(F.max(epoch)).alias("ended_at"),
+            as_timestamp(F.min(epoch)).alias("started_at"),
+            as_timestamp(F.max(epoch)).alias("ended_at"),
             (F.max(epoch) - F.min(epoch)).alias("duration_seconds"),
             F.count("*").alias("points"),
             F.max("aqi").alias("max_aqi"),
             F.max("pm2_5").alias("peak_pm2_5"),
-            F.timestamp_seconds(F.max_by(epoch, F.struct("pm2_5", -epoch))).alias("peak_at"),
+            as_timestamp(F.max_by(epoch, F.struct("pm2_5", -epoch))).alias("peak_at"),
         )
     )
 
@@ -134,7 +134,7 @@ def resample(history: DataFrame) -> DataFrame:
         .withColumn("grid", F.explode(F.sequence(first, F.col("expires") - 1, F.lit(GRID_SECONDS))))
         .select(
             "station_id",
-            F.timestamp_seconds("grid").alias("grid_time"),
+            as_timestamp("grid").alias("grid_time"),
             "file_id",
             (F.col("grid") - epoch).alias("age_seconds"),
             *MEASUREMENTS,
@@ -149,8 +149,8 @@ def downsample(history: DataFrame, buckets: int = CHART_BUCKETS) -> DataFrame:
     bucket = F.expr(f"{buckets} * (time_epoch - lo) DIV (hi - lo + 1)").cast("int")
     summary = points.groupBy("station_id", bucket.alias("bucket_no")).agg(
         F.count("*").alias("points"),
-        F.timestamp_seconds(F.min(epoch)).alias("first_time"),
-        F.timestamp_seconds(F.max(epoch)).alias("last_time"),
+        as_timestamp(F.min(epoch)).alias("first_time"),
+        as_timestamp(F.max(epoch)).alias("last_time"),
         F.min_by(shown, place).alias("first"),
         F.max_by(shown, place).alias("last"),
         F.struct(*(F.min(name).alias(name) for name in CHART_COLUMNS)).alias("min"),

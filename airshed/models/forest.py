@@ -84,9 +84,14 @@ class Forest:
         return nodes
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
-        """The mean over the trees of the leaf values, for each row of features."""
-        sums = [self.values.take(self.leaves(part)).sum(axis=1) for part in _in_parts(matrix)]
-        return np.concatenate(sums) / len(self.roots)
+        """The mean over the trees of the leaf values, for each row of features.
+
+        Most polls repeat a reading, so equal rows are walked only once.
+        """
+        as_bytes = np.ascontiguousarray(matrix).view(f"V{matrix.itemsize * len(self.features)}").ravel()
+        _, firsts, positions = np.unique(as_bytes, return_index=True, return_inverse=True)
+        sums = [_pick(self.values, self.leaves(part)).sum(axis=1) for part in _in_parts(matrix[firsts])]
+        return (np.concatenate(sums) / len(self.roots))[positions]
 
     def contributions(self, matrix: np.ndarray) -> np.ndarray:
         """For each row and feature, how far the tests of that feature move the prediction."""
@@ -96,7 +101,7 @@ class Forest:
             nodes = np.tile(self.roots, (len(part), 1))
             for _ in range(self.depth):
                 reached = self._step(part, nodes)
-                moves = self.values.take(reached) - self.values.take(nodes)
+                moves = _pick(self.values, reached) - _pick(self.values, nodes)
                 total += np.bincount(self._tested_cells(part, nodes).ravel(), moves.ravel(), part.size)
                 nodes = reached
             credits.append(total.reshape(part.shape))

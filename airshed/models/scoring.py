@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.clock import FORECAST_MINUTES, shift_horizon
+from airshed.functions.clock import FORECAST_MINUTES, as_timestamp, shift_horizon
 from airshed.models.forest import Forest
 
 
@@ -62,4 +62,4 @@ def with_forecast(rows: DataFrame, forest: Forest | None, minutes: int = FORECAS
 
 def score_points(points: DataFrame, forest: Forest | None) -> DataFrame:
     """Points as the dashboard's history keeps them: with prediction, forecast and `time`."""
-    return with_forecast(points, forest).withColumn("time", F.timestamp_seconds("time_epoch"))
+    return with_forecast(points, forest).withColumn("time", as_timestamp("time_epoch"))

@@ -171,13 +171,13 @@ def prediction_residual(spark: SparkSession, data_dir: str) -> DataFrame:
 def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of every history row as a timestamp and as a UTC date."""
     epoch = F.col("time_epoch")
-    times = F.timestamp_seconds(epoch).alias("time"), clock.utc_date(epoch).alias("obs_date")
+    times = clock.as_timestamp(epoch).alias("time"), clock.utc_date(epoch).alias("obs_date")
     return dataset.history(spark, data_dir).select(*ROW_KEY, epoch, *times)
 
 
 def shift_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moment that the forecast of every history row is for."""
-    forecast_time = F.timestamp_seconds(clock.shift_horizon(F.col("time_epoch"))).alias("forecast_time")
+    forecast_time = clock.as_timestamp(clock.shift_horizon(F.col("time_epoch"))).alias("forecast_time")
     return dataset.history(spark, data_dir).select(*ROW_KEY, "time_epoch", forecast_time)
 
 

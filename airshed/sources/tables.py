@@ -89,6 +89,12 @@ class UpsertTable:
         name = f"{number:09d}" if load is None else f"{number:09d}-{load}"
         return self._root.publish(name, rows.write.parquet)
 
+    def superseded_paths(self) -> list[str]:
+        """The folders that are no longer read. They may be emptied; their names keep loads from counting twice."""
+        folders = self._folders()
+        in_use = self._paths_covering(folders, after=0, through=max(folders, default=0))
+        return [path for name in folders.values() if (path := f"{self._root.path}/{name}") not in in_use]
+
     def _folders(self) -> dict[int, str]:
         return {int(name.partition("-")[0]): name for name in self._root.names()}
 

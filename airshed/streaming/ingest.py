@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.functions.clock import HOUR, utc_date
+from airshed.functions.clock import HOUR, MICROSECONDS, as_timestamp, utc_date
 from airshed.functions.json_text import is_json
 from airshed.operators.envelopes import (
     PROVIDER_CLOCK,
@@ -62,7 +62,7 @@ def pair_responses(
     responses = both_endpoints(weather, air).where(is_json("body")).withColumn("arrived", batch_time())
     poll = ["poll_id"]
     if late_limit:
-        responses = responses.withColumn("polled_at", F.timestamp_seconds("poll_epoch"))
+        responses = responses.withColumn("polled_at", as_timestamp("poll_epoch"))
         responses = responses.withWatermark("polled_at", late_limit)
         poll.append("polled_at")
     is_weather, arrived = F.col("endpoint") == "weather", F.col("arrived")
@@ -74,7 +74,7 @@ def pair_responses(
         first_seen_in_this_batch(F.when(~is_weather, arrived)).alias("air_is_new"),
     )
     micros_apart = F.abs(F.unix_micros("weather.logged_at") - F.unix_micros("air.logged_at"))
-    pairs = polls.where("weather_is_new OR air_is_new").where(micros_apart <= PAIRING_SECONDS * 10**6).select(
+    pairs = polls.where("weather_is_new OR air_is_new").where(micros_apart <= PAIRING_SECONDS * MICROSECONDS).select(
         "poll_id",
         "weather.station_id",
         F.col("weather.poll_epoch").alias("time_epoch"),
@@ -103,7 +103,7 @@ def provider_updates(
     )
     update = list(PROVIDER_UPDATES.names)
     if late_limit:
-        polled = polled.withColumn("issued_at", F.timestamp_seconds("weather_dt"))
+        polled = polled.withColumn("issued_at", as_timestamp("weather_dt"))
         polled = polled.withWatermark("issued_at", late_limit)
         update.append("issued_at")
     updates = polled.groupBy(*update).agg(first_seen_in_this_batch(F.col("arrived")).alias("is_new"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions.aqi import aqi_label
-from airshed.functions.clock import HOUR, period_start
+from airshed.functions.clock import HOUR, as_timestamp, period_start
 from airshed.functions.validity import is_plausible
 from airshed.operators.envelopes import envelope_defect, json_files, landed_points, parse_envelopes
 from airshed.operators.series import latest, recent
@@ -87,7 +87,7 @@ def track_window_summaries(
 
     Every window stays open, on disk, unless a `late_limit` such as `"3 days"` says when to close it.
     """
-    points = landed_points(files).where(is_plausible()).withColumn("time", F.timestamp_seconds("time_epoch"))
+    points = landed_points(files).where(is_plausible()).withColumn("time", as_timestamp("time_epoch"))
     if late_limit:
         points = points.withWatermark("time", late_limit)
     windows = (

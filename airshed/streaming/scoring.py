@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airshed.functions.clock import MICROSECONDS, as_timestamp
 from airshed.functions.validity import has_finite_features
 from airshed.jobs.ingest import read_history
 from airshed.models.forest import MAIN_FOREST, Forest, ForestSettings
@@ -14,8 +15,8 @@ from airshed.models.store import load_model, newest_version, save_model
 from airshed.models.training import fit_forest
 from airshed.operators.envelopes import json_files, landed_points
 from airshed.operators.series import LANDING_ORDER, distinct_rows, latest, newest_files
-from airshed.schema import DOUBLE, LANDED_FILES, POINTS, STRING, TIMESTAMP, widen
-from airshed.sources.folders import Location, file_stream
+from airshed.schema import DOUBLE, LONG, POINTS, STRING, TIMESTAMP, record, widen
+from airshed.sources.folders import file_stream
 from airshed.sources.tables import UpsertTable, append_once, read_parquet
 from airshed.streaming.ingest import collect
 from airshed.streaming.runner import REFRESH_SECONDS, append_to_table, for_each_batch
@@ -25,7 +26,7 @@ REFRESH_HISTORY = widen(SCORED_HISTORY, refreshed_at=TIMESTAMP)
 
 RETRAIN_SECONDS = 3600
 
-_SEEN_FILES = LANDED_FILES[:-1]
+_SEEN_FILES = record(file_id=LONG, station_id=LONG, file_name=STRING, modified_at=TIMESTAMP)
 
 
 def read_scored_history(spark: SparkSession, path: str) -> DataFrame:
@@ -85,8 +86,8 @@ def score_newest_only(
         append_once(_history_rows(landed_points(newer), forest, model_name, "refreshed_at"), history_path, load)
         return seen.upsert(batch, load)
 
-    next_refresh = F.ceil(F.unix_micros("modified_at") / (REFRESH_SECONDS * 10**6)) * REFRESH_SECONDS
-    refreshed_at = F.timestamp_seconds(next_refresh) if replay else F.current_timestamp()
+    next_refresh = F.ceil(F.unix_micros("modified_at") / (REFRESH_SECONDS * MICROSECONDS)) * REFRESH_SECONDS
+    refreshed_at = as_timestamp(next_refresh) if replay else F.current_timestamp()
     return for_each_batch(json_files(files).withColumn("refreshed_at", refreshed_at), history_path, drain, store)
 
 
@@ -119,7 +120,6 @@ def retrain_and_serve(
         retrain()
     queries = [collect(files, history_path, drain), serve_saved_model(files, model_path, f"{folder}/scored", drain)]
     if not drain:
-        Location(spark, history_path).make_folder()
         growth = file_stream(spark).schema("file_id BIGINT, obs_date DATE").parquet(history_path)
         queries.append(for_each_batch(growth, model_path, drain, retrain, retrain_seconds))
     return queries

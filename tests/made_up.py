@@ -122,7 +122,8 @@ def deployed_models():
         return value, feature, float(VALUES[feature]), tree(depth - 1), tree(rng.randrange(depth))
 
     depths = {"main": (7, 4, 3, 0), "small": (5, 2)}
-    return [row for name in depths for no, depth in enumerate(depths[name]) for row in tree_nodes(name, no, tree(depth))]
+    trees = ((name, tree_no, tree(depth)) for name in depths for tree_no, depth in enumerate(depths[name]))
+    return [row for named_tree in trees for row in tree_nodes(*named_tree)]
 
 
 def awkward_network():

@@ -1,3 +1,5 @@
+import json
+
 import pytest
 
 from airshed import cli
@@ -5,6 +7,7 @@ from airshed.plans import steps_sql
 from airshed.plans.catalog import named_queries
 from airshed.sources.dataset import table_path
 from tests.comparing import assert_same_rows, run_sql
+from tests.made_up import envelope
 
 
 @pytest.fixture
@@ -47,3 +50,28 @@ def test_from_logs_to_cards_one_command_at_a_time(spark, run, small_tables, tmp_
     assert_same_rows(collected.toArrow(), run_sql(steps_sql.STREAM_INGEST, small_tables))
     assert scored.dropna().count() == collected.select("file_id").distinct().count()
     assert cards.dropna().count() == collected.select("station_id").distinct().count()
+
+
+def test_the_folder_commands_work_on_a_pollers_files(spark, run, small_tables, tmp_path, capsys):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # A made-up envelope, and a file cut off on purpose.
+    (landing / "good.json").write_text(json.dumps(envelope(aqi=5)))
+    (landing / "cut.json").write_text("{")
+    nodes = table_path(small_tables, "forest_nodes")
+    run("watch", "--drain", landing=landing, history=tmp_path / "history", station=9)
+    run("compact", history=tmp_path / "history", into=tmp_path / "compact")
+    run("serve", "--drain", landing=landing, model=nodes, deployed="small", into=tmp_path / "scored")
+    run("alert", "--drain", landing=landing, into=tmp_path / "alerts")
+    run("scan", landing=landing)
+    run("quarantine", landing=landing, into=tmp_path / "aside")
+
+    def only_row(name):
+        (row,) = spark.read.parquet(str(tmp_path / name)).collect()
+        return row
+
+    assert only_row("compact").station_id == 9
+    assert only_row("scored").model_name == "small" and only_row("scored").pred_aqi > 0
+    assert only_row("alerts/alerts").event == "raised"
+    assert only_row("aside").reason == "malformed"
+    assert "good.json" in capsys.readouterr().out

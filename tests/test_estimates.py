@@ -45,7 +45,9 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_clusters_are_compact_and_stations_lie_in_the_nearest(spark, data_dir):
-    sql = f"WITH {HISTORY} SELECT station_id, count(*), {each(FEATURES, 'avg({0})')} FROM plausible GROUP BY 1 ORDER BY 1"
+    sql = f"""
+        WITH {HISTORY}
+        SELECT station_id, count(*), {each(FEATURES, "avg({0})")} FROM plausible GROUP BY 1 ORDER BY 1"""
     exact = run_sql(sql, data_dir).to_pandas().to_numpy()
     rows = reports.cluster_stations(spark, data_dir).orderBy("station_id").toArrow().to_pandas()
     profiles, means = np.stack(rows.profile), exact[:, 2:]
@@ -64,7 +66,12 @@ def test_clusters_are_compact_and_stations_lie_in_the_nearest(spark, data_dir):
 
 @pytest.mark.parametrize(
     "temperatures, clusters",
-    [([0.1], [0]), ([0.1, 0.1, 0.1], [0, 0, 0]), ([5, 9, 5, 7], [0, 1, 0, 3]), ([0] * 50 + [1e-7, 2e-7, 3e-7, 50], [0] * 50 + [50, 51, 52, 53])],
+    [
+        ([0.1], [0]),
+        ([0.1, 0.1, 0.1], [0, 0, 0]),
+        ([5, 9, 5, 7], [0, 1, 0, 3]),
+        ([0] * 50 + [1e-7, 2e-7, 3e-7, 50], [0] * 50 + [50, 51, 52, 53]),
+    ],
 )
 def test_few_distinct_profiles_each_get_a_cluster(spark, temperatures, clusters):
     # Stations have different numbers of points, so their means of equal values differ in the last digit.

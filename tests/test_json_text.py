@@ -37,7 +37,8 @@ def with_odd_value(rng, value):
 
 def with_typo(rng, text):
     at = rng.randrange(len(text))
-    return rng.choice([text[:at], text[at:], text[:at] + text[at + 1 :], text[:at] + rng.choice('{}[],:"x ') + text[at:]])
+    head, tail = text[:at], text[at:]
+    return rng.choice([head, tail, head + tail[1:], head + rng.choice('{}[],:"x ') + tail])
 
 
 def load(text):

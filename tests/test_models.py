@@ -80,7 +80,7 @@ def test_an_absent_model_loads_as_none(spark, tmp_path):
         pytest.param([NODES[0] | {"threshold": math.nan}, *NODES[1:]], id="not a number"),
         pytest.param([NODES[0] | {"left_no": None}, *NODES[1:]], id="null"),
         pytest.param([NODES[0] | {"left_no": 0}, *NODES[1:]], id="loop"),
-        pytest.param([NODES[0] | {"left_no": 1, "right_no": 3}, NODES[1], NODES[2] | {"left_no": 2}, *NODES[3:]], id="detached loop"),
+        pytest.param([NODES[0] | {"right_no": 3}, NODES[1], NODES[2] | {"left_no": 2}, *NODES[3:]], id="stray loop"),
     ],
 )
 def test_a_damaged_node_table_is_refused(spark, nodes):

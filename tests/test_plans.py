@@ -12,7 +12,8 @@ def physical_plan(spark, query, data_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [ingest.scan_envelopes, steps.flatten_observations, steps.scored_history, dashboard.dashboard_weather_trend]
+    "query",
+    [ingest.scan_envelopes, steps.flatten_observations, steps.scored_history, dashboard.dashboard_weather_trend],
 )
 def test_files_are_parsed_once_and_not_shuffled(spark, small_tables, query):
     plan = physical_plan(spark, query, small_tables)

@@ -5,10 +5,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from airshed.jobs.regional import neighbour_comparison
 from airshed.operators.components import connected_components
 from airshed.operators.proximity import EARTH_RADIUS_KM, find_nearby
-from airshed.schema import LONG, STATIONS, record
-from tests.made_up import frame
+from airshed.schema import LONG, OBSERVATIONS, STATIONS, record
+from tests.made_up import frame, observation
 
 
 def nearby(spark, places):
@@ -43,6 +44,14 @@ def test_stations_on_one_spot_need_one_link(spark):
     assert nearby(spark, [(-6.0, 107.0)] * 3000).links.count() == 1
 
 
+def test_a_faulty_feed_does_not_blur_the_mean_of_its_own_neighbours(spark):
+    dust = [1e30, 12.5, 1e9]
+    history = frame(spark, OBSERVATIONS, (observation(n, station_id=n, pm2_5=value) for n, value in enumerate(dust)))
+    stations = frame(spark, STATIONS, (dict(station_id=n, lat=0.0, lon=0.0) for n in range(3)))
+    rows = neighbour_comparison(history, stations).orderBy("station_id").collect()
+    assert [row.neighbour_pm2_5 for row in rows] == [(12.5 + 1e9) / 2, 5e29, 5e29]
+
+
 def components_by_search(edges):
     neighbours = collections.defaultdict(set)
     for node, other in edges:

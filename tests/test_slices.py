@@ -38,7 +38,8 @@ def sliced(request, rows):
 
 
 def test_running_total(rows, sliced):
-    expected = rows.withColumns({"so_far": F.sum("amount").over(in_order()), "total": F.sum("amount").over(whole_key())})
+    amount = F.sum("amount")
+    expected = rows.withColumns({"so_far": amount.over(in_order()), "total": amount.over(whole_key())})
     assert_same_rows(sliced.running_total(rows, F.col("amount"), "so_far").toArrow(), expected.toArrow())
 
 

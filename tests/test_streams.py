@@ -148,6 +148,18 @@ def test_a_late_limit_drops_old_state_and_ignores_what_comes_later(spark, inbox,
     assert read_parquet(spark, pairs, ingest.PAIRS).count() == 2
 
 
+def test_an_absurd_timestamp_does_not_stop_a_stream(spark, inbox, models, tmp_path):
+    epochs = [MIDNIGHT, MIDNIGHT * 10**3, MIDNIGHT * 10**6, 2**63 - 1, -(2**63)]
+    inbox.deliver(*(landed_file(file_id, envelope(epoch)) for file_id, epoch in enumerate(epochs)))
+    history, scored, windows = (str(tmp_path / name) for name in ("history", "scored", "windows"))
+    ingest.collect(inbox.stream, history, drain=True).awaitTermination()
+    scoring.score_arrivals(inbox.stream, models["main"], "main", scored, drain=True).awaitTermination()
+    live_tables.track_window_summaries(inbox.stream, windows, drain=True).awaitTermination()
+    for path in (history, scored):
+        assert sorted(spark.read.parquet(path).select("time_epoch").toArrow()[0].to_pylist()) == sorted(epochs)
+    assert live_tables.window_summaries(spark, windows).read().count() == 4
+
+
 def test_a_model_swap_leaves_earlier_rows_alone(spark, inbox, models, tmp_path):
     path, seen = str(tmp_path / "scored"), []
     for file_id, name in enumerate(["small", "main"]):

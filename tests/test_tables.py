@@ -57,6 +57,7 @@ def test_upserts_count_once_and_few_folders_are_read(spark, tmp_path, monkeypatc
         assert dict(rows.collect()) == {0: number * (number + 1)} | dict.fromkeys(range(1, number + 1), 1)
         folders_read.append(len({Path(file).parent for file in rows.inputFiles()}))
     assert folders_read == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert [path.rpartition("-")[2] for path in table.superseded_paths()] == list("12345678")
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
