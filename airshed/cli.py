@@ -17,6 +17,7 @@ from airshed.sources.landing import read_landing_folder, watch_landing_folder
 from airshed.sources.tables import no_rows
 from airshed.streaming import alerts, scoring
 from airshed.streaming.ingest import collect as collect_continuously
+from airshed.streaming.legacy import monitor_folder
 
 _OPTIONS = {
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "a query that `list` shows"},
@@ -111,6 +112,11 @@ def live(spark: SparkSession, landing: str, into: str, station: int) -> None:
     spark.streams.awaitAnyTermination()
 
 
+def monitor(spark: SparkSession, landing: str, into: str, station: int, drain: bool) -> None:
+    """Fit a small forest on the older poller's first files, then score its files as they land."""
+    monitor_folder(spark, landing, into, station, drain).awaitTermination()
+
+
 def query(spark: SparkSession, name: str, data: str) -> DataFrame:
     """Run a named query on a folder of tables."""
     return named_queries()[name](spark, data)
@@ -130,6 +136,7 @@ _COMMANDS: dict[Callable[..., DataFrame | None], tuple[str, ...]] = {
     alert: ("--landing", "--into", "--station", "--drain"),
     run: ("--weather", "--air", "--into"),
     live: ("--landing", "--into", "--station"),
+    monitor: ("--landing", "--into", "--station", "--drain"),
     query: ("name", "--data"),
 }
 

@@ -108,12 +108,6 @@ def numbered_points(writes: DataFrame, least_points: int = LEAST_POINTS) -> Data
     return points.where(F.col("points") >= least_points)
 
 
-def files_with_name_range(writes: DataFrame) -> DataFrame:
-    """The current files, each with its station's `first_name` and `last_name`."""
-    slices = Slices(writes, ["station_id"], ["file_name"])
-    return slices.extremes(current_files(writes), F.col("file_name"), "first_name", "last_name")
-
-
 def first_and_last_files(writes: DataFrame) -> DataFrame:
     """The file that each station trains on (first by name) and the one that it scores (last by name).
 
@@ -130,16 +124,28 @@ def first_and_last_files(writes: DataFrame) -> DataFrame:
     return ends.withColumn("last_is_stale", F.col("last_write_id") != F.col("newest_write_id"))
 
 
+def cold_start_rows(writes: DataFrame) -> DataFrame:
+    """The complete and finite rows of the current files; `is_first_file` marks each station's first by name."""
+    slices = Slices(writes, ["station_id"], ["file_name"])
+    files = slices.extremes(current_files(writes), F.col("file_name"), "first_name", "last_name")
+    is_first_file = (F.col("file_name") == F.col("first_name")).alias("is_first_file")
+    rows = legacy_rows(files).where(has_finite_features())
+    return rows.select("write_id", "air_pos", "station_id", is_first_file, *READING)
+
+
+def fit_cold_start(rows: DataFrame, model_path: str) -> Forest | None:
+    """Fit and save a small forest on those `cold_start_rows` that come from first files."""
+    return train_forest(rows.where("is_first_file"), model_path, SMALL_FOREST)
+
+
 def cold_start_monitor(writes: DataFrame, model_path: str, history_path: str) -> None:
     """Fit one small forest on the stations' first files, and append a scored point per file to a history.
 
     This gives predictions from the first poll on, before there is a history to learn from. They are null if
     none of the first files has a usable row.
     """
-    rows = legacy_rows(files_with_name_range(writes)).where(has_finite_features())
-    is_first_file = (F.col("file_name") == F.col("first_name")).alias("is_first_file")
-    rows = materialize(rows.select("write_id", "air_pos", "station_id", is_first_file, *READING))
-    forest = train_forest(rows.where("is_first_file"), model_path, SMALL_FOREST)
+    rows = materialize(cold_start_rows(writes))
+    forest = fit_cold_start(rows, model_path)
     scored = (
         first_per_file(rows, ["station_id", "is_first_file", *READING], file_id="write_id")
         .withColumn("prediction", prediction(forest))

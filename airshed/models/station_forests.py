@@ -19,7 +19,8 @@ from airshed.sources.folders import Location
 from airshed.sources.tables import no_rows, read_parquet
 from airshed.sources.workspace import materialize
 
-POINTS_PER_SHARD = 100_000
+# The work arrays for a shard of this size take under 100 MB.
+POINTS_PER_SHARD = 25_000
 
 _ARRAYS = {"roots": LONG, "tested": LONG, "thresholds": DOUBLE, "children": LONG, "values": DOUBLE}
 

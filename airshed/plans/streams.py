@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs.dashboard import SCORE_COLUMNS
 from airshed.jobs.training import train_on_history
-from airshed.models.store import MAIN_MODEL, load_deployed
+from airshed.models.store import MAIN_MODEL, SMALL_MODEL, load_deployed
 from airshed.schema import DATED_OBSERVATIONS, READING
-from airshed.sources.dataset import arriving_files, forest_nodes, request_logs, table_path
+from airshed.sources.dataset import arriving_files, forest_nodes, request_logs, stream_table, table_path
 from airshed.sources.tables import read_parquet
 from airshed.sources.workspace import scratch_path
-from airshed.streaming import alerts, ingest, live_tables, scoring
+from airshed.streaming import alerts, ingest, legacy, live_tables, scoring
 
 
 def stream_collect_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +92,10 @@ def stream_newest_only_history(spark: SparkSession, data_dir: str) -> DataFrame:
     scoring.score_newest_only(files, forest, MAIN_MODEL, path, drain=True, replay=True).awaitTermination()
     scored = read_parquet(spark, path, scoring.REFRESH_HISTORY)
     return scored.select("file_id", "station_id", "refreshed_at", *READING, *SCORE_COLUMNS)
+
+
+def stream_legacy_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every write of the older poller scored by the small model as it arrives, before it can be overwritten."""
+    forest, path = load_deployed(forest_nodes(spark, data_dir), SMALL_MODEL), scratch_path(spark, "scored")
+    legacy.score_writes(stream_table(spark, data_dir, "legacy_writes"), forest, path, drain=True).awaitTermination()
+    return read_parquet(spark, path, legacy.LEGACY_HISTORY)

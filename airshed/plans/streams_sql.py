@@ -97,3 +97,9 @@ WITH picked AS (
 SELECT file_id, station_id, refreshed_at, {READING}, pred_aqi, pred_aqi AS forecast_10min, {TIME} AS time
 FROM scored
 """
+
+STREAM_LEGACY_HISTORY = f"""
+WITH {parsed("legacy_writes", clock="weather_dt", file_id="write_id")}, {scored("landed", "small")}
+SELECT station_id, file_name, write_id, {READING}, pred_aqi AS prediction, pred_class AS prediction_int, {TIME} AS time
+FROM scored
+"""

@@ -97,11 +97,11 @@ LEGACY_WRITES = record(
     write_id=LONG, station_id=LONG, file_name=STRING, modified_at=TIMESTAMP, content=STRING
 )
 
-_READING_TYPES = dict.fromkeys(READING, DOUBLE) | {"time_epoch": LONG, "cloudiness": INT, "aqi": INT}
+READING_TYPES = dict.fromkeys(READING, DOUBLE) | {"time_epoch": LONG, "cloudiness": INT, "aqi": INT}
 
-OBSERVATIONS = record(file_id=LONG, air_pos=INT, station_id=LONG, **_READING_TYPES)
+OBSERVATIONS = record(file_id=LONG, air_pos=INT, station_id=LONG, **READING_TYPES)
 DATED_OBSERVATIONS = widen(OBSERVATIONS, obs_date=DateType())
-POINTS = record(station_id=LONG, file_id=LONG, **_READING_TYPES)
+POINTS = record(station_id=LONG, file_id=LONG, **READING_TYPES)
 
 FOREST_NODES = record(
     model_name=STRING,

@@ -19,7 +19,7 @@ from airshed.operators.envelopes import (
     project_weather,
 )
 from airshed.operators.responses import both_endpoints, envelope_line
-from airshed.schema import LONG, OBSERVATIONS, STRING, TIMESTAMP, WEATHER_VALUES, record
+from airshed.schema import LONG, READING_TYPES, STRING, TIMESTAMP, WEATHER_VALUES, record
 from airshed.sources.landing import write_landing_folder
 from airshed.sources.tables import append_once, read_load
 from airshed.streaming.runner import (
@@ -35,9 +35,7 @@ PAIRING_SECONDS = HOUR
 PAIRS = record(
     poll_id=LONG, station_id=LONG, time_epoch=LONG, paired_at=TIMESTAMP, weather_body=STRING, air_body=STRING
 )
-PROVIDER_UPDATES = record(
-    station_id=LONG, weather_dt=LONG, **{name: OBSERVATIONS[name].dataType for name in WEATHER_VALUES}
-)
+PROVIDER_UPDATES = record(station_id=LONG, weather_dt=LONG, **{name: READING_TYPES[name] for name in WEATHER_VALUES})
 
 
 def collect(files: DataFrame, history_path: str, drain: bool = False) -> StreamingQuery:

@@ -15,7 +15,7 @@ from airshed.functions.clock import HOUR, as_timestamp, period_start
 from airshed.functions.validity import is_plausible
 from airshed.operators.envelopes import envelope_defect, json_files, landed_points, parse_envelopes
 from airshed.operators.series import latest, recent
-from airshed.schema import DOUBLE, INT, LONG, POINTS, READING, STRING, TIME_ORDER, TIMESTAMP, record
+from airshed.schema import DOUBLE, INT, LONG, POINTS, READING, READING_TYPES, STRING, TIME_ORDER, TIMESTAMP, record
 from airshed.sources.tables import UpsertTable
 from airshed.streaming.runner import for_each_batch, state_on_disk
 
@@ -23,9 +23,8 @@ WINDOW_LENGTH = "10 minutes"
 WINDOW_SLIDE = "5 minutes"
 SESSION_GAP_SECONDS = 2 * HOUR
 
-_READING = {name: POINTS[name].dataType for name in READING}
-_LATEST = record(station_id=LONG, file_id=LONG, points_seen=LONG, **_READING, aqi_label=STRING)
-_RECENT = record(station_id=LONG, row_no=INT, file_id=LONG, **_READING)
+_LATEST = record(station_id=LONG, file_id=LONG, points_seen=LONG, **READING_TYPES, aqi_label=STRING)
+_RECENT = record(station_id=LONG, row_no=INT, file_id=LONG, **READING_TYPES)
 _WINDOWS = record(
     station_id=LONG,
     window_start=TIMESTAMP,

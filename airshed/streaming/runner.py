@@ -22,10 +22,12 @@ _STATE_ON_DISK = {
 }
 
 
-def append_to_table(rows: DataFrame, path: str, drain: bool, partition_by: Sequence[str] = ()) -> StreamingQuery:
+def append_to_table(
+    rows: DataFrame, path: str, drain: bool, partition_by: Sequence[str] = (), every_seconds: int = REFRESH_SECONDS
+) -> StreamingQuery:
     """Append a stream to a Parquet table, exactly once."""
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-    return _start(writer, path, drain, REFRESH_SECONDS)
+    return _start(writer, path, drain, every_seconds)
 
 
 def for_each_batch(

@@ -7,7 +7,7 @@ from airshed.plans import steps_sql
 from airshed.plans.catalog import named_queries
 from airshed.sources.dataset import table_path
 from tests.comparing import assert_same_rows, run_sql
-from tests.made_up import envelope
+from tests.made_up import air_element, envelope
 
 
 @pytest.fixture
@@ -75,3 +75,14 @@ def test_the_folder_commands_work_on_a_pollers_files(spark, run, small_tables, t
     assert only_row("alerts/alerts").event == "raised"
     assert only_row("aside").reason == "malformed"
     assert "good.json" in capsys.readouterr().out
+
+
+def test_the_older_monitor_fits_once_on_the_first_file(spark, run, tmp_path):
+    landing, folder = tmp_path / "landing", tmp_path / "monitor"
+    landing.mkdir()
+    for name, aqi in (("poll_000001.json", 2), ("poll_000000.json.bak", 5)):
+        unstamped = envelope(timestamp=None, elements=[air_element(aqi=aqi)] * 30)
+        (landing / name).write_text(json.dumps(unstamped))
+        run("monitor", "--drain", landing=landing, into=folder)
+    history = spark.read.parquet(str(folder / "history"))
+    assert sorted(history.select("aqi", "prediction_int").collect()) == [(2, 2), (5, 2)]
