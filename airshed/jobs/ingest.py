@@ -17,6 +17,7 @@ from airshed.operators.envelopes import (
     project_pollutants,
     project_weather,
 )
+from airshed.operators.joins import absent_from
 from airshed.operators.responses import assemble_envelopes
 from airshed.operators.series import distinct_rows
 from airshed.schema import AIR_VALUES, EXTENDED_ENVELOPE, OBSERVATIONS, ROW_KEY, WEATHER_VALUES
@@ -30,8 +31,8 @@ def land(weather: DataFrame, air: DataFrame, folder: str) -> None:
 
     Polls that the folder holds already are left out, so the job can be run again on logs that have grown.
     """
-    landed = read_landing_folder(weather.sparkSession, folder).select(F.col("file_id").alias("poll_id"))
-    write_landing_folder(assemble_envelopes(weather, air).join(landed, "poll_id", "anti"), folder)
+    landed = read_landing_folder(weather.sparkSession, folder).withColumnRenamed("file_id", "poll_id")
+    write_landing_folder(absent_from(assemble_envelopes(weather, air), landed, ["poll_id"]), folder)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -64,8 +65,7 @@ def merge_new(rows: DataFrame, history_path: str) -> None:
     Only the two key columns of the history are read. Files appear in it whole, so after a stop the table is
     readable and a rerun adds exactly what is missing.
     """
-    stored = read_history(rows.sparkSession, history_path).select(*ROW_KEY).distinct()
-    _append(distinct_rows(rows).join(stored, list(ROW_KEY), "anti"), history_path)
+    _append(absent_from(distinct_rows(rows), read_history(rows.sparkSession, history_path), ROW_KEY), history_path)
 
 
 def scan(files: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def land(weather: DataFrame, air: DataFrame, folder: str) -> DataFrame:
     slices = Slices(both_endpoints(weather, air), ["station_id"], ["poll_epoch", "poll_id"])
     numbers = slices.running_total(keys, F.lit(1), "nth").selectExpr("poll_id", "nth - 1 AS sequence_no")
     envelopes = materialize(
-        polls.join(numbers, "poll_id").select(
+        polls.join(numbers.hint("merge"), "poll_id").select(
             "poll_id", "station_id", "sequence_no", "weather_failed", "air_failed", "envelope"
         )
     )

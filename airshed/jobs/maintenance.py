@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airshed.functions.clock import hour_start, utc_date
 from airshed.functions.validity import is_plausible
 from airshed.operators.envelopes import landed_points
+from airshed.operators.joins import absent_from
 from airshed.operators.series import history_points, latest, plausible_points
 from airshed.schema import (
     DATED_OBSERVATIONS,
@@ -126,8 +127,8 @@ class HourlySummary:
         """Add the points of files that are neither in the history nor counted yet to their hours."""
         self._add_recorded_points()
         counted = read_parquet(self._spark, self._counted_path, POINTS).select("file_id")
-        known = self._history.select("file_id").union(counted).distinct()
-        points = landed_points(files).where(is_plausible()).join(known, "file_id", "anti")
+        known = self._history.select("file_id").union(counted)
+        points = absent_from(landed_points(files).where(is_plausible()), known, ["file_id"])
         load = f"{len(load_names(self._spark, self._counted_path)):09d}"
         append_once(points.select(*POINTS.names), self._counted_path, load)
         self._add_recorded_points()

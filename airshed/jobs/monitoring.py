@@ -12,9 +12,10 @@ from airshed.models.features import as_doubles
 from airshed.models.forest import Forest
 from airshed.models.scoring import contributions, prediction, with_forecast, with_prediction
 from airshed.operators.envelopes import landed_observations
+from airshed.operators.joins import absent_from
 from airshed.operators.ranks import long_form, rank_values
 from airshed.operators.series import distinct_rows, history_points, latest, plausible_points
-from airshed.operators.timeline import nearest_ahead
+from airshed.operators.timeline import join_per_second, nearest_ahead
 from airshed.schema import FEATURES
 from airshed.sources.tables import constant_rows
 from airshed.sources.workspace import materialize
@@ -95,7 +96,7 @@ def with_outcome(points: DataFrame) -> DataFrame:
     outcome = F.struct("outcome_file_id", F.col("time_epoch").alias("outcome_epoch"), "outcome_aqi")
     outcomes = nearest_ahead(per_second, outcome, FORECAST_MINUTES * MINUTE, OUTCOME_TOLERANCE_SECONDS)
     found = outcomes.where(F.col("nearest").isNotNull()).select("station_id", "time_epoch", "nearest.*")
-    return points.join(found, ["station_id", "time_epoch"], "left")
+    return join_per_second(points, found, "left")
 
 
 def backtest(history: DataFrame, forest: Forest | None) -> DataFrame:
@@ -137,7 +138,7 @@ def feature_drift(history: DataFrame, files: DataFrame) -> DataFrame:
     The measure is the population stability index over the history's exact deciles. A value's bin follows
     from the number of history rows below it, so one ranking of both sides replaces a search for the cuts.
     """
-    new = landed_observations(files).join(history.select("file_id").distinct(), "file_id", "anti")
+    new = absent_from(landed_observations(files), history, ["file_id"])
     rows = distinct_rows(history).withColumn("is_new", F.lit(False))
     rows = rows.unionByName(new.withColumn("is_new", F.lit(True))).where(is_plausible())
     counts = (

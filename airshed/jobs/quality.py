@@ -11,9 +11,10 @@ from airshed.functions.clock import HOUR, as_timestamp, hour_start, period_start
 from airshed.functions.json_text import blank_values, is_json, strip
 from airshed.functions.validity import VALID_RANGES, range_problem
 from airshed.operators.envelopes import envelope_defect, has_json_name, json_files, parse_envelopes
+from airshed.operators.joins import join_lookup
 from airshed.operators.responses import HTTP_OK, both_endpoints
 from airshed.operators.series import distinct_rows
-from airshed.operators.slices import Slices, join_lookup
+from airshed.operators.slices import Slices
 from airshed.schema import LANDED_FILES, STRING, TIME_ORDER, widen
 from airshed.sources.tables import read_parquet
 from airshed.sources.workspace import materialize

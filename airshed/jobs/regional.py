@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from airshed.functions.aqi import is_poor
 from airshed.functions.clock import hour_start, utc_date
 from airshed.operators.components import connected_components
+from airshed.operators.joins import join_lookup
 from airshed.operators.proximity import find_nearby
 from airshed.operators.series import history_points, plausible_points
-from airshed.operators.slices import join_lookup
 from airshed.schema import FEATURES
 from airshed.sources.workspace import materialize
 

@@ -11,9 +11,9 @@ from airshed.functions.json_text import text_value
 from airshed.functions.validity import is_plausible
 from airshed.functions.weather import sky_condition, wind_sector
 from airshed.operators.envelopes import first_complete_row, json_files, parse_envelopes
+from airshed.operators.joins import join_lookup
 from airshed.operators.ranks import long_form, rank_values
 from airshed.operators.series import history_points, latest, plausible_points
-from airshed.operators.slices import join_lookup
 from airshed.schema import EXTENDED_ENVELOPE, FEATURES, MEASUREMENTS, POLLUTANTS, TIME_ORDER
 from airshed.sources.workspace import materialize
 

@@ -3,8 +3,11 @@
 import itertools
 import statistics
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -25,8 +28,8 @@ from airshed.models.station_forests import (
     with_shards,
 )
 from airshed.models.training import fit_forest, train_forest
+from airshed.operators.joins import join_lookup
 from airshed.operators.series import plausible_points
-from airshed.operators.slices import join_lookup
 from airshed.schema import DOUBLE, FEATURES, INT, LONG, STRING, record
 from airshed.sources.tables import constant_rows
 from airshed.sources.workspace import materialize, scratch_path
@@ -95,36 +98,38 @@ def evaluate_holdout(history: DataFrame, report_path: str, settings: ForestSetti
 
 
 def tune(
-    history: DataFrame, model_path: str, candidates: Sequence[ForestSettings] = CANDIDATE_FORESTS
+    history: DataFrame,
+    model_path: str,
+    candidates: Sequence[ForestSettings] = CANDIDATE_FORESTS,
+    folds_at_once: int = FOLDS,
 ) -> DataFrame:
     """Cross-validate forest sizes on unseen stations, then refit the best on all points and save it.
 
-    Trees grow independently and from the top down, so the first trees of a large forest, stopped at a smaller
-    depth, are a random forest of that smaller size. One fit per fold therefore trains every candidate.
+    Returns one row per size and fold. Trees grow independently and from the top down, so the first trees of a
+    large forest, stopped at a smaller depth, are a random forest of that smaller size. One fit per fold
+    therefore trains every candidate.
     """
     spark = history.sparkSession
     points = materialize(plausible_points(history)).withColumn("fold", F.pmod("station_id", F.lit(FOLDS)))
-    fold_sizes = dict(points.groupBy("fold").count().collect())
-    if len(fold_sizes) < 2:
+    tested = dict(points.groupBy("fold").count().collect())
+    if len(tested) < 2:
         return constant_rows(spark, _TUNING, [])
-    largest = replace(max(candidates, key=lambda size: size.trees), depth=max(size.depth for size in candidates))
-    baselines, errors = {}, {size: {} for size in candidates}
-    for fold in sorted(fold_sizes):
-        training = points.where(F.col("fold") != fold)
-        forest = train_forest(training, scratch_path(spark, "model"), largest)
-        guesses = [F.lit(_mean(training, "aqi")), *(prediction(forest.cut_to(size)) for size in candidates)]
-        measured = points.where(F.col("fold") == fold).agg(*(rmse(guess, F.col("aqi")) for guess in guesses))
-        baselines[fold], *fold_errors = measured.first()
-        for size, error in zip(candidates, fold_errors):
-            errors[size][fold] = error
-
-    best = min(candidates, key=lambda size: (statistics.fmean(errors[size].values()), size.trees, size.depth))
+    with ThreadPoolExecutor(folds_at_once) as pool:
+        running = {
+            fold: pool.submit(inheritable_thread_target(spark)(_fold_errors), points, fold, candidates)
+            for fold in tested
+        }
+    errors = {fold: future.result() for fold, future in running.items()}
+
+    def badness(size: ForestSettings) -> tuple[float, int, int]:
+        return statistics.fmean(fold.forests[size] for fold in errors.values()), size.trees, size.depth
+
+    best, total = min(candidates, key=badness), sum(tested.values())
     train_forest(points, model_path, best)
-    total = sum(fold_sizes.values())
     fits = [
-        (size.trees, size.depth, fold, total - tested, tested, baselines[fold], errors[size][fold], size == best)
+        (size.trees, size.depth, fold, total - tested[fold], tested[fold], baseline, forests[size], size == best)
         for size in candidates
-        for fold, tested in sorted(fold_sizes.items())
+        for fold, (baseline, forests) in sorted(errors.items())
     ]
     return constant_rows(spark, _TUNING, fits)
 
@@ -183,6 +188,21 @@ def train_station_forests(
     return scored.select("file_id", "station_id", "aqi", "station_mean", "pred_aqi")
 
 
+class _FoldErrors(NamedTuple):
+    baseline: float
+    forests: dict[ForestSettings, float]
+
+
+def _fold_errors(points: DataFrame, fold: int, candidates: Sequence[ForestSettings]) -> _FoldErrors:
+    """Train on the other folds, and measure their mean and each candidate on this one."""
+    largest = replace(max(candidates, key=lambda size: size.trees), depth=max(size.depth for size in candidates))
+    training, test = points.where(F.col("fold") != fold), points.where(F.col("fold") == fold)
+    forest = train_forest(training, scratch_path(points.sparkSession, "model"), largest)
+    guesses = [F.lit(_mean(training, "aqi")), *(prediction(forest.cut_to(size)) for size in candidates)]
+    baseline, *errors = test.agg(*(rmse(guess, F.col("aqi")) for guess in guesses)).first()
+    return _FoldErrors(baseline, dict(zip(candidates, errors)))
+
+
 def _start_of_test_days(points: DataFrame) -> int:
     last_day = points.agg(period_start(F.max("time_epoch"), DAY)).first()[0]
     return (last_day or 0) - (TEST_DAYS - 1) * DAY

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from airshed.functions.aqi import is_known_class, is_poor
 from airshed.functions.clock import DAY, HOUR, MINUTE, as_timestamp, hour_start, period_start
+from airshed.operators.joins import join_lookup
 from airshed.operators.ranks import long_form, median_and_mad
 from airshed.operators.series import history_points, latest, plausible_points
-from airshed.operators.slices import Slices, join_lookup
-from airshed.operators.timeline import trailing_sums
+from airshed.operators.slices import Slices
+from airshed.operators.timeline import join_per_second, trailing_sums
 from airshed.schema import MEASUREMENTS, POLLUTANTS, TIME_ORDER
 from airshed.sources.workspace import materialize
 
@@ -84,7 +85,7 @@ def rolling_means(history: DataFrame) -> DataFrame:
     )
     sums = trailing_sums(sums, DAY, points_24h="points", pm2_5_sum="pm2_5", pm10_sum="pm10")
     sums = trailing_sums(sums, 8 * HOUR, points_8h="points", o3_sum="o3")
-    return points.select("file_id", *second).join(sums, second).select(
+    return join_per_second(points.select("file_id", *second), sums).select(
         "file_id",
         *second,
         "points_24h",

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.slices import Slices, join_lookup
+from airshed.operators.joins import join_lookup
+from airshed.operators.slices import Slices
 from airshed.sources.workspace import materialize
 
 # A station with at most this many points has its values sorted in memory: under a megabyte per column.

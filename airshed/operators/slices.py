@@ -16,9 +16,6 @@ SLICE = "_slice"
 # Bounds everything that is collected or broadcast here: the cuts, and two summary rows per cut.
 MAX_CUTS = 20_000
 
-# The most rows of a narrow lookup table that `join_lookup` broadcasts.
-MAX_BROADCAST_ROWS = 1_000_000
-
 _CUTS_PER_PARTITION = 8
 _PROBES_PER_CUT = 10
 
@@ -141,24 +138,6 @@ class Slices:
         return joined.select(*kept, *(column.alias(name) for name, column in results.items()))
 
 
-def join_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "inner",
-    like: DataFrame | None = None,
-) -> DataFrame:
-    """Join a narrow, stored table with one row per key to rows whose keys may be very uneven.
-
-    The lookup is broadcast if it is small. Otherwise the rows of a frequent key are spread over many tasks
-    by `spread_by`, with `like` as in `Slices`.
-    """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return Slices(rows if like is None else like, keys, spread_by).join(rows, lookup, how)
-
-
 def _choose_cuts(positions: DataFrame, keys: Sequence[str]) -> tuple[str, list[int]]:
     """Evenly spaced positions within the frequent keys as a JSON list, and the hash of each one's key.
 

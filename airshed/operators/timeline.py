@@ -1,6 +1,6 @@
 """Looking back and ahead in time within a station.
 
-Both operators take one row per station and second, and cut time into blocks. A window partition is then
+The operators take one row per station and second, and cut time into blocks. A window partition is then
 bounded by the seconds in a block, however many pollers watch the station and however long its history is.
 """
 
@@ -67,3 +67,12 @@ def nearest_ahead(per_second: DataFrame, payload: Column, seconds: int, toleranc
         late <= tolerance, F.col("after.payload")
     )
     return rows.where("asks").select("station_id", time, nearest.alias("nearest"))
+
+
+def join_per_second(points: DataFrame, per_second: DataFrame, how: str = "inner") -> DataFrame:
+    """Hand results per station and second back to the points.
+
+    Both sides grow with the data, so both are shuffled. In that form adaptive execution splits a second that
+    holds too many points, as under a poller whose clock is stuck.
+    """
+    return points.join(per_second.hint("merge"), ["station_id", "time_epoch"], how)

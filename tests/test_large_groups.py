@@ -5,7 +5,7 @@ The limits that choose between the routes are lowered, so that small tables take
 
 import pytest
 
-from airshed.operators import proximity, ranks, slices
+from airshed.operators import joins, proximity, ranks
 from airshed.plans import quality, reports, trends
 from tests.comparing import assert_same_rows, run_sql, sql_of
 
@@ -22,7 +22,7 @@ from tests.comparing import assert_same_rows, run_sql, sql_of
     ],
 )
 def test_large_scale_route_matches_the_sql(spark, awkward_tables, monkeypatch, query):
-    monkeypatch.setattr(slices, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(ranks, "MAX_POINTS_IN_MEMORY", 45)
     monkeypatch.setattr(proximity, "MAX_PAIRS_PER_CELL_PAIR", 1)
     assert_same_rows(query(spark, awkward_tables).toArrow(), run_sql(sql_of(query), awkward_tables))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from airshed.plans import dashboard, ingest, monitoring, reports, steps
+from airshed.plans import dashboard, ingest, monitoring, reports, steps, trends
 from airshed.sources import dataset
 
 
@@ -29,6 +29,11 @@ def test_only_a_table_with_too_few_splits_is_spread(spark, large_tables, monkeyp
     assert "Exchange" not in physical_plan(spark, dataset.landed_files, large_tables)
 
 
+@pytest.mark.parametrize("query", [monitoring.forecast_backtest, trends.rolling_pollutant_means])
+def test_results_that_grow_with_the_history_are_not_broadcast(spark, small_tables, query):
+    assert "Broadcast" not in physical_plan(spark, query, small_tables)
+
+
 def test_pairing_needs_one_shuffle(spark, small_tables):
     assert physical_plan(spark, steps.assemble_envelope, small_tables).count("Exchange") == 1
 

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from airshed.operators import slices
-from airshed.operators.slices import Slices, join_lookup
+from airshed.operators import joins, slices
+from airshed.operators.slices import Slices
 from tests.comparing import assert_same_rows
 
 ROWS = 6000
@@ -74,8 +74,8 @@ def test_thousands_of_cuts_give_the_same_result(rows, monkeypatch):
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("limit, is_hinted", [(1000, True), (10, False)])
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, rows, monkeypatch, how, limit, is_hinted):
-    monkeypatch.setattr(slices, "MAX_BROADCAST_ROWS", limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
     lookup = spark.range(0, 500, 2).selectExpr("id AS key", "id * 7 AS found")
-    joined = join_lookup(rows, lookup, ["key"], ["id"], how)
+    joined = joins.join_lookup(rows, lookup, ["key"], ["id"], how)
     assert ("broadcast" in joined._jdf.queryExecution().analyzed().toString()) == is_hinted
     assert_same_rows(joined.toArrow(), rows.join(lookup, "key", how).toArrow())
