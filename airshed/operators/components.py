@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
 from collections.abc import Sequence
 
@@ -11,14 +11,14 @@ from airshed.sources.workspace import materialize
 def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Label each `node` that has an edge to some `other` node with the name of one node of its `component`.
 
-    Each value of `scope` has a graph of its own. In every pass each node joins a randomly ranked neighbour,
-    and the graph shrinks by a constant factor, so even a long chain takes only logarithmically many passes.
-    Large components are never gathered in one place.
+    Each value of `scope` has a graph of its own. In every pass the nodes are ranked at random, and each merges
+    into the lowest-ranked within two steps. A star collapses at once, and even a long chain takes only
+    logarithmically many passes. Large components are never gathered in one place.
     """
     edges = _simplify(edges, scope)
     passes = []
     while not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, scope, seed=len(passes)))
+        leaders = _choose_leaders(edges, scope, seed=len(passes))
         passes.append(leaders)
         edges = _simplify(_relabel(_relabel(edges, "node", leaders, scope), "other", leaders, scope), scope)
     labels = passes.pop() if passes else edges.withColumnRenamed("other", "component")
@@ -29,22 +29,20 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def _simplify(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Store each edge once, without loops."""
-    ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return materialize(edges.where(F.col("node") != F.col("other")).select(*scope, *ends).distinct())
+    ends = "least(node, other) AS node", "greatest(node, other) AS other"
+    return materialize(edges.where("node != other").selectExpr(*scope, *ends).distinct())
 
 
 def _choose_leaders(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    """For each node, the lowest-ranked among itself and its neighbours."""
-    ranked = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
-        for end in ("node", "other")
-    ]
-    offers = edges.select(*scope, F.explode(F.array("node", "other")).alias("end"), F.least(*ranked).alias("best"))
-    return offers.groupBy(*scope, F.col("end").alias("node")).agg(F.min("best")["name"].alias("component"))
+    """Label each node with the lowest-ranked node at most two edges away."""
+    in_sight = edges.selectExpr(*scope, "stack(4, node, node, node, other, other, node, other, other) AS (node, other)")
+    lowest = F.expr(f"min_by(other, xxhash64({seed}, other)) AS component")
+    one_step = materialize(in_sight.groupBy(*scope, "node").agg(lowest))
+    return materialize(_relabel(in_sight, "other", one_step, scope).groupBy(*scope, "node").agg(lowest))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Replace the nodes in `column` by their labels, where they have one."""
-    lookup = labels.select(*scope, F.col("node").alias(column), F.col("component").alias("_label"))
+    lookup = labels.selectExpr(*scope, f"node AS {column}", "component AS _label")
     joined = rows.join(lookup, [*scope, column], "left")
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -26,6 +26,9 @@ _REACH_BITS = 36
 _BITS_PER_SPLIT = 2
 _AXES = ("x", "y", "z")
 
+# Every station is also a group of its own.
+_OWN_GROUP = "string(station_id) AS group"
+
 
 class Proximity(NamedTuple):
     """Groups of stations (`station_id`, `group`) and links between them (`group`, `other_group`).
@@ -41,21 +44,22 @@ class Proximity(NamedTuple):
 def find_nearby(stations: DataFrame, radius_km: float) -> Proximity:
     """Link the stations that are at most `radius_km` apart along a great circle."""
     places = _positions(stations, radius_km)
-    members = [places.select("station_id", _own_group().alias("group"))]
-    links = []
-    crowded = None
+    cells, verdicts, crowded = [], [], None
     for bits in range(_REACH_BITS, -1, -_BITS_PER_SPLIT):
-        placed = places.withColumns({"cell": _cell(bits), "parent": _cell(bits + _BITS_PER_SPLIT)})
-        if crowded is not None:
-            placed = placed.join(crowded.select(F.col("cell").alias("parent")), "parent", "semi")
-        pairs = materialize(_judge(_candidate_pairs(placed, crowded)))
-        near, few, crowded = (pairs.where(F.col("verdict") == kind) for kind in ("near", "few", "crowded"))
-        members.append(placed.join(near, "cell", "semi").select("station_id", F.col("cell").alias("group")))
-        links.append(near.select(F.col("cell").alias("group"), F.col("other_cell").alias("other_group")))
-        links.append(_compare_stations(few, placed))
+        cells.append(_cell(bits))
+        verdicts.append(materialize(_classify(_candidate_pairs(places, bits, crowded))))
+        crowded = verdicts[-1].where("verdict = 'crowded'")
         if crowded.isEmpty():
             break
-    return Proximity(reduce(DataFrame.unionByName, members), reduce(DataFrame.unionByName, links))
+
+    pairs = reduce(DataFrame.union, verdicts)
+    near = pairs.where("verdict = 'near'").selectExpr("cell AS group", "other_cell AS other_group")
+    placed = places.withColumn("cell", F.explode(F.array(*cells)))
+    in_near_cells = placed.selectExpr("station_id", "cell AS group").join(near, "group", "semi")
+    return Proximity(
+        members=places.selectExpr("station_id", _OWN_GROUP).unionByName(in_near_cells),
+        links=near.unionByName(_compare_stations(pairs.where("verdict = 'few'"), placed)),
+    )
 
 
 def _positions(stations: DataFrame, radius_km: float) -> DataFrame:
@@ -66,10 +70,6 @@ def _positions(stations: DataFrame, radius_km: float) -> DataFrame:
     return stations.select("station_id", *(value.alias(axis) for axis, value in zip(_AXES, scaled)))
 
 
-def _own_group() -> Column:
-    return F.col("station_id").cast("string")
-
-
 def _cell(bits: int) -> Column:
     """The name of the cube with side `2**bits` that holds a position."""
     return F.concat_ws(":", F.lit(bits), *(F.shiftright(axis, bits) for axis in _AXES))
@@ -79,57 +79,46 @@ def _as_other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"other_{name}" for name in rows.columns))
 
 
-def _candidate_pairs(placed: DataFrame, crowded: DataFrame | None) -> DataFrame:
+def _candidate_pairs(places: DataFrame, bits: int, crowded: DataFrame | None) -> DataFrame:
     """Pairs of cells with their bounding boxes: adjacent cells at first, then the parts of crowded pairs."""
-    cells = placed.groupBy("cell", "parent").agg(
+    cells = places.groupBy(_cell(bits).alias("cell"), _cell(bits + _BITS_PER_SPLIT).alias("parent")).agg(
         F.count("*").alias("stations"),
-        *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
-        *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
+        *(F.expr(f"{end}({axis}) AS {end}_{axis}") for end in ("min", "max") for axis in _AXES),
     )
     if crowded is not None:
-        parents = crowded.select(F.col("cell").alias("parent"), F.col("other_cell").alias("other_parent"))
+        parents = crowded.selectExpr("cell AS parent", "other_cell AS other_parent")
         return parents.join(cells, "parent").join(_as_other(cells), "other_parent")
-    steps = F.explode(F.lit([list(step) for step in itertools.product((-1, 0, 1), repeat=len(_AXES))]))
-    adjacent = (F.shiftright(f"min_{axis}", _REACH_BITS) + F.col("step")[i] for i, axis in enumerate(_AXES))
+    steps = ", ".join(f"array{step}" for step in itertools.product((-1, 0, 1), repeat=len(_AXES)))
+    adjacent = ", ".join(f"shiftright(min_{axis}, {bits}) + step[{number}]" for number, axis in enumerate(_AXES))
     return (
-        cells.withColumn("step", steps)
-        .withColumn("other_cell", F.concat_ws(":", F.lit(_REACH_BITS), *adjacent))
+        cells.selectExpr("*", f"explode(array({steps})) AS step")
+        .selectExpr("*", f"concat_ws(':', {bits}, {adjacent}) AS other_cell")
         .join(_as_other(cells), "other_cell")
     )
 
 
-def _judge(pairs: DataFrame) -> DataFrame:
-    """Drop the pairs of cells that are out of reach, and give the others a verdict."""
-
-    def separation(own: str, other: str) -> list[Column]:
-        return [
-            F.greatest(
-                F.col(f"{own}_{axis}") - F.col(f"other_{other}_{axis}"),
-                F.col(f"other_{own}_{axis}") - F.col(f"{other}_{axis}"),
-                F.lit(0),
-            )
-            for axis in _AXES
-        ]
-
-    station_pairs = F.col("stations").cast("double") * F.col("other_stations")
+def _classify(pairs: DataFrame) -> DataFrame:
+    """Drop the pairs of cells that are out of reach. The others are wholly `near`, `few` or `crowded`."""
+    gap = "greatest(min_{0} - other_max_{0}, other_min_{0} - max_{0}, 0)"
+    span = "greatest(max_{0} - other_min_{0}, other_max_{0} - min_{0})"
     verdict = (
-        F.when(_is_within_reach(separation("max", "min")), "near")
-        .when(station_pairs <= MAX_PAIRS_PER_CELL_PAIR, "few")
+        F.when(_is_within_reach(span), "near")
+        .when(F.col("stations").cast("double") * F.col("other_stations") <= MAX_PAIRS_PER_CELL_PAIR, "few")
         .otherwise("crowded")
     )
-    in_reach = pairs.where(_is_within_reach(separation("min", "max")))
-    return in_reach.select("cell", "other_cell", verdict.alias("verdict"))
+    return pairs.where(_is_within_reach(gap)).select("cell", "other_cell", verdict.alias("verdict"))
 
 
 def _compare_stations(cell_pairs: DataFrame, placed: DataFrame) -> DataFrame:
-    stations = placed.select("cell", _own_group().alias("group"), *_AXES)
+    stations = placed.selectExpr("cell", _OWN_GROUP, *_AXES)
     return (
         cell_pairs.join(stations, "cell")
         .join(_as_other(stations), "other_cell")
-        .where(_is_within_reach([F.col(axis) - F.col(f"other_{axis}") for axis in _AXES]))
+        .where(_is_within_reach("{0} - other_{0}"))
         .select("group", "other_group")
     )
 
 
-def _is_within_reach(differences: list[Column]) -> Column:
-    return sum(F.pow(difference, 2) for difference in differences) <= 4.0**_REACH_BITS
+def _is_within_reach(difference: str) -> Column:
+    """Whether a distance is at most the radius, given SQL for its part along the axis named `{0}`."""
+    return F.expr(" + ".join(f"pow({difference.format(axis)}, 2)" for axis in _AXES)) <= 4.0**_REACH_BITS
