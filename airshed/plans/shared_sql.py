@@ -160,23 +160,23 @@ LEGACY = f"""{parsed(LEGACY_FILES, clock="weather_dt", file_id="write_id")},
     )"""
 
 ANSWERED_POLLS = """(
-    SELECT DISTINCT poll_id, w.station_id, w.poll_epoch, w.body AS weather_body, a.body AS air_body,
+    SELECT poll_id, w.station_id, w.poll_epoch, w.body AS weather_body, a.body AS air_body,
            epoch_us(w.logged_at) AS weather_logged, epoch_us(a.logged_at) AS air_logged,
            translate(
                printf('{"poll_id":%d,"station_id":%d,"timestamp":%d,"weather":%s,"air":%s}',
                       poll_id, w.station_id, w.poll_epoch, w.body, a.body),
                E'\\r\\n', '  ') AS content
-    FROM weather_responses w JOIN air_responses a USING (poll_id)
+    FROM (SELECT DISTINCT * FROM weather_responses) w JOIN (SELECT DISTINCT * FROM air_responses) a USING (poll_id)
     WHERE json_valid(w.body) AND json_valid(a.body)
 )"""
 
 ALL_POLLS = """(
-    SELECT DISTINCT poll_id, coalesce(w.station_id, a.station_id) AS station_id,
+    SELECT poll_id, coalesce(w.station_id, a.station_id) AS station_id,
            coalesce(w.poll_epoch, a.poll_epoch) AS poll_epoch,
            (w.status = 200 AND json_valid(w.body)) IS NOT TRUE AS weather_failed,
            (a.status = 200 AND json_valid(a.body)) IS NOT TRUE AS air_failed,
            translate(
                printf('{"weather":%s,"air":%s}', if(weather_failed, '{}', w.body), if(air_failed, '{}', a.body)),
                E'\\r\\n', '  ') AS envelope
-    FROM weather_responses w FULL JOIN air_responses a USING (poll_id)
+    FROM (SELECT DISTINCT * FROM weather_responses) w FULL JOIN (SELECT DISTINCT * FROM air_responses) a USING (poll_id)
 )"""

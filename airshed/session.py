@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works with any session and changes none."""
+"""A Spark session for the command line. The jobs themselves take whichever session they are given."""
 
 from pyspark.sql import SparkSession
 
