@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.slices import Slices
 from airshed.sources.workspace import materialize
 
 
@@ -13,18 +14,24 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     Each value of `scope` has a graph of its own. In every pass the nodes are ranked at random, and each merges
     into the lowest-ranked within two steps. A star collapses at once, and even a long chain takes only
-    logarithmically many passes. Large components are never gathered in one place.
+    logarithmically many passes. Large components are never gathered in one place, and the edges of a hub are spread
+    over many tasks.
     """
-    edges = _simplify(edges, scope)
-    passes = []
+    edges, passes = _simplify(edges, scope), []
     while not edges.isEmpty():
-        leaders = _choose_leaders(edges, scope, seed=len(passes))
-        passes.append(leaders)
-        edges = _simplify(_relabel(_relabel(edges, "node", leaders, scope), "other", leaders, scope), scope)
-    labels = passes.pop() if passes else edges.withColumnRenamed("other", "component")
+        seen = "stack(4, node, node, node, other, other, node, other, other) AS (node, other)"
+        in_sight = edges.selectExpr(*scope, seen)
+        slices = Slices(in_sight, [*scope, "other"], ["node"])
+        lowest = F.expr(f"min_by(other, xxhash64({len(passes)}, other)) AS other")
+        one_step = materialize(in_sight.groupBy(*scope, "node").agg(lowest))
+        two_steps = _relabel(in_sight.where("node != other"), one_step, slices).unionByName(one_step)
+        passes.append(materialize(two_steps.groupBy(*scope, "node").agg(lowest)))
+        reversed_edges = _relabel(edges, passes[-1], slices).selectExpr(*scope, "other AS node", "node AS other")
+        edges = _simplify(_relabel(reversed_edges.distinct(), passes[-1], slices), scope)
+    labels = passes.pop() if passes else edges
     for leaders in reversed(passes):
-        labels = _relabel(leaders, "component", labels, scope)
-    return labels.select(*scope, "node", "component")
+        labels = _relabel(leaders, labels, Slices(leaders, [*scope, "other"], ["node"]))
+    return labels.select(*scope, "node", F.col("other").alias("component"))
 
 
 def _simplify(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -33,16 +40,7 @@ def _simplify(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     return materialize(edges.where("node != other").selectExpr(*scope, *ends).distinct())
 
 
-def _choose_leaders(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    """Label each node with the lowest-ranked node at most two edges away."""
-    in_sight = edges.selectExpr(*scope, "stack(4, node, node, node, other, other, node, other, other) AS (node, other)")
-    lowest = F.expr(f"min_by(other, xxhash64({seed}, other)) AS component")
-    one_step = materialize(in_sight.groupBy(*scope, "node").agg(lowest))
-    return materialize(_relabel(in_sight, "other", one_step, scope).groupBy(*scope, "node").agg(lowest))
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Replace the nodes in `column` by their labels, where they have one."""
-    lookup = labels.selectExpr(*scope, f"node AS {column}", "component AS _label")
-    joined = rows.join(lookup, [*scope, column], "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+def _relabel(edges: DataFrame, labels: DataFrame, slices: Slices) -> DataFrame:
+    """Replace each `other` end by its label, where it has one. A label is an edge from a node to its leader."""
+    lookup = labels.withColumnRenamed("other", "_label").withColumnRenamed("node", "other")
+    return slices.join(edges, lookup, "left").withColumn("other", F.coalesce("_label", "other")).drop("_label")
