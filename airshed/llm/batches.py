@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 # The most text that is expanded into words or tokens at a time. A longer document is a portion by itself.
-PORTION_BYTES = 6 << 20
+PORTION_BYTES = 4 << 20
 
 TextFunction = Callable[[pa.LargeBinaryArray], Sequence[pa.Array]]
 

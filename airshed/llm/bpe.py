@@ -8,6 +8,7 @@ window's first and last token unchanged, all neighbours are right and nothing ou
 
 import base64
 import functools
+import sys
 from array import array
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -15,6 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,8 +77,21 @@ def decode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 def _shipped(docs: DataFrame, ranks: dict[bytes, int]) -> Callable[[], "TreeCodec"]:
     if len(ranks) > MAX_VOCABULARY or any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError(f"a vocabulary needs every single byte and may have at most {MAX_VOCABULARY} tokens")
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    return lambda: TreeCodec(shared.value)
+    shared, pattern = docs.sparkSession.sparkContext.broadcast(ranks), _split_pattern()
+    return lambda: TreeCodec(shared.value, pattern)
+
+
+@functools.cache
+def _split_pattern() -> str:
+    """`SPLIT_PATTERN` as tiktoken reads it: without the letters and numbers that are too new for its Unicode tables."""
+    class_of_both = r"[\p{L}\p{N}]"
+    known = regex.findall(class_of_both, "".join(map(chr, range(sys.maxunicode + 1))))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding("sieve", pat_str=class_of_both, mergeable_ranks=single_bytes, special_tokens={})
+    newer = set(map(ord, known)) - set(map(ord, sieve.decode(sieve.encode_ordinary("".join(known)))))
+    firsts, lasts = (sorted(code for code in newer if code + step not in newer) for step in (-1, 1))
+    ranges = "".join(f"{chr(first)}-{chr(last)}" for first, last in zip(firsts, lasts))
+    return regex.sub(r"\\p\{[LN]\}", lambda found: f"[{found[0]}--[{ranges}]]", SPLIT_PATTERN) if newer else SPLIT_PATTERN
 
 
 def _decode_all(codec: "TreeCodec", lists: pa.ListArray) -> pa.Array:
@@ -92,10 +107,10 @@ def _decode_all(codec: "TreeCodec", lists: pa.ListArray) -> pa.Array:
 class TreeCodec:
     """The two reductions, for one vocabulary."""
 
-    def __init__(self, ranks: dict[bytes, int], leaf_bytes: int = _LEAF_BYTES):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, leaf_bytes: int = _LEAF_BYTES):
         self._ranks, self._leaf_bytes = ranks, leaf_bytes
         self._bytes_of = {rank: token for token, rank in ranks.items()}.__getitem__
-        self._pieces = regex.compile(SPLIT_PATTERN).findall
+        self._pieces = regex.compile(pattern, regex.VERSION1).findall
         self._leaf = functools.lru_cache(_REMEMBERED_LEAVES)(self.merge)
 
     def encode(self, text: bytes) -> list[int]:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airshed.llm.batches import PORTION_BYTES, deserialize, gathered, offsets_of, one_by_one, portions, serialize
+from airshed.llm.hashing import grouped
 from airshed.llm.storing import store, store_numbered
 
 _MESSAGES = "chunk bigint, topic string, shard bigint, numbers binary"
@@ -131,7 +132,7 @@ def _answer(messages: pa.Table) -> pa.Table:
     rows = messages.to_pylist()
     parts = [_unpack(row["numbers"]) for row in rows]
     bounds = offsets_of([len(part[0]) for part in parts])
-    distinct, entry = np.unique(np.concatenate([np.cumsum(part.pop(0)) for part in parts]), return_inverse=True)
+    distinct, entry, _ = grouped(np.concatenate([np.cumsum(part.pop(0)) for part in parts]))
     totals = np.zeros((len(parts[0]), len(distinct)), np.uint64)
     for total, counts in zip(totals, zip(*parts)):
         np.add.at(total, entry, np.concatenate(counts, dtype=np.uint64))
@@ -158,8 +159,9 @@ def _pack(columns: Sequence[np.ndarray]) -> bytes:
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(widths) * len(columns[0]))
     parts = [bytes([len(widths), *widths])]
     for column, width in zip(columns, widths):
-        for plane in np.ascontiguousarray(column, "<u8").view(np.uint8).reshape(-1, 8).T[:width]:
-            parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        for place in range(width):
+            plane = (column >> 8 * place).astype(np.uint8)
+            parts += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, stream.flush()])
 
 

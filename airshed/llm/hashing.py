@@ -1,38 +1,51 @@
-"""Words and 64-bit fingerprints of word sequences."""
+"""Words, 64-bit fingerprints of word sequences, and grouping by such fingerprints."""
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
+from airshed.functions.mixing import concatenated, scramble
 from airshed.llm.batches import offsets_of
 
 # A word, in SQL. `bytes.split()` cuts at exactly the same six characters.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-# The multipliers of the SplitMix64 generator.
-_GOLDEN, _FIRST, _SECOND = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+_IS_SPACE = bytes(bytes([byte]).isspace() for byte in range(256))
 
+# Words up to this length are hashed side by side, eight bytes at a time.
+_SHORT_WORD_BYTES = 32
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
-def word_hashes(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The fingerprints of all words of at least one text, and the offsets at which the texts start."""
-    hashes = [np.fromiter(map(xxhash.xxh3_64_intdigest, text.split()), np.uint64) for text in texts]
-    return np.concatenate(hashes), offsets_of([len(each) for each in hashes])
+
+def word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes at which the words of a text start and end."""
+    is_space = np.frombuffer(b"".join([b" ", text, b" "]).translate(_IS_SPACE), bool)
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+    return edges[0::2].copy(), edges[1::2].copy()
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one map of unsigned 64-bit numbers in which every bit affects every other."""
-    values = values ^ (values >> 30)
-    values *= _FIRST
-    values ^= values >> 27
-    values *= _SECOND
-    values ^= values >> 31
-    return values
+def word_count(texts: pa.LargeBinaryArray) -> int:
+    """The number of words in all texts."""
+    return len(word_bounds(b" ".join(texts.to_pylist()))[0])
 
 
-def concatenated(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The fingerprints of sequences, from those of their left and right parts."""
-    return scramble(left * _GOLDEN + right)
+def word_hashes(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprints of all words, and the offsets at which the texts start among them."""
+    texts = list(texts)
+    joined = b" ".join([*texts, b" " * 8])
+    starts, ends = word_bounds(joined)
+    eight_bytes_from = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
+    lengths = ends - starts
+    hashes, unfinished = lengths.astype(np.uint64), slice(None)
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        part = eight_bytes_from[starts[unfinished] + done] & _LOW_BYTES.take(lengths[unfinished] - done, mode="clip")
+        hashes[unfinished] = concatenated(hashes[unfinished], part)
+        unfinished = np.flatnonzero(lengths > done + 8)
+    hashes[unfinished] = [xxhash.xxh3_64_intdigest(joined[starts[word] : ends[word]]) for word in unfinished]
+    return hashes, np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
 
 
 def window_hashes(words: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
@@ -42,3 +55,31 @@ def window_hashes(words: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
         step = min(covered, length - covered)
         hashes, covered = concatenated(hashes[:-step], hashes[step:]), covered + step
     return hashes
+
+
+class Groups(NamedTuple):
+    """Ascending `distinct` values, each value's `entry` among them, and the stable `order` that sorts the values."""
+
+    distinct: np.ndarray
+    entry: np.ndarray
+    order: np.ndarray
+
+
+def grouped(values: np.ndarray) -> Groups:
+    """Group unsigned 64-bit values.
+
+    Sorting numbers is several times faster than sorting positions, so each position rides in the low bits of its
+    value. Values that differ only in the bits lost that way are put right afterwards.
+    """
+    bits, unused = len(values).bit_length(), 64 - int(values.max(initial=1)).bit_length()
+    order = values << unused >> bits << bits | np.arange(len(values), dtype=np.uint64)
+    order.sort()
+    order = (order & (1 << bits) - 1).view(np.int64)
+    ordered = values[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = values[order]
+    opens, entry = np.ones(len(values), bool), np.empty(len(values), np.int64)
+    opens[1:] = ordered[1:] != ordered[:-1]
+    entry[order] = np.cumsum(opens) - 1
+    return Groups(ordered[np.flatnonzero(opens)], entry, order)

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airshed.functions.mixing import scramble
 from airshed.llm.batches import list_array, offsets_of, portions, texts_of
 from airshed.llm.count_join import Chunks, Sizing, Tallies, Tally, Totals
-from airshed.llm.hashing import scramble
+from airshed.llm.hashing import grouped
 from airshed.llm.storing import store
 
 START, END, UNKNOWN = 1, 2, 3
@@ -122,7 +123,7 @@ class KneserNey:
 
         def score(batch: pa.RecordBatch, totals: Totals) -> pa.Table:
             tokens, offsets = batch["text"].values.to_numpy(), batch["text"].offsets.to_numpy().astype(np.int64)
-            ngrams, entry = np.unique(_ngrams(batch["text"], vocabulary.base, len(discounts)), return_inverse=True)
+            ngrams, entry, _ = grouped(_ngrams(batch["text"], vocabulary.base, len(discounts)))
             question = _question(ngrams, vocabulary.base, len(discounts))
             known = _interpolate(ngrams, vocabulary.base, discounts, question.keys, totals("ngrams", question))
             logarithms = np.add.reduceat(np.log(known[entry] * vocabulary.share_of_word(tokens)), offsets[:-1])
@@ -203,7 +204,7 @@ def _discounts(n: list[int]) -> list[float]:
 def _statistics(counts: pa.Table, base: int) -> Tallies:
     """What some rows of the model add to the statistics of their n-grams and of their contexts."""
     ngrams, count = counts["ngram"].to_numpy().astype(np.uint64), counts["count"].to_numpy()
-    keys, entry = np.unique(np.concatenate([ngrams, ngrams // base]), return_inverse=True)
+    keys, entry, _ = grouped(np.concatenate([ngrams, ngrams // base]))
     own, context = np.split(entry, 2)
     statistics = np.zeros((len(_STATISTICS), len(keys)), np.int64)
     statistics[0, own] = count
@@ -233,7 +234,7 @@ def _interpolate(
     """The probability of the last token of each of the sorted `ngrams`, whose order is that of `discounts`."""
     if not len(discounts):
         return np.full(len(ngrams), 1 / (base - END))
-    suffixes, entry = np.unique(ngrams % base ** (len(discounts) - 1), return_inverse=True)
+    suffixes, entry, _ = grouped(ngrams % base ** (len(discounts) - 1))
     lower = _interpolate(suffixes, base, discounts[:-1], keys, statistics)[entry]
     count = statistics[0, np.searchsorted(keys, ngrams)]
     followers, *by_count = statistics[1:, np.searchsorted(keys, ngrams // base)]

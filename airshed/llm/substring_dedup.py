@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from airshed.llm.batches import list_array, offsets_of, texts_of
 from airshed.llm.count_join import Chunks, Sizing, Tally, Totals
-from airshed.llm.hashing import window_hashes, word_hashes
+from airshed.llm.hashing import grouped, window_hashes, word_bounds, word_count, word_hashes
 
 _ADDED = "n_words bigint, n_removed bigint, repeats array<struct<start: bigint, end: bigint>>"
 
@@ -44,16 +44,12 @@ def remove_repeats(docs: DataFrame, window: int = 35, sizing: Sizing = Sizing())
         words = _Words(batch, window)
         return _cut(batch, words, words.repeated(totals))
 
-    chunks = Chunks(docs, _with_word_count, sizing)
+    chunks = Chunks(docs, lambda batch: (batch, word_count(texts_of(batch))), sizing)
     chunks.add_up(lambda batch, _: {"blocks": _Words(batch, window).probes})
     chunks.add_up(lambda batch, totals: {"windows": _Words(batch, window).extensions(totals)[0]})
     return chunks.map(rewrite, StructType(docs.schema.fields + added.fields))
 
 
-def _with_word_count(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, int]:
-    return batch, sum(len(text.split()) for text in texts_of(batch).to_pylist())
-
-
 class _Words:
     """The words of one chunk, numbered through all its documents."""
 
@@ -67,8 +63,8 @@ class _Words:
 
         self._probed = np.flatnonzero(self.remaining >= self._block)
         rolling = window_hashes(self._hashes, self._block)[self._probed]
-        blocks, self._block_of, probes = np.unique(rolling, return_inverse=True, return_counts=True)
-        is_anchor = np.zeros(len(blocks), bool)
+        blocks, self._block_of, _ = grouped(rolling)
+        probes, is_anchor = np.bincount(self._block_of), np.zeros(len(blocks), bool)
         is_anchor[self._block_of[self.place[self._probed] % self._block == 0]] = True
         self.probes = Tally(blocks >> (64 - _PROBE_KEY_BITS), blocks, [is_anchor, np.minimum(probes, 2)])
 
@@ -82,10 +78,10 @@ class _Words:
         needed = self._covered(starts, starts + self._window)
         words, packed_starts = self._hashes[needed], np.cumsum(needed)[starts] - 1
         first, second = (window_hashes(words, self._window, seed)[packed_starts] for seed in (1, 2))
-        keys, entry, counts = np.unique(first, return_inverse=True, return_counts=True)
+        keys, entry, _ = grouped(first)
         routes = np.empty_like(keys)
         routes[entry] = second
-        return Tally(keys, routes, [np.minimum(counts, 2)]), starts, entry
+        return Tally(keys, routes, [np.minimum(np.bincount(entry), 2)]), starts, entry
 
     def repeated(self, totals: Totals) -> np.ndarray:
         """Whether each word lies in a window that occurs twice."""
@@ -118,8 +114,6 @@ def _cut(batch: pa.RecordBatch, words: _Words, removed: np.ndarray) -> pa.Table:
 
 def _without(text: bytes, starts: np.ndarray, ends: np.ndarray) -> bytes:
     """Cut out runs of words, each with the white space that follows it."""
-    codes = np.frombuffer(b" " + text, np.uint8)
-    is_space = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
-    begins = np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]), len(text))
+    begins = np.append(word_bounds(text)[0], len(text))
     kept = b"".join(text[low:high] for low, high in zip([0, *begins[ends]], [*begins[starts], len(text)]))
     return kept.rstrip() if begins[ends[-1]] == len(text) else kept

@@ -62,8 +62,8 @@ def top_inner_products(
             yield pa.record_batch({"longest": [stripe["length"][0].as_py()], "candidates": [_packed(stripe)]})
 
     def make_block(block: pa.Table) -> pa.Table:
-        asking, floors = _Vectors.of(block, width), np.full(block.num_rows, _NO_SCORE)
-        floors = search(asking, floors, _Vectors.of(seeds, width), k, bucket_size)[0][:, -1]
+        asking, floors = Vectors.of(block, width), np.full(block.num_rows, _NO_SCORE)
+        floors = search(asking, floors, Vectors.of(seeds, width), k, bucket_size)[0][:, -1]
         needed = np.where(floors > 0, floors / np.maximum(asking.lengths, 1), 0).min() * (1 - _SLACK)
         packed = _packed(block.append_column("floor", [floors]))
         return pa.table({"block": block["block"][:1], "needed": [needed], "queries": [packed]})
@@ -71,8 +71,8 @@ def top_inner_products(
     def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in one_by_one(batches):
             block, stripe = pa.table(deserialize(tile["queries"])), pa.table(deserialize(tile["candidates"]))
-            asking = _Vectors.of(block, width)
-            scores, ids = search(asking, block["floor"].to_numpy(), _Vectors.of(stripe, width), k, bucket_size)
+            asking = Vectors.of(block, width)
+            scores, ids = search(asking, block["floor"].to_numpy(), Vectors.of(stripe, width), k, bucket_size)
             found = query, _ = np.nonzero(scores != _NO_SCORE)
             columns = [block["query"].to_numpy()[query], asking.ids[query], ids[found], scores[found]]
             yield pa.record_batch(columns, ["query", "query_id", "vec_id", "score"])
@@ -114,26 +114,28 @@ def _packed(table: pa.Table) -> bytes:
     return serialize(table.combine_chunks().to_batches()[0])
 
 
-class _Vectors(NamedTuple):
+class Vectors(NamedTuple):
+    """Vectors of whole numbers as the rows of a matrix, padded with zeros."""
+
     ids: np.ndarray
     lengths: np.ndarray
     matrix: np.ndarray
 
     @staticmethod
-    def of(table: pa.Table, width: int) -> _Vectors:
+    def of(table: pa.Table, width: int) -> Vectors:
         vectors, matrix = table["vector"].combine_chunks(), np.zeros((table.num_rows, width))
         matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
-        return _Vectors(table["vec_id"].to_numpy(), table["length"].to_numpy(), matrix)
+        return Vectors(table["vec_id"].to_numpy(), table["length"].to_numpy(), matrix)
 
-    def take(self, chosen: slice | np.ndarray) -> _Vectors:
-        return _Vectors(self.ids[chosen], self.lengths[chosen], self.matrix[chosen])
+    def take(self, chosen: slice | np.ndarray) -> Vectors:
+        return Vectors(self.ids[chosen], self.lengths[chosen], self.matrix[chosen])
 
     def directions(self) -> np.ndarray:
         return self.matrix / np.maximum(self.lengths, 1)[:, None]
 
 
 def search(
-    queries: _Vectors, floors: np.ndarray, stripe: _Vectors, k: int, bucket_size: int
+    queries: Vectors, floors: np.ndarray, stripe: Vectors, k: int, bucket_size: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each query's `k` best scores in a stripe, as far as they reach its floor, and their ids."""
     scores, ids = np.full((len(floors), k), _NO_SCORE), np.zeros((len(floors), k), np.int64)
@@ -151,7 +153,7 @@ def search(
     return scores, ids
 
 
-def _buckets(stripe: _Vectors, bucket_size: int) -> Iterator[_Vectors]:
+def _buckets(stripe: Vectors, bucket_size: int) -> Iterator[Vectors]:
     start, ascending = 0, -stripe.lengths
     while start < len(ascending):
         similar = np.searchsorted(ascending, _LENGTH_RATIO * ascending[start], side="right") - start
@@ -160,12 +162,12 @@ def _buckets(stripe: _Vectors, bucket_size: int) -> Iterator[_Vectors]:
         start += size
 
 
-def _by_length(queries: _Vectors, bucket: _Vectors, cosine: np.ndarray) -> np.ndarray:
+def _by_length(queries: Vectors, bucket: Vectors, cosine: np.ndarray) -> np.ndarray:
     """Which vectors could reach each query's threshold if they pointed exactly its way."""
     return bucket.lengths >= (cosine * bucket.lengths[0])[:, None]
 
 
-def _by_coordinates(queries: _Vectors, bucket: _Vectors, cosine: np.ndarray) -> np.ndarray:
+def _by_coordinates(queries: Vectors, bucket: Vectors, cosine: np.ndarray) -> np.ndarray:
     """Which vectors could reach each query's cosine, given their values in the query's largest coordinates."""
     directions = queries.directions()
     focus = np.argsort(-np.abs(directions), axis=1)[:, :_FOCUS_COORDINATES]
@@ -175,7 +177,7 @@ def _by_coordinates(queries: _Vectors, bucket: _Vectors, cosine: np.ndarray) ->
 
 
 def _verify(
-    queries: _Vectors, bucket: _Vectors, survives: np.ndarray, to_beat: np.ndarray, k: int
+    queries: Vectors, bucket: Vectors, survives: np.ndarray, to_beat: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The query, score and id of the survivors that may be among the best. Doubles are exact below 2^53."""
     wanted = survives.any(axis=0)
