@@ -29,13 +29,24 @@ def portions(batches: Iterable[pa.RecordBatch], text_bytes: int = PORTION_BYTES)
             yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
 
 
+def plainly_named(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Number all columns but `text`, so that none clashes or needs quoting. `renamed` takes the names back."""
+    aliases = [name if name == "text" else f"column_{position}" for position, name in enumerate(docs.columns)]
+    return docs.toDF(*aliases), dict(zip(aliases, docs.columns))
+
+
+def renamed(rows: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Rename columns all at once."""
+    return rows.toDF(*(names.get(name, name) for name in rows.columns))
+
+
 def map_texts(docs: DataFrame, columns: str, prepare: Callable[[], TextFunction]) -> DataFrame:
     """Replace `text` by `columns`, given in DDL, without a shuffle. All other columns pass through.
 
     Each task calls `prepare` once, for the function that turns a portion of texts into one array per column.
     """
     added = StructType.fromDDL(columns)
-    docs = docs.drop(*(name for name in added.names if name != "text"))
+    docs, names = plainly_named(docs.drop(*(name for name in added.names if name != "text")))
     schema = StructType(docs.drop("text").schema.fields + added.fields)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,7 +54,7 @@ def map_texts(docs: DataFrame, columns: str, prepare: Callable[[], TextFunction]
         for batch in portions(batches):
             yield pa.record_batch([*batch.drop_columns("text").columns, *compute(texts_of(batch))], schema.names)
 
-    return docs.mapInArrow(apply, schema)
+    return renamed(docs.mapInArrow(apply, schema), names)
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airshed.functions.mixing import scramble
-from airshed.llm.batches import list_array, offsets_of, portions, texts_of
+from airshed.llm.batches import list_array, offsets_of, plainly_named, portions, renamed, texts_of
 from airshed.llm.count_join import Chunks, Sizing, Tallies, Tally, Totals
 from airshed.llm.hashing import grouped
 from airshed.llm.storing import store
@@ -110,7 +110,7 @@ class KneserNey:
         """Replace `text` by its `n_tokens` and its `perplexity`. A null or empty text is just the end mark."""
         vocabulary, discounts = self.vocabulary, self.discounts
         added = StructType.fromDDL("n_tokens bigint, perplexity double")
-        docs = docs.drop(*added.names)
+        docs, names = plainly_named(docs.drop(*added.names))
         schema = StructType(docs.drop("text").schema.fields + added.fields)
 
         def tokenize(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, int]:
@@ -132,7 +132,7 @@ class KneserNey:
 
         chunks = Chunks(docs, tokenize, sizing)
         chunks.add_up(ask, also=chunks.contributions(self.counts, lambda part: _statistics(part, vocabulary.base)))
-        return chunks.map(score, schema)
+        return renamed(chunks.map(score, schema), names)
 
 
 def _learn_vocabulary(docs: DataFrame, size: int) -> Vocabulary:

@@ -1,8 +1,11 @@
 """Rule-based cleaning in Spark SQL alone: signals within a document, and lines that recur across a host's documents."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.llm.batches import plainly_named, renamed
 from airshed.llm.hashing import WORD_PATTERN
 from airshed.llm.storing import content_key, store
 from airshed.operators.joins import join_lookup
@@ -39,20 +42,15 @@ def apply_rules(
     """
     key = content_key(host, "text").alias("document")
     removals = _boilerplate(docs.select(F.xxhash64(host).alias("host"), key, "text"), max_documents, max_share)
-    others = docs.drop("text", *SIGNALS, "base_failed", "n_removed_lines", "n_removed_words", "kept").columns
-    renamed = {f"column_{position}": name for position, name in enumerate(others)}
-    rows = docs.select(
-        *(docs[docs.columns.index(name)].alias(alias) for alias, name in renamed.items()),
-        key,
-        "text",
-        F.inline(F.array(text_signals(F.col("text")))),
-    )
+    rows, names = plainly_named(docs.drop(*SIGNALS, "base_failed", "kept", "n_removed_lines", "n_removed_words"))
+    others = rows.drop("text").columns
+    rows = rows.select("*", key, F.inline(F.array(text_signals(F.col("text")))))
 
     words, removed, positions = F.col("n_words"), F.zeroifnull("removed_words"), F.col("positions")
     base_failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
     depleted = (words - removed < min_words) | (100 * removed > max_removed_percent * words)
-    return rows.join(removals.hint("merge"), "document", "left").select(
-        *(F.col(alias).alias(name) for alias, name in renamed.items()),
+    judged = rows.join(removals.hint("merge"), "document", "left").select(
+        *others,
         F.when(positions.isNull(), F.col("text")).otherwise(_without_lines(F.col("text"), positions)).alias("text"),
         *SIGNALS,
         base_failed.alias("base_failed"),
@@ -60,6 +58,7 @@ def apply_rules(
         F.zeroifnull(F.array_size(positions)).cast("bigint").alias("n_removed_lines"),
         removed.alias("n_removed_words"),
     )
+    return renamed(judged, names)
 
 
 def text_signals(text: Column) -> Column:
@@ -163,6 +162,6 @@ def _count_distinct(strings: Column) -> Column:
     return _let(F.sort_array(strings), count)
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once. Inside a lambda Spark would compute it again for every element."""
     return F.transform(F.array(value), body)[0]

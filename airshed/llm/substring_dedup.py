@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from airshed.llm.batches import list_array, offsets_of, texts_of
+from airshed.llm.batches import list_array, offsets_of, plainly_named, renamed, texts_of
 from airshed.llm.count_join import Chunks, Sizing, Tally, Totals
 from airshed.llm.hashing import grouped, window_hashes, word_bounds, word_count, word_hashes
 
@@ -38,7 +38,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, sizing: Sizing = Sizing())
     if window < 1:
         raise ValueError("window must be at least 1")
     added = StructType.fromDDL(_ADDED)
-    docs = docs.drop(*added.names)
+    docs, names = plainly_named(docs.drop(*added.names))
 
     def rewrite(batch: pa.RecordBatch, totals: Totals) -> pa.Table:
         words = _Words(batch, window)
@@ -47,7 +47,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, sizing: Sizing = Sizing())
     chunks = Chunks(docs, lambda batch: (batch, word_count(texts_of(batch))), sizing)
     chunks.add_up(lambda batch, _: {"blocks": _Words(batch, window).probes})
     chunks.add_up(lambda batch, totals: {"windows": _Words(batch, window).extensions(totals)[0]})
-    return chunks.map(rewrite, StructType(docs.schema.fields + added.fields))
+    return renamed(chunks.map(rewrite, StructType(docs.schema.fields + added.fields)), names)
 
 
 class _Words:
