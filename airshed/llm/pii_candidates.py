@@ -5,6 +5,7 @@ Every search takes time linear in the text, also on long runs of letters or digi
 
 import ipaddress
 import re
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,7 +29,10 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 _DOT = r"(?:\.| ?[\[(](?:dot|DOT|\.)[\])] ?| (?:dot|DOT) )"
-_AT_DOMAIN = re.compile(rf"(?:@ ?|[\[(](?:at|AT)[\])] ?| (?:at|AT) )[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,8}}")
+_AT_DOMAIN = {
+    at: re.compile(rf"{re.escape(at)} ?[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,8}}")
+    for at in ("@", "[at]", "[AT]", "(at)", "(AT)", " at ", " AT ")
+}
 _MAILBOX = re.compile(rf"(?<![\w%+-])[\w%+-]++(?:{_DOT}[\w%+-]++)*+ ?\Z")
 _LONGEST_MAILBOX = 80
 _DEFANGED_IP = re.compile(rf"[0-9](?<![0-9]{{2}})[0-9]{{0,2}}(?:{_DOT}[0-9]{{1,3}}){{3}}(?![0-9])")
@@ -57,26 +61,31 @@ def certain_spans(text: str) -> list[Span]:
     while match := _EMAIL.match(text, position) or _EMAIL_FROM_ITS_START.search(text, position):
         spans.append(Span("email", *match.span()))
         position = match.end()
-    if first_digit := _DIGITS.search(text):
+    if (first_digit := _first_digit(text)) is not None:
         for kind, pattern, is_valid in (("ip", _IP, _is_ipv4), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
-            matches = pattern.finditer(text, max(first_digit.start() - 1, 0))
+            matches = pattern.finditer(text, max(first_digit - 1, 0))
             spans += (Span(kind, *match.span()) for match in matches if is_valid(match[0]))
     return spans
 
 
 def candidate_spans(text: str) -> Iterator[Span]:
     """Anything that resembles one of the kinds, however loosely. Candidates may overlap."""
-    for domain in _AT_DOMAIN.finditer(text):
+    for domain in (match for at, pattern in _AT_DOMAIN.items() if at in text for match in pattern.finditer(text)):
         if mailbox := _MAILBOX.search(text, max(domain.start() - _LONGEST_MAILBOX, 0), domain.start()):
             yield Span("email", mailbox.start(), domain.end())
     if ":" in text:
         yield from (Span("ip", *match.span()) for match in _COLON_GROUPS.finditer(text))
-    if first_digit := _DIGITS.search(text):
-        yield from (Span("ip", *match.span()) for match in _DEFANGED_IP.finditer(text, first_digit.start()))
-        for number in _NUMBER.finditer(text, first_digit.start()):
+    if (first_digit := _first_digit(text)) is not None:
+        yield from (Span("ip", *match.span()) for match in _DEFANGED_IP.finditer(text, first_digit))
+        for number in _NUMBER.finditer(text, first_digit):
             yield from _runs_of_groups(text, [group.span() for group in _DIGITS.finditer(text, *number.span())])
 
 
+def _first_digit(text: str) -> int | None:
+    """Most texts have none, and ten plain searches find that out faster than one pattern."""
+    return min((position for position in map(text.find, string.digits) if position >= 0), default=None)
+
+
 def _runs_of_groups(text: str, groups: list[tuple[int, int]]) -> Iterator[Span]:
     """Every few neighbouring groups of digits, since a number may touch a date or another number."""
     for first, (start, _) in enumerate(groups):
