@@ -13,6 +13,7 @@ from airshed.operators.slices import Slices
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_VERDICT = ("base_failed", "kept", "n_removed_lines", "n_removed_words")
 _SYMBOL = r"[#*$%&|<>]"
 _SPACE = r"[\x20\x09-\x0D]+"
 _REPEAT_WINDOW = 5
@@ -40,10 +41,11 @@ def apply_rules(
     Every row is returned with its other columns, which may hold nulls. Null is a host of its own. A null or empty
     text stays as it is and fails, and a text of any length is judged whole.
     """
+    rows, names = plainly_named(docs)
+    host = rows.columns[docs.columns.index(host)]
+    others = [alias for alias, name in names.items() if name.lower() not in ("text", *SIGNALS, *_VERDICT)]
     key = content_key(host, "text").alias("document")
-    removals = _boilerplate(docs.select(F.xxhash64(host).alias("host"), key, "text"), max_documents, max_share)
-    rows, names = plainly_named(docs.drop(*SIGNALS, "base_failed", "kept", "n_removed_lines", "n_removed_words"))
-    others = rows.drop("text").columns
+    removals = _boilerplate(rows.select(F.xxhash64(host).alias("host"), key, "text"), max_documents, max_share)
     rows = rows.select("*", key, F.inline(F.array(text_signals(F.col("text")))))
 
     words, removed, positions = F.col("n_words"), F.zeroifnull("removed_words"), F.col("positions")
