@@ -7,17 +7,25 @@ expressions close those gaps while staying in the JVM. Bare NaN, Infinity and -I
 `text` is the name of a string column throughout.
 """
 
+import secrets
 from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType
 
-from airshed.schema import DOUBLE, STRING, record
+from airshed.schema import DOUBLE, STRING, record, widen
 
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
 
-_IS_FAULTLESS = "frame.fault IS NULL AND frame.closed IS NOT NULL AND size(frame.values) <=> 1"
+# A text is parsed in a list, in front of an end mark. Both go by a name that no text knows, so a text that closes
+# the list can neither bring the mark along nor open the list again.
+_MARK = f"end_{secrets.token_hex(12)}"
+_END = f'{{"{_MARK}":true}}'
+
+_HOLDS_ONE = f"frame.fault IS NULL AND size(frame.{_MARK}) <=> 2"
+_IS_FAULTLESS = f"{_HOLDS_ONE} AND get(frame.{_MARK}, 1).{_MARK} <=> true"
+_IS_ONE_VALUE = f"{_HOLDS_ONE} AND get(frame.{_MARK}, 1) <=> '{_END}'"
 
 
 def strip(text: str) -> Column:
@@ -47,8 +55,10 @@ def parse_object(text: str, schema: StructType) -> Column:
     A missing or mistyped value is null and leaves the others intact. Faultless documents, which are nearly
     all, are parsed once; only the others are examined again.
     """
+    value = f"frame.{_MARK}[0]"
+    fields = ", ".join(f"{value}.`{name}` AS `{name}`" for name in schema.names)
     result = f"""
-        CASE WHEN {_IS_FAULTLESS} THEN frame.values[0]
+        CASE WHEN {_IS_FAULTLESS} THEN if({value} IS NULL, NULL, struct({fields}))
              WHEN startswith({_stripped(text)}, '{{') AND {_is_any_value(text)} THEN {_salvaged(text, schema)}
         END"""
     return F.expr(_with_frame(text, schema, result, non_finite=False))
@@ -79,10 +89,11 @@ def _has_line_break(text: str) -> str:
 
 
 def _with_frame(text: str, kind: DataType, result: str, non_finite: bool) -> str:
-    """Evaluate `result` on `frame`: `text`, parsed once inside an object that closes only after all of it."""
-    schema = record(values=ArrayType(kind), closed=BooleanType(), fault=STRING)
+    """Evaluate `result` on `frame`: `text`, parsed once in front of the end mark."""
+    element = widen(kind, **{_MARK: BooleanType()}) if isinstance(kind, StructType) else kind
+    schema = record(**{_MARK: ArrayType(element)}, fault=STRING)
     frame = f"""from_json(
-        concat('{{"values":[', {text}, '],"closed":true}}'), '{schema.json()}',
+        concat('{{"{_MARK}":[', {text}, ',{_END}]}}'), '{schema.json()}',
         map('columnNameOfCorruptRecord', 'fault', 'allowSingleQuotes', 'false',
             'allowNonNumericNumbers', '{str(non_finite).lower()}'))"""
     return f"transform(array({frame}), frame -> {result})[0]"
@@ -90,7 +101,7 @@ def _with_frame(text: str, kind: DataType, result: str, non_finite: bool) -> str
 
 def _is_any_value(text: str) -> str:
     misspells_infinity = rf"regexp_replace({text}, r'{_STRING_LITERAL}', '') RLIKE r'INF|\+Infinity'"
-    return f"({_with_frame(text, STRING, _IS_FAULTLESS, non_finite=True)} AND NOT {misspells_infinity})"
+    return f"({_with_frame(text, STRING, _IS_ONE_VALUE, non_finite=True)} AND NOT {misspells_infinity})"
 
 
 def _salvaged(text: str, schema: StructType) -> str:

@@ -1,7 +1,6 @@
 """Data quality: what the collector drops, what slips through, and how the feeds behave."""
 
 import json
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, Window
@@ -111,7 +110,8 @@ def endpoint_health(weather: DataFrame, air: DataFrame) -> DataFrame:
 def field_census(weather: DataFrame, air: DataFrame) -> DataFrame:
     """Every field and JSON type that each endpoint sends, how often and since when, to detect schema drift.
 
-    Bodies come in few shapes, so responses are counted by shape before the shapes are taken apart.
+    Bodies come in few shapes, so responses are counted by shape before the shapes are taken apart. A body that is
+    nested too deeply to be read at all, by thousands of levels, fails the job rather than going uncounted.
     """
 
     @F.arrow_udf("array<array<string>>")
@@ -137,7 +137,10 @@ def field_census(weather: DataFrame, air: DataFrame) -> DataFrame:
 
 
 def clock_audit(files: DataFrame) -> DataFrame:
-    """Per station: how stale the provider's data is, how often its clock steps back, and how late files land."""
+    """Per station: how stale the provider's data is, how often its clock steps back, and how late files land.
+
+    An age that is too large for a whole number is left out of `mean_age` and `max_age`.
+    """
     polled, provided = F.col("envelope.timestamp"), F.col("envelope.weather.dt")
     landed_second = F.unix_seconds(F.col("modified_at") + F.expr("INTERVAL 999999 MICROSECONDS"))
     clocks = materialize(
@@ -154,7 +157,7 @@ def clock_audit(files: DataFrame) -> DataFrame:
     steps = Slices(clocks, ["station_id"], TIME_ORDER).count_changes(
         clocks, F.col("provided"), lambda before, own: own < before, "steps_so_far"
     )
-    age = F.col("time_epoch") - F.col("provided")
+    age = F.try_subtract("time_epoch", "provided")
     return steps.groupBy("station_id").agg(
         F.count("*").alias("envelopes"),
         F.count_distinct("provided").alias("provider_times"),
@@ -218,19 +221,18 @@ def station_freshness(history: DataFrame, stations: DataFrame) -> DataFrame:
 
 def _fields(body: str | None) -> list[tuple[str, str]]:
     """The distinct pairs of path and JSON type in an object; none for any other body."""
+    if not (body or "").lstrip().startswith("{"):
+        return []
     try:
-        document = json.loads(body or "", parse_int=float)
-        return list(set(_scalars(document))) if isinstance(document, dict) else []
-    except (ValueError, RecursionError):
+        waiting, found = list(json.loads(body, parse_int=float).items()), set()
+    except ValueError:
         return []
-
-
-def _scalars(value: object, path: str | None = None) -> Iterator[tuple[str, str]]:
-    if isinstance(value, dict):
-        for key, member in value.items():
-            yield from _scalars(member, key if path is None else f"{path}.{key}")
-    elif isinstance(value, list):
-        for element in value:
-            yield from _scalars(element, f"{path}[]")
-    else:
-        yield path, _JSON_TYPES[type(value)]
+    while waiting:
+        path, value = waiting.pop()
+        if isinstance(value, dict):
+            waiting += ((f"{path}.{key}", member) for key, member in value.items())
+        elif isinstance(value, list):
+            waiting += ((f"{path}[]", element) for element in value)
+        else:
+            found.add((path, _JSON_TYPES[type(value)]))
+    return list(found)

@@ -18,6 +18,7 @@ HAND_PICKED = [
     *("{}{}", "{},{}", "{} x", '{},"a":1', "{}]", "{}}", '{"a":1,}', "{'a':1}", "{a:1}", '{"a":01}', '{"a":1.}'),
     *('{"a":+1}', '{"a":+INF}', '{"a":+Infinity}', '{"a":"+INF"}', '{"a":"\t"}', '{"a":"\\x"}', '{"a":1}// note'),
     '{"timestamp":1,"timestamp":2}',
+    *('{"timestamp":1}],"x":[2', '{"timestamp":1}],"closed":true} <html>', '{},{}],"x":[2', "{},{}]}", "1,null]}"),
     '{"timestamp":99999999999999999999,"weather":{"clouds":{"all":3000000000},"main":{"temp":1e999}}}',
     '{"Timestamp":1,"weather":{"main":{"temp":-0.0,"humidity":"NaN"},"name":"\\"temp\\":\\"NaN\\""}}',
     '{":12,":1,"x\\":5,":"a\\":\\"b","pm2_5":2.5e3}',
