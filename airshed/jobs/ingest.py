@@ -22,16 +22,19 @@ from airshed.operators.responses import assemble_envelopes
 from airshed.operators.series import distinct_rows
 from airshed.schema import AIR_VALUES, EXTENDED_ENVELOPE, OBSERVATIONS, ROW_KEY, WEATHER_VALUES
 from airshed.sources.folders import Location
-from airshed.sources.landing import read_landing_folder, write_landing_folder
+from airshed.sources.landing import landed_polls, read_landing_folder, write_landing_folder
 from airshed.sources.tables import read_parquet
 
 
 def land(weather: DataFrame, air: DataFrame, folder: str) -> None:
     """Pair each poll's two responses into an envelope and add it to a landing folder.
 
-    Polls that the folder holds already are left out, so the job can be run again on logs that have grown.
+    Polls that were landed before are left out, so the job can be run again on logs that have grown. To find them it
+    reads only the part of the folder's index that covers the times in the logs.
     """
-    landed = read_landing_folder(weather.sparkSession, folder).withColumnRenamed("file_id", "poll_id")
+    landed = landed_polls(weather.sparkSession, folder)
+    if not landed.isEmpty():
+        landed = landed.where(F.col("timestamp").between(*weather.agg(F.min("poll_epoch"), F.max("poll_epoch")).first()))
     write_landing_folder(absent_from(assemble_envelopes(weather, air), landed, ["poll_id"]), folder)
 
 
@@ -143,6 +146,6 @@ def _append(rows: DataFrame, history_path: str) -> None:
     if (table / "_spark_metadata").exists():
         raise ValueError(f"{history_path} is written by a stream, and readers would not see appended rows")
     writer = rows.write
-    if any(name.startswith("obs_date=") for name in table.names()):
+    if table.has_match("obs_date=*"):
         writer = rows.withColumn("obs_date", utc_date(F.col("time_epoch"))).write.partitionBy("obs_date")
     writer.mode("append").parquet(history_path)

@@ -24,7 +24,7 @@ from airshed.schema import (
     record,
     widen,
 )
-from airshed.sources.tables import UpsertTable, append_once, load_names, read_load, read_parquet
+from airshed.sources.tables import UpsertTable, append_once, count_loads, read_load, read_parquet
 
 COMPACTED_HISTORY = widen(DATED_OBSERVATIONS, copies=LONG)
 
@@ -129,7 +129,7 @@ class HourlySummary:
         counted = read_parquet(self._spark, self._counted_path, POINTS).select("file_id")
         known = self._history.select("file_id").union(counted)
         points = absent_from(landed_points(files).where(is_plausible()), known, ["file_id"])
-        load = f"{len(load_names(self._spark, self._counted_path)):09d}"
+        load = str(count_loads(self._spark, self._counted_path) + 1)
         append_once(points.select(*POINTS.names), self._counted_path, load)
         self._add_recorded_points()
 
@@ -149,9 +149,9 @@ class HourlySummary:
 
     def _add_recorded_points(self) -> None:
         """Add the points recorded last to their hours, unless that has been done."""
-        for load in load_names(self._spark, self._counted_path)[-1:]:
-            points = read_load(self._spark, self._counted_path, load, POINTS)
-            self._hours.upsert(self._as_hours(points, are_new=True), load)
+        if last := count_loads(self._spark, self._counted_path):
+            points = read_load(self._spark, self._counted_path, str(last), POINTS)
+            self._hours.upsert(self._as_hours(points, are_new=True), str(last))
 
     @staticmethod
     def _as_hours(points: DataFrame, are_new: bool) -> DataFrame:

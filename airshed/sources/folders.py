@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import bisect
 import datetime
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-# Spark's readers skip names that start with an underscore.
+# Spark's readers skip names that start with an underscore or a dot.
 STAGING = "_staging"
+_HIDDEN = ("_", ".")
 
 _BATCH_BYTES_PER_CORE = 256 << 20
 
@@ -25,6 +27,14 @@ def file_stream(spark: SparkSession, at_once: bool = False) -> DataStreamReader:
     return reader if at_once else reader.option("maxBytesPerTrigger", batch_bytes)
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """`scan.inputFiles()` as a table of one column. The names stay in the JVM, which has listed them anyway."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    names = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    table = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark)
+
+
 class Location:
     """A file or folder, addressed through the session's Hadoop configuration."""
 
@@ -41,6 +51,14 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without scheme and host."""
+        return self._system.makeQualified(self._path).toUri().getPath()
+
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything below this folder matches a glob pattern."""
+        return bool(self._system.globStatus(self._hadoop.Path(f"{self.path}/{pattern}")))
+
     def size(self) -> int:
         """Bytes stored at or below this location."""
         return self._system.getContentSummary(self._path).getLength()
@@ -57,7 +75,23 @@ class Location:
         # Joined in the JVM, since fetching the entries one by one is slow in a large folder.
         listing = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
         names = (path.rpartition("/")[2] for path in listing.splitlines())
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def is_empty(self) -> bool:
+        """Whether nothing but hidden names is stored here. Unlike `names`, this stops at the first other one."""
+        if self.exists():
+            entries = self._system.listStatusIterator(self._path)
+            while entries.hasNext():
+                if not entries.next().getPath().getName().startswith(_HIDDEN):
+                    return False
+        return True
+
+    def count_numbered(self, name_of: Callable[[int], str]) -> int:
+        """How many entries there are that are numbered from 1 without gaps. It takes a binary search and no listing."""
+        limit = 1
+        while (self / name_of(limit)).exists():
+            limit *= 2
+        return bisect.bisect(range(1, limit), False, limit // 2, key=lambda number: not (self / name_of(number)).exists())
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

@@ -2,62 +2,94 @@
 
 A poller writes one small file per envelope, and the jobs of this package write many envelopes per file. Both
 layouts are read into the columns of `schema.LANDED_FILES`, so every job takes a folder as well as a table.
+
+A line that a job wrote starts with its poll, its station, and its poll time or number. It is read as the file that
+a poller would have written: named after that time or number, and landed at the time of the poll. So nothing depends
+on how the lines were spread over files, or on when those were written.
 """
 
 import uuid
+from itertools import batched
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.functions.clock import as_timestamp
 from airshed.functions.json_text import strip
-from airshed.schema import LANDED_FILES, STRING, TIMESTAMP, record
-from airshed.sources.folders import Location, file_stream
-from airshed.sources.tables import constant_rows, no_rows
+from airshed.schema import LANDED_FILES, LONG, STRING, TIMESTAMP, record
+from airshed.sources.folders import Location, file_stream, input_files
+from airshed.sources.tables import constant_rows, no_rows, read_parquet
+from airshed.sources.workspace import scratch_path
 
 JSON_FILES = "*.json"
 
+LANDED_POLLS = record(poll_id=LONG, station_id=LONG, timestamp=LONG, sequence_no=LONG)
+
+_JOB_HEAD = r'^\{"poll_id":-?\d+,"station_id":-?\d+,"(?:timestamp|sequence_no)":-?\d+(?=,)'
+_JOB_FILE = r"/load=[^/]*/part-[^/]*\.json$"
+_POLL_INDEX = "_polls"
+
+_TEXTS = record(uri=STRING, modified_at=TIMESTAMP, content=STRING)
+_EMPTY_FILES_AT_ONCE = 10_000
+
 
 def read_landing_folder(
     spark: SparkSession, folder: str, glob: str = JSON_FILES, station_id: int = 0, whole_files: bool = False
 ) -> DataFrame:
     """One row per line of the files below `folder` whose names match `glob`; no rows if there are none.
 
-    With `whole_files` there is one row per file instead, which suits audits of a poller's folder: a file
-    broken over many lines is then reported once, and so is an empty one.
+    With `whole_files` each of a poller's files is one row instead, which suits audits: a file broken over many
+    lines is then reported once, and so is an empty one. Lines that a job wrote stay rows of their own.
 
-    An envelope's own `poll_id` and `station_id` members identify it. Without them, `file_id` is a hash of
-    path and text, and the station comes from a `station_id=N` folder in the path, else from `station_id`.
+    An envelope's own `poll_id` and `station_id` members identify it. Without them the station comes from a
+    `station_id=N` folder in the path, else from `station_id`, and `file_id` is a hash of the station, the text and
+    the path below `folder`, which may therefore be moved.
     """
-    if not Location(spark, folder).exists():
+    root = Location(spark, folder)
+    if not root.exists():
         return no_rows(spark, LANDED_FILES)
-    texts = spark.read.text(folder, wholetext=whole_files, pathGlobFilter=glob, recursiveFileLookup=True)
-    stored = _with_origin(texts)
-    return _as_landed_files(stored.union(_empty_files(texts)) if whole_files else stored, station_id)
+    options = {"pathGlobFilter": glob, "recursiveFileLookup": True}
+    texts = _with_origin(spark.read.text(folder, **options))
+    if whole_files:
+        texts = texts.where(_is_job_file()).union(_whole_files(spark.read.text(folder, wholetext=True, **options)))
+    return _as_landed_files(texts, root, station_id)
 
 
 def watch_landing_folder(spark: SparkSession, folder: str, glob: str = JSON_FILES, station_id: int = 0) -> DataFrame:
     """`read_landing_folder` as a stream. It may start before the first file has landed."""
-    Location(spark, folder).make_folder()
+    root = Location(spark, folder)
+    root.make_folder()
     texts = file_stream(spark).text(folder, pathGlobFilter=glob, recursiveFileLookup=True)
-    return _as_landed_files(_with_origin(texts), station_id)
+    return _as_landed_files(_with_origin(texts), root, station_id)
 
 
 def write_landing_folder(envelopes: DataFrame, folder: str, load: str | None = None) -> bool:
     """Add the lines in the `envelope` column to a landing folder, and tell whether they were added.
 
-    Earlier files stay, and the new ones appear together once all are written. A load that has a name is
-    landed only once. The lines are written as text: the JSON writer would respell their numbers, and turn
-    a mistyped 2.0 into a valid 2.
+    Earlier files stay, and the new ones appear together once all are written, with their `landed_polls`. A load
+    that has a name is landed only once. The lines are written as text: the JSON writer would respell their
+    numbers, and turn a mistyped 2.0 into a valid 2.
     """
+    spark = envelopes.sparkSession
 
     def write(path: str) -> None:
         envelopes.select("envelope").write.text(path)
-        staged = Location(envelopes.sparkSession, path)
+        polls = spark.read.text(path).select(F.inline(F.array(F.from_json(_job_head("value"), LANDED_POLLS))))
+        polls.write.parquet(f"{path}/{_POLL_INDEX}")
+        staged = Location(spark, path)
         for name in staged.names():
             (staged / name).rename(staged / f"{name.removesuffix('.txt')}.json")
 
-    return Location(envelopes.sparkSession, folder).publish(f"load={load or uuid.uuid4().hex}", write)
+    return Location(spark, folder).publish(f"load={load or uuid.uuid4().hex}", write)
+
+
+def landed_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """The polls that jobs have landed in a folder, from a narrow index instead of the envelopes' text."""
+    root, pattern = Location(spark, folder), f"load=*/{_POLL_INDEX}/*.parquet"
+    if not root.has_match(pattern):
+        return no_rows(spark, LANDED_POLLS)
+    return spark.read.schema(LANDED_POLLS).parquet(f"{root.path}/{pattern}")
 
 
 def _with_origin(texts: DataFrame) -> DataFrame:
@@ -66,14 +98,33 @@ def _with_origin(texts: DataFrame) -> DataFrame:
     )
 
 
-def _empty_files(texts: DataFrame) -> DataFrame:
+def _is_job_file() -> Column:
+    """Spark applies this to the listing, so it never opens the files that fail it."""
+    return F.col("uri").rlike(_JOB_FILE)
+
+
+def _job_head(text: str) -> Column:
+    """The first three members of a line that a job wrote, as an object of their own; null for other text."""
+    return F.concat(F.regexp_substr(text, F.lit(_JOB_HEAD)), F.lit("}"))
+
+
+def _whole_files(whole: DataFrame) -> DataFrame:
+    """The files of pollers, and the lines of job files that have been renamed."""
+    lines = F.when(F.col("content").rlike(_JOB_HEAD), F.split(strip("content"), "\r?\n")).otherwise(F.array("content"))
+    files = _with_origin(whole).where(~_is_job_file())
+    return files.withColumn("content", F.explode(lines)).union(_empty_files(whole, files))
+
+
+def _empty_files(scan: DataFrame, files: DataFrame) -> DataFrame:
     """The files of zero bytes, which a scan lists but gives no row for."""
-    spark = texts.sparkSession
-    listed = constant_rows(spark, record(uri=STRING), zip(texts.inputFiles()))
-    read = _with_origin(texts).select(_path().alias("path"))
-    unread = listed.withColumn("path", _path()).join(read, "path", "anti")
-    rows = [(row.uri, Location(spark, unquote(row.uri)).modified_at(), "") for row in unread.collect()]
-    return constant_rows(spark, record(uri=STRING, modified_at=TIMESTAMP, content=STRING), rows)
+    spark = scan.sparkSession
+    listed = input_files(scan).toDF("uri").where(~_is_job_file()).withColumn("path", _path())
+    unread = listed.join(files.select(_path().alias("path")).hint("merge"), "path", "anti").select("uri")
+    path = scratch_path(spark, "empty_files")
+    for some in batched(unread.toLocalIterator(), _EMPTY_FILES_AT_ONCE):
+        rows = ((uri, Location(spark, unquote(uri)).modified_at(), "") for (uri,) in some)
+        constant_rows(spark, _TEXTS, rows).write.mode("append").parquet(path)
+    return read_parquet(spark, path, _TEXTS)
 
 
 def _path() -> Column:
@@ -81,18 +132,18 @@ def _path() -> Column:
     return F.expr("url_decode(replace(regexp_replace(uri, '^[^:/]+:(//[^/]*)?', ''), '+', '%2B'))")
 
 
-def _as_landed_files(texts: DataFrame, default_station: int) -> DataFrame:
-    # Lines landed by this package start with the two members, so the rest of them need not be parsed here.
-    head = F.substring_index("content", ",", 2)
-    identified = F.when(head.like('{"poll_id":%,"station_id":%'), F.concat(head, F.lit("}"))).when(
-        F.col("content").contains('_id"'), F.col("content")
-    )
-    stated = F.from_json(identified, "poll_id BIGINT, station_id BIGINT")
-    folder_station = F.regexp_extract(_path(), r"/station_id=(-?\d+)/", 1).try_cast("bigint")
-    return texts.select("*", F.inline(F.array(stated))).select(
-        F.coalesce("poll_id", F.xxhash64(_path(), strip("content"))).alias("file_id"),
-        F.coalesce("station_id", folder_station, F.lit(default_station)).alias("station_id"),
-        F.substring_index(_path(), "/", -1).alias("file_name"),
-        "modified_at",
+def _as_landed_files(texts: DataFrame, root: Location, default_station: int) -> DataFrame:
+    texts = texts.withColumns({"path": _path(), "head": _job_head("content")})
+    identified = F.coalesce("head", F.when(F.col("content").contains('_id"'), F.col("content")))
+    folder_station = F.regexp_extract("path", r"/station_id=(-?\d+)/", 1).try_cast("bigint")
+    station = F.coalesce("station_id", folder_station, F.lit(default_station))
+    below_root = F.substr("path", F.lit(len(root.absolute_path()) + 1))
+    stands_alone = F.col("head").isNotNull() & F.col("path").endswith(".json")
+    own_name = F.concat(F.lit("poll_"), F.lpad(F.coalesce("timestamp", "sequence_no"), 10, "0"), F.lit(".json"))
+    return texts.select("*", F.inline(F.array(F.from_json(identified, LANDED_POLLS)))).select(
+        F.coalesce("poll_id", F.xxhash64(station, below_root, strip("content"))).alias("file_id"),
+        station.alias("station_id"),
+        F.coalesce(F.when(stands_alone, own_name), F.substring_index("path", "/", -1)).alias("file_name"),
+        F.coalesce(F.when(stands_alone, as_timestamp("timestamp")), "modified_at").alias("modified_at"),
         "content",
     )

@@ -1,6 +1,6 @@
 """Parquet tables that jobs append to and upsert into. No write replaces or removes a stored file."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ def constant_rows(spark: SparkSession, schema: StructType, rows: Iterable[Sequen
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The columns of `schema` from a table, which is empty until something has been written to it."""
-    if not Location(spark, path).names():
+    if Location(spark, path).is_empty():
         return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
@@ -38,9 +38,9 @@ def read_load(spark: SparkSession, path: str, load: str, schema: StructType) ->
     return read_parquet(spark, f"{path}/load={load}", schema)
 
 
-def load_names(spark: SparkSession, path: str) -> list[str]:
-    """The names under which `append_once` has added rows to a table."""
-    return [name.removeprefix("load=") for name in Location(spark, path).names()]
+def count_loads(spark: SparkSession, path: str) -> int:
+    """How many loads `append_once` has added to a table under the names 1, 2, 3 and so on."""
+    return Location(spark, path).count_numbered("load={}".format)
 
 
 class UpsertTable:
@@ -51,7 +51,7 @@ class UpsertTable:
 
     An upsert therefore writes only its own rows, however large the table is. So that reading stays cheap too,
     every 16th load takes in the 15 before it, every 256th the 255 before it, and so on. Folders that were
-    taken in are no longer read. A table has one writer at a time.
+    taken in are no longer read, and nothing ever lists them. A table has one writer at a time.
     """
 
     FAN_IN = 16
@@ -66,37 +66,46 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        folders = self._folders()
-        paths = self._paths_covering(folders, after=0, through=max(folders, default=0))
-        rows = self._scan(paths)
-        return self._merged(rows) if len(paths) > 1 else rows
+        numbers = self._covering(after=0, through=self._count())
+        rows = self._scan(numbers)
+        return self._merged(rows) if len(numbers) > 1 else rows
 
     def upsert(self, rows: DataFrame, load: str | None = None, merged: bool = False) -> bool:
         """Apply `rows`, all or none, and tell whether they were applied.
 
         A load that has a name is applied only once. Set `merged` if `merge` would leave `rows` as they are.
         """
-        folders = self._folders()
-        if load is not None and any(name.partition("-")[2] == load for name in folders.values()):
+        number = self._count() + 1
+        # A load's name is published with its rows. The next upsert enters it where it can be looked up directly.
+        for name in (self._folder(number - 1) / "_load").names():
+            (self._root / f"_loads/{name}").make_folder()
+        if load is not None and (self._root / f"_loads/{load}").exists():
             return False
-        number = max(folders, default=0) + 1
-        taken_in = self._paths_covering(folders, after=number - self._span(number), through=number - 1)
+        taken_in = self._covering(after=number - self._span(number), through=number - 1)
         rows = rows.select(*self._schema.names)
         if taken_in:
             rows = self._merged(rows.unionByName(self._scan(taken_in)))
         elif not merged:
             rows = self._merged(rows)
-        name = f"{number:09d}" if load is None else f"{number:09d}-{load}"
-        return self._root.publish(name, rows.write.parquet)
 
-    def superseded_paths(self) -> list[str]:
-        """The folders that are no longer read. They may be emptied; their names keep loads from counting twice."""
-        folders = self._folders()
-        in_use = self._paths_covering(folders, after=0, through=max(folders, default=0))
-        return [path for name in folders.values() if (path := f"{self._root.path}/{name}") not in in_use]
+        def write(path: str) -> None:
+            rows.write.parquet(path)
+            if load is not None:
+                Location(self._spark, f"{path}/_load/{load}").make_folder()
 
-    def _folders(self) -> dict[int, str]:
-        return {int(name.partition("-")[0]): name for name in self._root.names()}
+        return self._root.publish(_folder_name(number), write)
+
+    def superseded_paths(self) -> Iterator[str]:
+        """The folders that are no longer read. They may be emptied, but must stay so that the numbers have no gaps."""
+        count = self._count()
+        in_use = self._covering(after=0, through=count)
+        return (self._folder(number).path for number in range(1, count) if number not in in_use)
+
+    def _count(self) -> int:
+        return self._root.count_numbered(_folder_name)
+
+    def _folder(self, number: int) -> Location:
+        return self._root / _folder_name(number)
 
     def _span(self, number: int) -> int:
         """How many loads the folder with this number holds, its own included."""
@@ -105,17 +114,21 @@ class UpsertTable:
             span *= self.FAN_IN
         return span
 
-    def _paths_covering(self, folders: dict[int, str], after: int, through: int) -> list[str]:
-        paths = []
+    def _covering(self, after: int, through: int) -> list[int]:
+        numbers = []
         while through > after:
-            paths.append(f"{self._root.path}/{folders[through]}")
+            numbers.append(through)
             through -= self._span(through)
-        return paths
+        return numbers
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _scan(self, numbers: list[int]) -> DataFrame:
+        if not numbers:
             return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._spark.read.schema(self._schema).parquet(*(self._folder(number).path for number in numbers))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows).select(*self._schema.names)
+
+
+def _folder_name(number: int) -> str:
+    return f"{number:09d}"

@@ -53,11 +53,18 @@ def test_upserts_count_once_and_few_folders_are_read(spark, tmp_path, monkeypatc
         table = totals(spark, tmp_path)
         assert table.upsert(amounts(spark, (0, number), (0, number), (number, 1)), f"day-{number}")
         assert not table.upsert(amounts(spark, (0, 1000)), "day-1")
+        assert not table.upsert(amounts(spark, (0, 1000)), f"day-{number}")
         rows = table.read()
         assert dict(rows.collect()) == {0: number * (number + 1)} | dict.fromkeys(range(1, number + 1), 1)
         folders_read.append(len({Path(file).parent for file in rows.inputFiles()}))
     assert folders_read == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
-    assert [path.rpartition("-")[2] for path in table.superseded_paths()] == list("12345678")
+    assert [int(Path(path).name) for path in table.superseded_paths()] == list(range(1, 9))
+
+
+def test_numbered_entries_are_counted_without_a_listing(spark, tmp_path):
+    for count in range(20):
+        assert Location(spark, str(tmp_path)).count_numbered(str) == count
+        (tmp_path / str(count + 1)).mkdir()
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
