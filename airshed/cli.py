@@ -7,20 +7,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs import dashboard, ingest, launcher, legacy, maintenance, quality, training
-from airshed.models.forest import Forest
-from airshed.models.store import load_deployed, load_model
+from airshed.models.scoring import Model
+from airshed.models.store import load_deployed, load_model, model_folder
 from airshed.operators.envelopes import landed_observations, landed_points
 from airshed.plans.catalog import named_queries
 from airshed.schema import FOREST_NODES, OBSERVATIONS, RESPONSES
 from airshed.session import build_session
 from airshed.sources.landing import read_landing_folder, watch_landing_folder
-from airshed.sources.tables import no_rows
+from airshed.sources.tables import no_rows, read_parquet
 from airshed.streaming import alerts, scoring
 from airshed.streaming.ingest import collect as collect_continuously
-from airshed.streaming.legacy import monitor_folder
+from airshed.streaming.legacy import LEGACY_HISTORY, monitor_folder
 
 _OPTIONS = {
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "a query that `list` shows"},
+    "view": {"choices": [*dashboard.VIEWS, *legacy.VIEWS], "help": "the part of a dashboard"},
+    "--scored": {"required": True, "help": "scored history that `serve`, `live` or `monitor` has written"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--weather": {"required": True, "help": "Parquet log of the weather endpoint's responses"},
     "--air": {"required": True, "help": "Parquet log of the air endpoint's responses"},
@@ -73,9 +75,10 @@ def quarantine(spark: SparkSession, landing: str, into: str, station: int) -> Da
 
 
 def train(spark: SparkSession, history: str, model: str) -> None:
-    """Train the forest on a history, and save it in place of the earlier model."""
+    """Train the forest on a history, save it in place of the earlier model, and print the folder that MLlib opens."""
     if training.train_on_history(spark, history, model) is None:
         raise SystemExit(f"{history} has no rows to train on")
+    print(model_folder(spark, model))
 
 
 def serve(
@@ -90,11 +93,18 @@ def serve(
 
 
 def snapshot(spark: SparkSession, landing: str, model: str, deployed: str | None, station: int) -> DataFrame:
-    """Show each station's dashboard cards."""
+    """Show each station's dashboard cards, scored on the spot from the landed files."""
     points = landed_points(read_landing_folder(spark, landing, station_id=station))
     return dashboard.snapshot(points, _load(spark, model, deployed))
 
 
+def show(spark: SparkSession, view: str, scored: str) -> DataFrame:
+    """Show cards, recent rows or chart lines from a scored history, with each prediction as it was made."""
+    if view in legacy.VIEWS:
+        return legacy.VIEWS[view](read_parquet(spark, scored, LEGACY_HISTORY))
+    return dashboard.VIEWS[view](scoring.read_scored_history(spark, scored))
+
+
 def alert(spark: SparkSession, landing: str, into: str, station: int, drain: bool) -> None:
     """Raise and clear air-quality alerts as files land."""
     alerts.track_alerts(watch_landing_folder(spark, landing, station_id=station), into, drain).awaitTermination()
@@ -133,6 +143,7 @@ _COMMANDS: dict[Callable[..., DataFrame | None], tuple[str, ...]] = {
     train: ("--history", "--model"),
     serve: ("--landing", "--model", "--deployed", "--into", "--station", "--drain"),
     snapshot: ("--landing", "--model", "--deployed", "--station"),
+    show: ("view", "--scored"),
     alert: ("--landing", "--into", "--station", "--drain"),
     run: ("--weather", "--air", "--into"),
     live: ("--landing", "--into", "--station"),
@@ -184,7 +195,7 @@ def _read_logs(spark: SparkSession, *paths: str) -> list[DataFrame]:
     return [spark.read.schema(RESPONSES).parquet(path) for path in paths]
 
 
-def _load(spark: SparkSession, path: str, deployed: str | None) -> Forest | None:
+def _load(spark: SparkSession, path: str, deployed: str | None) -> Model | None:
     if deployed:
         return load_deployed(spark.read.schema(FOREST_NODES).parquet(path), deployed)
     return load_model(spark, path)

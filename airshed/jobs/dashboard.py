@@ -1,4 +1,8 @@
-"""The tables behind the dashboard, for all stations at once."""
+"""The tables behind the dashboard, for all stations at once.
+
+They are drawn from a stored scored history by the `VIEWS`, which parse and score nothing and show each prediction
+as it was made. The functions that take a model score the points on the spot instead.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,14 +12,16 @@ from pyspark.sql import functions as F
 from airshed.functions.aqi import aqi_display, aqi_label
 from airshed.functions.clock import as_timestamp, shift_horizon
 from airshed.functions.formatting import CARD_DECIMALS, format_metrics
-from airshed.models.forest import Forest
-from airshed.models.scoring import score_points
+from airshed.models.scoring import Model, score_points
 from airshed.operators.envelopes import json_files, landed_points
-from airshed.operators.series import latest, newest_files, recent
-from airshed.operators.slices import Slices
+from airshed.operators.joins import join_lookup
+from airshed.operators.series import latest, newest_files, recent, with_content
 from airshed.schema import POINTS, READING
+from airshed.sources.workspace import materialize
 
 SCORE_COLUMNS = ("pred_aqi", "forecast_10min", "time")
+_FILE_COLUMNS = ("file_id", "file_name", "modified_at")
+_RECENT_COLUMNS = ("station_id", "row_no", "file_id", *READING, *SCORE_COLUMNS)
 
 # The legends of the two charts, and the column that each line shows.
 WEATHER_SERIES = {"Temp": "temp", "Humidity": "humidity"}
@@ -23,17 +29,18 @@ FORECAST_SERIES = "Forecast AQI (+10 min)"
 AQI_SERIES = {"Actual AQI": "aqi", "Predicted AQI": "pred_aqi", FORECAST_SERIES: "forecast_10min"}
 
 
-def serve_newest(files: DataFrame, forest: Forest | None) -> DataFrame:
+def serve_newest(files: DataFrame, model: Model | None) -> DataFrame:
     """Score each station's newest file. If that has no complete row, no older file stands in for it.
 
     The newest file is chosen by its name and time alone, so only one file per station is parsed.
     """
-    return score_points(landed_points(newest_files(json_files(files))), forest)
+    newest = with_content(materialize(newest_files(json_files(files).drop("content"))), files)
+    return score_points(landed_points(newest).select("station_id", *_FILE_COLUMNS, *READING), model)
 
 
-def readings(points: DataFrame, forest: Forest | None) -> DataFrame:
+def readings(points: DataFrame, model: Model | None) -> DataFrame:
     """Each point's reported and predicted air quality. Without a model the prediction is null and Unknown."""
-    return score_points(points, forest).select(
+    return score_points(points, model).select(
         "file_id",
         "station_id",
         "time",
@@ -44,23 +51,24 @@ def readings(points: DataFrame, forest: Forest | None) -> DataFrame:
     )
 
 
-def snapshot(points: DataFrame, forest: Forest | None) -> DataFrame:
-    """The cards: each station's latest reported, predicted and forecast class, and its values as text."""
-    return score_points(latest(points.select(*POINTS.names)), forest).select(
-        "station_id",
-        "file_id",
-        "time",
-        aqi_display(F.col("aqi")).alias("current_aqi"),
-        aqi_display(F.col("pred_aqi")).alias("predicted_aqi"),
-        aqi_display(F.col("forecast_10min")).alias("forecast_aqi"),
-        *format_metrics(CARD_DECIMALS),
-    )
+def snapshot(points: DataFrame, model: Model | None) -> DataFrame:
+    """The `cards`, scoring only each station's latest point."""
+    return _as_cards(score_points(latest(points.select(*POINTS.names)), model))
+
+
+def cards(scored: DataFrame) -> DataFrame:
+    """Each station's latest reported, predicted and forecast class, and its values as text."""
+    return _as_cards(latest(scored))
 
 
-def recent_rows(points: DataFrame, forest: Forest | None) -> DataFrame:
-    """The table of recent data: each station's last ten points, scored and numbered from the oldest."""
-    scored = score_points(recent(points), forest)
-    return scored.select("station_id", "row_no", "file_id", *READING, *SCORE_COLUMNS)
+def recent_rows(points: DataFrame, model: Model | None) -> DataFrame:
+    """The `recent_table`, scoring only the points that it shows."""
+    return score_points(recent(points), model).select(*_RECENT_COLUMNS)
+
+
+def recent_table(scored: DataFrame) -> DataFrame:
+    """Each station's last ten scored points, numbered from the oldest."""
+    return recent(scored).select(*_RECENT_COLUMNS)
 
 
 def weather_trend(points: DataFrame) -> DataFrame:
@@ -69,14 +77,20 @@ def weather_trend(points: DataFrame) -> DataFrame:
     return chart_lines(timed, "file_id", ["station_id", "time"], WEATHER_SERIES)
 
 
-def aqi_trend(files: DataFrame, forest: Forest | None) -> DataFrame:
+def aqi_trend(files: DataFrame, model: Model | None) -> DataFrame:
+    """The `aqi_lines` of landed files, which are parsed and scored once."""
+    scored = score_points(landed_points(files), model)
+    return aqi_lines(materialize(scored.select("station_id", "file_id", "time_epoch", *AQI_SERIES.values())))
+
+
+def aqi_lines(scored: DataFrame) -> DataFrame:
     """The lines of the air-quality chart, with the forecast drawn at the time that it is for.
 
     `last_time` places the marker that separates a station's observations from its future.
     """
     epoch = F.col("time_epoch")
-    slices = Slices(files, ["station_id"], ["file_id"])
-    points = score_points(slices.extremes(landed_points(files), epoch, "first_epoch", "last_epoch"), forest)
+    markers = materialize(scored.groupBy("station_id").agg(F.max(epoch).alias("last_epoch")))
+    points = join_lookup(scored, markers, ["station_id"], ["file_id"])
     drawn_at = F.when(F.col("series") == FORECAST_SERIES, shift_horizon(epoch)).otherwise(epoch)
     return chart_lines(points, "file_id", ["station_id", "time_epoch", "last_epoch"], AQI_SERIES).select(
         "file_id",
@@ -97,3 +111,18 @@ def chart_lines(
         for legend, column in series.items()
     )
     return points.select("*", F.inline(F.array(*lines))).select(point_id, "series", *kept, "value")
+
+
+def _as_cards(latest_scored: DataFrame) -> DataFrame:
+    return latest_scored.select(
+        "station_id",
+        "file_id",
+        "time",
+        aqi_display(F.col("aqi")).alias("current_aqi"),
+        aqi_display(F.col("pred_aqi")).alias("predicted_aqi"),
+        aqi_display(F.col("forecast_10min")).alias("forecast_aqi"),
+        *format_metrics(CARD_DECIMALS),
+    )
+
+
+VIEWS = {"cards": cards, "recent": recent_table, "weather": weather_trend, "aqi": aqi_lines}

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from airshed.functions.validity import has_finite_features
 from airshed.jobs.ingest import land, merge_new, read_history
 from airshed.jobs.training import train_on_history
-from airshed.models.forest import MAIN_FOREST, Forest, ForestSettings
-from airshed.models.scoring import with_forecast
+from airshed.models.forest import MAIN_FOREST, ForestSettings
+from airshed.models.scoring import Model, with_forecast
 from airshed.operators.envelopes import landed_observations
 from airshed.schema import READING, TIME_ORDER
 from airshed.sources.landing import read_landing_folder
@@ -27,7 +27,7 @@ def run_all(weather: DataFrame, air: DataFrame, folder: str, settings: ForestSet
     return _current_predictions(read_history(spark, history), forest)
 
 
-def _current_predictions(history: DataFrame, forest: Forest | None) -> DataFrame:
+def _current_predictions(history: DataFrame, forest: Model | None) -> DataFrame:
     reading = F.struct(F.col("file_id").alias("poll_id"), *READING)
     stations = (
         history.where(has_finite_features())

@@ -7,6 +7,7 @@ then replace old ones of the same name.
 
 import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -16,10 +17,11 @@ from airshed.functions.clock import as_timestamp, utc_date
 from airshed.functions.formatting import LEGACY_CARD_DECIMALS, fixed_decimals, format_metrics
 from airshed.functions.validity import has_finite_features
 from airshed.jobs.dashboard import chart_lines
-from airshed.models.forest import SMALL_FOREST, Forest
-from airshed.models.scoring import prediction, with_prediction
+from airshed.models.forest import SMALL_FOREST
+from airshed.models.scoring import Model, with_prediction
 from airshed.models.training import train_forest
 from airshed.operators.envelopes import PROVIDER_CLOCK, first_complete_row, flatten, parse_envelopes
+from airshed.operators.joins import absent_from
 from airshed.operators.responses import assemble_legacy_envelopes, both_endpoints, with_leading_members
 from airshed.operators.series import first_per_file, latest
 from airshed.operators.slices import Slices
@@ -34,9 +36,10 @@ from airshed.schema import (
     TIMESTAMP,
     record,
 )
-from airshed.sources.landing import write_landing_folder
-from airshed.sources.tables import UpsertTable
-from airshed.sources.workspace import materialize
+from airshed.sources.folders import Location
+from airshed.sources.landing import landed_polls, write_landing_folder
+from airshed.sources.tables import UpsertTable, read_parquet
+from airshed.sources.workspace import materialize, scratch_path
 
 # The older dashboard shows nothing for a station until it can draw a line.
 LEAST_POINTS = 2
@@ -47,7 +50,7 @@ LEGACY_SERIES = {
     "Humidity (%)": "humidity",
     "Wind Speed (m/s)": "wind_speed",
     "AQI": "aqi",
-    "Predicted AQI": "pred_class",
+    "Predicted AQI": "prediction_int",
 }
 
 MONITOR_HISTORY = record(
@@ -62,18 +65,22 @@ MONITOR_HISTORY = record(
 
 _FILE_KEY = ("station_id", "file_name")
 _WRITE_ORDER = ("modified_at", "write_id")
+_NAME_ORDER = ("file_name", "write_id")
 
 
 def land(weather: DataFrame, air: DataFrame, folder: str) -> DataFrame:
     """Land an envelope for every poll, failed or not, numbered from 0 per station. Return what was landed.
 
-    Each landed line carries its poll, station and number in front of the two sides.
+    Each landed line carries its poll, station and number in front of the two sides. Polls that were landed before
+    are left out, and a station's numbers go on after them.
     """
-    polls = assemble_legacy_envelopes(weather, air)
+    polls, landed = assemble_legacy_envelopes(weather, air), landed_polls(weather.sparkSession, folder)
     # Only the keys are sorted for numbering. The bodies stay where pairing has put them.
-    keys = polls.select("poll_id", "station_id", "poll_epoch")
+    keys = absent_from(polls.select("poll_id", "station_id", "poll_epoch"), landed, ["poll_id"])
     slices = Slices(both_endpoints(weather, air), ["station_id"], ["poll_epoch", "poll_id"])
-    numbers = slices.running_total(keys, F.lit(1), "nth").selectExpr("poll_id", "nth - 1 AS sequence_no")
+    last_numbers = landed.groupBy("station_id").agg(F.max("sequence_no").alias("last_no"))
+    keys = slices.running_total(slices.join(keys, last_numbers, "left"), F.lit(1), "nth")
+    numbers = keys.selectExpr("poll_id", "coalesce(last_no, -1) + nth AS sequence_no")
     envelopes = materialize(
         polls.join(numbers.hint("merge"), "poll_id").select(
             "poll_id", "station_id", "sequence_no", "weather_failed", "air_failed", "envelope"
@@ -103,9 +110,7 @@ def legacy_points(files: DataFrame) -> DataFrame:
 
 def numbered_points(writes: DataFrame, least_points: int = LEAST_POINTS) -> DataFrame:
     """The points of stations that have enough of them, with `point_no` rising from 1 by file name."""
-    slices = Slices(writes, ["station_id"], ["file_name"])
-    points = slices.running_total(legacy_points(current_files(writes)), F.lit(1), "point_no", total="points")
-    return points.where(F.col("points") >= least_points)
+    return _numbered(materialize(legacy_points(current_files(writes))), least_points)
 
 
 def first_and_last_files(writes: DataFrame) -> DataFrame:
@@ -133,7 +138,7 @@ def cold_start_rows(writes: DataFrame) -> DataFrame:
     return rows.select("write_id", "air_pos", "station_id", is_first_file, *READING)
 
 
-def fit_cold_start(rows: DataFrame, model_path: str) -> Forest | None:
+def fit_cold_start(rows: DataFrame, model_path: str) -> PipelineModel | None:
     """Fit and save a small forest on those `cold_start_rows` that come from first files."""
     return train_forest(rows.where("is_first_file"), model_path, SMALL_FOREST)
 
@@ -145,40 +150,64 @@ def cold_start_monitor(writes: DataFrame, model_path: str, history_path: str) ->
     none of the first files has a usable row.
     """
     rows = materialize(cold_start_rows(writes))
-    forest = fit_cold_start(rows, model_path)
-    scored = (
-        first_per_file(rows, ["station_id", "is_first_file", *READING], file_id="write_id")
-        .withColumn("prediction", prediction(forest))
-        .withColumn("prediction_int", aqi_class(F.col("prediction")))
-    )
+    points = first_per_file(rows, ["station_id", "is_first_file", *READING], file_id="write_id")
+    scored = score(points, fit_cold_start(rows, model_path))
     scored.select(*MONITOR_HISTORY.names).write.mode("append").parquet(history_path)
 
 
-def snapshot(writes: DataFrame, forest: Forest | None) -> DataFrame:
-    """The older cards: each station's last point by name as text, and how far the prediction is off."""
-    stations = legacy_points(current_files(writes)).groupBy("station_id").agg(
-        F.count("*").alias("points"), F.max_by(F.struct("write_id", *MEASUREMENTS), "file_name").alias("last")
+def score(points: DataFrame, model: Model | None) -> DataFrame:
+    """Points as the older dashboard's history keeps them: with `prediction`, its class and `time`."""
+    return with_prediction(points, model, "prediction").withColumns(
+        {"prediction_int": aqi_class(F.col("prediction")), "time": as_timestamp("time_epoch")}
     )
-    last_points = stations.where(F.col("points") >= LEAST_POINTS).select("station_id", "last.*")
-    scored = with_prediction(last_points, forest).withColumn("delta", residual(F.col("pred_aqi"), F.col("aqi")))
-    return scored.select(
+
+
+def snapshot(writes: DataFrame, model: Model | None) -> DataFrame:
+    """The `cards` of the current files, scoring only each station's last point."""
+    return _as_cards(with_prediction(_last_points(legacy_points(current_files(writes))), model, "prediction"))
+
+
+def cards(scored: DataFrame) -> DataFrame:
+    """The older cards: each station's last scored point by name as text, and how far its prediction is off."""
+    return _as_cards(_last_points(scored, "prediction"))
+
+
+def trends(writes: DataFrame, model: Model | None) -> DataFrame:
+    """The `lines` of the current files, which are parsed and scored once."""
+    return lines(materialize(score(legacy_points(current_files(writes)), model)))
+
+
+def lines(scored: DataFrame) -> DataFrame:
+    """The lines of the older charts: three weather values, and the reported and predicted class."""
+    return chart_lines(_numbered(scored, LEAST_POINTS), "write_id", ["station_id", "point_no", "time"], LEGACY_SERIES)
+
+
+# What the older dashboard draws from a stored scored history.
+VIEWS = {"legacy-cards": cards, "legacy-charts": lines}
+
+
+def _numbered(points: DataFrame, least_points: int) -> DataFrame:
+    numbered = Slices(points, ["station_id"], _NAME_ORDER).running_total(points, F.lit(1), "point_no", total="points")
+    return numbered.where(F.col("points") >= least_points)
+
+
+def _last_points(points: DataFrame, *extra: str) -> DataFrame:
+    last = F.max_by(F.struct("write_id", *MEASUREMENTS, *extra), F.struct(*_NAME_ORDER))
+    stations = points.groupBy("station_id").agg(F.count("*").alias("points"), last.alias("last"))
+    return stations.where(F.col("points") >= LEAST_POINTS).select("station_id", "last.*")
+
+
+def _as_cards(last_points: DataFrame) -> DataFrame:
+    return last_points.withColumn("delta", residual(F.col("prediction"), F.col("aqi"))).select(
         "station_id",
         "write_id",
         aqi_display(F.col("aqi")).alias("current_aqi"),
-        aqi_display(F.col("pred_aqi")).alias("predicted_aqi"),
+        aqi_display(F.col("prediction")).alias("predicted_aqi"),
         fixed_decimals("delta", 1, signed=True).alias("delta"),
         *format_metrics(LEGACY_CARD_DECIMALS),
     )
 
 
-def trends(writes: DataFrame, forest: Forest | None) -> DataFrame:
-    """The lines of the older charts: three weather values, and the reported and predicted class."""
-    points = numbered_points(writes).withColumns(
-        {"time": as_timestamp("time_epoch"), "pred_class": aqi_class(prediction(forest))}
-    )
-    return chart_lines(points, "write_id", ["station_id", "point_no", "time"], LEGACY_SERIES)
-
-
 class FolderMirror:
     """A stored table that mirrors the poller's folders, and counts the writes that later ones destroyed."""
 
@@ -204,10 +233,13 @@ class FolderMirror:
         self._table.upsert(files, day.isoformat())
 
     def load_all(self, writes: DataFrame) -> None:
-        """Apply the writes day by day."""
-        days = writes.select(utc_date(F.unix_seconds("modified_at"))).distinct()
-        for (day,) in sorted(days.collect()):
-            self.load_day(writes, day)
+        """Apply the writes day by day. They are first stored by day, so that each load reads only its own."""
+        spark = writes.sparkSession
+        days = Location(spark, scratch_path(spark, "days"))
+        writes.withColumn("day", utc_date(F.unix_seconds("modified_at"))).write.partitionBy("day").parquet(days.path)
+        for name in days.names():
+            day = datetime.date.fromisoformat(name.removeprefix("day="))
+            self.load_day(read_parquet(spark, (days / name).path, writes.schema), day)
 
     def read(self) -> DataFrame:
         """One row per station and file name."""

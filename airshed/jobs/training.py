@@ -4,11 +4,10 @@ import itertools
 import statistics
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
-from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -17,8 +16,8 @@ from airshed.functions.clock import DAY, period_start
 from airshed.functions.validity import has_finite_features
 from airshed.jobs.ingest import read_history
 from airshed.jobs.monitoring import rmse, with_outcome
-from airshed.models.forest import MAIN_FOREST, SMALL_FOREST, Forest, ForestSettings
-from airshed.models.scoring import prediction
+from airshed.models.forest import MAIN_FOREST, SMALL_FOREST, ForestSettings
+from airshed.models.scoring import with_prediction
 from airshed.models.station_forests import (
     POINTS_PER_SHARD,
     fit_station_forests,
@@ -32,7 +31,7 @@ from airshed.operators.joins import join_lookup
 from airshed.operators.series import plausible_points
 from airshed.schema import DOUBLE, FEATURES, INT, LONG, STRING, record
 from airshed.sources.tables import constant_rows
-from airshed.sources.workspace import materialize, scratch_path
+from airshed.sources.workspace import materialize
 
 TEST_DAYS = 2
 FOLDS = 3
@@ -54,7 +53,7 @@ _TUNING = record(
 
 def train_on_history(
     spark: SparkSession, history_path: str, model_path: str, settings: ForestSettings = MAIN_FOREST
-) -> Forest | None:
+) -> PipelineModel | None:
     """Train on every row of a history table whose features are finite, copies included, and save the model.
 
     Returns the model as loaded from `model_path`, or `None` if there was nothing to train on.
@@ -71,14 +70,13 @@ def evaluate_holdout(history: DataFrame, report_path: str, settings: ForestSetti
     points = materialize(plausible_points(history))
     is_test = F.col("time_epoch") >= _start_of_test_days(points)
     training = points.where(~is_test)
-    forest = train_forest(training, scratch_path(history.sparkSession, "model"), settings)
     predictions = materialize(
-        points.where(is_test).select(
+        with_prediction(points.where(is_test), fit_forest(training, settings)).select(
             "file_id",
             "station_id",
             "aqi",
             F.lit(_mean(training, "aqi")).cast("double").alias("baseline"),
-            prediction(forest).alias("pred_aqi"),
+            "pred_aqi",
         )
     )
     guess, actual = F.col("guess"), F.col("aqi")
@@ -101,35 +99,32 @@ def tune(
     history: DataFrame,
     model_path: str,
     candidates: Sequence[ForestSettings] = CANDIDATE_FORESTS,
-    folds_at_once: int = FOLDS,
+    fits_at_once: int = 4,
 ) -> DataFrame:
     """Cross-validate forest sizes on unseen stations, then refit the best on all points and save it.
 
-    Returns one row per size and fold. Trees grow independently and from the top down, so the first trees of a
-    large forest, stopped at a smaller depth, are a random forest of that smaller size. One fit per fold
-    therefore trains every candidate.
+    Every size is fitted on its own for every fold, and each of these fits gives one row.
     """
     spark = history.sparkSession
     points = materialize(plausible_points(history)).withColumn("fold", F.pmod("station_id", F.lit(FOLDS)))
     tested = dict(points.groupBy("fold").count().collect())
     if len(tested) < 2:
         return constant_rows(spark, _TUNING, [])
-    with ThreadPoolExecutor(folds_at_once) as pool:
+    with ThreadPoolExecutor(fits_at_once) as pool:
         running = {
-            fold: pool.submit(inheritable_thread_target(spark)(_fold_errors), points, fold, candidates)
-            for fold in tested
+            (size, fold): pool.submit(inheritable_thread_target(spark)(_fold_errors), points, fold, size)
+            for size, fold in itertools.product(candidates, sorted(tested))
         }
-    errors = {fold: future.result() for fold, future in running.items()}
+    errors = {fit: future.result() for fit, future in running.items()}
 
     def badness(size: ForestSettings) -> tuple[float, int, int]:
-        return statistics.fmean(fold.forests[size] for fold in errors.values()), size.trees, size.depth
+        return statistics.fmean(errors[size, fold].rmse for fold in tested), size.trees, size.depth
 
     best, total = min(candidates, key=badness), sum(tested.values())
     train_forest(points, model_path, best)
     fits = [
-        (size.trees, size.depth, fold, total - tested[fold], tested[fold], baseline, forests[size], size == best)
-        for size in candidates
-        for fold, (baseline, forests) in sorted(errors.items())
+        (size.trees, size.depth, fold, total - tested[fold], tested[fold], *measured, size == best)
+        for (size, fold), measured in errors.items()
     ]
     return constant_rows(spark, _TUNING, fits)
 
@@ -158,12 +153,12 @@ def train_horizon_forecast(
     examples = materialize(with_outcome(points).where(F.col("outcome_aqi").isNotNull()))
     training = examples.where(F.col("outcome_epoch") < cut)
     forest = train_forest(training, model_path, settings, (*FEATURES, "aqi"), label="outcome_aqi")
-    return examples.where((F.col("time_epoch") >= cut) & F.lit(forest is not None)).select(
+    return with_prediction(examples.where((F.col("time_epoch") >= cut) & F.lit(forest is not None)), forest).select(
         "file_id",
         "aqi",
         "outcome_aqi",
         F.lit(_mean(training, "outcome_aqi")).cast("double").alias("baseline"),
-        prediction(forest).alias("forecast_10min"),
+        F.col("pred_aqi").alias("forecast_10min"),
     )
 
 
@@ -188,19 +183,12 @@ def train_station_forests(
     return scored.select("file_id", "station_id", "aqi", "station_mean", "pred_aqi")
 
 
-class _FoldErrors(NamedTuple):
-    baseline: float
-    forests: dict[ForestSettings, float]
-
-
-def _fold_errors(points: DataFrame, fold: int, candidates: Sequence[ForestSettings]) -> _FoldErrors:
-    """Train on the other folds, and measure their mean and each candidate on this one."""
-    largest = replace(max(candidates, key=lambda size: size.trees), depth=max(size.depth for size in candidates))
-    training, test = points.where(F.col("fold") != fold), points.where(F.col("fold") == fold)
-    forest = train_forest(training, scratch_path(points.sparkSession, "model"), largest)
-    guesses = [F.lit(_mean(training, "aqi")), *(prediction(forest.cut_to(size)) for size in candidates)]
-    baseline, *errors = test.agg(*(rmse(guess, F.col("aqi")) for guess in guesses)).first()
-    return _FoldErrors(baseline, dict(zip(candidates, errors)))
+def _fold_errors(points: DataFrame, fold: int, size: ForestSettings) -> Row:
+    """Train on the other folds, and measure the `baseline_rmse` of their mean and the forest's `rmse` on this one."""
+    training, test, actual = points.where(F.col("fold") != fold), points.where(F.col("fold") == fold), F.col("aqi")
+    guesses = {"baseline_rmse": F.lit(_mean(training, "aqi")), "rmse": F.col("pred_aqi")}
+    scored = with_prediction(test, fit_forest(training, size))
+    return scored.agg(*(rmse(guess, actual).alias(name) for name, guess in guesses.items())).first()
 
 
 def _start_of_test_days(points: DataFrame) -> int:

@@ -8,8 +8,12 @@ import math
 
 import numpy as np
 
+from airshed.functions.mixing import concatenated, scramble
 from airshed.models.forest import Forest, ForestSettings
 
+# The chances that a bootstrap draws a row at most 0, 1, 2, ... times: a Poisson distribution with mean 1.
+_AT_MOST_DRAWS = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(20)])
+
 
 def unsplit_forest(features: tuple[str, ...], settings: ForestSettings) -> Forest:
     """Bare roots, with room for all nodes. Within a tree, node n will have the children 2n + 1 and 2n + 2."""
@@ -19,22 +23,27 @@ def unsplit_forest(features: tuple[str, ...], settings: ForestSettings) -> Fores
     return Forest(features, nodes[::tree_size], np.zeros_like(nodes), zeros, nodes.repeat(2), zeros, depth=0)
 
 
-def edge_quantiles(settings: ForestSettings) -> list[float]:
-    """The quantiles at which a feature may be split."""
-    return [step / settings.bins for step in range(1, settings.bins)]
+def exact_edges(matrix: np.ndarray, settings: ForestSettings) -> np.ndarray:
+    """The values at which each feature may be split. Edge e is the value at place `e * (rows - 1) // bins`."""
+    return np.sort(matrix, axis=0)[np.arange(1, settings.bins) * (len(matrix) - 1) // settings.bins].T
+
+
+def bootstrap_weights(row_ids: np.ndarray, settings: ForestSettings) -> np.ndarray:
+    """How often each tree draws each row. Only the seed, the tree and the row's id decide."""
+    trees = np.random.default_rng([settings.seed, 0]).integers(2**64, size=settings.trees, dtype=np.uint64)
+    hashes = concatenated(scramble(row_ids.astype(np.uint64))[:, None], trees)
+    return np.searchsorted(_AT_MOST_DRAWS, hashes / 2.0**64)
 
 
 class Shard:
-    """Training rows with their bins and bootstrap weights, which depend only on the rows and `number`."""
+    """Training rows with their bins and bootstrap weights. With whole labels, their histograms add up exactly."""
 
     def __init__(
-        self, matrix: np.ndarray, labels: np.ndarray, edges: np.ndarray, settings: ForestSettings, number: int
+        self, row_ids: np.ndarray, matrix: np.ndarray, labels: np.ndarray, edges: np.ndarray, settings: ForestSettings
     ):
         self._matrix, self._labels, self._settings = matrix, labels, settings
         self._bins = np.column_stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, matrix.T)])
-        self._weights = np.random.default_rng([settings.seed, 0, number]).poisson(
-            size=(len(labels), settings.trees)
-        )
+        self._weights = bootstrap_weights(row_ids, settings)
 
     def histogram(self, forest: Forest) -> np.ndarray:
         """Weights and weighted label sums by tree, open node, candidate feature and bin, as two flat rows."""

@@ -1,26 +1,35 @@
-"""Applying a forest to rows, in batch or in a stream. Scoring needs no shuffle and no state."""
+"""Applying a model to rows, in batch or in a stream. Scoring needs no shuffle and no state.
+
+A trained pipeline is applied by MLlib, in the JVM. A `Forest` from a node table is applied to Arrow batches.
+"""
 
 from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import FORECAST_MINUTES, as_timestamp, shift_horizon
+from airshed.functions.validity import all_present
 from airshed.models.forest import Forest
 
+Model = PipelineModel | Forest
+
+
+def features_of(model: Model) -> tuple[str, ...]:
+    """The columns that a model reads, in order."""
+    return model.features if isinstance(model, Forest) else tuple(model.stages[0].getInputCols())
+
 
 def feature_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     """One row of doubles per input row."""
     return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]).astype(float, copy=False)
 
 
-def prediction(forest: Forest | None, **replaced: Column) -> Column:
-    """The forest's unrounded prediction from the columns named like its features, or from their stand-ins.
-
-    It is null without a model, and for a row with a null or NaN feature.
-    """
+def prediction(forest: Forest | None) -> Column:
+    """The forest's unrounded prediction. It is null without a forest, and for a row with a null or NaN feature."""
     if forest is None:
         return F.lit(None).cast("double")
 
@@ -29,7 +38,7 @@ def prediction(forest: Forest | None, **replaced: Column) -> Column:
         matrix = feature_matrix(columns)
         return pa.array(forest.predict(matrix), mask=np.isnan(matrix).any(axis=1))
 
-    return predict_aqi(*(replaced.get(name, name) for name in forest.features))
+    return predict_aqi(*forest.features)
 
 
 def contributions(forest: Forest) -> Column:
@@ -43,23 +52,30 @@ def contributions(forest: Forest) -> Column:
     return explain_aqi(*forest.features)
 
 
-def with_prediction(rows: DataFrame, forest: Forest | None) -> DataFrame:
-    """Add `pred_aqi`, the prediction for the present."""
-    return rows.withColumn("pred_aqi", prediction(forest))
+def with_prediction(rows: DataFrame, model: Model | None, name: str = "pred_aqi") -> DataFrame:
+    """Add the prediction for the present. It is null without a model, and for a row with a null or NaN feature."""
+    if not isinstance(model, PipelineModel):
+        return rows.withColumn(name, prediction(model))
+    # The pipeline refuses missing features and adds columns of its own, so it gets a filled-in copy beside the row.
+    features = features_of(model)
+    filled = (f"nanvl(zeroifnull(double({feature})), 0D) AS {feature}" for feature in features)
+    scored = model.transform(rows.selectExpr("struct(*) AS given", f"{all_present(features)} AS is_whole", *filled))
+    return scored.select("given.*", F.when(F.col("is_whole"), F.col(model.stages[-1].getPredictionCol())).alias(name))
 
 
-def with_forecast(rows: DataFrame, forest: Forest | None, minutes: int = FORECAST_MINUTES) -> DataFrame:
+def with_forecast(rows: DataFrame, model: Model | None, minutes: int = FORECAST_MINUTES) -> DataFrame:
     """Add `pred_aqi` and `forecast_<minutes>min`, the prediction with time advanced and measurements held.
 
-    This is a persistence forecast. Unless the forest has time among its features the two are equal, and the
+    This is a persistence forecast. Unless the model has time among its features the two are equal, and the
     rows are scored only once.
     """
-    forecast = F.col("pred_aqi")
-    if forest is not None and "time_epoch" in forest.features:
-        forecast = prediction(forest, time_epoch=shift_horizon(F.col("time_epoch"), minutes))
-    return with_prediction(rows, forest).withColumn(f"forecast_{minutes}min", forecast)
+    scored, name, epoch = with_prediction(rows, model), f"forecast_{minutes}min", F.col("time_epoch")
+    if model is None or "time_epoch" not in features_of(model):
+        return scored.withColumn(name, F.col("pred_aqi"))
+    advanced = scored.withColumns({"_present": epoch, "time_epoch": shift_horizon(epoch, minutes)})
+    return with_prediction(advanced, model, name).withColumn("time_epoch", F.col("_present")).drop("_present")
 
 
-def score_points(points: DataFrame, forest: Forest | None) -> DataFrame:
+def score_points(points: DataFrame, model: Model | None) -> DataFrame:
     """Points as the dashboard's history keeps them: with prediction, forecast and `time`."""
-    return with_forecast(points, forest).withColumn("time", as_timestamp("time_epoch"))
+    return with_forecast(points, model).withColumn("time", as_timestamp("time_epoch"))

@@ -2,7 +2,7 @@
 
 MLlib fits one model at a time, which does not suit millions of stations. Here Spark groups the points into
 shards of bounded size. A station with one shard is trained in one task. The others are trained together,
-one tree level per pass: their shards report histograms, and Spark adds them up.
+one tree level per pass: their shards report histograms, and Spark adds them up. Both ways give the same forest.
 """
 
 import numpy as np
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from airshed.models.forest import Forest, ForestSettings
-from airshed.models.growing import Shard, edge_quantiles, grow, histogram_size, unsplit_forest
+from airshed.models.growing import Shard, exact_edges, grow, histogram_size, unsplit_forest
 from airshed.models.scoring import feature_matrix
+from airshed.operators.ranks import long_form, rank_values
 from airshed.schema import DOUBLE, FEATURES, LONG, record, widen
 from airshed.sources.folders import Location
 from airshed.sources.tables import no_rows, read_parquet
@@ -46,9 +47,9 @@ def fit_station_forests(points: DataFrame, settings: ForestSettings) -> DataFram
     """One row per station with a forest that regresses `aqi` on the features of all its sharded points."""
 
     def fit(rows: pa.Table) -> pa.Table:
-        matrix, labels = _training_arrays(rows)
-        edges = np.quantile(matrix, edge_quantiles(settings), axis=0, method="lower").T
-        shard, forest = Shard(matrix, labels, edges, settings, number=0), unsplit_forest(FEATURES, settings)
+        file_ids, matrix, labels = _training_arrays(rows)
+        edges = exact_edges(matrix, settings)
+        shard, forest = Shard(file_ids, matrix, labels, edges, settings), unsplit_forest(FEATURES, settings)
         for _ in range(settings.depth):
             forest = grow(forest, shard.histogram(forest), edges, settings)
         return _to_row(rows, forest, edges)
@@ -99,11 +100,10 @@ def _fit_across_shards(points: DataFrame, settings: ForestSettings) -> DataFrame
         return _to_row(station, unsplit_forest(FEATURES, settings), _to_edges(station))
 
     def report(key: tuple[pa.Scalar, ...], rows: pa.Table, model: pa.Table) -> pa.Table:
-        station_id, number = (part.as_py() for part in key)
-        shard = Shard(*_training_arrays(rows), _to_edges(model), settings, number)
+        shard = Shard(*_training_arrays(rows), _to_edges(model), settings)
         weights, sums = shard.histogram(_to_forest(model)).astype(float)
         cells = np.flatnonzero(weights)
-        stations = np.full(len(cells), station_id)
+        stations = np.full(len(cells), key[0].as_py())
         return pa.table({"station_id": stations, "cell": cells, "weight": weights[cells], "sum": sums[cells]})
 
     def split(totals: pa.Table, model: pa.Table) -> pa.Table:
@@ -112,9 +112,7 @@ def _fit_across_shards(points: DataFrame, settings: ForestSettings) -> DataFrame
         histogram[:, totals["cell"].to_numpy()] = totals["weight"].to_numpy(), totals["sum"].to_numpy()
         return _to_row(model, grow(forest, histogram, edges, settings), edges)
 
-    quantiles = (F.percentile_approx(F.col(name).cast("double"), edge_quantiles(settings)) for name in FEATURES)
-    stations = points.groupBy("station_id", "shards").agg(F.concat(*quantiles).alias("edges"))
-    forests = stations.groupBy("station_id").applyInArrow(plant, STATION_FORESTS)
+    forests = _edges_across_shards(points, settings.bins).groupBy("station_id").applyInArrow(plant, STATION_FORESTS)
     for _ in range(settings.depth):
         forests = materialize(forests)
         totals = (
@@ -128,6 +126,16 @@ def _fit_across_shards(points: DataFrame, settings: ForestSettings) -> DataFrame
     return forests
 
 
+def _edges_across_shards(points: DataFrame, bins: int) -> DataFrame:
+    """Each station's `exact_edges`, found by ranking its distinct values instead of sorting them in one task."""
+    key = ["station_id", "shards", "feature"]
+    counts = materialize(long_form(points, key[:2], FEATURES, "feature").groupBy(*key, "value").count())
+    holds_edge = f"edge -> edge * (total - 1) DIV {bins} BETWEEN last_rank - count AND last_rank - 1"
+    edges = rank_values(counts, key).selectExpr("*", f"explode(filter(sequence(1, {bins - 1}), {holds_edge})) AS edge")
+    in_order = F.struct(F.array_position(F.lit(list(FEATURES)), F.col("feature")), "edge", "value")
+    return edges.groupBy(*key[:2]).agg(F.sort_array(F.collect_list(in_order))["value"].alias("edges"))
+
+
 def _meet_forests(points: DataFrame, forests: DataFrame) -> PandasCogroupedOps:
     """Group each shard with its station's forest, which is copied in two steps so that tasks share the work."""
     first, last = F.col("shard"), F.col("shards") - 1
@@ -139,10 +147,9 @@ def _meet_forests(points: DataFrame, forests: DataFrame) -> PandasCogroupedOps:
     return points.groupBy(*_SHARD_KEY).cogroup(copies.groupBy(*_SHARD_KEY))
 
 
-def _training_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels in a fixed order, so that every pass and every retry draws the same bootstrap."""
-    rows = rows.sort_by("file_id")
-    return feature_matrix(rows.select(FEATURES).columns), rows["aqi"].to_numpy().astype(float)
+def _training_arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    matrix = feature_matrix(rows.select(FEATURES).columns)
+    return rows["file_id"].to_numpy(), matrix, rows["aqi"].to_numpy().astype(float)
 
 
 def _to_row(station: pa.Table, forest: Forest, edges: np.ndarray) -> pa.Table:

@@ -1,12 +1,11 @@
 """Saving and loading models.
 
-Trained models are saved as MLlib pipelines, and deployed ones are rows of a node table. Both load into a
-`Forest`. A model that is absent loads as `None`; one that is present but damaged raises an error.
+Trained models are MLlib pipelines, and deployed ones are rows of a node table. A model that is absent loads as
+`None`; one that is present but damaged raises an error.
 """
 
-from collections.abc import Sequence
-
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,31 +23,28 @@ MAX_NODES = 1_000_000
 
 _VERSION_PREFIX = "version-"
 
-# The parts of MLlib's saved pipeline that scoring needs.
-_SAVED_METADATA = "numTrees INT, paramMap STRUCT<inputCols: ARRAY<STRING>>"
-_SAVED_NODES = """
-    treeID INT,
-    nodeData STRUCT<
-        id: INT, prediction: DOUBLE, leftChild: INT, rightChild: INT,
-        split: STRUCT<featureIndex: INT, leftCategoriesOrThreshold: ARRAY<DOUBLE>>>
-"""
-
 
 def load_deployed(forest_nodes: DataFrame, name: str) -> Forest | None:
     """The model of that name in a node table."""
-    return _collect_forest(forest_nodes.where(F.col("model_name") == name), FEATURES)
+    table = forest_nodes.where(F.col("model_name") == name).drop("model_name").limit(MAX_NODES + 1).toArrow()
+    if table.num_rows == 0:
+        return None
+    if table.num_rows > MAX_NODES:
+        raise DamagedModelError(f"the model has more than {MAX_NODES} nodes")
+    if any(column.null_count for column in table.columns):
+        raise DamagedModelError("a node has a missing value")
+    return Forest.from_nodes({name: table[name].to_numpy() for name in table.column_names}, FEATURES)
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> str:
-    """Make `model` the model at `path`, and return the folder that `PipelineModel.load` reads it from.
+    """Make `model` the model at `path`, and return its `model_folder`.
 
     It replaces the earlier model as a new version, in one step, so a scorer that loads meanwhile gets one or
     the other and never none.
     """
-    root = Location(spark, path)
-    name = f"{_VERSION_PREFIX}{(newest_version(spark, path) or 0) + 1}"
-    root.publish(name, model.save)
-    return (root / name).path
+    version = (newest_version(spark, path) or 0) + 1
+    Location(spark, path).publish(f"{_VERSION_PREFIX}{version}", model.save)
+    return model_folder(spark, path, version)
 
 
 def newest_version(spark: SparkSession, path: str) -> int | None:
@@ -58,59 +54,36 @@ def newest_version(spark: SparkSession, path: str) -> int | None:
     return max(versions, default=None)
 
 
-def load_model(spark: SparkSession, path: str, version: int | None = None) -> Forest | None:
-    """The model at `path`, by default its newest version.
+def model_folder(spark: SparkSession, path: str, version: int | None = None) -> str:
+    """The folder that `PipelineModel.load` opens: a version, by default the newest, or `path` if it has none."""
+    version = version or newest_version(spark, path)
+    return f"{path.rstrip('/')}/{_VERSION_PREFIX}{version}" if version else path
+
 
-    `path` may also hold a pipeline of assembler and forest that MLlib saved there directly.
-    """
-    if not Location(spark, path).names():
+def load_model(spark: SparkSession, path: str, version: int | None = None) -> PipelineModel | None:
+    """The pipeline of an assembler and a forest in the `model_folder`."""
+    if Location(spark, path).is_empty():
         return None
-    nodes, features, trees = _read_pipeline(spark, path, version)
-    forest = _collect_forest(nodes, features)
-    if forest is None or len(forest.roots) != trees:
-        raise DamagedModelError(f"the model at {path} lacks some of its {trees} trees")
-    return forest
+    try:
+        return PipelineModel.load(model_folder(spark, path, version))
+    except (PySparkException, Py4JJavaError) as error:
+        raise DamagedModelError(f"the model at {path} cannot be loaded") from error
 
 
 def model_nodes(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The newest model at `path` as rows of a node table, ready to be deployed under `name`."""
-    nodes, _, _ = _read_pipeline(spark, path, version=None)
-    return nodes.select(F.lit(name).alias("model_name"), "*")
+    """Export the newest model at `path` as rows of a node table, ready to be deployed under `name`.
 
-
-def _read_pipeline(spark: SparkSession, path: str, version: int | None) -> tuple[DataFrame, list[str], int]:
-    """The nodes, the feature order and the number of trees of a saved pipeline."""
-    version = version or newest_version(spark, path)
-    stages = Location(spark, f"{path}/{_VERSION_PREFIX}{version}" if version else path) / "stages"
-    folders = [(stages / name).path for name in stages.names()]
-    if len(folders) != 2:
-        raise DamagedModelError(f"{path} holds no pipeline of an assembler and a forest")
-    try:
-        metadata = spark.read.schema(_SAVED_METADATA).json([f"{folder}/metadata" for folder in folders])
-        saved = spark.read.schema(_SAVED_NODES).parquet(f"{folders[1]}/data")
-    except AnalysisException as error:
-        raise DamagedModelError(f"the model at {path} is incomplete") from error
-    features, trees = metadata.agg(F.max("paramMap.inputCols"), F.max("numTrees")).first()
-    if not features or not trees:
-        raise DamagedModelError(f"the model at {path} has unreadable metadata")
-    nodes = saved.select(
+    PySpark shows a tree's nodes only in the Parquet table that MLlib saves them in.
+    """
+    folder = model_folder(spark, path)
+    assembler, forest = PipelineModel.load(folder).stages
+    return spark.read.parquet(f"{folder}/stages/1_{forest.uid}/data").select(
+        F.lit(name).alias("model_name"),
         F.col("treeID").alias("tree_no"),
         F.col("nodeData.id").alias("node_no"),
-        F.coalesce(F.get(F.lit(features), "nodeData.split.featureIndex"), F.lit("")).alias("feature"),
+        F.coalesce(F.get(F.lit(assembler.getInputCols()), "nodeData.split.featureIndex"), F.lit("")).alias("feature"),
         F.zeroifnull(F.get("nodeData.split.leftCategoriesOrThreshold", 0)).alias("threshold"),
         F.col("nodeData.leftChild").alias("left_no"),
         F.col("nodeData.rightChild").alias("right_no"),
         F.col("nodeData.prediction").alias("node_value"),
     )
-    return nodes, features, trees
-
-
-def _collect_forest(nodes: DataFrame, features: Sequence[str]) -> Forest | None:
-    table = nodes.drop("model_name").limit(MAX_NODES + 1).toArrow()
-    if table.num_rows == 0:
-        return None
-    if table.num_rows > MAX_NODES:
-        raise DamagedModelError(f"the model has more than {MAX_NODES} nodes")
-    if any(column.null_count for column in table.columns):
-        raise DamagedModelError("a node has a missing value")
-    return Forest.from_nodes({name: table[name].to_numpy() for name in table.column_names}, features)

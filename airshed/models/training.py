@@ -9,9 +9,10 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.models.forest import MAIN_FOREST, Forest, ForestSettings
+from airshed.models.forest import MAIN_FOREST, ForestSettings
 from airshed.models.store import load_model, save_model
 from airshed.schema import FEATURES
+from airshed.sources.workspace import checkpointed
 
 # Each task reports statistics for every open tree node, so a task with few rows is mostly overhead.
 _LEAST_ROWS_PER_TASK = 2_000
@@ -26,7 +27,8 @@ def fit_forest(
 ) -> PipelineModel | None:
     """Regress `label` on `features` over all of `rows`; `None` if there are no rows.
 
-    The trees grow on bootstrap samples and choose each split by variance among a third of the features.
+    The trees grow on bootstrap samples and choose each split by variance among a third of the features. The
+    model depends on the rows and the settings, and not on the cluster or on how the rows are stored.
     """
     row_count = rows.count()
     if row_count == 0:
@@ -43,7 +45,7 @@ def fit_forest(
         featureSubsetStrategy="onethird",
         cacheNodeIds=True,
     )
-    arranged = _arrange(rows.select(label, *features), _task_count(rows, row_count))
+    arranged = checkpointed(_arrange(rows.select(label, *features), _task_count(row_count)))
     return Pipeline(stages=[assembler, regressor]).fit(arranged)
 
 
@@ -53,7 +55,7 @@ def train_forest(
     settings: ForestSettings = MAIN_FOREST,
     features: Sequence[str] = FEATURES,
     label: str = "aqi",
-) -> Forest | None:
+) -> PipelineModel | None:
     """Fit a forest, save it, and return it as loaded again. Without rows nothing is saved."""
     model = fit_forest(rows, settings, features, label)
     if model is None:
@@ -61,9 +63,10 @@ def train_forest(
     return load_model(rows.sparkSession, save_model(rows.sparkSession, model, model_path))
 
 
-def _task_count(rows: DataFrame, row_count: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(min(cores, row_count // _LEAST_ROWS_PER_TASK), math.ceil(row_count / _MOST_ROWS_PER_TASK))
+def _task_count(row_count: int) -> int:
+    """A power of two near the square root of the most tasks worth having, until tasks reach their greatest size."""
+    root = math.isqrt(row_count // _LEAST_ROWS_PER_TASK) or 1
+    return max(2 ** (root.bit_length() - 1), math.ceil(row_count / _MOST_ROWS_PER_TASK))
 
 
 def _arrange(rows: DataFrame, tasks: int) -> DataFrame:

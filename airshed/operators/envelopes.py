@@ -107,3 +107,11 @@ def landed_points(files: DataFrame) -> DataFrame:
     """The *point* of each landed file, its first complete row, in place of the file's content."""
     kept = [name for name in files.columns if name != "content"]
     return first_complete_row(parse_envelopes(json_files(files))).select(*kept, *READING)
+
+
+def optional_points(files: DataFrame) -> DataFrame:
+    """Like `landed_points`, but a file without a point keeps a row, in which some of the twelve values are missing."""
+    kept = [name for name in files.columns if name != "content"]
+    first = F.expr(f"explode(array(get(filter(envelope.air.list, {_IS_COMPLETE_ELEMENT}), 0)))")
+    elements = project_weather(parse_envelopes(json_files(files))).withColumn("element", first)
+    return project_pollutants(elements).select(*kept, *READING)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.validity import is_plausible
+from airshed.operators.joins import join_lookup
 from airshed.schema import READING, ROW_KEY, TIME_ORDER
 
 RECENT_POINTS = 10
@@ -57,6 +58,14 @@ def newest_files(files: DataFrame) -> DataFrame:
     return latest(files, order=LANDING_ORDER)
 
 
+def with_content(chosen: DataFrame, files: DataFrame) -> DataFrame:
+    """The whole rows of those `files` that were `chosen` by their narrow columns, so that no text is ever sorted.
+
+    `chosen` should be stored or cached.
+    """
+    return join_lookup(files, chosen.select("file_id"), ["file_id"], ["station_id"], "semi")
+
+
 def recent(points: DataFrame, count: int = RECENT_POINTS) -> DataFrame:
     """Each station's last `count` points, with `row_no` rising from 1 at the oldest of them."""
     # Spark applies a limit on `row_number` before the shuffle too, so a task sends `count` rows per station.

@@ -106,7 +106,7 @@ class Slices:
         return self._finish(rows, carry, {"is_change": flag, name: count}).drop("_state", "_before")
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join `lookup` on the keys (inner or left), repeating its rows for each slice of their key."""
+        """Join `lookup` on the keys (inner, left or semi), repeating its rows for each slice of their key."""
         key = f"struct({', '.join(self._keys)})"
         lookup = self._count_cuts(lookup, self._cut_keys, f"< {key}", "_first")
         lookup = self._count_cuts(lookup, self._cut_keys, f"<= {key}", "_last")

@@ -8,7 +8,7 @@ from airshed.jobs import ingest, legacy
 from airshed.jobs.training import train_on_history
 from airshed.models.features import as_doubles
 from airshed.models.forest import SMALL_FOREST, Forest
-from airshed.models.scoring import score_points, with_forecast
+from airshed.models.scoring import score_points, with_forecast, with_prediction
 from airshed.models.store import MAIN_MODEL, SMALL_MODEL, load_deployed, model_nodes
 from airshed.operators import envelopes, responses, series
 from airshed.schema import AIR_VALUES, FEATURES, FOREST_NODES, LEGACY_ENVELOPE, POINTS, READING, ROW_KEY, WEATHER_VALUES
@@ -202,6 +202,14 @@ def model_save(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_nodes(spark, path, SMALL_MODEL)
 
 
+def model_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed points, scored by a small forest that is trained on the history, saved and loaded again."""
+    history, path = dataset.table_path(data_dir, "observations"), scratch_path(spark, "model")
+    points = envelopes.landed_points(dataset.landed_files(spark, data_dir))
+    scored = with_prediction(points, train_on_history(spark, history, path, SMALL_FOREST))
+    return scored.select("file_id", "station_id", "time_epoch", "aqi", "pred_aqi")
+
+
 def _envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return envelopes.parse_envelopes(envelopes.json_files(dataset.landed_files(spark, data_dir)))
 

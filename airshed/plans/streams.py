@@ -64,7 +64,7 @@ def stream_polling_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_aqi_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised and cleared as the files arrive."""
-    files, folder = arriving_files(spark, data_dir, in_landing_order=True), scratch_path(spark, "alerts")
+    files, folder = arriving_files(spark, data_dir), scratch_path(spark, "alerts")
     alerts.track_alerts(files, folder, drain=True).awaitTermination()
     return alerts.read_alerts(spark, folder)
 
@@ -88,9 +88,9 @@ def stream_score_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_newest_only_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of a dashboard that scored only each station's newest file, every ten seconds all along."""
     forest, path = load_deployed(forest_nodes(spark, data_dir), MAIN_MODEL), scratch_path(spark, "scored")
-    files = arriving_files(spark, data_dir, in_landing_order=True)
-    scoring.score_newest_only(files, forest, MAIN_MODEL, path, drain=True, replay=True).awaitTermination()
-    scored = read_parquet(spark, path, scoring.REFRESH_HISTORY)
+    files = arriving_files(spark, data_dir)
+    scoring.replay_newest_only(files, forest, MAIN_MODEL, path, drain=True).awaitTermination()
+    scored = scoring.read_replayed_history(spark, path)
     return scored.select("file_id", "station_id", "refreshed_at", *READING, *SCORE_COLUMNS)
 
 

@@ -30,11 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool = False) -> DataFrame:
-    """One input table as a stream of its present and future files; see `file_stream` for `at_once`."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table as a stream of its present and future files."""
     # A file stream rejects the path of a single file, but accepts a pattern that matches only that file.
     pattern = f"{data_dir}/{name}[.]parquet"
-    return file_stream(spark, at_once).schema(TABLE_SCHEMAS[name]).parquet(pattern)
+    return file_stream(spark).schema(TABLE_SCHEMAS[name]).parquet(pattern)
 
 
 def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +42,9 @@ def landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _spread_for_parsing(read_table(spark, data_dir, "landed_files"), data_dir)
 
 
-def arriving_files(spark: SparkSession, data_dir: str, in_landing_order: bool = False) -> DataFrame:
-    """`landed_files` as a stream.
-
-    A table's rows are stored in any order, so its backlog is only `in_landing_order` if it is one batch.
-    """
-    return _spread_for_parsing(stream_table(spark, data_dir, "landed_files", in_landing_order), data_dir)
+def arriving_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`landed_files` as a stream. Its rows come in the order in which they are stored, which may be any."""
+    return _spread_for_parsing(stream_table(spark, data_dir, "landed_files"), data_dir)
 
 
 def request_logs(spark: SparkSession, data_dir: str, streaming: bool = False) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,8 @@ from airshed.operators.series import latest
 from airshed.operators.slices import Slices
 from airshed.schema import INT, LONG, STRING, record, widen
 from airshed.sources.tables import UpsertTable, append_once, read_parquet
-from airshed.streaming.runner import cached, for_each_batch
+from airshed.streaming.ordering import for_each_step
+from airshed.streaming.runner import cached
 
 _NEWEST_POINTS = record(file_id=LONG, station_id=LONG, time_epoch=LONG, aqi=INT)
 ALERTS = widen(_NEWEST_POINTS, event=STRING)
@@ -32,7 +33,7 @@ def track_alerts(files: DataFrame, folder: str, drain: bool = False) -> Streamin
     newest = UpsertTable(files.sparkSession, f"{folder}/newest_points", _NEWEST_POINTS, latest)
 
     def store(batch: DataFrame, load: str) -> bool:
-        with cached(batch), cached(_news(batch, newest.read())) as news:
+        with cached(_news(batch, newest.read())) as news:
             event = F.when(F.col("is_poor"), "raised").otherwise("cleared")
             changes = news.where("is_poor != was_poor").select(*_NEWEST_POINTS.names, event.alias("event"))
             # Alerts go first. If the job stops in between, the replay starts from the same state.
@@ -41,7 +42,7 @@ def track_alerts(files: DataFrame, folder: str, drain: bool = False) -> Streamin
 
     points = landed_points(files).where(is_known_class(F.col("aqi")))
     arrivals = points.select(*_NEWEST_POINTS.names, F.unix_micros("modified_at").alias("landed"))
-    return for_each_batch(arrivals, folder, drain, store)
+    return for_each_step(arrivals, F.timestamp_micros("landed"), folder, drain, store)
 
 
 def _news(arrivals: DataFrame, known: DataFrame) -> DataFrame:

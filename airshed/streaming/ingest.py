@@ -1,14 +1,14 @@
 """Producer and collector as continuous jobs.
 
-By default nothing is too late, so the jobs that remember what they have seen keep that state for good, on
-disk. Passing `late_limit`, such as `"3 days"`, bounds the state and ignores what arrives later than that.
+Nothing is ever too late, so the jobs that remember what they have seen keep that state for good. It is narrow, and
+lies on disk.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.functions.clock import HOUR, MICROSECONDS, as_timestamp, utc_date
+from airshed.functions.clock import HOUR, MICROSECONDS, utc_date
 from airshed.functions.json_text import is_json
 from airshed.operators.envelopes import (
     PROVIDER_CLOCK,
@@ -25,6 +25,7 @@ from airshed.sources.tables import append_once, read_load
 from airshed.streaming.runner import (
     append_to_table,
     batch_time,
+    cached,
     first_seen_in_this_batch,
     for_each_batch,
     state_on_disk,
@@ -35,6 +36,7 @@ PAIRING_SECONDS = HOUR
 PAIRS = record(
     poll_id=LONG, station_id=LONG, time_epoch=LONG, paired_at=TIMESTAMP, weather_body=STRING, air_body=STRING
 )
+_RESPONSES = record(poll_id=LONG, endpoint=STRING, station_id=LONG, poll_epoch=LONG, logged_at=TIMESTAMP, body=STRING)
 PROVIDER_UPDATES = record(station_id=LONG, weather_dt=LONG, **{name: READING_TYPES[name] for name in WEATHER_VALUES})
 
 
@@ -45,66 +47,82 @@ def collect(files: DataFrame, history_path: str, drain: bool = False) -> Streami
 
 
 def pair_responses(
-    weather: DataFrame,
-    air: DataFrame,
-    pairs_path: str,
-    landing_folder: str,
-    drain: bool = False,
-    late_limit: str | None = None,
+    weather: DataFrame, air: DataFrame, pairs_path: str, landing_folder: str, drain: bool = False
 ) -> StreamingQuery:
     """Pair two response streams by poll, append the pairs to a table and land each as an envelope.
 
     A poll is paired once both sides have answered with JSON, in either order, provided that they were logged
     at most an hour apart. Repeats are ignored.
+
+    The state holds no body, only the batches in which a poll's two sides first came. A response whose partner is
+    still missing at the end of its batch waits in a table, under that batch's name, and is fetched from there.
     """
-    responses = both_endpoints(weather, air).where(is_json("body")).withColumn("arrived", batch_time())
-    poll = ["poll_id"]
-    if late_limit:
-        responses = responses.withColumn("polled_at", as_timestamp("poll_epoch"))
-        responses = responses.withWatermark("polled_at", late_limit)
-        poll.append("polled_at")
+    responses = both_endpoints(weather, air).where(is_json("body")).select(*_RESPONSES.names)
     is_weather, arrived = F.col("endpoint") == "weather", F.col("arrived")
-    response = F.struct("station_id", "poll_epoch", "logged_at", "body")
-    polls = responses.groupBy(*poll).agg(
-        F.first(F.when(is_weather, response), ignorenulls=True).alias("weather"),
-        F.first(F.when(~is_weather, response), ignorenulls=True).alias("air"),
-        first_seen_in_this_batch(F.when(is_weather, arrived)).alias("weather_is_new"),
-        first_seen_in_this_batch(F.when(~is_weather, arrived)).alias("air_is_new"),
-    )
-    micros_apart = F.abs(F.unix_micros("weather.logged_at") - F.unix_micros("air.logged_at"))
-    pairs = polls.where("weather_is_new OR air_is_new").where(micros_apart <= PAIRING_SECONDS * MICROSECONDS).select(
-        "poll_id",
-        "weather.station_id",
-        F.col("weather.poll_epoch").alias("time_epoch"),
-        F.greatest("weather.logged_at", "air.logged_at").alias("paired_at"),
-        F.col("weather.body").alias("weather_body"),
-        F.col("air.body").alias("air_body"),
+    sides = [F.when(is_weather, arrived), F.when(~is_weather, arrived)]
+    news = (
+        responses.withColumn("arrived", batch_time())
+        .groupBy("poll_id")
+        .agg(
+            (first_seen_in_this_batch(sides[0]) | first_seen_in_this_batch(sides[1])).alias("is_news"),
+            (F.min(sides[0]).isNotNull() & F.min(sides[1]).isNotNull()).alias("is_complete"),
+            F.unix_micros(F.min(arrived)).alias("first_batch"),
+        )
+        .where("is_news")
     )
+    waiting_path = f"{pairs_path}/_waiting"
 
     def store(batch: DataFrame, load: str) -> bool:
-        added = append_once(batch, pairs_path, load)
-        stored = read_load(batch.sparkSession, pairs_path, load, PAIRS)
+        spark = batch.sparkSession
+        with cached(batch):
+            fresh, polls = batch.where("is_news IS NULL").select(*_RESPONSES.names), batch.where("is_news")
+            names = polls.where("NOT is_complete OR first_batch != this_batch").select("first_batch", "is_complete")
+            earlier = []
+            for name, is_needed in names.distinct().collect():
+                if is_needed:
+                    earlier.append(f"{waiting_path}/load={name}")
+                else:
+                    append_once(_of_polls(fresh, polls.where("NOT is_complete")), waiting_path, str(name))
+            known = fresh.unionByName(spark.read.schema(_RESPONSES).parquet(*earlier)) if earlier else fresh
+            append_once(_of_polls(_paired(known), polls.where("is_complete")), pairs_path, load)
+        stored = read_load(spark, pairs_path, load, PAIRS)
         write_landing_folder(stored.select(envelope_line().alias("envelope")), landing_folder, load)
-        return added
+        return True
 
+    rows = news.withColumn("this_batch", F.unix_micros(batch_time())).unionByName(responses, allowMissingColumns=True)
     with state_on_disk(weather.sparkSession):
-        return for_each_batch(pairs, pairs_path, drain, store)
+        return for_each_batch(rows, pairs_path, drain, store)
 
 
-def provider_updates(
-    files: DataFrame, path: str, drain: bool = False, late_limit: str | None = None
-) -> StreamingQuery:
+def provider_updates(files: DataFrame, path: str, drain: bool = False) -> StreamingQuery:
     """Append each distinct weather update of the provider to a table once, however often it is polled."""
     polled = project_weather(parse_envelopes(json_files(files)), PROVIDER_CLOCK)
     polled = drop_incomplete(polled, ("time_epoch", *WEATHER_VALUES)).withColumns(
         {"weather_dt": F.col("time_epoch"), "arrived": batch_time()}
     )
-    update = list(PROVIDER_UPDATES.names)
-    if late_limit:
-        polled = polled.withColumn("issued_at", as_timestamp("weather_dt"))
-        polled = polled.withWatermark("issued_at", late_limit)
-        update.append("issued_at")
-    updates = polled.groupBy(*update).agg(first_seen_in_this_batch(F.col("arrived")).alias("is_new"))
+    updates = polled.groupBy(*PROVIDER_UPDATES.names).agg(first_seen_in_this_batch(F.col("arrived")).alias("is_new"))
     news = updates.where("is_new").select(*PROVIDER_UPDATES.names)
     with state_on_disk(files.sparkSession):
         return for_each_batch(news, path, drain, lambda batch, load: append_once(batch, path, load))
+
+
+def _of_polls(rows: DataFrame, polls: DataFrame) -> DataFrame:
+    return rows.join(polls.select("poll_id").hint("merge"), "poll_id", "semi")
+
+
+def _paired(responses: DataFrame) -> DataFrame:
+    """The `PAIRS` among some responses."""
+    is_weather, response = F.col("endpoint") == "weather", F.struct("station_id", "poll_epoch", "logged_at", "body")
+    polls = responses.groupBy("poll_id").agg(
+        F.first(F.when(is_weather, response), ignorenulls=True).alias("weather"),
+        F.first(F.when(~is_weather, response), ignorenulls=True).alias("air"),
+    )
+    micros_apart = F.abs(F.unix_micros("weather.logged_at") - F.unix_micros("air.logged_at"))
+    return polls.where(micros_apart <= PAIRING_SECONDS * MICROSECONDS).select(
+        "poll_id",
+        "weather.station_id",
+        F.col("weather.poll_epoch").alias("time_epoch"),
+        F.greatest("weather.logged_at", "air.logged_at").alias("paired_at"),
+        F.col("weather.body").alias("weather_body"),
+        F.col("air.body").alias("air_body"),
+    )

@@ -1,18 +1,15 @@
 """The older all-in-one monitor as a continuous job."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airshed.functions.aqi import aqi_class
-from airshed.functions.clock import as_timestamp
-from airshed.jobs.legacy import cold_start_rows, fit_cold_start, legacy_points
-from airshed.models.forest import Forest
-from airshed.models.scoring import prediction
+from airshed.jobs.legacy import cold_start_rows, fit_cold_start, legacy_points, score
+from airshed.models.scoring import Model
 from airshed.models.store import load_model
 from airshed.schema import DOUBLE, INT, LONG, READING_TYPES, STRING, TIMESTAMP, record
-from airshed.sources.landing import read_landing_folder, watch_landing_folder
-from airshed.streaming.runner import append_to_table
+from airshed.sources.landing import watch_landing_folder
+from airshed.sources.tables import append_once
+from airshed.streaming.runner import append_to_table, cached, for_each_batch
 
 LEGACY_REFRESH_SECONDS = 15
 
@@ -27,11 +24,10 @@ LEGACY_HISTORY = record(
 )
 
 
-def score_writes(writes: DataFrame, forest: Forest | None, history_path: str, drain: bool = False) -> StreamingQuery:
+def score_writes(writes: DataFrame, model: Model | None, history_path: str, drain: bool = False) -> StreamingQuery:
     """Score the point of every arriving write once, on the provider's clock, and append it to a history."""
-    scored = legacy_points(writes).withColumn("prediction", prediction(forest))
-    rows = scored.withColumns({"prediction_int": aqi_class(F.col("prediction")), "time": as_timestamp("time_epoch")})
-    return append_to_table(rows, history_path, drain, every_seconds=LEGACY_REFRESH_SECONDS)
+    scored = score(legacy_points(writes), model)
+    return append_to_table(scored, history_path, drain, every_seconds=LEGACY_REFRESH_SECONDS)
 
 
 def monitor_folder(
@@ -39,13 +35,19 @@ def monitor_folder(
 ) -> StreamingQuery:
     """Fit a `model` on the first landed files unless there is one, then score all files into a `history`.
 
-    Both are kept under `folder`. A file stream takes each name once, so a file that the poller overwrites
-    after a restart is not scored again.
+    Both are kept under `folder`. The monitor may start before any file has landed: it fits in the first batch that
+    has rows to train on, before scoring that batch. A file stream takes each name once, so a file that the poller
+    overwrites after a restart is not scored again.
     """
     model_path = f"{folder}/model"
-    landed, arriving = (
-        open_folder(spark, landing_folder, "*", station_id).withColumnRenamed("file_id", "write_id")
-        for open_folder in (read_landing_folder, watch_landing_folder)
-    )
-    forest = load_model(spark, model_path) or fit_cold_start(cold_start_rows(landed), model_path)
-    return score_writes(arriving, forest, f"{folder}/history", drain)
+    model = load_model(spark, model_path)
+
+    def store(writes: DataFrame, load: str) -> bool:
+        nonlocal model
+        if model is None:
+            with cached(writes):
+                model = fit_cold_start(cold_start_rows(writes), model_path)
+        return append_once(score(legacy_points(writes), model), f"{folder}/history", load)
+
+    arriving = watch_landing_folder(spark, landing_folder, "*", station_id).withColumnRenamed("file_id", "write_id")
+    return for_each_batch(arriving, f"{folder}/history", drain, store, LEGACY_REFRESH_SECONDS)

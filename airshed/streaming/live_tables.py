@@ -79,16 +79,9 @@ def window_summaries(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, _WINDOWS, lambda rows: latest(rows, ["station_id", "window_start"], ["points"]))
 
 
-def track_window_summaries(
-    files: DataFrame, path: str, drain: bool = False, late_limit: str | None = None
-) -> StreamingQuery:
-    """Keep `window_summaries` current, correcting windows as late files arrive.
-
-    Every window stays open, on disk, unless a `late_limit` such as `"3 days"` says when to close it.
-    """
+def track_window_summaries(files: DataFrame, path: str, drain: bool = False) -> StreamingQuery:
+    """Keep `window_summaries` current. Every window stays open, on disk, and is corrected as late files arrive."""
     points = landed_points(files).where(is_plausible()).withColumn("time", as_timestamp("time_epoch"))
-    if late_limit:
-        points = points.withWatermark("time", late_limit)
     windows = (
         points.groupBy("station_id", F.window("time", WINDOW_LENGTH, WINDOW_SLIDE))
         .agg(

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from airshed.sources.workspace import scratch_path
+
 REFRESH_SECONDS = 10
 
 _STATE_ON_DISK = {
@@ -50,6 +52,12 @@ def for_each_batch(
     return _start(rows.writeStream.outputMode("update").foreachBatch(handle), output, drain, every_seconds)
 
 
+def repeatedly(spark: SparkSession, drain: bool, run: Callable[[], None]) -> StreamingQuery:
+    """Call `run` at every refresh, or with `drain` once, as a stream that is awaited and stopped like the others."""
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    return _start(ticks.writeStream.foreachBatch(lambda *_: run()), scratch_path(spark, "ticks"), drain, REFRESH_SECONDS)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that one batch uses more than once. Spark recomputes what a lost executor held."""

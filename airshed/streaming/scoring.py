@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airshed.functions.clock import MICROSECONDS, as_timestamp
-from airshed.functions.validity import has_finite_features
+from airshed.functions.validity import all_present, has_finite_features
 from airshed.jobs.ingest import read_history
-from airshed.models.forest import MAIN_FOREST, Forest, ForestSettings
-from airshed.models.scoring import score_points
+from airshed.models.forest import MAIN_FOREST, ForestSettings
+from airshed.models.scoring import Model, score_points
 from airshed.models.store import load_model, newest_version, save_model
 from airshed.models.training import fit_forest
-from airshed.operators.envelopes import json_files, landed_points
-from airshed.operators.series import LANDING_ORDER, distinct_rows, latest, newest_files
-from airshed.schema import DOUBLE, LONG, POINTS, STRING, TIMESTAMP, record, widen
+from airshed.operators.envelopes import json_files, landed_points, optional_points
+from airshed.operators.series import LANDING_ORDER, distinct_rows, latest, newest_files, with_content
+from airshed.schema import DOUBLE, LONG, POINTS, READING, STRING, TIMESTAMP, record, widen
 from airshed.sources.folders import file_stream
 from airshed.sources.tables import UpsertTable, append_once, read_parquet
 from airshed.streaming.ingest import collect
-from airshed.streaming.runner import REFRESH_SECONDS, append_to_table, for_each_batch
+from airshed.streaming.runner import REFRESH_SECONDS, append_to_table, cached, for_each_batch
 
 SCORED_HISTORY = widen(POINTS, pred_aqi=DOUBLE, forecast_10min=DOUBLE, time=TIMESTAMP, model_name=STRING)
 REFRESH_HISTORY = widen(SCORED_HISTORY, refreshed_at=TIMESTAMP)
@@ -35,14 +35,14 @@ def read_scored_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def score_arrivals(
-    files: DataFrame, forest: Forest | None, model_name: str, history_path: str, drain: bool = False
+    files: DataFrame, model: Model | None, model_name: str, history_path: str, drain: bool = False
 ) -> StreamingQuery:
     """Score the point of every arriving file once and append it to a lasting history.
 
     To roll out another model, stop the job and start it on the same history with that model. Files that
     were scored before keep their rows, and files that landed meanwhile are not missed.
     """
-    return append_to_table(_history_rows(landed_points(files), forest, model_name), history_path, drain)
+    return append_to_table(_history_rows(landed_points(files), model, model_name), history_path, drain)
 
 
 def serve_saved_model(files: DataFrame, model_path: str, history_path: str, drain: bool = False) -> StreamingQuery:
@@ -63,32 +63,45 @@ def serve_saved_model(files: DataFrame, model_path: str, history_path: str, drai
 
 
 def score_newest_only(
-    files: DataFrame,
-    forest: Forest | None,
-    model_name: str,
-    history_path: str,
-    drain: bool = False,
-    replay: bool = False,
+    files: DataFrame, model: Model | None, model_name: str, history_path: str, drain: bool = False
 ) -> StreamingQuery:
     """At each refresh score only each station's newest file, unless that was the newest before too.
 
-    This is the low-latency mode: a backlog is skipped without being parsed. With `replay`, refreshes follow
-    the files' landing times instead of the wall clock, which rebuilds from stored files the history that a
-    dashboard would have if it had been open all along.
+    This is the low-latency mode: a backlog is skipped without being parsed.
     """
     seen = UpsertTable(files.sparkSession, f"{history_path}/_seen", _SEEN_FILES, newest_files)
     landing = F.struct(*LANDING_ORDER)
 
     def store(batch: DataFrame, load: str) -> bool:
-        candidates = latest(batch, ["station_id", "refreshed_at"], LANDING_ORDER)
         before = seen.read().select("station_id", landing.alias("seen"))
-        newer = candidates.join(before, "station_id", "left").where(F.isnull("seen") | (landing > F.col("seen")))
-        append_once(_history_rows(landed_points(newer), forest, model_name, "refreshed_at"), history_path, load)
-        return seen.upsert(batch, load)
+        candidates = newest_files(batch.select(*_SEEN_FILES.names)).join(before, "station_id", "left")
+        with cached(candidates.where(F.isnull("seen") | (landing > F.col("seen")))) as newer:
+            points = landed_points(with_content(newer, batch))
+            append_once(_history_rows(points, model, model_name, "refreshed_at"), history_path, load)
+            return seen.upsert(newer, load, merged=True)
+
+    refreshes = json_files(files).withColumn("refreshed_at", F.current_timestamp())
+    return for_each_batch(refreshes, history_path, drain, store)
+
+
+def replay_newest_only(
+    files: DataFrame, model: Model | None, model_name: str, path: str, drain: bool = False
+) -> StreamingQuery:
+    """Rebuild from stored files the history that `score_newest_only` would have if it had been running all along.
 
+    Refreshes follow the files' landing times. Each keeps the newest file seen for it so far, so the files may come
+    in any order and in any number of batches.
+    """
+    table = _refreshes(files.sparkSession, path)
     next_refresh = F.ceil(F.unix_micros("modified_at") / (REFRESH_SECONDS * MICROSECONDS)) * REFRESH_SECONDS
-    refreshed_at = as_timestamp(next_refresh) if replay else F.current_timestamp()
-    return for_each_batch(json_files(files).withColumn("refreshed_at", refreshed_at), history_path, drain, store)
+    points = optional_points(files).withColumn("refreshed_at", as_timestamp(next_refresh))
+    scored = _history_rows(points, model, model_name, "refreshed_at", "file_name", "modified_at")
+    return for_each_batch(scored, path, drain, table.upsert)
+
+
+def read_replayed_history(spark: SparkSession, path: str) -> DataFrame:
+    """What `replay_newest_only` has rebuilt. A refresh whose newest file was unusable has no row."""
+    return _refreshes(spark, path).read().where(F.expr(all_present(READING))).select(*REFRESH_HISTORY.names)
 
 
 def retrain_and_serve(
@@ -103,8 +116,8 @@ def retrain_and_serve(
 
     The trainer wakes every `retrain_seconds`, and if the collector has added rows it trains on the distinct
     rows of both histories. The scorer never waits for it, and takes up each model once that is saved. A first
-    model is trained before anything starts. With `drain`, for runs from a scheduler, every run retrains once
-    and then collects and scores the backlog.
+    model is trained before anything starts. With `drain`, for runs from a scheduler, the backlog is collected and
+    scored, and the trainer then wakes once, so that the next run starts with a model that has seen all of it.
     """
     spark = files.sparkSession
     history_path, model_path = f"{folder}/history", f"{folder}/model"
@@ -116,15 +129,21 @@ def retrain_and_serve(
             save_model(spark, model, model_path)
         return True
 
-    if drain or newest_version(spark, model_path) is None:
+    if newest_version(spark, model_path) is None:
         retrain()
     queries = [collect(files, history_path, drain), serve_saved_model(files, model_path, f"{folder}/scored", drain)]
-    if not drain:
-        growth = file_stream(spark).schema("file_id BIGINT, obs_date DATE").parquet(history_path)
-        queries.append(for_each_batch(growth, model_path, drain, retrain, retrain_seconds))
-    return queries
+    if drain:
+        for query in queries:
+            query.awaitTermination()
+    growth = file_stream(spark, at_once=True).schema("file_id BIGINT, obs_date DATE").parquet(history_path)
+    return [*queries, for_each_batch(growth, model_path, drain, retrain, retrain_seconds)]
+
+
+def _refreshes(spark: SparkSession, path: str) -> UpsertTable:
+    schema = widen(REFRESH_HISTORY, file_name=STRING, modified_at=TIMESTAMP)
+    return UpsertTable(spark, path, schema, lambda rows: latest(rows, ["station_id", "refreshed_at"], LANDING_ORDER))
 
 
-def _history_rows(points: DataFrame, forest: Forest | None, model_name: str | None, *extra: str) -> DataFrame:
-    scored = score_points(points, forest).withColumn("model_name", F.lit(model_name).cast("string"))
+def _history_rows(points: DataFrame, model: Model | None, model_name: str | None, *extra: str) -> DataFrame:
+    scored = score_points(points, model).withColumn("model_name", F.lit(model_name).cast("string"))
     return scored.select(*SCORED_HISTORY.names, *extra)

@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from airshed import cli
 from airshed.plans import steps_sql
@@ -34,7 +35,7 @@ def test_a_query_is_shown_or_written(spark, run, small_tables, tmp_path, capsys)
     assert spark.read.parquet(str(tmp_path / "latest")).count() > 0
 
 
-def test_from_logs_to_cards_one_command_at_a_time(spark, run, small_tables, tmp_path):
+def test_from_logs_to_cards_one_command_at_a_time(spark, run, small_tables, tmp_path, capsys):
     landing, history, model = (tmp_path / name for name in ("landing", "history", "model"))
     logs = {side: table_path(small_tables, f"{side}_responses") for side in ("weather", "air")}
     with pytest.raises(SystemExit, match="no rows"):
@@ -43,12 +44,14 @@ def test_from_logs_to_cards_one_command_at_a_time(spark, run, small_tables, tmp_
     for _ in range(2):
         run("collect", landing=landing, history=history)
     run("train", history=history, model=model)
+    assert PipelineModel.load(capsys.readouterr().out.strip()).stages[-1].getNumTrees == 100
     run("serve", "--drain", landing=landing, model=model, into=tmp_path / "scored")
     run("snapshot", landing=landing, model=model, output=tmp_path / "cards")
 
     collected, scored, cards = (spark.read.parquet(str(tmp_path / name)) for name in ("history", "scored", "cards"))
     assert_same_rows(collected.toArrow(), run_sql(steps_sql.STREAM_INGEST, small_tables))
     assert scored.dropna().count() == collected.select("file_id").distinct().count()
+    assert_same_rows(cli.show(spark, "cards", str(tmp_path / "scored")).toArrow(), cards.toArrow())
     assert cards.dropna().count() == collected.select("station_id").distinct().count()
 
 
@@ -77,12 +80,24 @@ def test_the_folder_commands_work_on_a_pollers_files(spark, run, small_tables, t
     assert "good.json" in capsys.readouterr().out
 
 
-def test_the_older_monitor_fits_once_on_the_first_file(spark, run, tmp_path):
+def test_the_older_monitor_waits_for_a_first_file_and_fits_once(spark, run, tmp_path, monkeypatch):
     landing, folder = tmp_path / "landing", tmp_path / "monitor"
-    landing.mkdir()
-    for name, aqi in (("poll_000001.json", 2), ("poll_000000.json.bak", 5)):
-        unstamped = envelope(timestamp=None, elements=[air_element(aqi=aqi)] * 30)
-        (landing / name).write_text(json.dumps(unstamped))
-        run("monitor", "--drain", landing=landing, into=folder)
+
+    def land(name, aqi):
+        (landing / "_unfinished").write_text(json.dumps(envelope(timestamp=None, elements=[air_element(aqi=aqi)] * 30)))
+        (landing / "_unfinished").rename(landing / name)
+
+    monkeypatch.setattr("airshed.streaming.legacy.LEGACY_REFRESH_SECONDS", 1)
+    running = cli.monitor_folder(spark, str(landing), str(folder))
+    try:
+        running.processAllAvailable()
+        land("poll_000001.json", 2)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    land("poll_000000.json.bak", 5)
+    run("monitor", "--drain", landing=landing, into=folder)
     history = spark.read.parquet(str(folder / "history"))
     assert sorted(history.select("aqi", "prediction_int").collect()) == [(2, 2), (5, 2)]
+    run("show", "legacy-cards", scored=folder / "history", output=tmp_path / "cards")
+    assert spark.read.parquet(str(tmp_path / "cards")).first().predicted_aqi == "2 (Fair)"

@@ -3,11 +3,13 @@
 import json
 import math
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from airshed.jobs import ingest, legacy, quality
+from airshed.operators.envelopes import landed_observations
 from airshed.schema import LANDED_FILES, RESPONSES
 from airshed.sources.landing import read_landing_folder
 from tests.made_up import MIDNIGHT, air_element, envelope, frame, response, weather_body
@@ -62,6 +64,13 @@ def test_the_collector_appends_to_earlier_rows(spark, folder, tmp_path):
     assert len({row.file_id for row in rows}) == 2
 
 
+def test_a_moved_folder_adds_no_row(spark, folder, tmp_path):
+    history, elsewhere = str(tmp_path / "history"), shutil.copytree(folder, tmp_path / "moved ü+" / "here")
+    for root in (folder, f"file://{elsewhere}/"):
+        ingest.merge_new(landed_observations(read_landing_folder(spark, root)), history)
+    assert ingest.read_history(spark, history).count() == 3
+
+
 @pytest.mark.parametrize("name", ["missing", "without_json"])
 def test_without_a_matching_file_nothing_is_read_or_written(spark, tmp_path, name):
     (tmp_path / "without_json").mkdir()
@@ -110,3 +119,19 @@ def test_the_older_format_lands_failed_polls_with_station_and_number(spark, tmp_
         {"poll_id": 9, "station_id": 1, "sequence_no": 0, "weather": {}, "air": {"c": 3}},
         {"poll_id": 8, "station_id": 1, "sequence_no": 1, "weather": {"a": 1}, "air": {}},
     ]
+
+
+def test_the_older_format_lands_each_poll_once_and_numbers_on(spark, tmp_path):
+    for polls in ([8, 9], [8, 9], [7, 8, 9]):
+        log = frame(spark, RESPONSES, (response(poll_id, {}) for poll_id in polls))
+        legacy.land(log, log, str(tmp_path))
+    assert sorted((line["sequence_no"], line["poll_id"]) for line in landed_lines(tmp_path)) == [(0, 8), (1, 9), (2, 7)]
+
+
+def test_landing_again_reads_no_earlier_envelope(spark, tmp_path):
+    log = frame(spark, RESPONSES, [response(1, {})])
+    ingest.land(log, log, str(tmp_path))
+    for path in tmp_path.glob("load=*/*.json"):
+        path.write_text("")
+    ingest.land(log, log, str(tmp_path))
+    assert landed_lines(tmp_path) == []

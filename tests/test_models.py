@@ -14,7 +14,7 @@ from airshed.models import store
 from airshed.models.features import feature_array
 from airshed.models.forest import SMALL_FOREST, DamagedModelError, ForestSettings
 from airshed.models.growing import Shard, grow, unsplit_forest
-from airshed.models.scoring import contributions, with_forecast, with_prediction
+from airshed.models.scoring import contributions, features_of, with_forecast, with_prediction
 from airshed.models.training import _arrange, fit_forest, train_forest
 from airshed.schema import FEATURES, FOREST_NODES, LANDED_FILES, OBSERVATIONS
 from tests.made_up import MIDNIGHT, frame, observation, tree_nodes
@@ -59,12 +59,6 @@ def test_each_step_is_credited_to_the_feature_tested(spark):
     assert [forest.base_value + sum(credits.values())] == predictions(row, forest)
 
 
-def test_a_cut_forest_uses_its_first_trees_and_their_inner_values(spark):
-    row = frame(spark, OBSERVATIONS, [observation(1, cloudiness=80)])
-    sizes = [ForestSettings(1, 1), ForestSettings(1, 9), ForestSettings(2, 0)]
-    assert [predictions(row, deployed(spark).cut_to(size))[0] for size in sizes] == [3.0, 5.0, 2.5]
-
-
 def test_an_absent_model_loads_as_none(spark, tmp_path):
     assert deployed(spark, name="pending") is None
     assert store.load_model(spark, str(tmp_path / "nothing")) is None
@@ -106,7 +100,7 @@ def test_fitted_loaded_and_deployed_models_agree(spark, rows, fitted, tmp_path):
     folder = store.save_model(spark, fitted, str(tmp_path))
     expected = [row.prediction for row in fitted.transform(rows).orderBy("file_id").collect()]
     loaded = store.load_model(spark, str(tmp_path))
-    assert loaded.features == FEATURES[::-1]
+    assert features_of(loaded) == FEATURES[::-1]
     assert predictions(rows, loaded) == pytest.approx(expected)
     assert predictions(rows, store.load_deployed(store.model_nodes(spark, folder, "x"), "x")) == pytest.approx(expected)
     assert PipelineModel.load(folder).stages[-1].getNumTrees == SMALL_FOREST.trees
@@ -124,6 +118,23 @@ def test_training_does_not_depend_on_how_the_rows_are_laid_out(rows, fitted):
     assert again.transform(rows).collect() == fitted.transform(rows).collect()
 
 
+def test_training_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    def trees_with(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = spark.range(40_000, numPartitions=cores).selectExpr("id % 97 AS x", "hash(id) % 5 AS aqi")
+        return fit_forest(rows, ForestSettings(3, 3), ["x"]).stages[-1].toDebugString.splitlines()[1:]
+
+    assert trees_with(4) == trees_with(8)
+
+
+def test_a_pipeline_scores_in_the_jvm_and_gives_null_for_a_missing_feature(spark, fitted):
+    rows = frame(spark, OBSERVATIONS, (observation(number, co=value) for number, value in enumerate([1, None, math.nan])))
+    assert [value is None for value in predictions(rows, fitted)] == [False, True, True]
+    scored = with_prediction(rows, fitted)
+    assert scored.dtypes == [*rows.dtypes, ("pred_aqi", "double")]
+    assert "Python" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_training_keeps_all_copies_and_spreads_a_large_group_of_them(spark):
     rows = spark.range(200_000).selectExpr("if(id < 199000, -1, id DIV 3) AS value")
     arranged = _arrange(rows, tasks=8)
@@ -154,7 +165,7 @@ def test_added_histograms_grow_trees_that_recover_a_step_function():
     settings = ForestSettings(trees=3, depth=3, bins=8)
     matrix, edges = (np.arange(800.0) % 8)[:, None], np.arange(7.0)[None]
     labels = np.array([1.0, 1, 1, 4, 4, 2, 2, 2])[matrix[:, 0].astype(int)]
-    halves = [Shard(matrix[half::2], labels[half::2], edges, settings, half) for half in (0, 1)]
+    halves = [Shard(np.arange(half, 800, 2), matrix[half::2], labels[half::2], edges, settings) for half in (0, 1)]
     forest = unsplit_forest(("x",), settings)
     for _ in range(settings.depth):
         forest = grow(forest, sum(half.histogram(forest) for half in halves), edges, settings)

@@ -1,8 +1,9 @@
 """Properties of the query plans that matter on large tables."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from airshed.plans import dashboard, ingest, monitoring, reports, steps, trends
+from airshed.plans import dashboard, ingest, legacy, monitoring, reports, steps, trends
 from airshed.sources import dataset
 
 
@@ -49,9 +50,34 @@ def test_top_lists_are_trimmed_before_the_shuffle(spark, small_tables, query):
     assert "row_number(), 10, Partial" in physical_plan(spark, query, small_tables)
 
 
+@pytest.fixture
+def all_plans(spark, small_tables, monkeypatch):
+    """The plans of everything that a query stores on its way, and of its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments):
+        plans.append(physical_plan(spark, lambda *_: writer._df, small_tables))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return lambda query: "\n".join([physical_plan(spark, query, small_tables), *plans])
+
+
 @pytest.mark.parametrize(
     "query", [dashboard.dashboard_snapshot, dashboard.dashboard_aqi_trend, monitoring.prediction_error_by_day]
 )
-def test_rows_are_scored_once_in_arrow_batches(spark, small_tables, query):
-    plan = physical_plan(spark, query, small_tables)
-    assert plan.count("predict_aqi(") == plan.count("ArrowEvalPython") == 1
+def test_rows_are_scored_once_in_arrow_batches(all_plans, query):
+    plans = all_plans(query)
+    assert plans.count("predict_aqi(") == plans.count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("query", [dashboard.dashboard_aqi_trend, legacy.legacy_trends, steps.min_history_gate])
+def test_trends_read_and_parse_the_files_once(all_plans, query):
+    plans = all_plans(query)
+    assert plans.count("(allowNonNumericNumbers,false)") == plans.count("content:string") == 1
+
+
+def test_the_newest_file_is_chosen_without_sorting_or_shuffling_text(all_plans):
+    nodes = all_plans(dashboard.serve_newest_file).splitlines()
+    reordering = [node for node in nodes if "Sort" in node or "Aggregate" in node]
+    assert reordering and not any("content#" in node for node in reordering)

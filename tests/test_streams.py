@@ -8,15 +8,17 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
+from airshed.jobs import dashboard
 from airshed.models.forest import SMALL_FOREST
-from airshed.models.store import load_deployed, newest_version
+from airshed.models.scoring import with_prediction
+from airshed.models.store import load_deployed, load_model, newest_version
 from airshed.plans import streams, streams_sql
 from airshed.schema import LANDED_FILES, OBSERVATIONS, RESPONSES
 from airshed.sources import dataset
 from airshed.sources.folders import file_stream
 from airshed.sources.landing import read_landing_folder, watch_landing_folder
 from airshed.sources.tables import no_rows, read_parquet
-from airshed.streaming import ingest, live_tables, scoring
+from airshed.streaming import alerts, ingest, live_tables, scoring
 from tests.comparing import assert_same_rows, run_sql, sql_of
 from tests.made_up import DAY, HOUR, MIDNIGHT, envelope, landed_file, response, to_table
 from tests.stopping import stopped_after_write
@@ -109,11 +111,21 @@ def test_each_pair_is_landed_once_after_a_stop_between_its_two_writes(spark, awk
     )
 
 
-@pytest.mark.parametrize("query", [streams.stream_aqi_alerts, streams.stream_newest_only_history])
-def test_order_sensitive_queries_cope_with_a_large_unordered_table(spark, awkward_tables, arriving, monkeypatch, query):
+@pytest.mark.parametrize(
+    "query, loads",
+    [
+        (streams.stream_aqi_alerts, ["alerts/spool/_checkpoint/commits/[0-9]", "alerts/alerts/load=*"]),
+        (streams.stream_newest_only_history, ["scored/[0-9]*"]),
+    ],
+)
+def test_order_sensitive_queries_work_off_an_unordered_backlog_in_several_batches(
+    spark, awkward_tables, arriving, tmp_path, monkeypatch, query, loads
+):
     monkeypatch.setattr("airshed.sources.folders._BATCH_BYTES_PER_CORE", 1)
+    monkeypatch.setattr("airshed.streaming.ordering.ROWS_PER_STEP", 60)
     *_, data_dir = arriving(in_order=False)
     assert_same_rows(query(spark, data_dir).toArrow(), run_sql(sql_of(query), awkward_tables))
+    assert all(len(list(tmp_path.glob(pattern))) >= WAVES for pattern in loads)
 
 
 def test_a_late_file_joins_two_sessions(spark, inbox, tmp_path):
@@ -126,26 +138,25 @@ def test_a_late_file_joins_two_sessions(spark, inbox, tmp_path):
     assert files_per_session_after(2) == [3]
 
 
-def test_a_late_limit_drops_old_state_and_ignores_what_comes_later(spark, inbox, tmp_path):
+def test_nothing_is_too_late_and_the_pairing_state_holds_no_body(spark, inbox, tmp_path):
     logs = [Inbox(spark, tmp_path / name, RESPONSES) for name in ("weather", "air")]
     windows, updates, pairs, landing = (str(tmp_path / name) for name in ("windows", "updates", "pairs", "landing"))
-    options = {"drain": True, "late_limit": "1 day"}
-    for epochs in ([MIDNIGHT, MIDNIGHT + 5 * DAY], [MIDNIGHT + DAY]):
+    for epochs in ([MIDNIGHT, MIDNIGHT + 500 * DAY], [MIDNIGHT + DAY]):
         inbox.deliver(*(landed_file(epoch, envelope(epoch, dt=epoch)) for epoch in epochs))
         for log in logs:
             log.deliver(*(response(epoch, "{}", poll_epoch=epoch) for epoch in epochs))
         queries = [
-            live_tables.track_window_summaries(inbox.stream, windows, **options),
-            ingest.provider_updates(inbox.stream, updates, **options),
-            ingest.pair_responses(logs[0].stream, logs[1].stream, pairs, landing, **options),
+            live_tables.track_window_summaries(inbox.stream, windows, drain=True),
+            ingest.provider_updates(inbox.stream, updates, drain=True),
+            ingest.pair_responses(logs[0].stream, logs[1].stream, pairs, landing, drain=True),
         ]
         for query in queries:
             query.awaitTermination()
-    assert [query.lastProgress.stateOperators[0].numRowsTotal for query in queries] == [2, 1, 1]
     assert all("rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics for query in queries)
-    assert live_tables.window_summaries(spark, windows).read().count() == 4
-    assert read_parquet(spark, updates, ingest.PROVIDER_UPDATES).count() == 2
-    assert read_parquet(spark, pairs, ingest.PAIRS).count() == 2
+    assert live_tables.window_summaries(spark, windows).read().count() == 6
+    assert read_parquet(spark, updates, ingest.PROVIDER_UPDATES).count() == 3
+    assert read_parquet(spark, pairs, ingest.PAIRS).count() == 3
+    assert "string" not in spark.read.format("statestore").load(f"{pairs}/_checkpoint").schema.simpleString()
 
 
 def test_an_absurd_timestamp_does_not_stop_a_stream(spark, inbox, models, tmp_path):
@@ -169,6 +180,14 @@ def test_a_model_swap_leaves_earlier_rows_alone(spark, inbox, models, tmp_path):
     assert [row.model_name for row in seen[1]] == ["small", "main"]
     assert seen[1][:1] == seen[0]
 
+    views = {name: draw(scoring.read_scored_history(spark, path)) for name, draw in dashboard.VIEWS.items()}
+    made = [(row.file_id, row.pred_aqi) for row in seen[1]]
+    assert made[0][1] != made[1][1]
+    assert sorted(views["aqi"].where("series = 'Predicted AQI'").select("file_id", "value").collect()) == made
+    assert sorted(views["recent"].select("file_id", "pred_aqi").collect()) == made
+    plans = "".join(view._jdf.queryExecution().executedPlan().toString() for view in views.values())
+    assert "from_json" not in plans and "Python" not in plans
+
 
 def test_newest_only_skips_the_backlog_and_files_older_than_the_last_seen(spark, inbox, models, tmp_path):
     def scored_after(*files):
@@ -209,6 +228,29 @@ def wait_until(condition, queries):
         time.sleep(0.5)
 
 
+def test_the_last_model_of_a_drained_run_has_seen_the_last_wave(spark, inbox, tmp_path):
+    for aqi in (1, 5):
+        inbox.deliver(*(landed_file(100 * aqi + number, envelope(aqi=aqi)) for number in range(40)))
+        nothing = no_rows(spark, OBSERVATIONS)
+        for query in scoring.retrain_and_serve(inbox.stream, nothing, str(tmp_path), True, settings=SMALL_FOREST):
+            query.awaitTermination()
+    scored = scoring.read_scored_history(spark, str(tmp_path / "scored"))
+    assert set(scored.select("aqi", "pred_aqi").collect()) == {(1, None), (5, 1.0)}
+    assert 2.5 < with_prediction(scored, load_model(spark, str(tmp_path / "model")), "again").first().again < 3.5
+
+
+def test_a_running_alert_job_raises_and_clears(spark, inbox, tmp_path, monkeypatch):
+    monkeypatch.setattr("airshed.streaming.runner.REFRESH_SECONDS", 1)
+    running = alerts.track_alerts(inbox.stream, str(tmp_path / "out"))
+    try:
+        for count, aqi in enumerate((5, 1), 1):
+            inbox.deliver(landed_file(count, envelope(MIDNIGHT + count, aqi=aqi)))
+            wait_until(lambda: alerts.read_alerts(spark, str(tmp_path / "out")).count() == count, [running])
+    finally:
+        running.stop()
+    wait_until(lambda: not spark.streams.active, [])
+
+
 def test_the_running_scorer_takes_up_a_model_trained_beside_it(spark, inbox, tmp_path):
     def scored():
         return scoring.read_scored_history(spark, str(tmp_path / "scored"))

@@ -1,20 +1,24 @@
 """Jobs that train: their exact columns against SQL, and their predictions against a baseline."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from airshed.jobs import training as jobs
 from airshed.models.forest import SMALL_FOREST, ForestSettings
-from airshed.models.scoring import with_prediction
+from airshed.models.scoring import features_of, with_prediction
 from airshed.models.station_forests import load_station_forest
 from airshed.models.store import load_deployed, load_model
+from airshed.models.training import fit_forest
 from airshed.operators.series import plausible_points
 from airshed.plans import legacy, steps, streams, training
 from airshed.plans.monitoring_sql import OUTCOMES
 from airshed.plans.shared_sql import ANSWERED_POLLS, FEATURES, HISTORY, LANDED, LEGACY, each, parsed
 from airshed.schema import OBSERVATIONS, POLLUTANTS
 from airshed.sources import dataset
+from airshed.sources.workspace import materialize
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import DAY, MIDNIGHT, frame, observation
 
@@ -33,6 +37,10 @@ def rmse(predicted, actual):
     return np.sqrt(((predicted - actual) ** 2).mean(skipna=False))
 
 
+def size_of(model):
+    return len(model.stages[-1].trees), max(tree.depth for tree in model.stages[-1].trees)
+
+
 def test_the_main_forest_fits_the_history(spark, small_tables):
     sql = f"SELECT DISTINCT file_id, air_pos, station_id, aqi FROM observations WHERE {IS_FINITE}"
     rows = checked(training.train_aqi_forest(spark, small_tables), sql, small_tables)
@@ -42,7 +50,7 @@ def test_the_main_forest_fits_the_history(spark, small_tables):
 
 def test_the_saved_forest_has_the_documented_size(spark, awkward_tables, tmp_path):
     forest = jobs.train_on_history(spark, dataset.table_path(awkward_tables, "observations"), str(tmp_path))
-    assert (len(forest.roots), forest.depth, ", ".join(forest.features)) == (100, 7, FEATURES)
+    assert (*size_of(forest), ", ".join(features_of(forest))) == (100, 7, FEATURES)
 
 
 def test_a_saved_model_can_be_deployed(spark, awkward_tables):
@@ -50,6 +58,12 @@ def test_a_saved_model_can_be_deployed(spark, awkward_tables):
     assert (len(forest.roots), forest.depth) == (20, 5)
 
 
+def test_a_saved_model_is_loaded_and_scores_the_landed_points(spark, small_tables):
+    sql = f"WITH {LANDED} SELECT file_id, station_id, time_epoch, aqi FROM landed"
+    rows = checked(steps.model_load(spark, small_tables), sql, small_tables)
+    assert rmse(rows.pred_aqi, rows.aqi) < 0.6 * rows.aqi.std(ddof=0)
+
+
 def test_the_forest_beats_the_baseline_on_unseen_days(spark, medium_tables, tmp_path):
     sql = f"""
         WITH {HISTORY}
@@ -72,7 +86,7 @@ def test_nothing_from_the_test_days_enters_training(spark, tmp_path):
     ahead = jobs.train_horizon_forecast(history, str(tmp_path / "model"), SMALL_FOREST)
     assert held_out.groupBy("aqi", "baseline", "pred_aqi").count().collect() == [(5, 1.0, 1.0, 288)]
     assert ahead.groupBy("outcome_aqi", "baseline", "forecast_10min").count().collect() == [(5, 1.0, 1.0, 287)]
-    assert load_model(spark, str(tmp_path / "model")).features[-1] == "aqi"
+    assert features_of(load_model(spark, str(tmp_path / "model")))[-1] == "aqi"
 
 
 def test_a_history_of_two_days_leaves_nothing_to_train_on(spark, tmp_path):
@@ -107,8 +121,18 @@ def test_tuning_chooses_and_saves_the_size_with_the_least_error(spark, medium_ta
     assert fits.rmse.is_unique
     best = fits.groupby(["num_trees", "max_depth"]).rmse.mean().idxmin()
     assert (fits.chosen == ((fits.num_trees == best[0]) & (fits.max_depth == best[1]))).all()
-    saved = load_model(spark, str(tmp_path))
-    assert (len(saved.roots), saved.depth) == best
+    assert size_of(load_model(spark, str(tmp_path))) == best
+
+    points = materialize(plausible_points(dataset.history(spark, medium_tables)))
+
+    def error_of_a_separate_fit(fit):
+        is_tested = F.expr(f"pmod(station_id, 3) = {fit.fold}")
+        model = fit_forest(points.where(~is_tested), ForestSettings(fit.num_trees, fit.max_depth))
+        rows = model.transform(points.where(is_tested)).select("prediction", "aqi").toArrow().to_pandas()
+        return rmse(rows.prediction, rows.aqi)
+
+    with ThreadPoolExecutor(4) as pool:
+        assert list(fits.rmse) == pytest.approx(list(pool.map(error_of_a_separate_fit, fits.itertuples())))
 
 
 def test_equally_good_sizes_go_to_fewer_trees_then_less_depth(spark, tmp_path):
@@ -137,14 +161,14 @@ def test_no_feature_matters_when_the_index_never_changes(spark):
     assert [(row.importance, row.rank_no - row.feature_no) for row in rows] == [(0.0, 1)] * 10
 
 
-@pytest.mark.parametrize("points_per_shard", [100_000, 300])
-def test_station_forests_beat_the_station_mean(spark, medium_tables, tmp_path, points_per_shard):
+def test_station_forests_beat_the_station_mean_and_are_the_same_at_any_shard_size(spark, medium_tables, tmp_path):
     sql = f"""
         WITH {HISTORY}
         SELECT file_id, station_id, aqi, avg(aqi) OVER (PARTITION BY station_id) AS station_mean FROM plausible"""
     history = dataset.history(spark, medium_tables)
-    scored = jobs.train_station_forests(history, str(tmp_path), points_per_shard=points_per_shard)
-    rows = checked(scored, sql, medium_tables).sort_values("file_id")
+    results = (jobs.train_station_forests(history, str(tmp_path), points_per_shard=size) for size in (100_000, 300))
+    rows, sharded = (checked(scored, sql, medium_tables).sort_values("file_id", ignore_index=True) for scored in results)
+    assert rows.pred_aqi.equals(sharded.pred_aqi)
     assert (rows.pred_aqi.isna() == (rows.groupby("station_id").aqi.transform("size") < 50)).all()
     rows = rows.dropna()
     assert rmse(rows.pred_aqi, rows.aqi) <= 0.5 * rmse(rows.station_mean, rows.aqi)
