@@ -31,13 +31,13 @@ def neighbour_comparison(history: DataFrame, stations: DataFrame, radius_km: flo
     A high `ratio` points to a local source or a faulty feed, and one near 1 to regional smog. Sums are passed
     between linked groups of stations, so a crowded town is never expanded into all its pairs.
     """
-    hours = materialize(
+    hours = (
         plausible_points(history)
         .groupBy("station_id", hour_start(F.col("time_epoch")).alias("hour_start"))
         .agg(F.avg("pm2_5").alias("mean_pm2_5"))
     )
     members, links = find_nearby(stations, radius_km)
-    grouped = hours.join(members, "station_id")
+    grouped = materialize(hours.join(members, "station_id"))
 
     # A station is within its own reach and must be subtracted again. Values of very different sizes are summed
     # apart, so that the absurd value of a faulty feed cannot swallow those of its neighbours.
@@ -45,7 +45,7 @@ def neighbour_comparison(history: DataFrame, stations: DataFrame, radius_km: flo
     offered = grouped.groupBy(F.col("group").alias("other_group"), "hour_start", own_size.alias("size")).agg(
         F.count("*").alias("stations"), F.sum("mean_pm2_5").alias("dust")
     )
-    received = (
+    received = materialize(
         links.join(offered, "other_group")
         .groupBy("group", "hour_start", "size")
         .agg(F.sum("stations").alias("stations"), F.sum("dust").alias("dust"))
@@ -54,7 +54,7 @@ def neighbour_comparison(history: DataFrame, stations: DataFrame, radius_km: flo
     alike, unlike = (F.sum(F.when(kept, F.col("dust")).otherwise(0.0)) for kept in (is_alike, ~is_alike))
     neighbours = F.sum("stations") - 1
     return (
-        grouped.join(received, ["group", "hour_start"])
+        join_lookup(grouped, received, ["group", "hour_start"], ["station_id"])
         .groupBy("station_id", "hour_start", "mean_pm2_5")
         .agg(
             neighbours.alias("neighbours"),
@@ -77,15 +77,16 @@ def pollution_zones(history: DataFrame, stations: DataFrame, radius_km: float =
         .join(stations, "station_id", "semi")
     )
     members, links = find_nearby(stations, radius_km)
-    occupants = polluted.join(members, "station_id")
+    occupants = materialize(polluted.join(members, "station_id"))
     heads = materialize(occupants.groupBy("obs_date", "group").agg(F.min("station_id").alias("node")))
 
     # All polluted stations of two linked groups are connected. It is enough to connect the least station of
     # one group to that of the other, and the rest of each group to its own.
     other_heads = heads.toDF("obs_date", "other_group", "other")
-    between = heads.join(links, "group").join(other_heads, ["obs_date", "other_group"])
+    between = materialize(heads.join(links, "group").join(other_heads, ["obs_date", "other_group"]))
     linked_heads = between.select("obs_date", "group", "node").distinct()
-    within = occupants.join(linked_heads, ["obs_date", "group"]).withColumnRenamed("station_id", "other")
+    within = join_lookup(occupants, linked_heads, ["obs_date", "group"], ["station_id"])
+    within = within.withColumnRenamed("station_id", "other")
     edge = ["obs_date", "node", "other"]
     components = connected_components(between.select(*edge).union(within.select(*edge)), ["obs_date"])
 

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.joins import join_lookup
 from airshed.sources.workspace import materialize
 
 EARTH_RADIUS_KM = 6371.0
@@ -55,7 +56,8 @@ def find_nearby(stations: DataFrame, radius_km: float) -> Proximity:
     pairs = reduce(DataFrame.union, verdicts)
     near = pairs.where("verdict = 'near'").selectExpr("cell AS group", "other_cell AS other_group")
     placed = places.withColumn("cell", F.explode(F.array(*cells)))
-    in_near_cells = placed.selectExpr("station_id", "cell AS group").join(near, "group", "semi")
+    in_cells = placed.selectExpr("station_id", "cell AS group")
+    in_near_cells = join_lookup(in_cells, near.select("group").distinct(), ["group"], ["station_id"])
     return Proximity(
         members=places.selectExpr("station_id", _OWN_GROUP).unionByName(in_near_cells),
         links=near.unionByName(_compare_stations(pairs.where("verdict = 'few'"), placed)),

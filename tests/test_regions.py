@@ -5,9 +5,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.jobs.regional import neighbour_comparison
+from airshed.jobs.regional import neighbour_comparison, pollution_zones
 from airshed.operators.components import connected_components
 from airshed.operators.proximity import EARTH_RADIUS_KM, find_nearby
+from airshed.operators.slices import SLICE, Slices
 from airshed.schema import LONG, OBSERVATIONS, STATIONS, record
 from tests.made_up import frame, observation
 
@@ -52,6 +53,24 @@ def test_a_faulty_feed_does_not_blur_the_mean_of_its_own_neighbours(spark):
     assert [row.neighbour_pm2_5 for row in rows] == [(12.5 + 1e9) / 2, 5e29, 5e29]
 
 
+def test_a_town_with_a_third_of_the_stations_is_joined_in_even_partitions(spark, monkeypatch):
+    shares, join = [], Slices.join
+
+    def measured_join(slices, rows, lookup, how="inner"):
+        parts = slices._assign(rows).groupBy(*slices._keys, SLICE).count()
+        shares.append(parts.agg(F.max("count") / 1500).first()[0])
+        return join(slices, rows, lookup, how)
+
+    monkeypatch.setattr(Slices, "join", measured_join)
+    monkeypatch.setattr("airshed.operators.joins.MAX_BROADCAST_ROWS", 0)
+    places = [(0.5, 0.5)] * 500 + [(number % 50, number // 50) for number in range(1000)]
+    stations = frame(spark, STATIONS, (dict(station_id=n, lat=lat, lon=lon) for n, (lat, lon) in enumerate(places)))
+    history = frame(spark, OBSERVATIONS, (observation(n, station_id=n, aqi=5) for n in range(1500)))
+    assert neighbour_comparison(history, stations).where("neighbours = 499").count() == 500
+    assert pollution_zones(history, stations).where("zone_size = 500").count() == 500
+    assert len(shares) >= 6 and max(shares) < 0.1
+
+
 def components_by_search(edges):
     neighbours = collections.defaultdict(set)
     for node, other in edges:
