@@ -4,8 +4,13 @@ A row per position would be many times larger than the text, and a frequent word
 documents are stored in *chunks* of a few megabytes. A chunk names each of its distinct keys once, with its own
 counts, in one compressed row per *shard* of the keys. Each shard adds up what it got and answers each chunk in
 the order asked, so that answers need no keys. The number of shards grows with the corpus, which bounds a task.
+
+With very many shards those rows would be nearly empty. The keys then pass through levels of *relays*. A relay adds
+up what some senders have for one range of shards, asks the next level as if it were a chunk, and hands the answers
+back. So rows stay full at any size, and even the most frequent key reaches a task only a few hundred times.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -16,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airshed.functions.mixing import scramble
 from airshed.llm.batches import PORTION_BYTES, deserialize, gathered, offsets_of, one_by_one, portions, serialize
 from airshed.llm.hashing import grouped
 from airshed.llm.storing import store, store_numbered
@@ -25,22 +31,32 @@ _NO_CHUNK = -1
 
 
 class Sizing(NamedTuple):
-    """How much one task holds. Larger values mean fewer and fuller messages, so raise them with the memory."""
+    """How much one task holds, and to how many others it writes. These affect the cost, not the results."""
 
     chunk_bytes: int = PORTION_BYTES
     shard_keys: int = 2_000_000
+    fan_out: int = 512
 
 
 class Tally(NamedTuple):
     """Ascending unsigned `keys`, with one array of `counts` for each quantity that is summed.
 
     `routes` are well-mixed numbers that pick the shards. Entries are summed if shard and key agree, so routes that
-    are independent of the keys make the keys longer at no cost.
+    are independent of the keys make the keys longer at no cost. Without routes, the shard stands for the lowest
+    digits of a key, and only the others are sent. Keys that are hashes may be cut to their first `key_bits` in a shard.
     """
 
     keys: np.ndarray
-    routes: np.ndarray
+    routes: np.ndarray | None
     counts: Sequence[np.ndarray]
+    key_bits: int = 64
+
+
+class _Level(NamedTuple):
+    """A sender writes to `fan` shards, each of which is spread over `relays` tasks unless it is a final one."""
+
+    fan: int
+    relays: int
 
 
 Tallies = dict[str, Tally]
@@ -52,34 +68,42 @@ class Chunks:
     """Documents stored in chunks, which stay the same however often a task is repeated.
 
     `convert` turns a portion of documents into the batch to store, and tells how many positions that has.
+    `other_keys` is the number of keys that `contributions` will bring.
     """
 
     def __init__(
-        self, docs: DataFrame, convert: Callable[[pa.RecordBatch], tuple[pa.RecordBatch, int]], sizing: Sizing
+        self,
+        docs: DataFrame,
+        convert: Callable[[pa.RecordBatch], tuple[pa.RecordBatch, int]],
+        sizing: Sizing,
+        other_keys: int = 0,
     ):
         def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, positions in map(convert, portions(batches, sizing.chunk_bytes)):
                 yield pa.record_batch({"positions": [positions], "batch": [serialize(batch)]})
 
         self._chunks = store_numbered(docs.mapInArrow(compress, "positions bigint, batch binary"), "chunk")
-        self._shards = (self._chunks.agg(F.sum("positions")).first()[0] or 0) // sizing.shard_keys + 1
+        positions = self._chunks.agg(F.zeroifnull(F.sum("positions"))).first()[0]
+        shards = (positions + other_keys) // sizing.shard_keys + 1
+        depth = max(1, math.ceil(math.log(shards, sizing.fan_out)))
+        fan = math.ceil(shards ** (1 / depth))
+        self._level = _Level(fan, relays=fan ** (depth - 1))
         self._answers: DataFrame | None = None
 
     def add_up(self, tally: Callable[[pa.RecordBatch, Totals], Tallies], also: DataFrame | None = None) -> None:
         """Sum the tallies of all chunks, and the `contributions` in `also`. Later steps can look the sums up."""
-        shards = self._shards
-        asked = self._apply(lambda chunk, batch, totals: _messages(chunk, tally(batch, totals), shards), _MESSAGES)
-        messages = asked if also is None else asked.unionByName(also)
-        answers = store(messages.groupBy("topic", "shard").applyInArrow(_answer, _MESSAGES))
+        level = self._level
+        asked = self._apply(lambda chunk, batch, totals: _messages(chunk, tally(batch, totals), level), _MESSAGES)
+        answers = store(_answered(asked if also is None else asked.unionByName(also), level))
         self._answers = answers if self._answers is None else self._answers.unionByName(answers)
 
     def contributions(self, table: DataFrame, tally: Callable[[pa.Table], Tallies], rows: int = 500_000) -> DataFrame:
         """A table of counts, tallied some `rows` at a time, in the form that `add_up` takes."""
-        shards = self._shards
+        level = self._level
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in gathered(batches, rows):
-                yield from _messages(_NO_CHUNK, tally(part), shards).to_batches()
+                yield from _messages(_NO_CHUNK, tally(part), level).to_batches()
 
         return table.mapInArrow(send, _MESSAGES)
 
@@ -88,11 +112,11 @@ class Chunks:
         return self._apply(lambda _, batch, totals: compute(batch, totals), schema)
 
     def _apply(self, compute: Callable[[int, pa.RecordBatch, Totals], pa.Table], schema: StructType | str) -> DataFrame:
-        shards = self._shards
+        level = self._level
 
         def run(chunk: dict, answers: list[dict]) -> pa.Table:
             def totals(topic: str, tally: Tally) -> np.ndarray:
-                return _in_key_order([answer for answer in answers if answer["topic"] == topic], tally, shards)
+                return _in_key_order([answer for answer in answers if answer["topic"] == topic], tally, level)
 
             return compute(chunk["chunk"], deserialize(chunk["batch"]), totals)
 
@@ -109,40 +133,74 @@ class Chunks:
         return paired.applyInArrow(run_with_answers, schema)
 
 
-def _by_shard(tally: Tally, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which a tally's keys are sent, and their shards in that order."""
-    shard = (tally.routes % shards).astype(np.min_scalar_type(shards))
+def _answered(messages: DataFrame, level: _Level) -> DataFrame:
+    """The answer to each message, under the same chunk, topic and shard."""
+    if level.relays == 1:
+        return messages.groupBy("topic", "shard").applyInArrow(lambda got: _Inbox(got).answers(), _MESSAGES)
+    below = _Level(level.fan, level.relays // level.fan)
+
+    def ask_below(got: pa.Table) -> pa.Table:
+        topic, shard, relay = (got[name][0].as_py() for name in ("topic", "shard", "relay"))
+        return _messages(relay, {topic: _Inbox(got).sums}, below, first_shard=shard * below.fan)
+
+    def hand_back(got: pa.Table, answers: pa.Table) -> pa.Table:
+        inbox = _Inbox(got)
+        return inbox.answers(_in_key_order(answers.sort_by("shard").to_pylist(), inbox.sums, below))
+
+    relay = F.pmod(F.xxhash64("chunk", "numbers"), F.lit(level.relays))
+    relays = store(messages.withColumn("relay", relay)).groupBy("topic", "shard", "relay")
+    answers = store(_answered(relays.applyInArrow(ask_below, _MESSAGES), below))
+    by_relay = answers.withColumn("above", F.expr(f"shard DIV {below.fan}")).groupBy("topic", "above", "chunk")
+    return relays.cogroup(by_relay).applyInArrow(hand_back, _MESSAGES)
+
+
+class _Inbox:
+    """The messages that reached one shard or relay, and their `sums`."""
+
+    def __init__(self, messages: pa.Table):
+        self._rows = messages.to_pylist()
+        parts = [_unpack(row["numbers"]) for row in self._rows]
+        bounds = offsets_of([len(part[0]) for part in parts])
+        keys, entry, _ = grouped(np.concatenate([np.cumsum(part.pop(0)) for part in parts]))
+        self._entries = np.split(entry, bounds[1:-1])
+        self.sums = Tally(keys, None, np.zeros((len(parts[0]), len(keys)), np.uint64))
+        for total, counts in zip(self.sums.counts, zip(*parts)):
+            np.add.at(total, entry, np.concatenate(counts, dtype=np.uint64))
+
+    def answers(self, totals: np.ndarray | None = None) -> pa.Table:
+        """Tell each chunk the `totals` of its keys, by default the sums made here."""
+        totals = self.sums.counts if totals is None else totals
+        asking = ((row, asked) for row, asked in zip(self._rows, self._entries) if row["chunk"] != _NO_CHUNK)
+        return _message_table([row | {"numbers": _pack(totals[:, asked])} for row, asked in asking])
+
+
+def _by_shard(tally: Tally, level: _Level) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order in which a tally's entries are sent, their shards in that order, and what is sent of the keys."""
+    bits_for_relays = (level.relays - 1).bit_length()
+    keys, routes = tally.keys >> max(64 - tally.key_bits - bits_for_relays, 0), tally.routes
+    if routes is None:
+        keys, remainders = np.divmod(keys, level.fan)
+        routes = (scramble(keys) >> 1) + remainders
+    shard = (routes % level.fan).astype(np.min_scalar_type(level.fan))
     order = np.argsort(shard, kind="stable")
-    return order, shard[order]
+    return order, shard[order], keys
 
 
-def _messages(chunk: int, tallies: Tallies, shards: int) -> pa.Table:
+def _messages(chunk: int, tallies: Tallies, level: _Level, first_shard: int = 0) -> pa.Table:
     rows = []
     for topic, tally in tallies.items():
-        order, shard = _by_shard(tally, shards)
+        order, shard, keys = _by_shard(tally, level)
         starts = np.flatnonzero(np.diff(shard.astype(np.int64), prepend=-1))
         for start, part in zip(starts, np.split(order, starts[1:])):
-            steps = np.diff(tally.keys[part], prepend=np.uint64(0))
+            steps = np.diff(keys[part], prepend=np.uint64(0))
             numbers = _pack([steps, *(counts[part] for counts in tally.counts)])
-            rows.append({"chunk": chunk, "topic": topic, "shard": int(shard[start]), "numbers": numbers})
+            rows.append({"chunk": chunk, "topic": topic, "shard": first_shard + int(shard[start]), "numbers": numbers})
     return _message_table(rows)
 
 
-def _answer(messages: pa.Table) -> pa.Table:
-    rows = messages.to_pylist()
-    parts = [_unpack(row["numbers"]) for row in rows]
-    bounds = offsets_of([len(part[0]) for part in parts])
-    distinct, entry, _ = grouped(np.concatenate([np.cumsum(part.pop(0)) for part in parts]))
-    totals = np.zeros((len(parts[0]), len(distinct)), np.uint64)
-    for total, counts in zip(totals, zip(*parts)):
-        np.add.at(total, entry, np.concatenate(counts, dtype=np.uint64))
-    asking = ((row, entry[start:end]) for row, start, end in zip(rows, bounds, bounds[1:]) if row["chunk"] != _NO_CHUNK)
-    return _message_table([row | {"numbers": _pack(totals[:, asked])} for row, asked in asking])
-
-
-def _in_key_order(answers: list[dict], tally: Tally, shards: int) -> np.ndarray:
+def _in_key_order(answers: list[dict], tally: Tally, level: _Level) -> np.ndarray:
     totals = np.zeros((len(tally.counts), len(tally.keys)), np.int64)
-    order, _ = _by_shard(tally, shards)
+    order, *_ = _by_shard(tally, level)
     for total, parts in zip(totals, zip(*(_unpack(answer["numbers"]) for answer in answers))):
         total[order] = np.concatenate(parts)
     return totals

@@ -9,7 +9,7 @@
 
 Hits are never extended pair by pair, which would be quadratic for a passage that thousands of documents share.
 Equal extensions meet by their fingerprint instead: 64 bits, within a shard that a second fingerprint picks. The
-chance that a given window is mistaken for a repeat is about 1e-13, whatever the size of the corpus.
+chance that a given window is mistaken for a repeat is at most 1e-13 in a billion words, and 1e-8 in 100 TB.
 """
 
 import numpy as np
@@ -66,7 +66,7 @@ class _Words:
         blocks, self._block_of, _ = grouped(rolling)
         probes, is_anchor = np.bincount(self._block_of), np.zeros(len(blocks), bool)
         is_anchor[self._block_of[self.place[self._probed] % self._block == 0]] = True
-        self.probes = Tally(blocks >> (64 - _PROBE_KEY_BITS), blocks, [is_anchor, np.minimum(probes, 2)])
+        self.probes = Tally(blocks, blocks, [is_anchor, np.minimum(probes, 2)], _PROBE_KEY_BITS)
 
     def extensions(self, totals: Totals) -> tuple[Tally, np.ndarray, np.ndarray]:
         """The windows that hold a hit: their tally, where they start, and their entries in the tally."""

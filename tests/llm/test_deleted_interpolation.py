@@ -82,7 +82,8 @@ def test_the_query_matches_brute_force(spark, awkward, awkward_corpus):
 def test_the_model_beats_add_one_unigrams_on_held_out_text_however_it_is_sharded(spark, medium_tables):
     docs, held_out = queries.read(spark, medium_tables), F.expr("doc_id % 7 = 2")
     whole = score_documents(docs, held_out).toArrow().sort_by("doc_id").to_pandas()
-    spread = score_documents(docs, held_out, sizing=Sizing(100_000, 20_000)).toArrow().sort_by("doc_id").to_pandas()
+    relayed = Sizing(chunk_bytes=100_000, shard_keys=20_000, fan_out=5)
+    spread = score_documents(docs, held_out, sizing=relayed).toArrow().sort_by("doc_id").to_pandas()
     assert list(spread.score) == pytest.approx(list(whole.score), rel=1e-12)
     assert whole.score[whole.held_out].sum() > 0.95 * whole.base_score[whole.held_out].sum()
 

@@ -51,7 +51,7 @@ def test_perplexities_match_a_textbook_model_across_chunks_and_shards(spark, awk
     for context in ((START, START), (START, vocabulary.words[b"An"]), (vocabulary.words[b"ta"], END)):
         assert sum(probability(context, token) for token in range(END, vocabulary.base)) == pytest.approx(1)
 
-    scored = sorted(model.perplexities(frame_of_texts(spark, texts), Sizing(3000, 1000)).collect())
+    scored = sorted(model.perplexities(frame_of_texts(spark, texts), Sizing(3000, 1000, fan_out=8)).collect())
     for row, text, tokens in zip(scored, texts, tokenized(texts), strict=True):
         padded, shares = [START, START, *tokens.as_py()], vocabulary.share_of_word(tokens.values.to_numpy())
         logarithms = [math.log(probability((*padded[at : at + 2],), padded[at + 2]) * p) for at, p in enumerate(shares)]

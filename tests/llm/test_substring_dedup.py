@@ -29,11 +29,11 @@ def test_the_query_matches_brute_force(spark, request, rows, folder):
     assert in_order(queries.repeated_passages(spark, request.getfixturevalue(folder)).collect()) == in_order(expected)
 
 
-@pytest.mark.parametrize("window, vocabulary", [(1, 3000), (8, 3), (13, 2)])
-def test_repeats_are_maximal_across_many_chunks_and_shards(spark, window, vocabulary):
+@pytest.mark.parametrize("window, vocabulary, fan_out", [(1, 3000, 512), (8, 3, 3), (13, 2, 2)])
+def test_repeats_are_maximal_across_many_chunks_shards_and_relays(spark, window, vocabulary, fan_out):
     rng = random.Random(window)
     texts = [" ".join(f"w{rng.randrange(vocabulary)}" for _ in range(rng.randrange(80))) for _ in range(100)]
-    cleaned = remove_repeats(frame_of_texts(spark, texts), window, Sizing(chunk_bytes=700, shard_keys=500))
+    cleaned = remove_repeats(frame_of_texts(spark, texts), window, Sizing(700, 500, fan_out))
     rows, expected = sorted(cleaned.collect()), removed_by_brute_force(texts, window)
     assert 0 < sum(row.n_removed for row in rows) < sum(row.n_words for row in rows)
     for row, removed in zip(rows, expected, strict=True):
