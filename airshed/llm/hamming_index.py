@@ -4,17 +4,19 @@ Fingerprints that are neighbours in Gray order agree in many bits. Each node of
 holds, as a mask and a pattern, the bits that they all share and that no node above it holds yet. A search adds up
 its differences on the way down and drops a whole node once they exceed the distance.
 
-To spread the work, the bits are divided into one block more than the distance, so that linked fingerprints agree
-in a whole block. There is one index per block, over the fingerprints rotated to have that block in front, and a
-search allows no difference there. Spark sorts each index and cuts it into *pages* of bounded size. Where a crowded
-block value fills several pages, their top nodes decide which of them have to meet.
+To spread the work, the bits are divided into more blocks than the distance, so that linked fingerprints agree in
+some whole blocks. There is one index per choice of such blocks, over *codes* that have them in front as a *prefix*,
+and a search allows no difference there. More fingerprints get longer prefixes. Spark sorts each index and cuts it
+into *pages* of bounded size. Where a crowded prefix fills several pages, their top nodes decide which have to meet.
 """
 
+import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.batches import gathered, one_by_one
@@ -22,53 +24,94 @@ from airshed.llm.storing import store_numbered
 
 _FANOUT = 4
 _SEARCHES_AT_ONCE = 256
-_PAGES = "rotation bigint, block bigint, mask bigint, pattern bigint, codes binary"
+_MOST_PREFIX_BLOCKS = 3
+_PAGES = "layout bigint, prefix bigint, mask bigint, pattern bigint, codes binary"
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int, page_size: int = 8192) -> DataFrame:
+class Layouts:
+    """The orders of the blocks in the indexes. Block 0 is the highest, and bits that fill no block stay lowest."""
+
+    def __init__(self, max_distance: int, prefix_blocks: int):
+        if not 0 <= max_distance <= 64 - _MOST_PREFIX_BLOCKS:
+            raise ValueError(f"max_distance must be between 0 and {64 - _MOST_PREFIX_BLOCKS}")
+        blocks = range(max_distance + prefix_blocks)
+        fronts = itertools.combinations(blocks, prefix_blocks)
+        self._orders = [(*front, *(block for block in blocks if block not in front)) for front in fronts]
+        self._width = 64 // len(blocks)
+        self.max_distance, self.prefix_bits = max_distance, prefix_blocks * self._width
+
+    @staticmethod
+    def suited_to(fingerprints: int, max_distance: int, page_size: int) -> "Layouts":
+        """The fewest indexes in which an average prefix fills at most a tenth of a page."""
+        for prefix_blocks in range(1, _MOST_PREFIX_BLOCKS + 1):
+            layouts = Layouts(max_distance, prefix_blocks)
+            if 10 * fingerprints >> layouts.prefix_bits <= page_size:
+                break
+        return layouts
+
+    def codes(self, fingerprint: Column) -> Column:
+        """An array of a fingerprint's code in each layout."""
+
+        def block(number: int) -> Column:
+            return F.shiftrightunsigned(F.shiftleft(fingerprint, number * self._width), 64 - self._width)
+
+        def code(order: tuple[int, ...]) -> Column:
+            changes = (F.shiftleft(block(at).bitwiseXOR(block(own)), self._shift(at)) for at, own in enumerate(order))
+            return functools.reduce(lambda so_far, change: so_far.bitwiseXOR(change), changes, fingerprint)
+
+        return F.array(*map(code, self._orders))
+
+    def fingerprints(self, codes: np.ndarray, layout: int) -> np.ndarray:
+        """The signed fingerprints of some unsigned codes."""
+        order = self._orders[layout]
+        restored = codes & (1 << self._shift(len(order) - 1)) - 1
+        for at, own in enumerate(order):
+            restored |= (codes >> self._shift(at) & (1 << self._width) - 1) << self._shift(own)
+        return restored.view(np.int64)
+
+    def _shift(self, block: int) -> int:
+        return 64 - (block + 1) * self._width
+
+
+def spanning_links(fingerprints: DataFrame, layouts: Layouts, page_size: int) -> DataFrame:
     """Edges (`node`, `other`) that connect the distinct values of `fingerprint` just as all near pairs would.
 
     Each task reduces the pairs that it finds to one edge per fingerprint, so a dense cluster stays linear.
     """
-    if not 0 <= max_distance < 64:
-        raise ValueError("max_distance must be between 0 and 63")
-    block_bits = 64 // (max_distance + 1)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in gathered(batches, page_size):
-            rotations, codes = run["rotation"].to_numpy(), run["code"].to_numpy()
-            for rotation in np.unique(rotations):
-                yield from _pages(int(rotation), codes[rotations == rotation], block_bits)
+            numbers, codes = run["layout"].to_numpy(), run["code"].to_numpy()
+            for layout in np.unique(numbers):
+                yield from _pages(int(layout), codes[numbers == layout], layouts.prefix_bits)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for meeting in one_by_one(batches):
-            yield _link(**meeting, block_bits=block_bits, max_distance=max_distance)
+            yield _link(layouts, **meeting)
 
-    ordered = _in_gray_order(fingerprints, [block * block_bits for block in range(max_distance + 1)])
-    pages = store_numbered(ordered.mapInArrow(cut, _PAGES), "page")
-    alone = pages.select("rotation", "codes", F.lit(None).cast("binary").alias("visitors"))
-    return alone.unionByName(_meetings(pages, max_distance)).mapInArrow(link, "node bigint, other bigint")
+    pages = store_numbered(_in_gray_order(fingerprints, layouts).mapInArrow(cut, _PAGES), "page")
+    alone = pages.select("layout", "codes", F.lit(None).cast("binary").alias("visitors"))
+    return alone.unionByName(_meetings(pages, layouts.max_distance)).mapInArrow(link, "node bigint, other bigint")
 
 
-def _in_gray_order(fingerprints: DataFrame, rotations: list[int]) -> DataFrame:
-    rotated = "shiftleft(fingerprint, rotation) | shiftrightunsigned(fingerprint, 64 - rotation)"
-    entries = fingerprints.select("fingerprint", F.explode(F.lit(rotations)).alias("rotation"))
-    entries = entries.selectExpr("rotation", f"{rotated} AS code", f"{rotated} AS rank")
+def _in_gray_order(fingerprints: DataFrame, layouts: Layouts) -> DataFrame:
+    entries = fingerprints.select(F.posexplode(layouts.codes(F.col("fingerprint"))).alias("layout", "code"))
+    entries = entries.withColumn("rank", F.col("code"))
     for shift in (1, 2, 4, 8, 16, 32):
         entries = entries.withColumn("rank", F.expr(f"rank ^ shiftrightunsigned(rank, {shift})"))
-    return entries.repartitionByRange("rotation", "rank").sortWithinPartitions("rotation", "rank").drop("rank")
+    return entries.repartitionByRange("layout", "rank").sortWithinPartitions("layout", "rank").drop("rank")
 
 
-def _pages(rotation: int, codes: np.ndarray, block_bits: int) -> Iterator[pa.RecordBatch]:
-    """Pages of a sorted run. Its first and last `block` may go on elsewhere, so each gets a page of its own."""
-    blocks = codes >> (64 - block_bits)
-    in_first, in_last = blocks == blocks[0], blocks == blocks[-1]
-    for block, chosen in ((blocks[0], in_first), (None, ~in_first & ~in_last), (blocks[-1], in_last & ~in_first)):
+def _pages(layout: int, codes: np.ndarray, prefix_bits: int) -> Iterator[pa.RecordBatch]:
+    """Pages of a sorted run. Its first and last `prefix` may go on elsewhere, so each gets a page of its own."""
+    prefixes = codes >> (64 - prefix_bits)
+    first, last = prefixes == prefixes[0], prefixes == prefixes[-1]
+    for prefix, chosen in ((prefixes[0], first), (None, ~first & ~last), (prefixes[-1], last & ~first)):
         if chosen.any():
             ones, any_ones = np.bitwise_and.reduce(codes[chosen]), np.bitwise_or.reduce(codes[chosen])
             page = {
-                "rotation": [rotation],
-                "block": pa.array([block], pa.int64()),
+                "layout": [layout],
+                "prefix": pa.array([prefix], pa.int64()),
                 "mask": [ones | ~any_ones],
                 "pattern": [ones],
                 "codes": [codes[chosen].tobytes()],
@@ -77,30 +120,30 @@ def _pages(rotation: int, codes: np.ndarray, block_bits: int) -> Iterator[pa.Rec
 
 
 def _meetings(pages: DataFrame, max_distance: int) -> DataFrame:
-    """The `codes` and `visitors` of two pages of one block whose shared bits do not rule out a link."""
-    tops = pages.where("block IS NOT NULL").drop("codes")
+    """The `codes` and `visitors` of two pages of one prefix whose shared bits do not rule out a link."""
+    tops = pages.where("prefix IS NOT NULL").drop("codes")
     near = f"a.page < b.page AND bit_count((a.pattern ^ b.pattern) & a.mask & b.mask) <= {max_distance}"
     return (
         tops.alias("a")
-        .join(tops.alias("b").hint("merge"), ["rotation", "block"])
+        .join(tops.alias("b").hint("merge"), ["layout", "prefix"])
         .where(near)
         .selectExpr("a.page", "b.page AS visiting")
         .join(pages.selectExpr("page AS visiting", "codes AS visitors").hint("merge"), "visiting")
         .join(pages.hint("merge"), "page")
-        .select("rotation", "codes", "visitors")
+        .select("layout", "codes", "visitors")
     )
 
 
-def _link(rotation: int, codes: bytes, visitors: bytes | None, block_bits: int, max_distance: int) -> pa.RecordBatch:
+def _link(layouts: Layouts, layout: int, codes: bytes, visitors: bytes | None) -> pa.RecordBatch:
     """Search a page for each of its visitors, or for its own members if it has none."""
     members = np.frombuffer(codes + (visitors or b""), np.uint64)
     indexed = len(codes) // members.itemsize
     levels, leaders = build_levels(members[:indexed]), np.arange(len(members))
     for start in range(indexed if visitors else 0, len(members), _SEARCHES_AT_ONCE):
-        seekers, found = search(levels, members[start : start + _SEARCHES_AT_ONCE], max_distance, block_bits)
+        queries = members[start : start + _SEARCHES_AT_ONCE]
+        seekers, found = search(levels, queries, layouts.max_distance, layouts.prefix_bits)
         leaders = _unite(leaders, seekers + start, found)
-    fingerprints = (members >> rotation | members << (64 - rotation) % 64).view(np.int64)
-    linked = leaders != np.arange(len(members))
+    fingerprints, linked = layouts.fingerprints(members, layout), leaders != np.arange(len(members))
     return pa.record_batch({"node": fingerprints[linked], "other": fingerprints[leaders[linked]]})
 
 
@@ -117,9 +160,9 @@ def build_levels(codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def search(
-    levels: list[tuple[np.ndarray, np.ndarray]], queries: np.ndarray, max_distance: int, block_bits: int
+    levels: list[tuple[np.ndarray, np.ndarray]], queries: np.ndarray, max_distance: int, prefix_bits: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of all queries and leaves within `max_distance` that agree in their first `block_bits`."""
+    """The positions of all queries and leaves within `max_distance` that agree in their first `prefix_bits`."""
     query = np.arange(len(queries))
     node, distance = np.zeros_like(query), np.zeros(len(queries), np.uint8)
     for masks, patterns in levels:
@@ -128,7 +171,7 @@ def search(
         node, query, distance = node[exists], np.repeat(query, _FANOUT)[exists], np.repeat(distance, _FANOUT)[exists]
         differences = (queries[query] ^ patterns[node]) & masks[node]
         distance += np.bitwise_count(differences)
-        near = (distance <= max_distance) & (differences >> (64 - block_bits) == 0)
+        near = (distance <= max_distance) & (differences >> (64 - prefix_bits) == 0)
         node, query, distance = node[near], query[near], distance[near]
     return query, node
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.batches import map_texts
-from airshed.llm.hamming_index import spanning_links
+from airshed.llm.hamming_index import Layouts, spanning_links
 from airshed.llm.storing import content_key, store, store_numbered
 from airshed.operators.components import connected_components
 from airshed.operators.slices import Slices
@@ -79,6 +79,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 def _with_components(prints: DataFrame, least: str, max_distance: int, page_size: int) -> DataFrame:
     """One row per fingerprint, however many copies have it, with its `component` and the `least` of a column."""
     distinct = store(prints.groupBy("fingerprint").agg(F.min(least).alias(least)))
-    components = connected_components(spanning_links(distinct, max_distance, page_size), scope=[])
+    layouts = Layouts.suited_to(distinct.count(), max_distance, page_size)
+    components = connected_components(spanning_links(distinct, layouts, page_size), scope=[])
     labelled = distinct.join(components.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
     return store(labelled.withColumn("component", F.coalesce("component", "fingerprint")))

@@ -53,14 +53,19 @@ def test_the_query_matches_brute_force(spark, request, rows, folder):
     assert in_order(queries.simhash_groups(spark, request.getfixturevalue(folder)).collect()) == in_order(expected)
 
 
-@pytest.mark.parametrize("distance, page_size", [(0, 50), (2, 7), (3, 16), (3, 8192), (4, 40)])
-def test_links_connect_what_all_near_pairs_would_whatever_the_page_size(spark, distance, page_size):
+@pytest.mark.parametrize("distance, blocks, page_size", [(0, 1, 50), (2, 1, 7), (3, 1, 16), (3, 2, 8192), (3, 3, 40)])
+def test_links_connect_what_all_near_pairs_would_whatever_the_pages_and_prefixes(spark, distance, blocks, page_size):
     codes = clustered_codes(random.Random(distance), 600)
     fingerprints = spark.createDataFrame(pa.table({"fingerprint": codes}))
-    links = hamming_index.spanning_links(fingerprints, distance, page_size).collect()
+    links = hamming_index.spanning_links(fingerprints, hamming_index.Layouts(distance, blocks), page_size).collect()
     assert groups_of(codes, links) == groups_of(codes, near_pairs(codes, distance))
 
 
+def test_prefixes_grow_with_the_corpus():
+    lengths = [hamming_index.Layouts.suited_to(count, 3, 8192).prefix_bits for count in (0, 10**9, 10**11)]
+    assert lengths == [16, 24, 30]
+
+
 def test_each_bit_is_held_once_on_the_way_to_a_leaf_and_the_search_is_exact():
     codes = np.array(clustered_codes(random.Random(1), 300)).view(np.uint64)
     levels = hamming_index.build_levels(codes)
