@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.batches import deserialize, gathered, one_by_one, serialize
@@ -34,8 +34,7 @@ _FOCUS_COORDINATES = 4
 
 # Bounds are computed in floating point, so they are loosened by far more than any rounding error.
 _SLACK = 1e-6
-_MAX_LENGTH = 2.0**31
-_NO_SCORE = np.iinfo(np.int64).min
+_NO_SCORE, _MAX_SCORE = -(2**63), 2**63 - 1
 
 
 def top_inner_products(
@@ -45,8 +44,8 @@ def top_inner_products(
 
     Both inputs have `vec_id` and `embedding`, whose components x count as floor(`scale` * x). Ties go to the smaller
     id, and a query is never matched with its own id. A shorter vector is padded with zeros. A row takes no part if
-    its id or vector is null, if a component is null or not finite, or if it is so long (2^31) that a score could
-    overflow. Repeated rows are separate queries and separate candidates, and other columns are ignored.
+    its id or vector is null, or if a component is null, not finite or beyond 64 bits. A score beyond 64 bits counts
+    as the nearest that fits. Repeated rows are separate queries and candidates, and other columns are ignored.
     """
     if k < 1 or bucket_size <= k:
         raise ValueError("k must be at least 1 and less than bucket_size")
@@ -99,14 +98,14 @@ def top_inner_products(
 def _quantized(rows: DataFrame, scale: float) -> DataFrame:
     """A component that is null, not finite or too large makes the length null."""
 
-    def whole(component):
+    def whole(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < _MAX_LENGTH, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
 
     return (
         rows.select(F.col("vec_id").cast("bigint"), F.transform("embedding", whole).alias("vector"))
-        .withColumn("length", F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))"))
-        .where(F.col("vec_id").isNotNull() & (F.col("length") < _MAX_LENGTH))
+        .withColumn("length", F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"))
+        .dropna(subset=["vec_id", "length"])
     )
 
 
@@ -179,11 +178,10 @@ def _by_coordinates(queries: Vectors, bucket: Vectors, cosine: np.ndarray) -> np
 def _verify(
     queries: Vectors, bucket: Vectors, survives: np.ndarray, to_beat: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query, score and id of the survivors that may be among the best. Doubles are exact below 2^53."""
+    """The query, score and id of the survivors that may be among the best."""
     wanted = survives.any(axis=0)
-    kind = np.float64 if queries.lengths.max() * bucket.lengths[0] < 2.0**52 else np.int64
     bucket = bucket.take(wanted)
-    products = (queries.matrix.astype(kind) @ bucket.matrix.T.astype(kind)).astype(np.int64)
+    products = _products(queries, bucket)
     passes = survives[:, wanted] & (products >= to_beat[:, None]) & (queries.ids[:, None] != bucket.ids)
     crowded = np.flatnonzero(passes.sum(axis=1) > k)
     if len(crowded):
@@ -193,6 +191,14 @@ def _verify(
     return query, products[query, candidate], bucket.ids[candidate]
 
 
+def _products(queries: Vectors, candidates: Vectors) -> np.ndarray:
+    """Doubles are exact below 2^53. Longer vectors take Python's integers."""
+    if queries.lengths.max() * candidates.lengths.max(initial=0) < 2.0**52:
+        return (queries.matrix @ candidates.matrix.T).astype(np.int64)
+    left, right = (each.matrix.astype(np.int64).astype(object) for each in (queries, candidates))
+    return (left @ right.T).clip(-_MAX_SCORE, _MAX_SCORE).astype(np.int64)
+
+
 def _best(
     scores: np.ndarray, ids: np.ndarray, query: np.ndarray, new_scores: np.ndarray, new_ids: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -13,11 +13,12 @@ def top_by_brute_force(rows, is_query, k=5):
     usable = []
     for row in rows:
         values = row["embedding"]
-        if row["vec_id"] is not None and values is not None and all(x is not None and abs(x) < 1e9 for x in values):
+        if row["vec_id"] is not None and values is not None and all(x is not None and abs(x) < 2**55 for x in values):
             usable.append((row["vec_id"], [math.floor(256 * float(np.float32(x))) for x in values]))
     found = []
     for query_id, query in (each for each in usable if is_query(each[0])):
-        scores = ((-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in usable if vec_id != query_id)
+        others = ((vec_id, vector) for vec_id, vector in usable if vec_id != query_id)
+        scores = ((-min(sum(a * b for a, b in zip(query, vector)), 2**63 - 1), vec_id) for vec_id, vector in others)
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return sorted(found)
 
@@ -36,6 +37,7 @@ def test_odd_vectors_ties_and_repeated_rows(spark, tmp_path):
     vectors = {
         **{0: [1, 0], 50: [0, 0], 100: [], -50: [-1, -1, 5], 150: None, 200: [1, None], 250: [math.nan, 1]},
         **{300: [3e6, 3e6 + 0.25], 1: [math.inf, 1], 2: [1e30, 1], 3: [3e6 + 0.25, 3e6], 4: [-0.001], None: [9, 9]},
+        **{5: [1e10, 0.5], 6: [-1e15, 0]},
         **dict.fromkeys(range(10, 20), [0.5, 0.5]),
     }
     rows = [{"vec_id": vec_id, "embedding": vector} for vec_id, vector in vectors.items()]
