@@ -41,7 +41,7 @@ _AFTER_VALUE = (" ", " ", " ", ". ", ", ", "\n", ".\n", "; ", "! ", "* ")
 _SPARE_WORDS = ("the", "river", "und", "maison", "Plaza", "north", "été", "stone")
 
 _WORD = re.compile(r"[^\W\d_]{1,20}")
-_CHARS_PER_DOCUMENT = 400
+_LONGEST_SAMPLE_BYTES = 2000
 
 
 class Example(NamedTuple):
@@ -51,11 +51,11 @@ class Example(NamedTuple):
     spans: list[Span]
 
 
-def planted_examples(docs: DataFrame, count: int = 6000, sample_documents: int = 500, seed: int = 0) -> list[Example]:
-    """`count` examples. Their words come from a short excerpt of at most `sample_documents`, chosen by a hash."""
-    excerpts = docs.select(F.substring("text", 1, _CHARS_PER_DOCUMENT).alias("excerpt")).where("excerpt != ''")
-    sample = excerpts.orderBy(F.xxhash64("excerpt"), "excerpt").limit(sample_documents).collect()
-    words = [*_SPARE_WORDS, *(word for (excerpt,) in sample for word in _WORD.findall(excerpt))]
+def planted_examples(docs: DataFrame, count: int = 6000, sample_documents: int = 200, seed: int = 0) -> list[Example]:
+    """`count` examples. Their words come from at most `sample_documents` short documents, chosen by a hash."""
+    short = docs.select("text").where(F.octet_length("text") <= _LONGEST_SAMPLE_BYTES)
+    sample = short.orderBy(F.xxhash64("text"), "text").limit(sample_documents).collect()
+    words = [*_SPARE_WORDS, *(word for (text,) in sample for word in _WORD.findall(text))]
     chance = random.Random(seed)
     return [_example(chance, words) for _ in range(count)]
 
@@ -71,7 +71,8 @@ def _example(chance: random.Random, words: list[str]) -> Example:
 
 def _parts(chance: random.Random, words: list[str]) -> Iterator[tuple[str, str]]:
     """A few words, one or two values that may be announced or may touch each other, and a few words more."""
-    yield "harmless", "".join(word + chance.choice(_AFTER_VALUE) for word in chance.choices(words, k=chance.randrange(5)))
+    for word in chance.choices(words, k=chance.randrange(5)):
+        yield "harmless", word + chance.choice(_AFTER_VALUE)
     for kind in chance.choices(list(_SHARES), list(_SHARES.values()), k=chance.choice((1, 1, 1, 2))):
         if chance.random() < 0.3:
             yield "harmless", chance.choice(CUES[kind]) + chance.choice(_AFTER_CUE)
