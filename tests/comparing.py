@@ -2,6 +2,7 @@
 
 import importlib
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -16,10 +17,10 @@ def sql_of(query: Query) -> str | None:
     return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = tuple(TABLE_SCHEMAS)) -> pa.Table:
     """The result of `sql`, with the tables of `data_dir` as views."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(sql).to_arrow_table()
