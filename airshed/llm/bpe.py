@@ -28,7 +28,8 @@ MAX_VOCABULARY = 1_000_000
 
 _LEAF_BYTES = 8
 _LEAF_TOKENS = 1024
-_REMEMBERED_LEAVES = 1 << 17
+_LONGEST_STRIDE = 8
+_REMEMBERED_MERGES = 1 << 17
 _NO_TOKEN = 1 << 32
 
 Tokens = tuple[int, ...]
@@ -91,7 +92,7 @@ def _split_pattern() -> str:
     newer = set(map(ord, known)) - set(map(ord, sieve.decode(sieve.encode_ordinary("".join(known)))))
     firsts, lasts = (sorted(code for code in newer if code + step not in newer) for step in (-1, 1))
     ranges = "".join(f"{chr(first)}-{chr(last)}" for first, last in zip(firsts, lasts))
-    return regex.sub(r"\\p\{[LN]\}", lambda found: f"[{found[0]}--[{ranges}]]", SPLIT_PATTERN) if newer else SPLIT_PATTERN
+    return regex.sub(r"\\p\{[LN]\}", rf"[\g<0>--[{ranges}]]", SPLIT_PATTERN) if newer else SPLIT_PATTERN
 
 
 def _decode_all(codec: "TreeCodec", lists: pa.ListArray) -> pa.Array:
@@ -111,7 +112,7 @@ class TreeCodec:
         self._ranks, self._leaf_bytes = ranks, leaf_bytes
         self._bytes_of = {rank: token for token, rank in ranks.items()}.__getitem__
         self._pieces = regex.compile(pattern, regex.VERSION1).findall
-        self._leaf = functools.lru_cache(_REMEMBERED_LEAVES)(self.merge)
+        self._merged = functools.lru_cache(_REMEMBERED_MERGES)(functools.partial(merge, ranks))
 
     def encode(self, text: bytes) -> list[int]:
         """The tokens of a text. A piece that is in the vocabulary is one token, whatever merging would give."""
@@ -130,35 +131,41 @@ class TreeCodec:
     def reduce(self, piece: bytes) -> Tokens:
         """The tokens of a piece, from those of its halves."""
         if len(piece) <= self._leaf_bytes:
-            return self._leaf(piece)
+            return self._merged(piece)
         middle = len(piece) // 2
         return self.join(self.reduce(piece[:middle]), self.reduce(piece[middle:]))
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of two neighbouring encodings. The window doubles on each side whose outer token changed."""
-        back = ahead = 1
-        while left and right:
-            window = left[-back:] + right[:ahead]
-            content = self.decode(window)
-            merged = self._leaf(content) if len(content) <= self._leaf_bytes else self.merge(content)
-            left_stable = back >= len(left) or merged[0] == window[0]
-            right_stable = ahead >= len(right) or merged[-1] == window[-1]
-            if left_stable and right_stable:
-                return left[:-back] + merged + right[ahead:]
-            back, ahead = back if left_stable else 2 * back, ahead if right_stable else 2 * ahead
-        return left + right
-
-    def merge(self, content: bytes) -> Tokens:
-        """Plain BPE, which is quadratic: merge the lowest-ranked two neighbours, the leftmost of equals, until none."""
-        rank = self._ranks.get
-        parts = [content[index : index + 1] for index in range(len(content))]
-        pairs = [rank(content[index : index + 2], _NO_TOKEN) for index in range(len(content) - 1)]
-        while pairs and (lowest := min(pairs)) != _NO_TOKEN:
-            index = pairs.index(lowest)
-            merged = parts[index] = parts[index] + parts.pop(index + 1)
-            del pairs[index]
-            if index:
-                pairs[index - 1] = rank(parts[index - 1] + merged, _NO_TOKEN)
-            if index < len(pairs):
-                pairs[index] = rank(merged + parts[index + 1], _NO_TOKEN)
-        return tuple(map(rank, parts))
+        """The encoding of two neighbouring encodings. The window grows on each side whose outer token changed.
+
+        In a run of one character a change travels through all of `right`. Once the window's first token is stable,
+        everything up to its end is a valid encoding, so the window moves on and need not be encoded again as a whole.
+        """
+        tokens, taken, back, ahead = list(left), 0, 1, 1
+        while taken < len(right):
+            window = (*tokens[-back:], *right[taken : taken + ahead])
+            merged = self._merged(self.decode(window))
+            if back < len(tokens) and merged[0] != window[0]:
+                back *= 2
+                continue
+            tokens[-back:], taken = merged, taken + ahead
+            if merged[-1] == window[-1]:
+                break
+            back, ahead = 1, min(2 * ahead, _LONGEST_STRIDE)
+        return (*tokens, *right[taken:])
+
+
+def merge(ranks: dict[bytes, int], content: bytes) -> Tokens:
+    """Plain BPE, which is quadratic: merge the lowest-ranked two neighbours, the leftmost of equals, until none."""
+    rank = ranks.get
+    parts = [content[index : index + 1] for index in range(len(content))]
+    pairs = [rank(content[index : index + 2], _NO_TOKEN) for index in range(len(content) - 1)]
+    while pairs and (lowest := min(pairs)) != _NO_TOKEN:
+        index = pairs.index(lowest)
+        merged = parts[index] = parts[index] + parts.pop(index + 1)
+        del pairs[index]
+        if index:
+            pairs[index - 1] = rank(parts[index - 1] + merged, _NO_TOKEN)
+        if index < len(pairs):
+            pairs[index] = rank(merged + parts[index + 1], _NO_TOKEN)
+    return tuple(map(rank, parts))

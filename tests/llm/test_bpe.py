@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 import tiktoken
@@ -49,15 +50,23 @@ def test_any_mix_of_characters_and_long_pieces_makes_the_round_trip(spark, ranks
 def test_the_tree_equals_plain_merging_for_any_vocabulary(tokens, text, leaf_bytes):
     ranks = SINGLE_BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
     codec = bpe.TreeCodec(ranks, leaf_bytes=leaf_bytes)
-    assert codec.reduce(text.encode()) == codec.merge(text.encode())
+    assert codec.reduce(text.encode()) == bpe.merge(ranks, text.encode())
 
 
-def test_a_change_at_the_seam_can_travel_through_a_whole_half():
+@pytest.mark.parametrize("direction", [1, -1])
+def test_a_change_at_the_seam_can_travel_through_a_whole_half(direction):
     text = bytes(range(40))
-    codec = bpe.TreeCodec(SINGLE_BYTES | {text[at : at + 2]: 256 + at for at in range(39)})
-    left, right = codec.merge(text[:1]), codec.merge(text[1:])
-    assert codec.join(left, right) == codec.merge(text)
-    assert set(codec.merge(text)).isdisjoint(right)
+    ranks = SINGLE_BYTES | {text[at : at + 2]: 300 + direction * at for at in range(39)}
+    left, right, whole = (bpe.merge(ranks, part) for part in (text[:direction], text[direction:], text))
+    assert bpe.TreeCodec(ranks).join(left, right) == whole
+    assert set(whole).isdisjoint(left + right)
+
+
+@pytest.mark.parametrize("character", "a- ")
+def test_a_very_long_run_does_not_take_quadratic_time(ranks, character):
+    codec, piece, started = bpe.TreeCodec(ranks), character.encode() * 200_003, time.process_time()
+    assert codec.decode(codec.reduce(piece)) == piece
+    assert time.process_time() - started < 15
 
 
 def test_ids_that_cannot_be_decoded_give_null(spark):
