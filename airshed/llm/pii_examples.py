@@ -30,8 +30,9 @@ _FORMATS = {
     "harmless": (
         *("Y-M-M", "M.M.Y", "M/M/Y", "Y-M-M M:M:M", "M:M:M", "Y-Y", "(Y-Y)", "Y Y Y", "(Y) ###-###", "N.#.#.####"),
         *("N ### ###", "N#.###.###", "N ### ### ###", "N####.##", "N#.######", "0.########", "O O O O", "M M M M M"),
-        *("978-#-###-#####-#", "N######", "N#########", "1############", "N####-####", "N##.9##.O.O", "W::W", "##:##:#"),
-        *("N###############", "N###############", "N### #### #### ####", "N###-####-####-####", "W at W.T", "W at W.W"),
+        *("978-#-###-#####-#", "N######", "N#########", "1############", "N####-####", "N##.9##.O.O"),
+        *("N###############", "N###############", "N### #### #### ####", "N###-####-####-####"),
+        *("W at W.T", "W at W.W", "W::W", "##:##:#"),
     ),
 }
 _SHARES = {"email": 2, "ip": 1, "card": 2, "phone": 3, "harmless": 6}

@@ -50,7 +50,9 @@ RULE_VERDICTS = f"""
 WITH {_TEXTS}, {_covered(5, "doc_id, passage")},
 repeats AS (SELECT doc_id, count(*) AS repeated FROM covered GROUP BY doc_id),
 hosted AS (SELECT *, count(DISTINCT md5(body)) OVER (PARTITION BY source) AS host_texts FROM texts),
-split AS (SELECT doc_id, source, host_texts, md5(body) AS digest, unnest(string_split(body, chr(10))) AS line FROM hosted),
+split AS (
+    SELECT doc_id, source, host_texts, md5(body) AS digest, unnest(string_split(body, chr(10))) AS line FROM hosted
+),
 lines AS (
     SELECT *, regexp_extract_all(regexp_replace(lower(line), '[0-9]+', '0', 'g'), '{WORD_PATTERN}') AS plain
     FROM split WHERE len(plain) > 0

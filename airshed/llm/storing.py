@@ -11,12 +11,13 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def store(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, and let Spark free the shuffles behind them, which nothing reads again."""
     conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
+    if conf.get(_FREE_SHUFFLES) == "true":
+        return materialize(rows)
     conf.set(_FREE_SHUFFLES, "true")
     try:
         return materialize(rows)
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        conf.set(_FREE_SHUFFLES, "false")
 
 
 def store_numbered(rows: DataFrame, name: str) -> DataFrame:

@@ -68,7 +68,7 @@ def test_sequences_hold_the_real_tokens(spark, tokenizer_path, ids_of):
 
 def test_a_length_that_most_pieces_share_is_placed_whole_with_extra_columns(spark):
     pieces = spark.range(30_000).selectExpr(
-        "if(id % 2 = 0, NULL, id) AS doc_id", "if(id % 3 > 0, 30, 40) AS length", "id AS rank", "0 AS row", "0 AS offset"
+        "if(id % 2 = 0, NULL, id) AS doc_id", "if(id % 3 > 0, 30, 40) AS length", "id rank", "0 row", "0 AS offset"
     )
     placed = packing.place_pieces(pieces, capacity=100).collect()
     assert sorted(row.rank for row in placed) == list(range(30_000))

@@ -19,14 +19,15 @@ def digits_of(value):
     return [int(character) for character in value if character in "0123456789"]
 
 
-def passes_luhn(digits):
-    return (sum(digits[-1::-2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[-2::-2])) % 10 == 0
+def is_card(digits):
+    checksum = sum(digits[-1::-2]) + sum(2 * digit - 9 * (digit > 4) for digit in digits[-2::-2])
+    return 13 <= len(digits) <= 19 and checksum % 10 == 0
 
 
 STRICT_FORMATS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: all(int(part) <= 255 for part in value.split("."))),
-    "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 13 <= len(digits_of(value)) <= 19 and passes_luhn(digits_of(value))),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: is_card(digits_of(value))),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits_of(value)) <= 15),
 }
 

@@ -23,7 +23,8 @@ def textbook_model(documents, n_tokens):
     followers, discounts = defaultdict(dict), {}
     for size, table in counts.items():
         n = Counter(table.values())
-        estimated = [c - (c + 1) * n[1] / (n[1] + 2 * n[2]) * n[c + 1] / n[c] if n[c] and n[4] else 0 for c in (1, 2, 3)]
+        ratio = n[1] / (n[1] + 2 * n[2] or 1)
+        estimated = [c - (c + 1) * ratio * n[c + 1] / n[c] if n[c] and n[4] else 0 for c in (1, 2, 3)]
         discounts[size] = [0, *(estimated if min(estimated) > 0 else (0.5, 1, 1.5))]
         for ngram, count in table.items():
             followers[ngram[:-1]][ngram[-1]] = count
@@ -87,8 +88,8 @@ def test_every_awkward_row_gets_a_verdict(spark, awkward, awkward_corpus):
 
 
 def test_only_documents_without_a_bad_label_are_trusted(spark):
-    labels = [(0, 1, 0), (0, 1, 0), (1, 1, 1), (2, 0, 0), (3, 1, 0), (3, 0, 0), (4, None, 0), (5, 1, None), (None, 1, 0)]
-    labels = spark.createDataFrame(labels, "doc_id bigint, quality int, toxic int")
+    labels = [(0, 1, 0), (0, 1, 0), (1, 1, 1), (2, 0, 0), (3, 1, 0), (3, 0, 0), (4, None, 0), (5, 1, None)]
+    labels = spark.createDataFrame([*labels, (None, 1, 0)], "doc_id bigint, quality int, toxic int")
     assert sorted(row.doc_id for row in trusted_documents(frame_of_texts(spark, "abcdefg"), labels).collect()) == [0, 5]
 
 

@@ -36,7 +36,8 @@ def test_the_signals_match_brute_force_without_python_in_the_plan(spark, request
 
 def test_the_signals_match_brute_force_on_repetitive_texts(spark):
     rng = random.Random(9)
-    texts = ["".join(rng.choices(["a ", "b ", "a\n", "\n", "\r\n", "<# ", "😀\t"], k=rng.randrange(60))) for _ in range(500)]
+    marks = ["a ", "b ", "a\n", "\n", "\r\n", "<# ", "😀\t"]
+    texts = ["".join(rng.choices(marks, k=rng.randrange(60))) for _ in range(500)]
     texts += ["\n".join(f"line {number % 40_000}" for number in range(60_000))]
     rows = sorted(apply_rules(frame_of_texts(spark, texts)).drop("lang", "source", "n_chars", "text").collect())
     assert [row[1:7] for row in rows] == [signals_by_brute_force(text) for text in texts]
@@ -58,8 +59,8 @@ def test_lines_are_counted_by_host_and_distinct_document_and_depleted_documents_
 
 
 def test_a_line_must_also_exceed_its_share_of_a_large_host(spark):
-    banner, notice = own_words(5000, 30), own_words(5001, 30)
-    texts = [f"{own_words(n, 20 + n % 2 * 10)}\n{banner if n < 400 else notice if n < 500 else ''}" for n in range(1000)]
+    footers = [own_words(5000, 30)] * 400 + [own_words(5001, 30)] * 100 + [""] * 500
+    texts = [f"{own_words(n, 20 + n % 2 * 10)}\n{footer}" for n, footer in enumerate(footers)]
     judged = apply_rules(frame_of_texts(spark, texts), max_share=0.1).orderBy("doc_id").collect()
     assert [row.n_removed_lines for row in judged] == [1] * 400 + [0] * 600
     assert [row.kept for row in judged] == [False, True] * 200 + [True] * 600

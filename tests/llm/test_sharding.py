@@ -34,7 +34,8 @@ def test_every_document_gets_a_place_in_balanced_shards(spark, request, rows, fo
 def test_the_widest_dimension_is_split_so_shards_are_boxes(spark):
     grid = spark.range(1600).selectExpr("id % 40 AS x", "id DIV 40 * 1000 AS y", "'same' AS z", "10 AS size")
     placed = assign_shards(grid, F.col("size"), [F.col("z"), F.col("x"), F.col("y")], target_bytes=4000).collect()
-    quarters = [{(row.x // 20, row.y // 20_000) for row in rows} for _, rows in sorted(checked_shards(placed, 4).items())]
+    shards = checked_shards(placed, 4)
+    quarters = [{(row.x // 20, row.y // 20_000) for row in shards[shard]} for shard in range(4)]
     assert quarters == [{(0, 0)}, {(0, 1)}, {(1, 0)}, {(1, 1)}]
 
 
