@@ -34,7 +34,8 @@ def land(weather: DataFrame, air: DataFrame, folder: str) -> None:
     """
     landed = landed_polls(weather.sparkSession, folder)
     if not landed.isEmpty():
-        landed = landed.where(F.col("timestamp").between(*weather.agg(F.min("poll_epoch"), F.max("poll_epoch")).first()))
+        first, last = weather.agg(F.min("poll_epoch"), F.max("poll_epoch")).first()
+        landed = landed.where(F.col("timestamp").between(first, last))
     write_landing_folder(absent_from(assemble_envelopes(weather, air), landed, ["poll_id"]), folder)
 
 

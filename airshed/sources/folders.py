@@ -91,7 +91,8 @@ class Location:
         limit = 1
         while (self / name_of(limit)).exists():
             limit *= 2
-        return bisect.bisect(range(1, limit), False, limit // 2, key=lambda number: not (self / name_of(number)).exists())
+        numbers = range(1, limit)
+        return bisect.bisect(numbers, False, limit // 2, key=lambda number: not (self / name_of(number)).exists())
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)

@@ -55,7 +55,8 @@ def for_each_batch(
 def repeatedly(spark: SparkSession, drain: bool, run: Callable[[], None]) -> StreamingQuery:
     """Call `run` at every refresh, or with `drain` once, as a stream that is awaited and stopped like the others."""
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return _start(ticks.writeStream.foreachBatch(lambda *_: run()), scratch_path(spark, "ticks"), drain, REFRESH_SECONDS)
+    writer = ticks.writeStream.foreachBatch(lambda *_: run())
+    return _start(writer, scratch_path(spark, "ticks"), drain, REFRESH_SECONDS)
 
 
 @contextmanager

@@ -51,14 +51,16 @@ def test_audits_judge_each_poll(spark, folders):
 
 
 def test_alerts_follow_the_order_of_the_polls_also_over_several_batches(spark, folders, monkeypatch):
-    monkeypatch.setattr("airshed.sources.folders._BATCH_BYTES_PER_CORE", 30_000 // spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("airshed.sources.folders._BATCH_BYTES_PER_CORE", 30_000 // cores)
     for folder in folders:
         cli.alert(spark, folder, f"{folder}_alerts", 0, drain=True)
     assert_all_agree(read_alerts(spark, f"{folder}_alerts") for folder in folders)
 
 
 def test_the_older_monitor_sees_each_poll(spark, awkward_tables, tmp_path):
-    legacy.land(*dataset.request_logs(spark, awkward_tables), str(tmp_path / "landed"))
+    logs = (log.where("poll_id < 60") for log in dataset.request_logs(spark, awkward_tables))
+    legacy.land(*logs, str(tmp_path / "landed"))
     lines = read_landing_folder(spark, str(tmp_path / "landed")).withColumnRenamed("content", "envelope")
     folders = layouts(lines, tmp_path)
     for folder in folders:

@@ -128,7 +128,7 @@ def test_training_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
 
 
 def test_a_pipeline_scores_in_the_jvm_and_gives_null_for_a_missing_feature(spark, fitted):
-    rows = frame(spark, OBSERVATIONS, (observation(number, co=value) for number, value in enumerate([1, None, math.nan])))
+    rows = frame(spark, OBSERVATIONS, (observation(n, co=value) for n, value in enumerate([1, None, math.nan])))
     assert [value is None for value in predictions(rows, fitted)] == [False, True, True]
     scored = with_prediction(rows, fitted)
     assert scored.dtypes == [*rows.dtypes, ("pred_aqi", "double")]

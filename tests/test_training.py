@@ -167,7 +167,7 @@ def test_station_forests_beat_the_station_mean_and_are_the_same_at_any_shard_siz
         SELECT file_id, station_id, aqi, avg(aqi) OVER (PARTITION BY station_id) AS station_mean FROM plausible"""
     history = dataset.history(spark, medium_tables)
     results = (jobs.train_station_forests(history, str(tmp_path), points_per_shard=size) for size in (100_000, 300))
-    rows, sharded = (checked(scored, sql, medium_tables).sort_values("file_id", ignore_index=True) for scored in results)
+    rows, sharded = (checked(each, sql, medium_tables).sort_values("file_id", ignore_index=True) for each in results)
     assert rows.pred_aqi.equals(sharded.pred_aqi)
     assert (rows.pred_aqi.isna() == (rows.groupby("station_id").aqi.transform("size") < 50)).all()
     rows = rows.dropna()
