@@ -4,8 +4,9 @@ Everything here works on counts of equal items and of equal bins. Its size depen
 not on the number of items.
 """
 
-from collections import Counter, deque
-from collections.abc import Iterator
+import bisect
+from collections import Counter
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -31,27 +32,25 @@ def plan_bins(histogram: dict[int, int], capacity: int, large_share: float, grou
     actual items then take the places of the rounded ones, and the rest go in by best fit, longest first.
     """
     large = {length: count for length, count in histogram.items() if large_share * capacity < length < capacity}
-    members = round_up(large, groups)
-    sizes = np.array(list(members))
-    demand = np.array([sum(count for _, count in queue) for queue in members.values()])
-    bins = []
-    for configuration, count in best_configurations(sizes, demand, capacity):
-        bins += _substitute([members[size] for size in np.repeat(sizes, configuration)], count)
-    rest = Counter({length: count for length, count in histogram.items() if length not in large})
-    for queue in members.values():
-        for length, count in queue:
-            rest[length] += count
-    return _best_fit(bins, rest, capacity)
-
-
-def round_up(histogram: dict[int, int], groups: int) -> dict[int, deque[list[int]]]:
-    """For each rounded size the items that it stands for, as pairs of length and count, longest first."""
-    cardinality = -(-sum(histogram.values()) // groups)
-    waiting = deque([length, count] for length, count in sorted(histogram.items(), reverse=True))
-    members = {}
-    while waiting:
-        members.setdefault(waiting[0][0], deque()).extend(_take(waiting, cardinality))
-    return members
+    sizes, demand = np.array(list(round_up(large, groups).items()), np.int64).reshape(-1, 2).T
+    fullest_first = sorted(best_configurations(sizes, demand, capacity), key=lambda each: -each[0] @ sizes)
+    bins, waiting = [], [[length, count] for length, count in sorted(large.items())]
+    for configuration, count in fullest_first:
+        bins += _substitute(np.repeat(sizes, configuration).tolist(), count, waiting, capacity)
+    small = {length: count for length, count in histogram.items() if length not in large}
+    return _best_fit(bins, Counter(small | dict(waiting)), capacity)
+
+
+def round_up(histogram: dict[int, int], groups: int) -> dict[int, int]:
+    """How many items are rounded up to each size, longest first."""
+    total = sum(histogram.values())
+    cardinality, rounded, seen, grouped = -(-total // groups), {}, 0, 0
+    for length, count in sorted(histogram.items(), reverse=True):
+        seen += count
+        if seen > grouped:
+            end_of_group = min(-(-seen // cardinality) * cardinality, total)
+            rounded[length], grouped = end_of_group - grouped, end_of_group
+    return rounded
 
 
 def best_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -94,25 +93,24 @@ def _most_valuable_bin(sizes: np.ndarray, prices: np.ndarray, capacity: int) ->
     return configuration
 
 
-def _take(queue: deque[list[int]], wanted: int) -> Iterator[list[int]]:
-    """Remove up to `wanted` items from the front of a queue of lengths and counts."""
-    while wanted and queue:
-        length, taken = queue[0][0], min(wanted, queue[0][1])
-        wanted -= taken
-        queue[0][1] -= taken
-        if not queue[0][1]:
-            queue.popleft()
-        yield [length, taken]
+def _substitute(places: list[int], count: int, waiting: list[list[int]], capacity: int) -> list[Bins]:
+    """Fill `count` bins that have `places` of rounded sizes from the `waiting` lengths and counts, which ascend.
 
-
-def _substitute(places: list[deque[list[int]]], count: int) -> list[Bins]:
-    """Fill `count` bins, taking the item for each place from that place's group."""
+    A place takes the longest item that fits, and the last place also gets all room that the others left. Taking a
+    longer item than planned never harms, since the planned one fits wherever that would have gone.
+    """
     bins = [Bins(count, ())]
-    for group in places:
+    for number, size in enumerate(places, 1):
         filled = []
-        for each in bins:
-            taken = [Bins(n, (*each.contents, (length, 1))) for length, n in _take(group, each.count)]
-            filled += [*taken, Bins(each.count - sum(part.count for part in taken), each.contents)]
+        for wanted, contents in bins:
+            room = size if number < len(places) else capacity - sum(length for length, _ in contents)
+            while wanted and (fitting := bisect.bisect(waiting, room, key=itemgetter(0))):
+                length, available = waiting[fitting - 1]
+                taken = min(wanted, available)
+                waiting[fitting - 1 : fitting] = [[length, available - taken]] if available > taken else []
+                filled.append(Bins(taken, (*contents, (length, 1))))
+                wanted -= taken
+            filled.append(Bins(wanted, contents))
         bins = [each for each in filled if each.count]
     return [each for each in bins if each.contents]
 

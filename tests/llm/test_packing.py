@@ -88,12 +88,8 @@ def test_a_tokenizer_that_is_not_plainly_byte_level_is_refused(cluttered):
 
 
 def test_groups_have_equal_cardinality_and_round_up():
-    groups = linear_grouping.round_up({90: 1, 80: 3, 70: 1, 60: 4}, groups=3)
-    assert {size: list(members) for size, members in groups.items()} == {
-        90: [[90, 1], [80, 2]],
-        80: [[80, 1], [70, 1], [60, 1]],
-        60: [[60, 3]],
-    }
+    assert linear_grouping.round_up({90: 1, 80: 3, 70: 1, 60: 4, 50: 1}, groups=4) == {90: 3, 80: 3, 60: 3, 50: 1}
+    assert linear_grouping.round_up({90: 7, 80: 1, 70: 1}, groups=3) == {90: 9}
 
 
 def test_configurations_beat_best_fit_where_that_is_at_its_worst():
