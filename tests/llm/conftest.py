@@ -6,13 +6,6 @@ from pyspark.sql import functions as F
 
 from tests.llm import made_up
 
-# Names that the operators use for their results and inside.
-CLASHING = """
-    all block chunk component component_id content_key count document fingerprint first host ids key kept language
-    length line n_removed n_tokens n_words offset original perplexity position rank repeats row score shard size slot
-    spans start total turn weight
-""".split()
-
 
 @pytest.fixture(scope="session")
 def awkward():
@@ -39,5 +32,5 @@ def given(medium_tables):
 @pytest.fixture(scope="session")
 def cluttered(spark, awkward):
     """A few documents with extra columns whose names clash, or need quoting."""
-    extras = (F.lit("extra").alias(name) for name in (*CLASHING, "with.dot", "with space"))
+    extras = (F.lit("extra").alias(name) for name in (*made_up.CLASHING, "with.dot", "with space"))
     return made_up.frame(spark, awkward[:30]).select("*", *extras)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from airshed.llm import queries
 from airshed.llm.storing import store
-from tests.llm.conftest import CLASHING
-from tests.llm.made_up import document, prose, write_corpus
+from tests.llm.made_up import CLASHING, document, prose, write_corpus
 
 
 def test_each_stage_does_its_part_and_leaves_clean_documents_and_extra_columns_alone(spark, tmp_path):
