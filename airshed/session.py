@@ -5,7 +5,11 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session that shows times in UTC. Without `master`, `spark-submit` decides where it runs."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    }
     builder = SparkSession.builder.appName("airshed").config(map=defaults | (settings or {}))
     if master:
         builder = builder.master(master)
