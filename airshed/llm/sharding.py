@@ -40,6 +40,7 @@ def assign_shards(
     replaced = [name for name in rows.columns if name.lower() in ("shard", "slot")]
     stored = rows.select(
         (F.struct("*").dropFields(*replaced) if replaced else F.struct("*")).alias("original"),
+        F.lit(0).alias("shard"),
         F.greatest(size.cast("bigint"), F.lit(1)).alias("weight"),
         *(_coordinate(rows, dimension).alias(axis) for dimension, axis in zip(dimensions, axes)),
     )
@@ -48,14 +49,15 @@ def assign_shards(
     shards = shards or max(1, -(-total // target_bytes))
 
     # A node is named by its first shard. It is worth `leaves` shards. `start` bytes lie to the left of a row.
-    points = stored.select("row", "weight", *(_scaled(axis, *extent) for axis, extent in zip(axes, extents)))
-    points = points.withColumns({"shard": F.lit(0), "leaves": F.lit(shards), "start": F.lit(0).cast("bigint")})
+    points = stored.select("row", "shard", "weight", *(_scaled(axis, *extent) for axis, extent in zip(axes, extents)))
+    points = points.withColumns({"leaves": F.lit(shards), "start": F.lit(0).cast("bigint")})
     for _ in range((shards - 1).bit_length()):
         points = store(_split(points, axes, total / shards))
 
     points = points.select("row", "shard", F.xxhash64(*axes).alias("turn"))
     slots = Slices(points, ["shard"], ["turn", "row"]).running_total(points, F.lit(1), "slot")
-    return stored.join(slots.hint("merge"), "row").select("original.*", "shard", (F.col("slot") - 1).alias("slot"))
+    placed = stored.select("original", "row").join(slots.hint("merge"), "row")
+    return placed.select("original.*", "shard", (F.col("slot") - 1).alias("slot"))
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
