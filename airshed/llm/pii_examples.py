@@ -32,7 +32,7 @@ _FORMATS = {
         *("N ### ###", "N#.###.###", "N ### ### ###", "N####.##", "N#.######", "0.########", "O O O O", "M M M M M"),
         *("978-#-###-#####-#", "N######", "N#########", "1############", "N####-####", "N##.9##.O.O"),
         *("N###############", "N###############", "N### #### #### ####", "N###-####-####-####"),
-        *("W at W.T", "W at W.W", "W::W", "##:##:#"),
+        *("W at W.T", "W at W.W", "W::W", "##:##:#", "HHHHHHHHHH", "W0N##########W", "W0########W"),
     ),
 }
 _SHARES = {"email": 2, "ip": 1, "card": 2, "phone": 3, "harmless": 6}

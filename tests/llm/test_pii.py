@@ -99,6 +99,7 @@ def test_look_alikes_are_left_alone(spark, model):
         "In the years 1998-2004 some 12 500 000 people moved",
         "See ISBN 978-3-161-48410-0 and order 4111111111111112 for more",
         "The ratio is 0.41421356 in version 3.2.1.4567 of std::vector",
+        "The digest beb071129071368dda607a74849 names the file",
         "We met at home.Then we left",
     ]
     assert redacted(spark, model, texts) == texts
