@@ -26,7 +26,7 @@ from airshed.llm.segments import SPLIT_PATTERN, SegmentCache
 # A vocabulary travels to every task, so its size is checked.
 MAX_VOCABULARY = 1_000_000
 
-_LEAF_BYTES = 8
+_LEAF_BYTES = 12
 _LEAF_TOKENS = 1024
 _LONGEST_STRIDE = 8
 _REMEMBERED_MERGES = 1 << 17
