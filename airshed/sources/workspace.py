@@ -26,14 +26,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{Location(spark, shared_folder(spark)).make_temporary_folder('airshed').path}/{purpose}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Compute `rows` once and cut their lineage. `options` go to the Parquet writer.
 
     A Parquet table does this better than `checkpoint()`: later steps read only the columns they need, and
     counting it reads only the footers.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
