@@ -4,8 +4,10 @@ Only the histogram of lengths leaves the cluster. The plan that comes back says
 goes, and the pieces find their places by a join.
 """
 
+import re
 from array import array
 from collections import Counter
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +25,11 @@ from airshed.operators.slices import Slices
 _PIECE = pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()})
 _PIECES = "pieces array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
 _PLACES = ("length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset")
-_SEGMENTS_AT_ONCE = 4096
+
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# A byte-level vocabulary writes the bytes that are not visible characters as U+0100 and onward.
+_INVISIBLE = [byte for byte in range(256) if chr(byte).isspace() or not chr(byte).isprintable()]
+_STAND_INS = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -54,6 +60,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048,
         tokenizer.encode_special_tokens = True
         tokenizer.no_padding()
         tokenizer.no_truncation()
+        # The model's own cache outlives it, so a reused worker would grow with every task.
+        tokenizer.model._resize_cache(0)
         cache = SegmentCache(lambda segments: _encode(tokenizer, segments))
 
         def compute(texts: pa.Array) -> list[pa.Array]:
@@ -113,13 +121,15 @@ def _require_byte_level(tokenizer: Tokenizer) -> None:
         raise ValueError("the tokenizer must be byte-level, without a normalizer or an added space")
 
 
-def _encode(tokenizer: Tokenizer, segments: list[bytes]) -> list[bytes]:
-    encoded = []
-    for start in range(0, len(segments), _SEGMENTS_AT_ONCE):
-        texts = [segment.decode(errors="replace") for segment in segments[start : start + _SEGMENTS_AT_ONCE]]
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        encoded += (array("I", encoding.ids).tobytes() for encoding in encodings)
-    return encoded
+def _encode(tokenizer: Tokenizer, segments: list[bytes]) -> Iterator[bytes]:
+    """A plain word needs no splitting, so it goes straight to the tokenizer's model, which is twice as fast."""
+    merge = tokenizer.model.tokenize
+    for segment in segments:
+        text = segment.decode(errors="replace")
+        if _LATIN_WORD.fullmatch(text):
+            yield array("I", [token.id for token in merge(segment.decode("latin-1").translate(_STAND_INS))]).tobytes()
+        else:
+            yield array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
 
 def _places(plan: list[Bins]) -> pa.Table:

@@ -1,6 +1,6 @@
 """Tokenizing each distinct word once per task instead of at every occurrence."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ class SegmentCache:
     `encode` turns a list of segments into their tokens, each as the bytes of a `TOKEN` array.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]]):
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]]):
         self._encode = encode
         self._known: dict[bytes, bytes] = {}
         self._size = 0
