@@ -9,29 +9,30 @@ whose digits are its tokens.
 from __future__ import annotations
 
 import functools
-import operator
-import re
 import string
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airshed.functions.mixing import scramble
-from airshed.llm.batches import list_array, offsets_of, plainly_named, portions, renamed, texts_of
+from airshed.llm.batches import list_array, plainly_named, portions, renamed, texts_of
 from airshed.llm.count_join import Chunks, Sizing, Tallies, Tally, Totals
-from airshed.llm.hashing import grouped
+from airshed.llm.hashing import grouped, word_hashes
 from airshed.llm.storing import store
 
 START, END, UNKNOWN = 1, 2, 3
 _LONGEST_RUN = 6
 _FIRST_FREE = UNKNOWN + _LONGEST_RUN + 1
 
+# A chunk holds small token numbers instead of text, so it can be larger and ask for fewer n-grams twice.
+SIZING = Sizing(chunk_bytes=12 << 20, shard_keys=2_500_000)
+
 _MAX_SHAPES = 1024
 # Rarer words stay out of the vocabulary even if there is room, so that the model learns what rare words look like.
 _MIN_WORD_COUNT = 3
@@ -42,7 +43,6 @@ _CLASSES = bytes.maketrans(
     (string.ascii_uppercase + string.ascii_lowercase + string.digits).encode() + bytes(range(0x80, 0x100)),
     b"A" * 26 + b"a" * 26 + b"9" * 10 + _HIGH_BYTES,
 )
-_RUN = re.compile(rb"([Aa9])\1+")
 
 # What is known of an n-gram: its count, and as a context the sum of its followers' counts and how many of those
 # are 1, 2 and more.
@@ -65,17 +65,15 @@ class Vocabulary:
 
     def tokenize(self, texts: pa.Array) -> pa.ListArray:
         """The tokens of each text: one per word, then `END`."""
-        shape_token = functools.cache(lambda classes: self.shapes.get(_RUN.sub(rb"\1", classes), UNKNOWN))
-        tokens, repeats, lengths = [], [], []
-        for text in texts.to_pylist():
-            words = text.split()
-            tokens += map(self.words.get, words, map(shape_token, text.translate(_CLASSES).split()))
-            repeats += map(operator.eq, words, [None, *words])
-            lengths.append(len(words))
-        place = np.arange(len(tokens))
-        run = place - np.maximum.accumulate(np.where(np.array(repeats, bool), 0, place))
-        tokens = np.where(run > 0, UNKNOWN + np.minimum(run, _LONGEST_RUN), np.array(tokens, np.int64))
-        offsets = offsets_of(lengths)
+        texts = texts.to_pylist()
+        (words, offsets), (shapes, _) = word_hashes(texts), word_hashes([_shapes(texts)])
+        tokens = _looked_up(words, self.words, _looked_up(shapes, self.shapes, UNKNOWN))
+        opens_run = np.ones(len(words) + 1, bool)
+        opens_run[1:-1] = words[1:] != words[:-1]
+        opens_run[offsets] = True
+        place = np.arange(len(words))
+        run = place - np.maximum.accumulate(place * opens_run[:-1])
+        tokens = np.where(run > 0, UNKNOWN + np.minimum(run, _LONGEST_RUN), tokens)
         tokens = np.insert(tokens, offsets[1:], END).astype(np.min_scalar_type(self.base))
         return list_array(offsets + np.arange(len(offsets)), tokens)
 
@@ -106,7 +104,7 @@ class KneserNey:
         discounts = [_discounts([n_with_count[size, c] for c in range(1, 5)]) for size in range(1, order + 1)]
         return KneserNey(vocabulary, counts, np.array(discounts))
 
-    def perplexities(self, docs: DataFrame, sizing: Sizing = Sizing()) -> DataFrame:
+    def perplexities(self, docs: DataFrame, sizing: Sizing = SIZING) -> DataFrame:
         """Replace `text` by its `n_tokens` and its `perplexity`. A null or empty text is just the end mark."""
         vocabulary, discounts = self.vocabulary, self.discounts
         added = StructType.fromDDL("n_tokens bigint, perplexity double")
@@ -130,19 +128,31 @@ class KneserNey:
             lengths = np.diff(offsets)
             return pa.table([*batch.columns[:-1], lengths, np.exp(-logarithms / lengths)], schema.names)
 
-        chunks = Chunks(docs, tokenize, sizing)
+        chunks = Chunks(docs, tokenize, sizing, other_keys=self.counts.count())
         chunks.add_up(ask, also=chunks.contributions(self.counts, lambda part: _statistics(part, vocabulary.base)))
         return renamed(chunks.map(score, schema), names)
 
 
+def _shapes(texts: Iterable[bytes]) -> bytes:
+    """The texts, joined, with each run of capitals as `A`, of other letters as `a` and of digits as `9`."""
+    classes = np.frombuffer(b" ".join([b"", *texts]).translate(_CLASSES), np.uint8)
+    own, before = classes[1:], classes[:-1]
+    goes_on = (own == before) & ((own == ord("A")) | (own == ord("a")) | (own == ord("9")))
+    return own[np.flatnonzero(~goes_on)].tobytes()
+
+
+def _looked_up(hashes: np.ndarray, tokens: dict[bytes, int], otherwise: int | np.ndarray) -> np.ndarray:
+    found = pc.index_in(hashes, pa.array(word_hashes(tokens)[0])).fill_null(-1).to_numpy()
+    return np.where(found < 0, otherwise, np.array([*tokens.values(), 0], np.int32)[found])
+
+
 def _learn_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             counts = Counter(b" ".join(texts_of(batch).to_pylist()).split())
-            shape = functools.cache(functools.partial(_RUN.sub, rb"\1"))
             columns = {
                 "word": pa.array(counts.keys(), pa.binary()),
-                "shape": pa.array([shape(word.translate(_CLASSES)) for word in counts], pa.binary()),
+                "shape": pa.array(_shapes(counts).split(), pa.binary()),
                 "count": pa.array(counts.values(), pa.int64()),
             }
             yield pa.record_batch(columns)
@@ -177,7 +187,7 @@ def _adjusted_counts(docs: DataFrame, vocabulary: Vocabulary, order: int) -> Dat
     base = vocabulary.base
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
+        for batch in portions(batches, SIZING.chunk_bytes):
             ngrams, counts = np.unique(_ngrams(vocabulary.tokenize(texts_of(batch)), base, order), return_counts=True)
             yield pa.record_batch({"ngram": ngrams.astype(np.int64), "count": counts})
 
@@ -187,7 +197,8 @@ def _adjusted_counts(docs: DataFrame, vocabulary: Vocabulary, order: int) -> Dat
             suffix = f"ngram % {base**size}"
             opens_document = f"{suffix} DIV {base ** (size - 1)} = {START}"
             found = levels[-1].selectExpr(f"{suffix} AS ngram", f"if({opens_document}, count, 1) AS count")
-        levels.append(store(found.groupBy("ngram").agg(F.sum("count").alias("count"))).withColumn("size", F.lit(size)))
+        summed = found.groupBy("ngram").agg(F.sum("count").alias("count")).sortWithinPartitions("ngram")
+        levels.append(store(summed).withColumn("size", F.lit(size)))
     return functools.reduce(DataFrame.unionByName, levels)
 
 
@@ -210,7 +221,7 @@ def _statistics(counts: pa.Table, base: int) -> Tallies:
     statistics[0, own] = count
     for row, amounts in zip(statistics[1:], (count, count == 1, count == 2, count > 2)):
         np.add.at(row, context, amounts.astype(np.int64))
-    return {"ngrams": Tally(keys, scramble(keys), statistics)}
+    return {"ngrams": Tally(keys, None, statistics)}
 
 
 def _sorted_distinct(values: np.ndarray) -> np.ndarray:
@@ -225,7 +236,7 @@ def _question(ngrams: np.ndarray, base: int, order: int) -> Tally:
         ngrams = _sorted_distinct(ngrams % base**size)
         wanted += ngrams, _sorted_distinct(ngrams // base)
     keys = _sorted_distinct(np.concatenate(wanted))
-    return Tally(keys, scramble(keys), np.zeros((len(_STATISTICS), len(keys)), np.uint8))
+    return Tally(keys, None, np.zeros((len(_STATISTICS), len(keys)), np.uint8))
 
 
 def _interpolate(

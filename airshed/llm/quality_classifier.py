@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.count_join import Sizing
-from airshed.llm.kneser_ney import KneserNey
+from airshed.llm.kneser_ney import SIZING, KneserNey
 from airshed.llm.storing import content_key, store
 from airshed.operators.joins import MAX_BROADCAST_ROWS, join_lookup
 
@@ -32,7 +32,7 @@ def classify(
     trusted_quantile: float = 0.99,
     corpus_quantile: float = 0.5,
     tolerance: float = 3.0,
-    sizing: Sizing = Sizing(),
+    sizing: Sizing = SIZING,
 ) -> DataFrame:
     """Judge each document by a Kneser-Ney model of the `trusted` documents, which need `lang` and `text`.
 

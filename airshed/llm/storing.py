@@ -12,10 +12,10 @@ def store(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, and let Spark free the shuffles behind them, which nothing reads again."""
     conf = rows.sparkSession.conf
     if conf.get(_FREE_SHUFFLES) == "true":
-        return materialize(rows)
+        return materialize(rows, compression="zstd")
     conf.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, compression="zstd")
     finally:
         conf.set(_FREE_SHUFFLES, "false")
 
