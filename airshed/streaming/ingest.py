@@ -21,7 +21,7 @@ from airshed.operators.envelopes import (
 from airshed.operators.responses import both_endpoints, envelope_line
 from airshed.schema import LONG, READING_TYPES, STRING, TIMESTAMP, WEATHER_VALUES, record
 from airshed.sources.landing import write_landing_folder
-from airshed.sources.tables import append_once, read_load
+from airshed.sources.tables import append_once, no_rows, read_load
 from airshed.streaming.runner import (
     append_to_table,
     batch_time,
@@ -73,19 +73,12 @@ def pair_responses(
     waiting_path = f"{pairs_path}/_waiting"
 
     def store(batch: DataFrame, load: str) -> bool:
-        spark = batch.sparkSession
         with cached(batch):
-            fresh, polls = batch.where("is_news IS NULL").select(*_RESPONSES.names), batch.where("is_news")
-            names = polls.where("NOT is_complete OR first_batch != this_batch").select("first_batch", "is_complete")
-            earlier = []
-            for name, is_needed in names.distinct().collect():
-                if is_needed:
-                    earlier.append(f"{waiting_path}/load={name}")
-                else:
-                    append_once(_of_polls(fresh, polls.where("NOT is_complete")), waiting_path, str(name))
-            known = fresh.unionByName(spark.read.schema(_RESPONSES).parquet(*earlier)) if earlier else fresh
-            append_once(_of_polls(_paired(known), polls.where("is_complete")), pairs_path, load)
-        stored = read_load(spark, pairs_path, load, PAIRS)
+            fresh, completed = batch.where("is_news IS NULL").select(*_RESPONSES.names), batch.where("is_complete")
+            _set_aside(fresh, batch.where("NOT is_complete"), waiting_path)
+            known = fresh.unionByName(_set_aside_for(completed, waiting_path))
+            append_once(_of_polls(_paired(known), completed), pairs_path, load)
+        stored = read_load(batch.sparkSession, pairs_path, load, PAIRS)
         write_landing_folder(stored.select(envelope_line().alias("envelope")), landing_folder, load)
         return True
 
@@ -106,6 +99,19 @@ def provider_updates(files: DataFrame, path: str, drain: bool = False) -> Stream
         return for_each_batch(news, path, drain, lambda batch, load: append_once(batch, path, load))
 
 
+def _set_aside(responses: DataFrame, unpaired: DataFrame, path: str) -> None:
+    """Store the responses of the polls that this batch leaves `unpaired`, under the batch's time."""
+    for poll in unpaired.take(1):
+        append_once(_of_polls(responses, unpaired), path, str(poll.this_batch))
+
+
+def _set_aside_for(completed: DataFrame, path: str) -> DataFrame:
+    """What was set aside by the earlier batches in which the `completed` polls began."""
+    batches = completed.where("first_batch != this_batch").select("first_batch").distinct().collect()
+    spark, loads = completed.sparkSession, [f"{path}/load={name}" for (name,) in batches]
+    return spark.read.schema(_RESPONSES).parquet(*loads) if loads else no_rows(spark, _RESPONSES)
+
+
 def _of_polls(rows: DataFrame, polls: DataFrame) -> DataFrame:
     return rows.join(polls.select("poll_id").hint("merge"), "poll_id", "semi")
 
