@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.jobs import dashboard, ingest, launcher, legacy, maintenance, quality, training
+from airshed.jobs import dashboard, ingest, launcher, legacy, maintenance, quality, tracing, training
 from airshed.models.scoring import Model
 from airshed.models.store import load_deployed, load_model, model_folder
 from airshed.operators.envelopes import landed_observations, landed_points
@@ -17,12 +17,12 @@ from airshed.sources.landing import read_landing_folder, watch_landing_folder
 from airshed.sources.tables import no_rows, read_parquet
 from airshed.streaming import alerts, scoring
 from airshed.streaming.ingest import collect as collect_continuously
-from airshed.streaming.legacy import LEGACY_HISTORY, monitor_folder
+from airshed.streaming.legacy import monitor_folder
 
 _OPTIONS = {
     "name": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "a query that `list` shows"},
     "view": {"choices": [*dashboard.VIEWS, *legacy.VIEWS], "help": "the part of a dashboard"},
-    "--scored": {"required": True, "help": "scored history that `serve`, `live` or `monitor` has written"},
+    "--scored": {"required": True, "help": "scored history that `serve`, `live`, `monitor` or `score` has written"},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--weather": {"required": True, "help": "Parquet log of the weather endpoint's responses"},
     "--air": {"required": True, "help": "Parquet log of the air endpoint's responses"},
@@ -101,7 +101,7 @@ def snapshot(spark: SparkSession, landing: str, model: str, deployed: str | None
 def show(spark: SparkSession, view: str, scored: str) -> DataFrame:
     """Show cards, recent rows or chart lines from a scored history, with each prediction as it was made."""
     if view in legacy.VIEWS:
-        return legacy.VIEWS[view](read_parquet(spark, scored, LEGACY_HISTORY))
+        return legacy.VIEWS[view](read_parquet(spark, scored, legacy.LEGACY_HISTORY))
     return dashboard.VIEWS[view](scoring.read_scored_history(spark, scored))
 
 
@@ -127,6 +127,16 @@ def monitor(spark: SparkSession, landing: str, into: str, station: int, drain: b
     monitor_folder(spark, landing, into, station, drain).awaitTermination()
 
 
+def score(spark: SparkSession, landing: str, model: str, deployed: str | None, into: str, station: int) -> None:
+    """Add the older poller's files to a scored history, with a model that exists already."""
+    legacy.score_folder(spark, landing, _load(spark, model, deployed), into, station)
+
+
+def trace(spark: SparkSession, weather: str, air: str, into: str) -> DataFrame:
+    """Land, collect, quarantine and alert, and show where each poll ended."""
+    return tracing.trace_polls(*_read_logs(spark, weather, air), into)
+
+
 def query(spark: SparkSession, name: str, data: str) -> DataFrame:
     """Run a named query on a folder of tables."""
     return named_queries()[name](spark, data)
@@ -148,6 +158,8 @@ _COMMANDS: dict[Callable[..., DataFrame | None], tuple[str, ...]] = {
     run: ("--weather", "--air", "--into"),
     live: ("--landing", "--into", "--station"),
     monitor: ("--landing", "--into", "--station", "--drain"),
+    score: ("--landing", "--model", "--deployed", "--into", "--station"),
+    trace: ("--weather", "--air", "--into"),
     query: ("name", "--data"),
 }
 

@@ -6,7 +6,7 @@ as it was made. The functions that take a model score the points on the spot ins
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.aqi import aqi_display, aqi_label
@@ -102,6 +102,24 @@ def aqi_lines(scored: DataFrame) -> DataFrame:
     )
 
 
+def overview(scored: DataFrame) -> DataFrame:
+    """The whole dashboard as one table, with a row per point that holds its part of both charts.
+
+    `last_time` is the station's marker, `row_no` numbers its recent rows, and its last has the `predicted_card`.
+    """
+    is_last = F.col("row_no") == F.max("row_no").over(Window.partitionBy("station_id"))
+    shown = materialize(recent(scored.select("station_id", "file_id", "time_epoch")).withColumn("is_last", is_last))
+    markers = shown.where("is_last").select("station_id", as_timestamp("time_epoch").alias("last_time"))
+    points = join_lookup(scored, markers, ["station_id"], ["file_id"])
+    return join_lookup(points, shown.drop("station_id", "time_epoch"), ["file_id"], ["station_id"], "left").select(
+        *("file_id", "station_id", "model_name", "time", "temp", "humidity", *AQI_SERIES.values()),
+        as_timestamp(shift_horizon(F.col("time_epoch"))).alias("forecast_time"),
+        "last_time",
+        "row_no",
+        F.when(F.col("is_last"), aqi_display(F.col("pred_aqi"))).alias("predicted_card"),
+    )
+
+
 def chart_lines(
     points: DataFrame, point_id: str, kept: Sequence[str], series: Mapping[str, str]
 ) -> DataFrame:
@@ -125,4 +143,4 @@ def _as_cards(latest_scored: DataFrame) -> DataFrame:
     )
 
 
-VIEWS = {"cards": cards, "recent": recent_table, "weather": weather_trend, "aqi": aqi_lines}
+VIEWS = {"overview": overview, "cards": cards, "recent": recent_table, "weather": weather_trend, "aqi": aqi_lines}

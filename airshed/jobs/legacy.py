@@ -32,12 +32,13 @@ from airshed.schema import (
     LONG,
     MEASUREMENTS,
     READING,
+    READING_TYPES,
     STRING,
     TIMESTAMP,
     record,
 )
 from airshed.sources.folders import Location
-from airshed.sources.landing import landed_polls, write_landing_folder
+from airshed.sources.landing import landed_polls, read_landing_folder, write_landing_folder
 from airshed.sources.tables import UpsertTable, read_parquet
 from airshed.sources.workspace import materialize, scratch_path
 
@@ -53,6 +54,16 @@ LEGACY_SERIES = {
     "Predicted AQI": "prediction_int",
 }
 
+LEGACY_HISTORY = record(
+    station_id=LONG,
+    file_name=STRING,
+    write_id=LONG,
+    **READING_TYPES,
+    prediction=DOUBLE,
+    prediction_int=INT,
+    time=TIMESTAMP,
+)
+
 MONITOR_HISTORY = record(
     write_id=LONG,
     station_id=LONG,
@@ -162,6 +173,13 @@ def score(points: DataFrame, model: Model | None) -> DataFrame:
     )
 
 
+def score_folder(spark: SparkSession, folder: str, model: Model | None, history_path: str, station_id: int = 0) -> None:
+    """Append to a scored history those points of a landing folder that it lacks."""
+    writes = read_landing_folder(spark, folder, "*", station_id).withColumnRenamed("file_id", "write_id")
+    new = absent_from(legacy_points(writes), read_parquet(spark, history_path, LEGACY_HISTORY), ["write_id"])
+    score(new, model).write.mode("append").parquet(history_path)
+
+
 def snapshot(writes: DataFrame, model: Model | None) -> DataFrame:
     """The `cards` of the current files, scoring only each station's last point."""
     return _as_cards(with_prediction(_last_points(legacy_points(current_files(writes))), model, "prediction"))
@@ -182,8 +200,19 @@ def lines(scored: DataFrame) -> DataFrame:
     return chart_lines(_numbered(scored, LEAST_POINTS), "write_id", ["station_id", "point_no", "time"], LEGACY_SERIES)
 
 
+def overview(scored: DataFrame) -> DataFrame:
+    """The whole older dashboard as one table: a row per point, by its file's counter, and the last one's `delta`."""
+    points = _numbered(scored, LEAST_POINTS).withColumn("delta", residual(F.col("prediction"), F.col("aqi")))
+    return points.select(
+        "station_id",
+        F.regexp_substr("file_name", F.lit("[0-9]+")).try_cast("bigint").alias("sequence_no"),
+        *("time", "temp", "humidity", "wind_speed", "aqi", "prediction", "prediction_int"),
+        F.when(F.col("point_no") == F.col("points"), fixed_decimals("delta", 1, signed=True)).alias("delta"),
+    )
+
+
 # What the older dashboard draws from a stored scored history.
-VIEWS = {"legacy-cards": cards, "legacy-charts": lines}
+VIEWS = {"legacy-overview": overview, "legacy-cards": cards, "legacy-charts": lines}
 
 
 def _numbered(points: DataFrame, least_points: int) -> DataFrame:

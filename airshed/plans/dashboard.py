@@ -1,11 +1,15 @@
 """What the dashboard shows, from the landed files and the deployed model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from airshed.functions.clock import DAY, period_start
 from airshed.jobs import dashboard
-from airshed.models.store import MAIN_MODEL, load_deployed
+from airshed.models.store import MAIN_MODEL, SMALL_MODEL, load_deployed
 from airshed.operators.envelopes import landed_points
 from airshed.sources.dataset import forest_nodes, landed_files, read_table
+from airshed.sources.workspace import scratch_path
+from airshed.streaming.scoring import history_rows, read_scored_history
 
 PENDING_MODEL = "pending"
 
@@ -43,3 +47,13 @@ def dashboard_aqi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's actual, predicted and forecast air-quality lines."""
     forest = load_deployed(forest_nodes(spark, data_dir), MAIN_MODEL)
     return dashboard.aqi_trend(landed_files(spark, data_dir), forest)
+
+
+def dashboard_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard from a stored history, in which the main model took over from the small one on the last day."""
+    files, path, landed = landed_files(spark, data_dir), scratch_path(spark, "scored"), F.unix_seconds("modified_at")
+    switch = read_table(spark, data_dir, "landed_files").agg(period_start(F.max(landed), DAY)).first()[0] or 0
+    for name, applies in ((SMALL_MODEL, landed < switch), (MAIN_MODEL, landed >= switch)):
+        forest = load_deployed(forest_nodes(spark, data_dir), name)
+        history_rows(landed_points(files.where(applies)), forest, name).write.mode("append").parquet(path)
+    return dashboard.overview(read_scored_history(spark, path))

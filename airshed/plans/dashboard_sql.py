@@ -59,3 +59,18 @@ SELECT file_id, unnest(['Actual AQI', 'Predicted AQI', 'Forecast AQI (+10 min)']
        max({TIME}) OVER (PARTITION BY station_id) AS last_time
 FROM scored
 """
+
+DASHBOARD_FROM_HISTORY = f"""
+WITH {LANDED},
+switch AS (SELECT 86400 * floor(max(epoch(modified_at)) / 86400) AS midnight FROM landed_files),
+early AS (SELECT * FROM landed WHERE epoch(modified_at) < (SELECT midnight FROM switch)),
+late AS (SELECT * FROM landed ANTI JOIN early USING (file_id)),
+{scored("early", "small", "before_switch")}, {scored("late", "main", "after_switch")},
+stored AS (SELECT *, 'small' AS model_name FROM before_switch UNION ALL SELECT *, 'main' FROM after_switch),
+ranked AS (SELECT *, {AGE_RANK} AS age, count(*) OVER (PARTITION BY station_id) AS points FROM stored)
+SELECT file_id, station_id, model_name, {TIME} AS time, temp, humidity, aqi, pred_aqi, pred_aqi AS forecast_10min,
+       {timestamp("time_epoch + 600")} AS forecast_time, max({TIME}) OVER (PARTITION BY station_id) AS last_time,
+       if(age <= 10, least(points, 10) + 1 - age, NULL)::INTEGER AS row_no,
+       if(age = 1, {display("pred_class")}, NULL) AS predicted_card
+FROM ranked
+"""

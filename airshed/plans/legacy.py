@@ -43,3 +43,11 @@ def upsert_legacy_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     mirror = legacy.FolderMirror(spark, scratch_path(spark, "folder_mirror"))
     mirror.load_all(legacy_writes(spark, data_dir))
     return mirror.read()
+
+
+def legacy_folder_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The older dashboard from the request logs, by way of a real landing folder and a scored history."""
+    folder, path = scratch_path(spark, "landing"), scratch_path(spark, "scored")
+    legacy.land(*request_logs(spark, data_dir), folder)
+    legacy.score_folder(spark, folder, load_deployed(forest_nodes(spark, data_dir), SMALL_MODEL), path)
+    return legacy.overview(read_parquet(spark, path, legacy.LEGACY_HISTORY))

@@ -1,6 +1,6 @@
 """The results of `plans.legacy` in DuckDB's SQL."""
 
-from airshed.plans.shared_sql import ALL_POLLS, LEGACY, LEGACY_FILES, TIME, display, each, scored
+from airshed.plans.shared_sql import ALL_POLLS, LEGACY, LEGACY_FILES, TIME, display, each, parsed, scored
 
 LAND_LEGACY_ENVELOPES = f"""
 SELECT poll_id, station_id,
@@ -41,3 +41,12 @@ FROM legacy_writes
 WINDOW same_name AS (PARTITION BY station_id, file_name)
 QUALIFY row_number() OVER (same_name ORDER BY modified_at DESC, write_id DESC) = 1
 """
+
+LEGACY_FOLDER_DASHBOARD = f"""
+WITH numbered AS (SELECT *, envelope AS content FROM ({LAND_LEGACY_ENVELOPES})),
+{parsed("numbered", clock="weather_dt", file_id="poll_id")}, {scored("landed", "small")}
+SELECT station_id, sequence_no, {TIME} AS time, temp, humidity, wind_speed, aqi,
+       pred_aqi AS prediction, pred_class AS prediction_int,
+       if(sequence_no = max(sequence_no) OVER station, printf('%+.1f', pred_aqi - aqi), NULL) AS delta
+FROM scored WINDOW station AS (PARTITION BY station_id) QUALIFY count(*) OVER station >= 2
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.jobs import quality
+from airshed.jobs import quality, tracing
 from airshed.jobs.ingest import read_history
 from airshed.sources.dataset import history, landed_files, request_logs, stations
 from airshed.sources.workspace import scratch_path
@@ -44,3 +44,8 @@ def polling_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stations are live, silent, have never reported or are not listed."""
     return quality.station_freshness(history(spark, data_dir), stations(spark, data_dir))
+
+
+def trace_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each logged poll ended: unpaired, unreadable, quarantined or collected."""
+    return tracing.trace_polls(*request_logs(spark, data_dir), scratch_path(spark, "trace"))

@@ -1,6 +1,8 @@
 """The results of `plans.quality` in DuckDB's SQL."""
 
 from airshed.plans.shared_sql import (
+    ALL_POLLS,
+    ANSWERED_POLLS,
     HOUR_START,
     IN_TIME_ORDER,
     LANDED,
@@ -104,3 +106,26 @@ SELECT station_id, count(stations.station_id) > 0 AS listed, count(DISTINCT file
        CASE WHEN files = 0 THEN 'never' WHEN age_seconds > 7200 THEN 'silent' ELSE 'live' END AS state
 FROM stations FULL JOIN observations USING (station_id) GROUP BY 1
 """
+
+TRACE_POLLS = f"""
+WITH {parsed(ANSWERED_POLLS, file_id="poll_id")},
+news AS (
+    SELECT * FROM landed WHERE aqi BETWEEN 1 AND 5
+    QUALIFY poll_id = min(poll_id) OVER (PARTITION BY station_id, time_epoch)
+),
+events AS (
+    SELECT poll_id, if(aqi >= 4, 'raised', 'cleared') AS event FROM news
+    QUALIFY (aqi >= 4) <> lag(aqi >= 4, 1, false) OVER (PARTITION BY station_id ORDER BY time_epoch)
+),
+ages AS (
+    SELECT poll_id, row_number() OVER (PARTITION BY station_id ORDER BY poll_epoch DESC, poll_id DESC) AS age
+    FROM envelopes
+),
+collected AS (SELECT poll_id, count(*) AS found FROM complete GROUP BY poll_id),
+paired AS (SELECT poll_id FROM weather_responses INTERSECT SELECT poll_id FROM air_responses)
+SELECT poll_id, station_id, poll_epoch AS time_epoch,
+       CASE WHEN poll_id NOT IN (FROM paired) THEN 'unpaired' WHEN age IS NULL THEN 'bad_body'
+            WHEN found IS NULL THEN 'quarantined' ELSE 'collected' END AS fate,
+       coalesce(found, 0) AS history_rows, coalesce(age = 1, false) AS is_newest, event
+FROM {ALL_POLLS} LEFT JOIN ages USING (poll_id) LEFT JOIN collected USING (poll_id) LEFT JOIN events USING (poll_id)
+"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.jobs.dashboard import SCORE_COLUMNS
+from airshed.jobs.legacy import LEGACY_HISTORY
 from airshed.jobs.training import train_on_history
 from airshed.models.store import MAIN_MODEL, SMALL_MODEL, load_deployed
 from airshed.schema import DATED_OBSERVATIONS, READING
@@ -98,4 +99,4 @@ def stream_legacy_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every write of the older poller scored by the small model as it arrives, before it can be overwritten."""
     forest, path = load_deployed(forest_nodes(spark, data_dir), SMALL_MODEL), scratch_path(spark, "scored")
     legacy.score_writes(stream_table(spark, data_dir, "legacy_writes"), forest, path, drain=True).awaitTermination()
-    return read_parquet(spark, path, legacy.LEGACY_HISTORY)
+    return read_parquet(spark, path, LEGACY_HISTORY)

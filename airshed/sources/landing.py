@@ -64,6 +64,25 @@ def watch_landing_folder(spark: SparkSession, folder: str, glob: str = JSON_FILE
     return _as_landed_files(_with_origin(texts), root, station_id)
 
 
+def record_writes(spark: SparkSession, folder: str, table: str, station_id: int = 0) -> None:
+    """Append to `table` each file of `folder` that is new or has been overwritten with other text, once.
+
+    The listing is compared with the earlier ones, and only files at least as recent as a changed one are opened.
+    """
+    root, listed_path = Location(spark, folder), f"{table}_listed"
+    for location in (root, Location(spark, table)):
+        location.make_folder()
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).drop("content")
+    changed = listing.join(read_parquet(spark, listed_path, listing.schema).hint("merge"), listing.columns, "anti")
+    since = changed.agg(F.unix_micros(F.min("modificationTime"))).first()[0]
+    if since is not None:
+        texts = _with_origin(spark.read.text(folder, recursiveFileLookup=True))
+        files = _as_landed_files(texts.where(f"modified_at >= timestamp_micros({since})"), root, station_id)
+        recorded = read_parquet(spark, table, LANDED_FILES).select("file_id")
+        files.join(recorded.hint("merge"), "file_id", "anti").write.mode("append").parquet(table)
+        changed.write.mode("append").parquet(listed_path)
+
+
 def write_landing_folder(envelopes: DataFrame, folder: str, load: str | None = None) -> bool:
     """Add the lines in the `envelope` column to a landing folder, and tell whether they were added.
 

@@ -9,7 +9,8 @@ from airshed.operators.envelopes import landed_points
 from airshed.operators.series import latest
 from airshed.operators.slices import Slices
 from airshed.schema import INT, LONG, STRING, record, widen
-from airshed.sources.tables import UpsertTable, append_once, read_parquet
+from airshed.sources.tables import UpsertTable, append_once, no_rows, read_parquet
+from airshed.sources.workspace import materialize
 from airshed.streaming.ordering import for_each_step
 from airshed.streaming.runner import cached
 
@@ -34,15 +35,26 @@ def track_alerts(files: DataFrame, folder: str, drain: bool = False) -> Streamin
 
     def store(batch: DataFrame, load: str) -> bool:
         with cached(_news(batch, newest.read())) as news:
-            event = F.when(F.col("is_poor"), "raised").otherwise("cleared")
-            changes = news.where("is_poor != was_poor").select(*_NEWEST_POINTS.names, event.alias("event"))
             # Alerts go first. If the job stops in between, the replay starts from the same state.
-            append_once(changes, f"{folder}/alerts", load)
+            append_once(_changes(news), f"{folder}/alerts", load)
             return newest.upsert(news, load)
 
+    return for_each_step(_arrivals(files), F.timestamp_micros("landed"), folder, drain, store)
+
+
+def alerts_of(files: DataFrame) -> DataFrame:
+    """The alerts that `track_alerts` would append for a fixed set of files, computed at once."""
+    return _changes(_news(materialize(_arrivals(files)), no_rows(files.sparkSession, _NEWEST_POINTS)))
+
+
+def _arrivals(files: DataFrame) -> DataFrame:
     points = landed_points(files).where(is_known_class(F.col("aqi")))
-    arrivals = points.select(*_NEWEST_POINTS.names, F.unix_micros("modified_at").alias("landed"))
-    return for_each_step(arrivals, F.timestamp_micros("landed"), folder, drain, store)
+    return points.select(*_NEWEST_POINTS.names, F.unix_micros("modified_at").alias("landed"))
+
+
+def _changes(news: DataFrame) -> DataFrame:
+    event = F.when(F.col("is_poor"), "raised").otherwise("cleared")
+    return news.where("is_poor != was_poor").select(*_NEWEST_POINTS.names, event.alias("event"))
 
 
 def _news(arrivals: DataFrame, known: DataFrame) -> DataFrame:

@@ -1,53 +1,73 @@
 """The older all-in-one monitor as a continuous job."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType
 
-from airshed.jobs.legacy import cold_start_rows, fit_cold_start, legacy_points, score
+from airshed.functions.validity import has_finite_features
+from airshed.jobs import legacy
 from airshed.models.scoring import Model
 from airshed.models.store import load_model
-from airshed.schema import DOUBLE, INT, LONG, READING_TYPES, STRING, TIMESTAMP, record
-from airshed.sources.landing import watch_landing_folder
-from airshed.sources.tables import append_once
-from airshed.streaming.runner import append_to_table, cached, for_each_batch
+from airshed.operators.series import first_per_file
+from airshed.schema import LANDED_FILES, LEGACY_WRITES, READING, widen
+from airshed.sources.folders import Location, file_stream
+from airshed.sources.landing import record_writes
+from airshed.sources.tables import append_once, read_parquet
+from airshed.sources.workspace import materialize
+from airshed.streaming.runner import append_to_table, for_each_batch, repeatedly
 
 LEGACY_REFRESH_SECONDS = 15
 
-LEGACY_HISTORY = record(
-    station_id=LONG,
-    file_name=STRING,
-    write_id=LONG,
-    **READING_TYPES,
-    prediction=DOUBLE,
-    prediction_int=INT,
-    time=TIMESTAMP,
-)
+MONITORED = widen(legacy.LEGACY_HISTORY, trained_on=BooleanType())
 
 
 def score_writes(writes: DataFrame, model: Model | None, history_path: str, drain: bool = False) -> StreamingQuery:
     """Score the point of every arriving write once, on the provider's clock, and append it to a history."""
-    scored = score(legacy_points(writes), model)
+    scored = legacy.score(legacy.legacy_points(writes), model)
     return append_to_table(scored, history_path, drain, every_seconds=LEGACY_REFRESH_SECONDS)
 
 
+def monitor(writes: DataFrame, folder: str, drain: bool = False) -> StreamingQuery:
+    """Fit a `model` once on the stations' first files, and score the files of each batch into a `history`.
+
+    Both are kept under `folder`. Until a first file has a row to train on, the files seen wait in a table. The
+    batch that fits the model scores them too, and marks those that it was `trained_on`.
+    """
+    spark, model_path, waiting = writes.sparkSession, f"{folder}/model", f"{folder}/waiting"
+
+    def store(batch: DataFrame, load: str) -> bool:
+        files, model = legacy.current_files(batch), load_model(spark, model_path)
+        training = files.select("write_id").limit(0)
+        if model is None or Location(spark, f"{waiting}/load={load}").exists():
+            append_once(files, waiting, load)
+            files = read_parquet(spark, waiting, LEGACY_WRITES)
+            training = materialize(legacy.cold_start_rows(files).where("is_first_file"))
+            model = model or legacy.fit_cold_start(training, model_path)
+        if model is not None:
+            rows = legacy.legacy_rows(files).where(has_finite_features())
+            points = first_per_file(rows, ["station_id", "file_name", *READING], file_id="write_id")
+            used = training.select("write_id", F.lit(True).alias("trained_on")).distinct()
+            points = points.join(used, "write_id", "left").fillna({"trained_on": False})
+            append_once(legacy.score(points, model), f"{folder}/history", load)
+        return True
+
+    return for_each_batch(writes, f"{folder}/history", drain, store, LEGACY_REFRESH_SECONDS)
+
+
 def monitor_folder(
     spark: SparkSession, landing_folder: str, folder: str, station_id: int = 0, drain: bool = False
 ) -> StreamingQuery:
-    """Fit a `model` on the first landed files unless there is one, then score all files into a `history`.
+    """`monitor` a real folder, which may still be empty.
 
-    Both are kept under `folder`. The monitor may start before any file has landed: it fits in the first batch that
-    has rows to train on, before scoring that batch. A file stream takes each name once, so a file that the poller
-    overwrites after a restart is not scored again.
+    A file stream would take each name only once. So each refresh records the new and the overwritten files in a
+    table of `writes` under `folder`, and the monitor works that off.
     """
-    model_path = f"{folder}/model"
-    model = load_model(spark, model_path)
-
-    def store(writes: DataFrame, load: str) -> bool:
-        nonlocal model
-        if model is None:
-            with cached(writes):
-                model = fit_cold_start(cold_start_rows(writes), model_path)
-        return append_once(score(legacy_points(writes), model), f"{folder}/history", load)
-
-    arriving = watch_landing_folder(spark, landing_folder, "*", station_id).withColumnRenamed("file_id", "write_id")
-    return for_each_batch(arriving, f"{folder}/history", drain, store, LEGACY_REFRESH_SECONDS)
+    path = f"{folder}/writes"
+
+    def refresh() -> None:
+        record_writes(spark, landing_folder, path, station_id)
+        writes = file_stream(spark, at_once=True).schema(LANDED_FILES).parquet(path)
+        monitor(writes.withColumnRenamed("file_id", "write_id"), folder, drain=True).awaitTermination()
+
+    return repeatedly(spark, drain, refresh, LEGACY_REFRESH_SECONDS)

@@ -52,11 +52,13 @@ def for_each_batch(
     return _start(rows.writeStream.outputMode("update").foreachBatch(handle), output, drain, every_seconds)
 
 
-def repeatedly(spark: SparkSession, drain: bool, run: Callable[[], None]) -> StreamingQuery:
+def repeatedly(
+    spark: SparkSession, drain: bool, run: Callable[[], None], every_seconds: int = REFRESH_SECONDS
+) -> StreamingQuery:
     """Call `run` at every refresh, or with `drain` once, as a stream that is awaited and stopped like the others."""
     ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
     writer = ticks.writeStream.foreachBatch(lambda *_: run())
-    return _start(writer, scratch_path(spark, "ticks"), drain, REFRESH_SECONDS)
+    return _start(writer, scratch_path(spark, "ticks"), drain, every_seconds)
 
 
 @contextmanager

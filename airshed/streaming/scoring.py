@@ -42,7 +42,7 @@ def score_arrivals(
     To roll out another model, stop the job and start it on the same history with that model. Files that
     were scored before keep their rows, and files that landed meanwhile are not missed.
     """
-    return append_to_table(_history_rows(landed_points(files), model, model_name), history_path, drain)
+    return append_to_table(history_rows(landed_points(files), model, model_name), history_path, drain)
 
 
 def serve_saved_model(files: DataFrame, model_path: str, history_path: str, drain: bool = False) -> StreamingQuery:
@@ -55,7 +55,7 @@ def serve_saved_model(files: DataFrame, model_path: str, history_path: str, drai
 
     def store(points: DataFrame, load: str) -> bool:
         version = newest_version(spark, model_path)
-        rows = _history_rows(points, load_version(version), version and f"version-{version}")
+        rows = history_rows(points, load_version(version), version and f"version-{version}")
         scores = {name: F.when(has_finite_features(), F.col(name)) for name in ("pred_aqi", "forecast_10min")}
         return append_once(rows.withColumns(scores), history_path, load)
 
@@ -77,7 +77,7 @@ def score_newest_only(
         candidates = newest_files(batch.select(*_SEEN_FILES.names)).join(before, "station_id", "left")
         with cached(candidates.where(F.isnull("seen") | (landing > F.col("seen")))) as newer:
             points = landed_points(with_content(newer, batch))
-            append_once(_history_rows(points, model, model_name, "refreshed_at"), history_path, load)
+            append_once(history_rows(points, model, model_name, "refreshed_at"), history_path, load)
             return seen.upsert(newer, load, merged=True)
 
     refreshes = json_files(files).withColumn("refreshed_at", F.current_timestamp())
@@ -95,7 +95,7 @@ def replay_newest_only(
     table = _refreshes(files.sparkSession, path)
     next_refresh = F.ceil(F.unix_micros("modified_at") / (REFRESH_SECONDS * MICROSECONDS)) * REFRESH_SECONDS
     points = optional_points(files).withColumn("refreshed_at", as_timestamp(next_refresh))
-    scored = _history_rows(points, model, model_name, "refreshed_at", "file_name", "modified_at")
+    scored = history_rows(points, model, model_name, "refreshed_at", "file_name", "modified_at")
     return for_each_batch(scored, path, drain, table.upsert)
 
 
@@ -144,6 +144,7 @@ def _refreshes(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, schema, lambda rows: latest(rows, ["station_id", "refreshed_at"], LANDING_ORDER))
 
 
-def _history_rows(points: DataFrame, model: Model | None, model_name: str | None, *extra: str) -> DataFrame:
+def history_rows(points: DataFrame, model: Model | None, model_name: str | None, *extra: str) -> DataFrame:
+    """Points as rows of a scored history, followed by their `extra` columns."""
     scored = score_points(points, model).withColumn("model_name", F.lit(model_name).cast("string"))
     return scored.select(*SCORED_HISTORY.names, *extra)

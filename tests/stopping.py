@@ -1,6 +1,7 @@
 """Stopping a job at its most delicate moment: just after one of its writes has become visible."""
 
 import itertools
+import time
 from contextlib import contextmanager
 from unittest import mock
 
@@ -23,3 +24,11 @@ def stopped_after_write(number=1):
     with mock.patch.object(Location, "publish", publish_then_stop):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+def wait_until(condition, queries):
+    deadline = time.monotonic() + 180
+    while not condition():
+        assert all(query.isActive for query in queries), [query.exception() for query in queries]
+        assert time.monotonic() < deadline
+        time.sleep(0.5)

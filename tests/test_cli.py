@@ -9,6 +9,7 @@ from airshed.plans.catalog import named_queries
 from airshed.sources.dataset import table_path
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import air_element, envelope
+from tests.stopping import wait_until
 
 
 @pytest.fixture
@@ -80,24 +81,28 @@ def test_the_folder_commands_work_on_a_pollers_files(spark, run, small_tables, t
     assert "good.json" in capsys.readouterr().out
 
 
-def test_the_older_monitor_waits_for_a_first_file_and_fits_once(spark, run, tmp_path, monkeypatch):
+def test_the_older_monitor_waits_fits_once_and_sees_overwritten_files(spark, run, tmp_path, monkeypatch):
     landing, folder = tmp_path / "landing", tmp_path / "monitor"
 
     def land(name, aqi):
         (landing / "_unfinished").write_text(json.dumps(envelope(timestamp=None, elements=[air_element(aqi=aqi)] * 30)))
         (landing / "_unfinished").rename(landing / name)
 
+    run("monitor", "--drain", landing=landing, into=folder)
+    land("poll_000000.json", None)
+    land("poll_000001.json.bak", 4)
     monkeypatch.setattr("airshed.streaming.legacy.LEGACY_REFRESH_SECONDS", 1)
     running = cli.monitor_folder(spark, str(landing), str(folder))
     try:
-        running.processAllAvailable()
-        land("poll_000001.json", 2)
-        running.processAllAvailable()
+        wait_until(lambda: running.lastProgress, [running])
+        land("poll_000000.json", 2)
+        wait_until(lambda: list(folder.glob("history/load=*")), [running])
     finally:
         running.stop()
-    land("poll_000000.json.bak", 5)
+    wait_until(lambda: not spark.streams.active, [])
+    land("poll_000000.json", 5)
     run("monitor", "--drain", landing=landing, into=folder)
-    history = spark.read.parquet(str(folder / "history"))
-    assert sorted(history.select("aqi", "prediction_int").collect()) == [(2, 2), (5, 2)]
+    history = spark.read.parquet(str(folder / "history")).select("aqi", "trained_on", "prediction_int")
+    assert sorted(history.collect()) == [(2, True, 2), (4, False, 2), (5, False, 2)]
     run("show", "legacy-cards", scored=folder / "history", output=tmp_path / "cards")
     assert spark.read.parquet(str(tmp_path / "cards")).first().predicted_aqi == "2 (Fair)"

@@ -1,13 +1,14 @@
 """Jobs that keep a stored table can be stopped and run again."""
 
 import datetime
+import shutil
 
 import pytest
 
-from airshed.jobs import ingest, launcher, legacy, maintenance, quality
+from airshed.jobs import ingest, launcher, legacy, maintenance, quality, tracing
 from airshed.models.forest import SMALL_FOREST
 from airshed.operators.envelopes import landed_observations
-from airshed.plans import legacy_sql, maintenance_sql, steps_sql
+from airshed.plans import legacy_sql, maintenance_sql, quality_sql, steps_sql
 from airshed.sources import dataset
 from airshed.sources.landing import read_landing_folder
 from tests.comparing import assert_same_rows, run_sql
@@ -106,3 +107,10 @@ def test_every_distinct_row_is_either_clean_or_quarantined(spark, history, tmp_p
     quality.split_by_ranges(history, *paths)
     assert_same_rows(spark.read.parquet(*paths).toArrow(), history.distinct().toArrow())
     assert quality.range_problems(spark.read.parquet(paths[0])).isEmpty()
+
+
+def test_tracing_again_in_another_place_adds_no_row(spark, awkward_tables, tmp_path):
+    logs = dataset.request_logs(spark, awkward_tables)
+    tracing.trace_polls(*logs, str(tmp_path / "first"))
+    again = tracing.trace_polls(*logs, str(shutil.copytree(tmp_path / "first", tmp_path / "moved")))
+    assert_same_rows(again.toArrow(), run_sql(quality_sql.TRACE_POLLS, awkward_tables))

@@ -3,7 +3,6 @@
 import json
 import os
 import random
-import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,7 +20,7 @@ from airshed.sources.tables import no_rows, read_parquet
 from airshed.streaming import alerts, ingest, live_tables, scoring
 from tests.comparing import assert_same_rows, run_sql, sql_of
 from tests.made_up import DAY, HOUR, MIDNIGHT, envelope, landed_file, response, to_table
-from tests.stopping import stopped_after_write
+from tests.stopping import stopped_after_write, wait_until
 
 WAVES = 3
 
@@ -220,14 +219,6 @@ def test_a_watched_folder_may_start_empty_and_takes_files_however_old(spark, tmp
     assert collected() == collected() == [1, 2]
 
 
-def wait_until(condition, queries):
-    deadline = time.monotonic() + 180
-    while not condition():
-        assert all(query.isActive for query in queries), [query.exception() for query in queries]
-        assert time.monotonic() < deadline
-        time.sleep(0.5)
-
-
 def test_the_last_model_of_a_drained_run_has_seen_the_last_wave(spark, inbox, tmp_path):
     for aqi in (1, 5):
         inbox.deliver(*(landed_file(100 * aqi + number, envelope(aqi=aqi)) for number in range(40)))
@@ -239,8 +230,7 @@ def test_the_last_model_of_a_drained_run_has_seen_the_last_wave(spark, inbox, tm
     assert 2.5 < with_prediction(scored, load_model(spark, str(tmp_path / "model")), "again").first().again < 3.5
 
 
-def test_a_running_alert_job_raises_and_clears(spark, inbox, tmp_path, monkeypatch):
-    monkeypatch.setattr("airshed.streaming.runner.REFRESH_SECONDS", 1)
+def test_a_running_alert_job_raises_and_clears(spark, inbox, tmp_path):
     running = alerts.track_alerts(inbox.stream, str(tmp_path / "out"))
     try:
         for count, aqi in enumerate((5, 1), 1):
