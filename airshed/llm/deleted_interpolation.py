@@ -9,15 +9,18 @@ Words are counted under 64-bit fingerprints. Longer n-grams have 48 bits within
 hundred million shares its count with another.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airshed.functions.mixing import concatenated
 from airshed.llm.batches import texts_of
 from airshed.llm.count_join import Chunks, Sizing, Tally, Totals
-from airshed.llm.hashing import concatenated, word_hashes
+from airshed.llm.hashing import grouped, word_count, word_hashes
 from airshed.llm.storing import store
 
 MAX_ORDER = 5
@@ -49,7 +52,7 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 3, sizing: S
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 1 and {MAX_ORDER}")
     docs = docs.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "text")
-    chunks = Chunks(docs, _with_token_count, sizing)
+    chunks = Chunks(docs, lambda batch: (batch, word_count(texts_of(batch)) + batch.num_rows), sizing)
     chunks.add_up(lambda batch, _: _Tokens(batch, order).tallies)
     evidence = store(
         chunks.map(
@@ -81,15 +84,11 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 3, sizing: S
     return chunks.map(score, StructType(docs.drop("text").schema.fields + StructType.fromDDL(_SCORES).fields))
 
 
-def _with_token_count(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, int]:
-    return batch, sum(len(text.split()) + 1 for text in texts_of(batch).to_pylist())
-
-
 class _Tokens:
     """The tokens of one chunk, and for each order the n-grams that end at them."""
 
     def __init__(self, batch: pa.RecordBatch, order: int):
-        words, offsets = word_hashes(text.lower() for text in texts_of(batch).to_pylist())
+        words, offsets = word_hashes([text.lower() for text in texts_of(batch).to_pylist()])
         tokens = np.insert(words, offsets[1:], _END)
         self.starts, self.lengths = offsets[:-1] + np.arange(batch.num_rows), np.diff(offsets) + 1
         training_docs = ~batch["held_out"].to_numpy(zero_copy_only=False)
@@ -97,27 +96,29 @@ class _Tokens:
 
         nothing = np.zeros(1, np.uint64)
         sizes = [self.in_training.sum(keepdims=True), training_docs.sum(keepdims=True)]
-        self.tallies, self.entries = {"sizes": Tally(nothing, nothing, sizes)}, {}
+        self.tallies, self._groups = {"sizes": Tally(nothing, nothing, sizes)}, {}
         ngrams = tokens
         for size in range(1, order + 1):
             if size > 1:
                 ngrams = concatenated(self._before(ngrams, _START), tokens)
-            distinct, entry = np.unique(ngrams, return_inverse=True)
-            keys = distinct if size == 1 else distinct >> (64 - _NGRAM_KEY_BITS)
+            distinct, entry, _ = self._groups[f"{size}-grams"] = grouped(ngrams)
             counts = np.bincount(entry[self.in_training], minlength=len(distinct))
-            self.tallies[f"{size}-grams"], self.entries[f"{size}-grams"] = Tally(keys, distinct, [counts]), entry
+            self.tallies[f"{size}-grams"] = Tally(distinct, distinct, [counts], _NGRAM_KEY_BITS if size > 1 else 64)
 
     def corpus_counts(self, totals: Totals) -> tuple[list[np.ndarray], int, int]:
         """The training count of each token's n-gram by order, and the numbers of training tokens and documents."""
-        counts = [totals(topic, self.tallies[topic])[0][entry] for topic, entry in self.entries.items()]
+        counts = [totals(topic, self.tallies[topic])[0][groups.entry] for topic, groups in self._groups.items()]
         n_tokens, n_docs = totals("sizes", self.tallies["sizes"])[:, 0]
         return counts, n_tokens, n_docs
 
-    def own_counts(self) -> list[np.ndarray]:
+    def own_counts(self) -> Iterator[np.ndarray]:
         """How often each token's n-gram occurs in its own document, by order."""
         document = np.repeat(np.arange(len(self.lengths)) << 32, self.lengths)
-        found = (np.unique(document | each, return_inverse=True, return_counts=True) for each in self.entries.values())
-        return [counts[entry] for _, entry, counts in found]
+        for _, entry, order in self._groups.values():
+            runs = np.diff(np.flatnonzero(np.diff((document | entry)[order], prepend=-1, append=-1) != 0))
+            counts = np.empty_like(entry)
+            counts[order] = np.repeat(runs, runs)
+            yield counts
 
     def estimates(
         self, counts: list[np.ndarray], n_tokens: int | np.ndarray, n_docs: int
