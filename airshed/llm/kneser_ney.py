@@ -1,9 +1,11 @@
 """An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998), counted and applied in shards.
 
-Frequent words are tokens of their own. Any other word is represented by its shape, such as `Aa,` or `9.9`, and
-shares that token's probability with all rare words. A word that repeats the one before it is represented by the
-length of the run, because an n-gram cannot otherwise tell a stutter from prose. An n-gram is kept as one number,
-whose digits are its tokens.
+Every word that training has seen three times is a token of its own. A rarer word is represented by its shape, such
+as `Aa,` or `9.9`, and shares that token's probability with all rare words. A word that repeats the one before it is
+represented by the length of the run, because an n-gram cannot otherwise tell a stutter from prose.
+
+Words, shapes and n-grams go by 64-bit fingerprints, so no machine has to hold the vocabulary. In a model of a billion
+n-grams, about one lookup in twenty billion finds the counts of another.
 """
 
 from __future__ import annotations
@@ -11,32 +13,34 @@ from __future__ import annotations
 import functools
 import string
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airshed.llm.batches import list_array, plainly_named, portions, renamed, texts_of
+from airshed.functions.mixing import concatenated, scramble
+from airshed.llm.batches import plainly_named, portions, renamed, texts_of
 from airshed.llm.count_join import Chunks, Sizing, Tallies, Tally, Totals
-from airshed.llm.hashing import grouped, word_hashes
+from airshed.llm.hashing import grouped, word_count, word_hashes
 from airshed.llm.storing import store
 
-START, END, UNKNOWN = 1, 2, 3
+# The numbers after these stand for the lengths of runs.
+START, END = 1, 2
 _LONGEST_RUN = 6
-_FIRST_FREE = UNKNOWN + _LONGEST_RUN + 1
 
-# A chunk holds small token numbers instead of text, so it can be larger and ask for fewer n-grams twice.
+# Large chunks ask for fewer n-grams twice.
 SIZING = Sizing(chunk_bytes=12 << 20, shard_keys=2_500_000)
 
-_MAX_SHAPES = 1024
-# Rarer words stay out of the vocabulary even if there is room, so that the model learns what rare words look like.
+# Rarer words stay out of the vocabulary, so that the model learns what rare words look like.
 _MIN_WORD_COUNT = 3
 
+# Longer n-grams are asked for one size after the other, and only where training has seen both their shorter parts.
+_ALWAYS_ASKED = 2
+
 # Beyond ASCII, the lead bytes of UTF-8's symbol, special and emoji blocks mark a symbol; the rest count as letters.
 _HIGH_BYTES = b"".join(b"^" if byte in (0xE2, 0xEF, 0xF0) else b"a" for byte in range(0x80, 0x100))
 _CLASSES = bytes.maketrans(
@@ -52,87 +56,157 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The token numbers of frequent words and of frequent shapes."""
+    """A distributed table of the fingerprint of each `word` that is a token, and what else training has seen."""
 
-    words: dict[bytes, int]
-    shapes: dict[bytes, int]
+    words: DataFrame
+    n_words: int
+    n_shapes: int
     rare_words: int
 
     @property
-    def base(self) -> int:
-        """One more than the highest token number."""
-        return _FIRST_FREE + len(self.words) + len(self.shapes)
-
-    def tokenize(self, texts: pa.Array) -> pa.ListArray:
-        """The tokens of each text: one per word, then `END`."""
-        texts = texts.to_pylist()
-        (words, offsets), (shapes, _) = word_hashes(texts), word_hashes([_shapes(texts)])
-        tokens = _looked_up(words, self.words, _looked_up(shapes, self.shapes, UNKNOWN))
-        opens_run = np.ones(len(words) + 1, bool)
-        opens_run[1:-1] = words[1:] != words[:-1]
-        opens_run[offsets] = True
-        place = np.arange(len(words))
-        run = place - np.maximum.accumulate(place * opens_run[:-1])
-        tokens = np.where(run > 0, UNKNOWN + np.minimum(run, _LONGEST_RUN), tokens)
-        tokens = np.insert(tokens, offsets[1:], END).astype(np.min_scalar_type(self.base))
-        return list_array(offsets + np.arange(len(offsets)), tokens)
-
-    def share_of_word(self, tokens: np.ndarray) -> np.ndarray:
-        """The part of each token's probability that falls to a single word."""
-        is_exact = (tokens == END) | ((tokens >= _FIRST_FREE) & (tokens < _FIRST_FREE + len(self.words)))
-        return np.where(is_exact, 1, 1 / (self.rare_words + 1))
+    def n_tokens(self) -> int:
+        """How many tokens can be predicted: words, shapes, runs, the end mark and one for all unseen shapes."""
+        return self.n_words + self.n_shapes + _LONGEST_RUN + 2
+
+    def look_up(self, docs: DataFrame, sizing: Sizing, other_keys: int = 0) -> Chunks:
+        """`docs` in chunks that have been told which of their words are tokens."""
+
+        def ask(batch: pa.RecordBatch, _: Totals) -> Tallies:
+            return {"words": _question(word_hashes(texts_of(batch).to_pylist())[0], 1)[0]}
+
+        def tell(part: pa.Table) -> Tallies:
+            words = np.sort(part["word"].to_numpy().view(np.uint64))
+            return {"words": Tally(words, None, [np.ones(len(words), np.uint8)])}
+
+        other_keys += self.n_words
+        chunks = Chunks(docs, lambda batch: (batch, word_count(texts_of(batch)) + batch.num_rows), sizing, other_keys)
+        chunks.add_up(ask, also=chunks.contributions(self.words, tell))
+        return chunks
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A trained model. Its `counts` stay a distributed table; `discounts[n - 1][min(c, 3)]` is taken off a count."""
+    """A trained model. `counts[n - 1]` is a distributed table; `discounts[n - 1][min(c, 3)]` is taken off a count."""
 
     vocabulary: Vocabulary
-    counts: DataFrame
+    counts: Sequence[DataFrame]
     discounts: np.ndarray
 
     @staticmethod
-    def train(docs: DataFrame, order: int = 3, vocabulary_size: int = 8192) -> KneserNey:
+    def train(docs: DataFrame, order: int = 3, sizing: Sizing = SIZING) -> KneserNey:
         """Count all n-grams of every `text`. Null is an empty text, and no documents give a uniform model."""
-        if order < 1 or (_FIRST_FREE + vocabulary_size + _MAX_SHAPES) ** order >= 2**63:
-            raise ValueError("order must be at least 1, and an n-gram of that order must fit into 63 bits")
+        if order < 1:
+            raise ValueError("order must be at least 1")
         docs = docs.select("text")
-        vocabulary = _learn_vocabulary(docs, vocabulary_size)
-        counts = _adjusted_counts(docs, vocabulary, order)
-        tallies = counts.where("count <= 4").groupBy("size", "count").agg(F.count("*"))
+        vocabulary = _learn_vocabulary(docs)
+        counts = _adjusted_counts(vocabulary.look_up(docs, sizing), order)
+        sized = (table.select(F.lit(size).alias("size"), "count") for size, table in enumerate(counts, 1))
+        tallies = _union(sized).where("count <= 4").groupBy("size", "count").agg(F.count("*"))
         n_with_count = Counter({(size, count): n for size, count, n in tallies.collect()})
         discounts = [_discounts([n_with_count[size, c] for c in range(1, 5)]) for size in range(1, order + 1)]
         return KneserNey(vocabulary, counts, np.array(discounts))
 
     def perplexities(self, docs: DataFrame, sizing: Sizing = SIZING) -> DataFrame:
         """Replace `text` by its `n_tokens` and its `perplexity`. A null or empty text is just the end mark."""
-        vocabulary, discounts = self.vocabulary, self.discounts
+        discounts, order = self.discounts, len(self.discounts)
+        uniform, rare_share = 1 / self.vocabulary.n_tokens, 1 / (self.vocabulary.rare_words + 1)
         added = StructType.fromDDL("n_tokens bigint, perplexity double")
         docs, names = plainly_named(docs.drop(*added.names))
         schema = StructType(docs.drop("text").schema.fields + added.fields)
 
-        def tokenize(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, int]:
-            tokens = vocabulary.tokenize(texts_of(batch))
-            return batch.drop_columns("text").append_column("text", tokens), len(tokens.values)
-
-        def ask(batch: pa.RecordBatch, _: Totals) -> Tallies:
-            ngrams = _sorted_distinct(_ngrams(batch["text"], vocabulary.base, len(discounts)))
-            return {"ngrams": _question(ngrams, vocabulary.base, len(discounts))}
+        def ask(sizes: Sequence[int], batch: pa.RecordBatch, totals: Totals) -> Tallies:
+            tokens = _Tokens(batch, totals, order)
+            return {f"{size}-grams": tokens.question(size)[0] for size in sizes}
 
         def score(batch: pa.RecordBatch, totals: Totals) -> pa.Table:
-            tokens, offsets = batch["text"].values.to_numpy(), batch["text"].offsets.to_numpy().astype(np.int64)
-            ngrams, entry, _ = grouped(_ngrams(batch["text"], vocabulary.base, len(discounts)))
-            question = _question(ngrams, vocabulary.base, len(discounts))
-            known = _interpolate(ngrams, vocabulary.base, discounts, question.keys, totals("ngrams", question))
-            logarithms = np.add.reduceat(np.log(known[entry] * vocabulary.share_of_word(tokens)), offsets[:-1])
-            lengths = np.diff(offsets)
-            return pa.table([*batch.columns[:-1], lengths, np.exp(-logarithms / lengths)], schema.names)
-
-        chunks = Chunks(docs, tokenize, sizing, other_keys=self.counts.count())
-        chunks.add_up(ask, also=chunks.contributions(self.counts, lambda part: _statistics(part, vocabulary.base)))
+            tokens = _Tokens(batch, totals, order)
+            logarithms = np.log(tokens.probabilities(discounts, uniform) * np.where(tokens.is_exact, 1, rare_share))
+            logarithms[tokens.starts] = 0
+            perplexities = np.exp(-np.add.reduceat(logarithms, tokens.starts) / tokens.lengths)
+            return pa.table([*batch.drop_columns("text").columns, tokens.lengths, perplexities], schema.names)
+
+        chunks = self.vocabulary.look_up(docs, sizing, other_keys=sum(table.count() for table in self.counts))
+        every_size = range(order + 1)
+        for sizes in (every_size[: _ALWAYS_ASKED + 1], *([size] for size in every_size[_ALWAYS_ASKED + 1 :])):
+            told = (
+                chunks.contributions(table, functools.partial(_statistics, sizes=sizes, order=order))
+                for size, table in enumerate(self.counts, 1)
+                if size in sizes or size - 1 in sizes
+            )
+            chunks.add_up(functools.partial(ask, sizes), also=_union(told))
         return renamed(chunks.map(score, schema), names)
 
 
+class _Tokens:
+    """The tokens of one chunk. A document has `START`, which is not predicted, one token per word, and `END`."""
+
+    def __init__(self, batch: pa.RecordBatch, totals: Totals, order: int):
+        texts = texts_of(batch).to_pylist()
+        shapes = scramble(word_hashes([_shapes(texts)])[0])  # Scrambled, or the shape `a` would be the word `a`.
+        words, offsets = word_hashes(texts)
+        question, entry = _question(words, 1)
+        is_known, run = (totals("words", question)[0] > 0)[entry], _runs(words, offsets)
+        tokens = np.where(run > 0, END + run, np.where(is_known, words, shapes))
+        edges = np.repeat(offsets, 2)[1:-1]
+        self._tokens = np.insert(tokens, edges, np.tile([START, END], len(texts)))
+        self.is_exact = np.insert(is_known & (run == 0), edges, True)
+        self.starts, self.lengths = offsets[:-1] + 2 * np.arange(len(texts)), np.diff(offsets) + 1
+        self._totals, self._order = totals, order
+
+    def counted(self) -> list[np.ndarray]:
+        """The distinct n-grams of the highest order: one column for each of their tokens, and their counts."""
+        places = np.delete(np.arange(len(self._tokens)), self.starts)
+        _, entry, ordered = grouped(self._ngrams(self._order)[places])
+        counts = np.bincount(entry)
+        examples, tokens, columns = places[ordered[np.cumsum(counts) - 1]], self._tokens, [counts]
+        for _ in range(self._order):
+            columns.insert(0, tokens[examples].view(np.int64))
+            tokens = self._before(tokens)
+        return columns
+
+    def question(self, size: int, shorter: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[Tally, np.ndarray]:
+        """Ask for the n-grams of a `size` that training can have seen. Each token's entry is -1 if it cannot have.
+
+        `shorter` is the answer for the size below, if that is at hand.
+        """
+        possible = slice(None)
+        if size > _ALWAYS_ASKED:
+            (count, followers, *_), entry = shorter or self._answer(size - 1)
+            possible = (count > 0)[entry] & (followers > 0)[self._before(entry)]
+            possible[self.starts] = True
+        entry = np.full(len(self._tokens), -1)
+        question, entry[possible] = _question(self._ngrams(size)[possible], _n_statistics(size, self._order))
+        return question, entry
+
+    def probabilities(self, discounts: np.ndarray, uniform: float) -> np.ndarray:
+        """The probability of each token after those before it."""
+        probabilities, answer = np.full(len(self._tokens), uniform), self._answer(0)
+        for size, discount in enumerate(discounts, 1):
+            statistics, context = answer[0], self._before(answer[1])
+            followers, set_aside = statistics[1, context], sum(map(np.multiply, discount[1:], statistics[2:]))[context]
+            statistics, entry = answer = self._answer(size, answer)
+            discounted = (statistics[0] - discount[np.minimum(statistics[0], 3)])[entry]
+            np.divide(discounted + set_aside * probabilities, followers, out=probabilities, where=followers > 0)
+        return probabilities
+
+    def _answer(self, size: int, shorter: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The statistics that `question` asked for, then zeros for all other n-grams, and each token's entry."""
+        question, entry = self.question(size, shorter)
+        return np.pad(self._totals(f"{size}-grams", question), ((0, 0), (0, 1))), entry
+
+    def _ngrams(self, size: int) -> np.ndarray:
+        """The fingerprint of the n-gram that ends at each token, padded with `START` where its document begins."""
+        ngrams = np.zeros_like(self._tokens)
+        for _ in range(size):
+            ngrams = concatenated(self._before(ngrams), self._tokens)
+        return ngrams
+
+    def _before(self, values: np.ndarray) -> np.ndarray:
+        shifted = np.roll(values, 1)
+        shifted[self.starts] = values[self.starts]
+        return shifted
+
+
 def _shapes(texts: Iterable[bytes]) -> bytes:
     """The texts, joined, with each run of capitals as `A`, of other letters as `a` and of digits as `9`."""
     classes = np.frombuffer(b" ".join([b"", *texts]).translate(_CLASSES), np.uint8)
@@ -141,65 +215,50 @@ def _shapes(texts: Iterable[bytes]) -> bytes:
     return own[np.flatnonzero(~goes_on)].tobytes()
 
 
-def _looked_up(hashes: np.ndarray, tokens: dict[bytes, int], otherwise: int | np.ndarray) -> np.ndarray:
-    found = pc.index_in(hashes, pa.array(word_hashes(tokens)[0])).fill_null(-1).to_numpy()
-    return np.where(found < 0, otherwise, np.array([*tokens.values(), 0], np.int32)[found])
+def _runs(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How often each word stands right before itself in its text, up to `_LONGEST_RUN`."""
+    opens_run = np.ones(len(words) + 1, bool)
+    opens_run[1:-1] = words[1:] != words[:-1]
+    opens_run[offsets] = True
+    place = np.arange(len(words))
+    return np.minimum(place - np.maximum.accumulate(place * opens_run[:-1]), _LONGEST_RUN).astype(np.uint8)
 
 
-def _learn_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
+def _learn_vocabulary(docs: DataFrame) -> Vocabulary:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             counts = Counter(b" ".join(texts_of(batch).to_pylist()).split())
             columns = {
-                "word": pa.array(counts.keys(), pa.binary()),
-                "shape": pa.array(_shapes(counts).split(), pa.binary()),
+                "word": word_hashes(counts)[0].view(np.int64),
+                "shape": word_hashes([_shapes(counts)])[0].view(np.int64),
                 "count": pa.array(counts.values(), pa.int64()),
             }
             yield pa.record_batch(columns)
 
-    def most_frequent(counts: DataFrame, column: str, limit: int, first_token: int) -> dict[bytes, int]:
-        top = counts.orderBy(F.desc("count"), column).limit(limit).select(column).collect()
-        return {bytes(value): token for token, (value,) in enumerate(top, first_token)}
-
-    total = F.sum("count").alias("count")
-    found = docs.mapInArrow(count_words, "word binary, shape binary, count bigint")
-    counts = store(found.groupBy("word", "shape").agg(total))
-    words = most_frequent(counts.where(F.col("count") >= _MIN_WORD_COUNT), "word", size, _FIRST_FREE)
-    shapes = most_frequent(counts.groupBy("shape").agg(total), "shape", _MAX_SHAPES, _FIRST_FREE + len(words))
-    return Vocabulary(words, shapes, counts.count() - len(words))
-
+    found = docs.mapInArrow(count_words, "word bigint, shape bigint, count bigint")
+    counts = store(found.groupBy("word", "shape").agg(F.sum("count").alias("count")))
+    is_token = F.col("count") >= _MIN_WORD_COUNT
+    sizes = counts.agg(F.count_if(is_token), F.count_distinct("shape"), F.count_if(~is_token)).first()
+    return Vocabulary(counts.where(is_token).select("word"), *sizes)
 
-def _ngrams(tokens: pa.ListArray, base: int, order: int) -> np.ndarray:
-    """The n-gram that ends at each token, padded with `START` at the beginning of its document."""
-    ngrams = earlier = tokens.values.to_numpy().astype(np.uint64)
-    for distance in range(1, order):
-        earlier = np.roll(earlier, 1)
-        earlier[tokens.offsets.to_numpy()[:-1]] = START
-        ngrams = ngrams + earlier * base**distance
-    return ngrams
 
-
-def _adjusted_counts(docs: DataFrame, vocabulary: Vocabulary, order: int) -> DataFrame:
-    """Each `ngram` of every `size` with its `count`.
+def _adjusted_counts(chunks: Chunks, order: int) -> list[DataFrame]:
+    """For every size from 1, a table of the tokens of each n-gram and its `count`.
 
     Below the highest order that is the number of different tokens seen before it, unless it opens a document.
     """
-    base = vocabulary.base
+    columns = [*(f"token_{place}" for place in range(order)), "count"]
 
-    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, SIZING.chunk_bytes):
-            ngrams, counts = np.unique(_ngrams(vocabulary.tokenize(texts_of(batch)), base, order), return_counts=True)
-            yield pa.record_batch({"ngram": ngrams.astype(np.int64), "count": counts})
+    def count_ngrams(batch: pa.RecordBatch, totals: Totals) -> pa.Table:
+        return pa.table(_Tokens(batch, totals, order).counted(), columns)
 
-    found, levels = docs.mapInArrow(count_ngrams, "ngram bigint, count bigint"), []
-    for size in range(order, 0, -1):
+    found, levels = chunks.map(count_ngrams, ", ".join(f"{name} bigint" for name in columns)), []
+    for first in range(order):
+        tokens = columns[first:-1]
         if levels:
-            suffix = f"ngram % {base**size}"
-            opens_document = f"{suffix} DIV {base ** (size - 1)} = {START}"
-            found = levels[-1].selectExpr(f"{suffix} AS ngram", f"if({opens_document}, count, 1) AS count")
-        summed = found.groupBy("ngram").agg(F.sum("count").alias("count")).sortWithinPartitions("ngram")
-        levels.append(store(summed).withColumn("size", F.lit(size)))
-    return functools.reduce(DataFrame.unionByName, levels)
+            found = levels[-1].selectExpr(*tokens, f"if({tokens[0]} = {START}, count, 1) AS count")
+        levels.append(store(found.groupBy(*tokens).agg(F.sum("count").alias("count")).sortWithinPartitions(*tokens)))
+    return levels[::-1]
 
 
 def _discounts(n: list[int]) -> list[float]:
@@ -212,43 +271,34 @@ def _discounts(n: list[int]) -> list[float]:
     return [0, *_FALLBACK_DISCOUNTS]
 
 
-def _statistics(counts: pa.Table, base: int) -> Tallies:
-    """What some rows of the model add to the statistics of their n-grams and of their contexts."""
-    ngrams, count = counts["ngram"].to_numpy().astype(np.uint64), counts["count"].to_numpy()
-    keys, entry, _ = grouped(np.concatenate([ngrams, ngrams // base]))
-    own, context = np.split(entry, 2)
-    statistics = np.zeros((len(_STATISTICS), len(keys)), np.int64)
-    statistics[0, own] = count
-    for row, amounts in zip(statistics[1:], (count, count == 1, count == 2, count > 2)):
-        np.add.at(row, context, amounts.astype(np.int64))
-    return {"ngrams": Tally(keys, None, statistics)}
-
-
-def _sorted_distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[np.append(True, values[1:] != values[:-1])]
-
-
-def _question(ngrams: np.ndarray, base: int, order: int) -> Tally:
-    """Ask for the statistics of `ngrams`, of all their suffixes, and of the contexts of these."""
-    wanted = []
-    for size in range(order, 0, -1):
-        ngrams = _sorted_distinct(ngrams % base**size)
-        wanted += ngrams, _sorted_distinct(ngrams // base)
-    keys = _sorted_distinct(np.concatenate(wanted))
-    return Tally(keys, None, np.zeros((len(_STATISTICS), len(keys)), np.uint8))
-
-
-def _interpolate(
-    ngrams: np.ndarray, base: int, discounts: np.ndarray, keys: np.ndarray, statistics: np.ndarray
-) -> np.ndarray:
-    """The probability of the last token of each of the sorted `ngrams`, whose order is that of `discounts`."""
-    if not len(discounts):
-        return np.full(len(ngrams), 1 / (base - END))
-    suffixes, entry, _ = grouped(ngrams % base ** (len(discounts) - 1))
-    lower = _interpolate(suffixes, base, discounts[:-1], keys, statistics)[entry]
-    count = statistics[0, np.searchsorted(keys, ngrams)]
-    followers, *by_count = statistics[1:, np.searchsorted(keys, ngrams // base)]
-    set_aside = sum(discount * n for discount, n in zip(discounts[-1][1:], by_count))
-    mixed = (count - discounts[-1][np.minimum(count, 3)] + set_aside * lower) / np.maximum(followers, 1)
-    return np.where(followers > 0, mixed, lower)
+def _n_statistics(size: int, order: int) -> int:
+    """N-grams of the highest order are no contexts, so they have only their count."""
+    return len(_STATISTICS) if size < order else 1
+
+
+def _statistics(counts: pa.Table, sizes: Sequence[int], order: int) -> Tallies:
+    """What some rows of the model add to the statistics of their n-grams and of their contexts, if of these `sizes`."""
+    *tokens, count = (column.to_numpy().view(np.uint64) for column in counts.columns)
+    contexts = functools.reduce(concatenated, tokens[:-1], np.zeros_like(count))
+    tallies = {}
+    for size, ngrams, first_row, amounts in (
+        (len(tokens), concatenated(contexts, tokens[-1]), 0, [count]),
+        (len(tokens) - 1, contexts, 1, [count, count == 1, count == 2, count > 2]),
+    ):
+        if size in sizes:
+            keys, entry, _ = grouped(ngrams)
+            statistics = np.zeros((_n_statistics(size, order), len(keys)), np.int64)
+            for row, amount in zip(statistics[first_row:], amounts):
+                np.add.at(row, entry, amount.astype(np.int64))
+            tallies[f"{size}-grams"] = Tally(keys, None, statistics)
+    return tallies
+
+
+def _question(fingerprints: np.ndarray, n_quantities: int) -> tuple[Tally, np.ndarray]:
+    """A tally that adds nothing and only asks, and the entry of each of the `fingerprints` in it."""
+    keys, entry, _ = grouped(fingerprints)
+    return Tally(keys, None, np.zeros((n_quantities, len(keys)), np.uint8)), entry
+
+
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, tables)

@@ -28,7 +28,6 @@ def classify(
     docs: DataFrame,
     trusted: DataFrame,
     order: int = 3,
-    vocabulary_size: int = 8192,
     trusted_quantile: float = 0.99,
     corpus_quantile: float = 0.5,
     tolerance: float = 3.0,
@@ -46,7 +45,7 @@ def classify(
     Without trusted text all perplexities are equal and everything is kept.
     """
     left_out = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    model = KneserNey.train(trusted.where(~left_out), order, vocabulary_size)
+    model = KneserNey.train(trusted.where(~left_out), order, sizing)
     judged = docs.select(*_IDENTITY, content_key(*_IDENTITY).alias("content_key"), F.lit(False).alias("calibrates"))
     calibration = trusted.where(left_out).select("lang", "text", F.lit(True).alias("calibrates"))
     scored = model.perplexities(judged.unionByName(calibration, allowMissingColumns=True), sizing)

@@ -1,8 +1,10 @@
 import math
 import random
+import re
+import string
 from collections import Counter, defaultdict
+from itertools import groupby, product
 
-import pyarrow as pa
 import pytest
 
 from airshed.llm import queries
@@ -38,28 +40,56 @@ def textbook_model(documents, n_tokens):
     return probability
 
 
+def shape_of(word):
+    classes = re.sub(rb"[\xe2\xef\xf0]", b"^", word.encode())
+    for pattern, mark in ((rb"[a-z\x80-\xff]+", b"a"), (rb"[A-Z]+", b"A"), (rb"[0-9]+", b"9")):
+        classes = re.sub(pattern, mark, classes)
+    return classes
+
+
 def test_perplexities_match_a_textbook_model_across_chunks_and_shards(spark, awkward):
     training = [row["text"] for row in awkward[:100]]
     texts = [row["text"] for row in awkward[90:] if len(row["text"] or "") < 50_000]
-    model = KneserNey.train(frame_of_texts(spark, training), vocabulary_size=300)
-    vocabulary = model.vocabulary
+    sizing = Sizing(3000, 1000, fan_out=8)
+    model = KneserNey.train(frame_of_texts(spark, training), sizing=sizing)
     assert model.discounts[2][1] != 0.5
 
-    def tokenized(some):
-        return vocabulary.tokenize(pa.array([(text or "").encode() for text in some]))
-
-    probability = textbook_model(tokenized(training).to_pylist(), vocabulary.base - END)
-    for context in ((START, START), (START, vocabulary.words[b"An"]), (vocabulary.words[b"ta"], END)):
-        assert sum(probability(context, token) for token in range(END, vocabulary.base)) == pytest.approx(1)
-
-    scored = sorted(model.perplexities(frame_of_texts(spark, texts), Sizing(3000, 1000, fan_out=8)).collect())
-    for row, text, tokens in zip(scored, texts, tokenized(texts), strict=True):
-        padded, shares = [START, START, *tokens.as_py()], vocabulary.share_of_word(tokens.values.to_numpy())
+    seen = Counter(word for text in training for word in words_of(text))
+    exact, shapes = {END, *(word for word in seen if seen[word] >= 3)}, set(map(shape_of, seen))
+    all_tokens = [*exact, *shapes, None, *(("run", length) for length in range(1, 7))]
+
+    def tokenized(text):
+        for word, run in groupby(words_of(text)):
+            yield word if word in exact else shape_of(word) if shape_of(word) in shapes else None
+            yield from (("run", min(length, 6)) for length in range(1, len(list(run))))
+        yield END
+
+    probability = textbook_model(map(tokenized, training), len(all_tokens))
+    for context in ((START, START), (START, "An"), ("ta", END)):
+        assert sum(probability(context, token) for token in all_tokens) == pytest.approx(1)
+
+    rare_share = 1 / (len(seen.keys() - exact) + 1)
+    scored = sorted(model.perplexities(frame_of_texts(spark, texts), sizing).collect())
+    for row, text in zip(scored, texts, strict=True):
+        padded = [START, START, *tokenized(text)]
+        shares = [1 if token in exact else rare_share for token in padded[2:]]
         logarithms = [math.log(probability((*padded[at : at + 2],), padded[at + 2]) * p) for at, p in enumerate(shares)]
         assert row.n_tokens == len(words_of(text)) + 1
         assert row.perplexity == pytest.approx(math.exp(-sum(logarithms) / row.n_tokens))
 
 
+def test_many_frequent_words_and_shapes_do_not_crowd_out_the_others(spark):
+    # Made up: a large and a small language, rows of punctuation, and junk of the small language's shape.
+    large = " ".join(map("".join, product(string.ascii_lowercase, repeat=3)))
+    marks = " ".join(map("".join, product("!?,;:.", repeat=4)))
+    small, junk = "zyqo xewu kijy vvzy", "hgfd plmk wrtz bnvc"
+    model = KneserNey.train(frame_of_texts(spark, [large, marks] * 4 + [small] * 3 + ["(rare)"]))
+    scored = model.perplexities(frame_of_texts(spark, [small, junk, "(new)", "[new]"]))
+    known_words, unknown_words, known_shape, unknown_shape = (row.perplexity for row in sorted(scored.collect()))
+    assert known_words < unknown_words / 10
+    assert known_shape < unknown_shape / 10
+
+
 def test_accuracy_on_labels_that_training_has_not_seen(spark, large_tables):
     docs, labels = queries.read(spark, large_tables), queries.read(spark, large_tables, "labels")
     verdicts = classify(docs, trusted_documents(docs, labels.where("doc_id % 2 = 0")))
