@@ -27,12 +27,13 @@ def apply_rules(
     min_words: int = 10,
     max_repeat_percent: int = 20,
     max_removed_percent: int = 50,
+    always_above: int = 100,
 ) -> DataFrame:
     """Remove each host's boilerplate lines from `text`, and judge every document.
 
     A line is boilerplate if more than `max_documents` and more than `max_share` of its host's distinct documents
-    have it, ignoring case, spacing and the values of digits. Equal texts are one document, so that copies and
-    repeated rows do not wipe each other out.
+    have it, or more than `always_above` of them however large the host is. Case, spacing and the values of digits
+    are ignored. Equal texts are one document, so that copies and repeated rows do not wipe each other out.
 
     Adds the `text_signals` of the input text; `base_failed` if it has under `min_words` or over `max_repeat_percent`
     of them in repeats; `n_removed_lines`, `n_removed_words`; and `kept` unless it failed or is depleted, that is, it
@@ -45,7 +46,8 @@ def apply_rules(
     host = rows.columns[docs.columns.index(host)]
     others = [alias for alias, name in names.items() if name.lower() not in ("text", *SIGNALS, *_VERDICT)]
     key = content_key(host, "text").alias("document")
-    removals = _boilerplate(rows.select(F.xxhash64(host).alias("host"), key, "text"), max_documents, max_share)
+    hosted = rows.select(F.xxhash64(host).alias("host"), key, "text")
+    removals = _boilerplate(hosted, max_documents, max_share, always_above)
     rows = rows.select("*", key, F.inline(F.array(text_signals(F.col("text")))))
 
     words, removed, positions = F.col("n_words"), F.zeroifnull("removed_words"), F.col("positions")
@@ -85,7 +87,7 @@ def text_signals(text: Column) -> Column:
     return _let(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), measure)
 
 
-def _boilerplate(docs: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+def _boilerplate(docs: DataFrame, max_documents: int, max_share: float, always_above: int) -> DataFrame:
     """For each `document` that has frequent lines, their `positions` and the number of `removed_words` in them."""
     normalized = F.trim(F.regexp_replace(F.regexp_replace(F.lower("content"), "[0-9]+", "0"), _SPACE, " "))
     lines = store(
@@ -104,10 +106,11 @@ def _boilerplate(docs: DataFrame, max_documents: int, max_share: float) -> DataF
         lines.where("words > 0")
         .groupBy("host", "line")
         .agg(F.count_distinct(F.xxhash64("document")).alias("holders"))
-        .where(F.col("holders") > max_documents)
+        .where(F.col("holders") > min(max_documents, always_above))
     )
     recurring = join_lookup(store(recurring), hosts, ["host"], ["line"])
-    frequent = recurring.where(F.col("holders") > max_share * F.col("documents")).select("line")
+    limit = F.least(max_share * F.col("documents"), F.lit(always_above))
+    frequent = recurring.where(F.col("holders") > limit).select("line")
     return (
         Slices(lines, ["line"], ["document", "position"])
         .join(lines, frequent.hint("merge"))

@@ -58,7 +58,8 @@ lines AS (
     FROM split WHERE len(plain) > 0
 ),
 judged AS (
-    SELECT *, count(DISTINCT digest) OVER (PARTITION BY source, plain) > greatest(10, 0.002 * host_texts) AS frequent
+    SELECT *, count(DISTINCT digest) OVER (PARTITION BY source, plain)
+              > least(greatest(10, 0.002 * host_texts), 100) AS frequent
     FROM lines
 ),
 removals AS (

@@ -66,6 +66,14 @@ def test_a_line_must_also_exceed_its_share_of_a_large_host(spark):
     assert [row.kept for row in judged] == [False, True] * 200 + [True] * 600
 
 
+def test_a_line_in_very_many_documents_goes_however_large_the_host_is(spark):
+    footers = [own_words(5000, 30)] * 101 + [own_words(5001, 30)] * 100
+    texts = [f"{own_words(n, 12)}\n{footer}" for n, footer in enumerate(footers)]
+    texts += [f"{own_words(n // 250, 1)} {own_words(n % 250, 1)}" for n in range(55_000)]
+    judged = apply_rules(frame_of_texts(spark, texts)).where("doc_id < 201").orderBy("doc_id").collect()
+    assert [(row.n_removed_lines, row.kept) for row in judged] == [(1, False)] * 101 + [(0, True)] * 100
+
+
 def test_other_columns_pass_through_and_results_replace_their_namesakes(cluttered):
     row = apply_rules(cluttered, host="host").first().asDict()
     assert set(cluttered.columns) < set(row)
