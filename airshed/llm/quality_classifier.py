@@ -35,9 +35,9 @@ def classify(
 ) -> DataFrame:
     """Judge each document by a Kneser-Ney model of the `trusted` documents, which need `lang` and `text`.
 
-    A language's `threshold` is `tolerance` times the higher of two quantiles of its perplexities: `trusted_quantile`
-    among trusted texts that were left out of training, and `corpus_quantile` among all its documents. So a clean
-    corpus loses next to nothing, and a language without trusted text is not wiped out.
+    A language's `threshold` is the `trusted_quantile` of the perplexities of its trusted texts that were left out of
+    training. Where these are too few to show that quantile (under 100 for 0.99), it is at least `tolerance` times the
+    `corpus_quantile` among all its documents, so that a language with little or no trusted text is not wiped out.
 
     Returns per row `doc_id`, `lang`, `n_tokens`, `perplexity`, `threshold`, whether it is `kept` (ties are) and the
     `content_key` that `keep_accepted` needs. Null is a language of its own, and a null text is empty. Texts are
@@ -67,13 +67,18 @@ def _thresholds(scored: DataFrame, trusted_quantile: float, corpus_quantile: flo
     step = F.ceil(F.log10("perplexity") * _STEPS_PER_DECADE).alias("step")
     population = Window.partitionBy("language", "calibrates")
     share = F.sum("count").over(population.orderBy("step")) / F.sum("count").over(population)
+    quantile = F.pow(10, F.min("step") / _STEPS_PER_DECADE)
+    of_trusted = F.max(F.when(F.col("calibrates"), F.col("quantile")))
+    of_corpus = F.max(F.when(~F.col("calibrates"), F.col("quantile")))
+    enough_trusted = F.bool_or(F.col("calibrates") & ((F.col("texts") - 1) / F.col("texts") >= trusted_quantile))
+    threshold = F.when(enough_trusted, of_trusted).otherwise(F.greatest(of_trusted, tolerance * of_corpus))
     return (
         scored.groupBy("language", "calibrates", step)
         .count()
-        .withColumn("share", share)
+        .withColumns({"share": share, "texts": F.sum("count").over(population)})
         .where(F.col("share") >= F.when(F.col("calibrates"), trusted_quantile).otherwise(corpus_quantile))
         .groupBy("language", "calibrates")
-        .agg(F.min("step").alias("quantile"))
+        .agg(quantile.alias("quantile"), F.max("texts").alias("texts"))
         .groupBy("language")
-        .agg((tolerance * F.pow(10, F.max("quantile") / _STEPS_PER_DECADE)).alias("threshold"))
+        .agg(threshold.alias("threshold"))
     )

@@ -110,6 +110,19 @@ def test_each_language_has_its_own_threshold_and_junk_goes(spark):
     assert in_order(kept.collect()) == in_order(row.values() for row in good + untrusted_language + good[:1])
 
 
+def test_the_threshold_is_the_trusted_quantile_itself_unless_trusted_texts_are_too_few(spark):
+    rng = random.Random(3)
+    good = [document(n, prose(rng, 200)) for n in range(1000)]
+    scarce = [document(1000 + n, prose(rng, 200), "fr") for n in range(60)]
+    # Made-up junk that is only moderately perplexing: prose that trails off into another language.
+    junk = document(2000, f"{prose(rng, 155)} {prose(rng, 45, ('zy', 'qo', 'xe', 'wu', 'ki', 'jy', 'vv'))}")
+    verdicts = classify(frame(spark, [*good, *scarce, junk]), frame(spark, good + scarce[:10]))
+    *clean, mixed = sorted(verdicts.collect())
+    assert not mixed.kept and mixed.perplexity < 3 * mixed.threshold
+    assert 990 < sum(row.kept for row in clean[:1000]) < 1000
+    assert all(row.kept for row in clean[1000:])
+
+
 def test_every_awkward_row_gets_a_verdict(spark, awkward, awkward_corpus):
     verdicts = queries.perplexity_verdicts(spark, awkward_corpus).collect()
     expected = ((row["doc_id"], row["lang"], len(words_of(row["text"])) + 1) for row in awkward)
