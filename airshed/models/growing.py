@@ -1,4 +1,4 @@
-"""Growing a small forest level by level from histograms, for `station_forests`.
+"""Growing a forest level by level from histograms, for `station_forests` and `large_forest`.
 
 Histograms of separate shards of rows add up, so the same two steps serve a station that fits in one task
 and a station that is spread over many.
@@ -47,7 +47,7 @@ class Shard:
 
     def histogram(self, forest: Forest) -> np.ndarray:
         """Weights and weighted label sums by tree, open node, candidate feature and bin, as two flat rows."""
-        candidates = _candidate_features(forest, self._settings)
+        candidates = candidate_features(forest, self._settings)
         _, width, tried = candidates.shape
         place = forest.leaves(self._matrix) - forest.roots - (width - 1)
         rows, trees = np.nonzero((place >= 0) & (self._weights > 0))
@@ -63,12 +63,12 @@ class Shard:
 
 def histogram_size(forest: Forest, settings: ForestSettings) -> int:
     """The length of each row of the next histogram."""
-    return _candidate_features(forest, settings).size * settings.bins
+    return candidate_features(forest, settings).size * settings.bins
 
 
 def grow(forest: Forest, histogram: np.ndarray, edges: np.ndarray, settings: ForestSettings) -> Forest:
     """Split each open node where that lowers the squared error most, if any split lowers it."""
-    candidates = _candidate_features(forest, settings)
+    candidates = candidate_features(forest, settings)
     _, width, tried = candidates.shape
     histogram = histogram.reshape(2, -1, tried, settings.bins)
     reached = np.flatnonzero(histogram[0, :, 0].any(axis=-1))
@@ -95,7 +95,7 @@ def grow(forest: Forest, histogram: np.ndarray, edges: np.ndarray, settings: For
     return Forest(forest.features, forest.roots, tested, thresholds, children, values, forest.depth + 1)
 
 
-def _candidate_features(forest: Forest, settings: ForestSettings) -> np.ndarray:
+def candidate_features(forest: Forest, settings: ForestSettings) -> np.ndarray:
     """A random third of the features for each tree and open node; the same in every shard."""
     draws = np.random.default_rng([settings.seed, 1, forest.depth]).random(
         (settings.trees, 2**forest.depth, len(forest.features))

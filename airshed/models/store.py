@@ -4,15 +4,21 @@ Trained models are MLlib pipelines, and deployed ones are rows of a node table.
 `None`; one that is present but damaged raises an error.
 """
 
+import json
+
+import numpy as np
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.models.forest import DamagedModelError, Forest
 from airshed.schema import FEATURES
 from airshed.sources.folders import Location
+from airshed.sources.workspace import scratch_path
 
 MAIN_MODEL = "main"
 SMALL_MODEL = "small"
@@ -22,6 +28,7 @@ SMALL_MODEL = "small"
 MAX_NODES = 1_000_000
 
 _VERSION_PREFIX = "version-"
+_TREE_PARAMETERS = ("labelCol", "impurity", "maxDepth", "maxBins", "seed")
 
 
 def load_deployed(forest_nodes: DataFrame, name: str) -> Forest | None:
@@ -87,3 +94,62 @@ def model_nodes(spark: SparkSession, path: str, name: str) -> DataFrame:
         F.col("nodeData.rightChild").alias("right_no"),
         F.col("nodeData.prediction").alias("node_value"),
     )
+
+
+def as_mllib_model(
+    spark: SparkSession, forest: Forest, totals: np.ndarray, regressor: RandomForestRegressor
+) -> RandomForestRegressionModel:
+    """What `BinnedTable.fit` returned, as a model with the parameters of `regressor`.
+
+    PySpark takes a tree's nodes only from the Parquet table that MLlib saves them in.
+    """
+    folder, trees = scratch_path(spark, "forest"), len(forest.roots)
+
+    def metadata(kind: str, parameters: dict) -> str:
+        header = {"class": f"org.apache.spark.ml.regression.{kind}", "timestamp": 0, "sparkVersion": spark.version}
+        sizes = {"numFeatures": len(forest.features), "numTrees": trees}
+        return json.dumps(header | sizes | {"uid": regressor.uid, "paramMap": parameters, "defaultParamMap": {}})
+
+    parameters = {parameter.name: value for parameter, value in regressor.extractParamMap().items()}
+    of_forest = metadata("RandomForestRegressionModel", parameters)
+    of_tree = metadata("DecisionTreeRegressionModel", {name: parameters[name] for name in _TREE_PARAMETERS})
+    spark.range(1, numPartitions=1).select(F.lit(of_forest)).write.text(f"{folder}/metadata")
+    spark.range(trees, numPartitions=1).select(
+        F.col("id").cast("int").alias("treeID"), F.lit(of_tree).alias("metadata"), F.lit(1.0).alias("weights")
+    ).write.parquet(f"{folder}/treesMetadata")
+    node = """struct(
+        int(node_no) AS id, prediction, impurity, array(draws, labels, squares) AS impurityStats,
+        bigint(row_count) AS rawCount, gain, int(left_no) AS leftChild, int(right_no) AS rightChild,
+        struct(
+            int(feature) AS featureIndex, if(feature < 0, array(), array(threshold)) AS leftCategoriesOrThreshold,
+            -1 AS numCategories
+        ) AS split
+    )"""
+    nodes = spark.createDataFrame(_reached_nodes(forest, totals)).coalesce(1)
+    nodes.selectExpr("int(tree_no) AS treeID", f"{node} AS nodeData").write.parquet(f"{folder}/data")
+    return RandomForestRegressionModel.load(folder)
+
+
+def _reached_nodes(forest: Forest, totals: np.ndarray) -> pa.Table:
+    """The nodes that belong to a tree, numbered without gaps from its root. What a leaf lacks is -1."""
+    nodes, (left, right) = np.arange(len(forest.values)), forest.children.reshape(-1, 2).T
+    is_inner, tree = left != nodes, np.searchsorted(forest.roots, nodes, side="right") - 1
+    is_reached = np.isin(nodes, np.concatenate([forest.roots, left[is_inner], right[is_inner]]))
+    number = is_reached.cumsum()
+    number -= number[forest.roots[tree]]
+    draws, labels, squares, row_count = totals
+    weight, means = np.maximum(draws, 1), forest.values
+    gain = draws[left] * draws[right] * ((means[left] - means[right]) / weight) ** 2
+    splits = {"gain": gain, "left_no": number[left], "right_no": number[right], "feature": forest.tested}
+    columns = {
+        "tree_no": tree,
+        "node_no": number,
+        "prediction": means,
+        "impurity": np.maximum(squares / weight - means**2, 0),
+        "draws": draws,
+        "labels": labels,
+        "squares": squares,
+        "row_count": row_count,
+        "threshold": forest.thresholds,
+    }
+    return pa.table(columns | {name: np.where(is_inner, each, -1) for name, each in splits.items()}).filter(is_reached)

@@ -1,4 +1,4 @@
-"""Training one forest on a distributed table, with MLlib."""
+"""Training one forest on a distributed table. The result is an MLlib pipeline."""
 
 import math
 from collections.abc import Sequence
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.models.forest import MAIN_FOREST, ForestSettings
-from airshed.models.store import load_model, save_model
+from airshed.models.large_forest import BinnedTable, counted_rows
+from airshed.models.store import as_mllib_model, load_model, save_model
 from airshed.schema import FEATURES
 from airshed.sources.workspace import checkpointed
 
@@ -18,6 +19,12 @@ from airshed.sources.workspace import checkpointed
 _LEAST_ROWS_PER_TASK = 2_000
 _MOST_ROWS_PER_TASK = 1_000_000
 
+# MLlib takes every row through every tree on its own, which is too slow beyond this many rows.
+MOST_MLLIB_ROWS = 500_000
+
+# A `BinnedTable` keeps room for every node that could exist, so forests with more possible leaves stay with MLlib.
+_MOST_BINNED_LEAVES = 1 << 16
+
 
 def fit_forest(
     rows: DataFrame,
@@ -29,6 +36,9 @@ def fit_forest(
 
     The trees grow on bootstrap samples and choose each split by variance among a third of the features. The
     model depends on the rows and the settings, and not on the cluster or on how the rows are stored.
+
+    MLlib grows the trees on up to `MOST_MLLIB_ROWS` rows. On more, a `BinnedTable` grows them by the same method
+    with random numbers of its own.
     """
     row_count = rows.count()
     if row_count == 0:
@@ -45,6 +55,10 @@ def fit_forest(
         featureSubsetStrategy="onethird",
         cacheNodeIds=True,
     )
+    if row_count > MOST_MLLIB_ROWS and settings.trees << settings.depth <= _MOST_BINNED_LEAVES:
+        counted = counted_rows(rows, features, label)
+        table = BinnedTable(counted, features, settings.bins, _task_count(counted.count()))
+        return PipelineModel([assembler, as_mllib_model(rows.sparkSession, *table.fit(settings), regressor)])
     arranged = checkpointed(_arrange(rows.select(label, *features), _task_count(row_count)))
     return Pipeline(stages=[assembler, regressor]).fit(arranged)
 
