@@ -17,7 +17,7 @@ from airshed.functions.validity import has_finite_features
 from airshed.jobs.ingest import read_history
 from airshed.jobs.monitoring import rmse, with_outcome
 from airshed.models.forest import MAIN_FOREST, SMALL_FOREST, ForestSettings
-from airshed.models.scoring import with_prediction
+from airshed.models.scoring import similar_together, with_prediction
 from airshed.models.station_forests import (
     POINTS_PER_SHARD,
     fit_station_forests,
@@ -26,7 +26,7 @@ from airshed.models.station_forests import (
     save_station_forests,
     with_shards,
 )
-from airshed.models.training import fit_forest, train_forest
+from airshed.models.training import fit_forest, fit_forests, train_forest
 from airshed.operators.joins import join_lookup
 from airshed.operators.series import plausible_points
 from airshed.schema import DOUBLE, FEATURES, INT, LONG, STRING, record
@@ -112,10 +112,10 @@ def tune(
         return constant_rows(spark, _TUNING, [])
     with ThreadPoolExecutor(fits_at_once) as pool:
         running = {
-            (size, fold): pool.submit(inheritable_thread_target(spark)(_fold_errors), points, fold, size)
-            for size, fold in itertools.product(candidates, sorted(tested))
+            fold: pool.submit(inheritable_thread_target(spark)(_fold_errors), points, fold, candidates)
+            for fold in sorted(tested)
         }
-    errors = {fit: future.result() for fit, future in running.items()}
+    errors = {(size, fold): running[fold].result()[size] for size, fold in itertools.product(candidates, running)}
 
     def badness(size: ForestSettings) -> tuple[float, int, int]:
         return statistics.fmean(errors[size, fold].rmse for fold in tested), size.trees, size.depth
@@ -183,12 +183,15 @@ def train_station_forests(
     return scored.select("file_id", "station_id", "aqi", "station_mean", "pred_aqi")
 
 
-def _fold_errors(points: DataFrame, fold: int, size: ForestSettings) -> Row:
-    """Train on the other folds, and measure the `baseline_rmse` of their mean and the forest's `rmse` on this one."""
+def _fold_errors(points: DataFrame, fold: int, sizes: Sequence[ForestSettings]) -> dict[ForestSettings, Row]:
+    """Train on the other folds, and measure the `baseline_rmse` of their mean and each forest's `rmse` on this one."""
     training, test, actual = points.where(F.col("fold") != fold), points.where(F.col("fold") == fold), F.col("aqi")
     guesses = {"baseline_rmse": F.lit(_mean(training, "aqi")), "rmse": F.col("pred_aqi")}
-    scored = with_prediction(test, fit_forest(training, size))
-    return scored.agg(*(rmse(guess, actual).alias(name) for name, guess in guesses.items())).first()
+    errors = [rmse(guess, actual).alias(name) for name, guess in guesses.items()]
+    return {
+        size: with_prediction(similar_together(test), model).agg(*errors).first()
+        for size, model in zip(sizes, fit_forests(training, sizes))
+    }
 
 
 def _start_of_test_days(points: DataFrame) -> int:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from airshed.functions.clock import FORECAST_MINUTES, as_timestamp, shift_horizon
 from airshed.functions.validity import all_present
 from airshed.models.forest import Forest
+from airshed.schema import POLLUTANTS
 
 Model = PipelineModel | Forest
 
@@ -63,6 +64,11 @@ def with_prediction(rows: DataFrame, model: Model | None, name: str = "pred_aqi"
     return scored.select("given.*", F.when(F.col("is_whole"), F.col(model.stages[-1].getPredictionCol())).alias(name))
 
 
+def similar_together(rows: DataFrame) -> DataFrame:
+    """Readings in an order in which neighbours take the same paths through the trees, which speeds up scoring."""
+    return rows.sortWithinPartitions(F.expr("round(8 * log1p(pm2_5))"), *POLLUTANTS[1:])
+
+
 def with_forecast(rows: DataFrame, model: Model | None, minutes: int = FORECAST_MINUTES) -> DataFrame:
     """Add `pred_aqi` and `forecast_<minutes>min`, the prediction with time advanced and measurements held.
 

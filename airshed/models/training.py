@@ -1,7 +1,8 @@
 """Training one forest on a distributed table. The result is an MLlib pipeline."""
 
+import functools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -40,27 +41,36 @@ def fit_forest(
     MLlib grows the trees on up to `MOST_MLLIB_ROWS` rows. On more, a `BinnedTable` grows them by the same method
     with random numbers of its own.
     """
+    return next(fit_forests(rows, [settings], features, label))
+
+
+def fit_forests(
+    rows: DataFrame,
+    sizes: Iterable[ForestSettings],
+    features: Sequence[str] = FEATURES,
+    label: str = "aqi",
+) -> Iterator[PipelineModel | None]:
+    """What `fit_forest` gives for each of the `sizes`. Each is fitted on its own, but the rows are prepared once."""
     row_count = rows.count()
-    if row_count == 0:
-        return None
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
-    regressor = RandomForestRegressor(
-        labelCol=label,
-        numTrees=settings.trees,
-        maxDepth=settings.depth,
-        maxBins=settings.bins,
-        seed=settings.seed,
-        bootstrap=True,
-        impurity="variance",
-        featureSubsetStrategy="onethird",
-        cacheNodeIds=True,
-    )
-    if row_count > MOST_MLLIB_ROWS and settings.trees << settings.depth <= _MOST_BINNED_LEAVES:
+
+    @functools.cache
+    def arranged() -> DataFrame:
+        return checkpointed(_arrange(rows.select(label, *features), _task_count(row_count)))
+
+    @functools.cache
+    def binned(bins: int) -> BinnedTable:
         counted = counted_rows(rows, features, label)
-        table = BinnedTable(counted, features, settings.bins, _task_count(counted.count()))
-        return PipelineModel([assembler, as_mllib_model(rows.sparkSession, *table.fit(settings), regressor)])
-    arranged = checkpointed(_arrange(rows.select(label, *features), _task_count(row_count)))
-    return Pipeline(stages=[assembler, regressor]).fit(arranged)
+        return BinnedTable(counted, features, bins, _task_count(counted.count()))
+
+    for size in sizes:
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
+        if row_count == 0:
+            yield None
+        elif row_count > MOST_MLLIB_ROWS and size.trees << size.depth <= _MOST_BINNED_LEAVES:
+            forest = as_mllib_model(rows.sparkSession, *binned(size.bins).fit(size), _regressor(size, label))
+            yield PipelineModel([assembler, forest])
+        else:
+            yield Pipeline(stages=[assembler, _regressor(size, label)]).fit(arranged())
 
 
 def train_forest(
@@ -77,6 +87,20 @@ def train_forest(
     return load_model(rows.sparkSession, save_model(rows.sparkSession, model, model_path))
 
 
+def _regressor(settings: ForestSettings, label: str) -> RandomForestRegressor:
+    return RandomForestRegressor(
+        labelCol=label,
+        numTrees=settings.trees,
+        maxDepth=settings.depth,
+        maxBins=settings.bins,
+        seed=settings.seed,
+        bootstrap=True,
+        impurity="variance",
+        featureSubsetStrategy="onethird",
+        cacheNodeIds=True,
+    )
+
+
 def _task_count(row_count: int) -> int:
     """A power of two near the square root of the most tasks worth having, until tasks reach their greatest size."""
     root = math.isqrt(row_count // _LEAST_ROWS_PER_TASK) or 1

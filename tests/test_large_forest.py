@@ -7,12 +7,15 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
+from airshed.jobs.training import tune
 from airshed.models import store, training
 from airshed.models.forest import ForestSettings
 from airshed.models.growing import Shard, grow, unsplit_forest
 from airshed.models.large_forest import BinnedTable, _bin_edges, _Block, counted_rows
 from airshed.models.scoring import with_prediction
 from airshed.models.training import fit_forest
+from airshed.schema import OBSERVATIONS
+from tests.made_up import frame, observation
 
 
 @pytest.fixture
@@ -81,3 +84,16 @@ def test_a_large_table_with_a_missing_or_infinite_feature_is_refused(spark, ever
     rows = spark.range(9).select(F.when(F.col("id") > 0, 1.0).otherwise(value).alias("x"), F.lit(1).alias("aqi"))
     with pytest.raises(Exception, match="null, NaN or infinite"):
         fit_forest(rows, ForestSettings(1, 1), ["x"])
+
+
+def test_tuning_bins_the_rows_once_for_each_fold_and_once_for_the_refit(
+    spark, every_table_is_large, monkeypatch, tmp_path
+):
+    prepared = []
+    monkeypatch.setattr(training, "counted_rows", lambda *given: prepared.append(given) or counted_rows(*given))
+    history = frame(spark, OBSERVATIONS, (observation(number, station_id=number % 2) for number in range(60)))
+    fits = tune(history, str(tmp_path), [ForestSettings(2, 1), ForestSettings(1, 1)])
+    assert fits.select("num_trees", "fold", "rmse", "chosen").collect() == [
+        (trees, fold, 0.0, trees == 1) for trees in (2, 1) for fold in (0, 1)
+    ]
+    assert len(prepared) == 3
