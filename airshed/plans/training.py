@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.functions.validity import has_finite_features
 from airshed.jobs import launcher, training
 from airshed.models.features import as_doubles, feature_array
-from airshed.models.scoring import with_prediction
+from airshed.models.scoring import similar_together, with_prediction
 from airshed.operators.series import distinct_rows
 from airshed.schema import ROW_KEY
 from airshed.sources.dataset import history, request_logs, table_path
@@ -21,7 +21,7 @@ def train_aqi_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the main forest on the whole history, and score the training rows with the loaded one."""
     forest = training.train_on_history(spark, table_path(data_dir, "observations"), scratch_path(spark, "model"))
     rows = distinct_rows(history(spark, data_dir).where(has_finite_features()))
-    return with_prediction(rows, forest).select(*ROW_KEY, "station_id", "aqi", "pred_aqi")
+    return with_prediction(similar_together(rows), forest).select(*ROW_KEY, "station_id", "aqi", "pred_aqi")
 
 
 def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

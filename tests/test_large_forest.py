@@ -7,15 +7,18 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from airshed.jobs.training import tune
+from airshed.jobs.training import evaluate_holdout, train_on_history, tune
 from airshed.models import store, training
 from airshed.models.forest import ForestSettings
 from airshed.models.growing import Shard, grow, unsplit_forest
 from airshed.models.large_forest import BinnedTable, _bin_edges, _Block, counted_rows
 from airshed.models.scoring import with_prediction
 from airshed.models.training import fit_forest
-from airshed.schema import OBSERVATIONS
-from tests.made_up import frame, observation
+from airshed.plans.training import train_aqi_forest
+from airshed.schema import OBSERVATIONS, POLLUTANTS
+from airshed.sources.dataset import arriving_files, table_path
+from airshed.streaming.scoring import read_scored_history, serve_saved_model
+from tests.made_up import DAY, MIDNIGHT, envelope, frame, landed_file, observation, write_tables
 
 
 @pytest.fixture
@@ -97,3 +100,16 @@ def test_tuning_bins_the_rows_once_for_each_fold_and_once_for_the_refit(
         (trees, fold, 0.0, trees == 1) for trees in (2, 1) for fold in (0, 1)
     ]
     assert len(prepared) == 3
+
+
+def dusty_history(count):
+    return [observation(n, aqi=1 + n % 5, **dict.fromkeys(POLLUTANTS, n % 5 * 30.0 + n % 7)) for n in range(count)]
+
+
+def test_the_history_is_scored_in_order_with_the_predictions_of_the_saved_model(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("airshed.plans.training.scratch_path", lambda _, purpose: str(tmp_path / purpose))
+    scored = train_aqi_forest(spark, write_tables(tmp_path / "tables", observations=dusty_history(70)))
+    assert "Sort [round(" in scored._jdf.queryExecution().executedPlan().toString()
+    saved = store.load_model(spark, str(tmp_path / "model"))
+    expected = [row.prediction for row in saved.transform(frame(spark, OBSERVATIONS, dusty_history(70))).collect()]
+    assert [row.pred_aqi for row in sorted(scored.collect())] == pytest.approx(expected, rel=1e-12)
