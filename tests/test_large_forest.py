@@ -113,3 +113,9 @@ def test_the_history_is_scored_in_order_with_the_predictions_of_the_saved_model(
     saved = store.load_model(spark, str(tmp_path / "model"))
     expected = [row.prediction for row in saved.transform(frame(spark, OBSERVATIONS, dusty_history(70))).collect()]
     assert [row.pred_aqi for row in sorted(scored.collect())] == pytest.approx(expected, rel=1e-12)
+
+
+def test_the_main_forest_fits_a_large_history_with_copies(spark, every_table_is_large, tmp_path):
+    rows = train_aqi_forest(spark, write_tables(tmp_path, observations=dusty_history(600) * 2)).toArrow().to_pandas()
+    assert sorted(rows.file_id) == list(range(600)) and rows.pred_aqi.between(1, 5).all()
+    assert math.sqrt(((rows.pred_aqi - rows.aqi) ** 2).mean()) < 0.4 * rows.aqi.std(ddof=0)
