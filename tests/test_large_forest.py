@@ -119,3 +119,14 @@ def test_the_main_forest_fits_a_large_history_with_copies(spark, every_table_is_
     rows = train_aqi_forest(spark, write_tables(tmp_path, observations=dusty_history(600) * 2)).toArrow().to_pandas()
     assert sorted(rows.file_id) == list(range(600)) and rows.pred_aqi.between(1, 5).all()
     assert math.sqrt(((rows.pred_aqi - rows.aqi) ** 2).mean()) < 0.4 * rows.aqi.std(ddof=0)
+
+
+def test_a_large_forest_is_served_from_where_it_was_saved(spark, every_table_is_large, tmp_path):
+    history = [observation(n, aqi=1 + n % 2 * 4, pm2_5=n % 2 * 90.0, pm10=n % 2 * 90.0) for n in range(200)]
+    files = [landed_file(n, envelope(pm2_5=dust, pm10=dust)) for n, dust in enumerate((0.0, 44.0, 46.0))]
+    tables = write_tables(tmp_path / "tables", observations=history, landed_files=files)
+    model_path, path = str(tmp_path / "model"), str(tmp_path / "scored")
+    train_on_history(spark, table_path(tables, "observations"), model_path, ForestSettings(10, 1))
+    serve_saved_model(arriving_files(spark, tables), model_path, path, drain=True).awaitTermination()
+    clean, hazy, dusty = (row.pred_aqi for row in sorted(read_scored_history(spark, path).collect()))
+    assert clean == hazy < 3 < dusty
