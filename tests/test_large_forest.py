@@ -130,3 +130,10 @@ def test_a_large_forest_is_served_from_where_it_was_saved(spark, every_table_is_
     serve_saved_model(arriving_files(spark, tables), model_path, path, drain=True).awaitTermination()
     clean, hazy, dusty = (row.pred_aqi for row in sorted(read_scored_history(spark, path).collect()))
     assert clean == hazy < 3 < dusty
+
+
+def test_importances_of_a_large_forest_are_the_shares_of_the_squared_error(spark, every_table_is_large):
+    rows = spark.range(40_000).selectExpr("id % 2 AS x", "id DIV 2 % 2 AS y", "2 * x + y AS aqi")
+    trees = fit_forest(rows, ForestSettings(30, 2), ["x", "y"]).stages[-1].trees
+    shares = [tree.featureImportances.toArray() for tree in trees if tree.numNodes == 7]
+    assert shares and np.allclose(shares, [0.8, 0.2], atol=0.02)
