@@ -137,3 +137,10 @@ def test_importances_of_a_large_forest_are_the_shares_of_the_squared_error(spark
     trees = fit_forest(rows, ForestSettings(30, 2), ["x", "y"]).stages[-1].trees
     shares = [tree.featureImportances.toArray() for tree in trees if tree.numNodes == 7]
     assert shares and np.allclose(shares, [0.8, 0.2], atol=0.02)
+
+
+def test_a_large_forest_learns_nothing_from_the_test_days(spark, every_table_is_large, tmp_path):
+    times = range(MIDNIGHT - DAY, MIDNIGHT + 2 * DAY, 600)
+    history = frame(spark, OBSERVATIONS, (observation(t, 1, t, aqi=1 if t < MIDNIGHT else 5) for t in times))
+    held_out = evaluate_holdout(history, str(tmp_path / "report"), ForestSettings(3, 1))
+    assert held_out.groupBy("aqi", "baseline", "pred_aqi").count().collect() == [(5, 1.0, 1.0, 288)]
