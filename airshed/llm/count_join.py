@@ -10,6 +10,10 @@ up what some senders have for one range of shards, asks the next level as if it
 back. So rows stay full at any size, and even the most frequent key reaches a task only a few hundred times.
 """
 
+from __future__ import annotations
+
+import copy
+import functools
 import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
@@ -24,7 +28,7 @@ from pyspark.sql.types import StructType
 from airshed.functions.mixing import scramble
 from airshed.llm.batches import PORTION_BYTES, deserialize, gathered, offsets_of, one_by_one, portions, serialize
 from airshed.llm.hashing import grouped
-from airshed.llm.storing import store, store_numbered
+from airshed.llm.storing import store, store_numbered, store_outcome
 
 _MESSAGES = "chunk bigint, topic string, shard bigint, numbers binary"
 _NO_CHUNK = -1
@@ -36,6 +40,8 @@ class Sizing(NamedTuple):
     chunk_bytes: int = PORTION_BYTES
     shard_keys: int = 2_000_000
     fan_out: int = 512
+    waves: int = 3
+    least_wave_positions: int = 4_000_000
 
 
 class Tally(NamedTuple):
@@ -89,6 +95,24 @@ class Chunks:
         fan = math.ceil(shards ** (1 / depth))
         self._level = _Level(fan, relays=fan ** (depth - 1))
         self._answers: DataFrame | None = None
+        self._waves = max(1, min(sizing.waves, positions // sizing.least_wave_positions))
+
+    def in_waves(self, work: Callable[[Chunks], DataFrame]) -> DataFrame:
+        """The rows that `work` makes of one part of the chunks after the other.
+
+        Only one part's messages and answers are on disk at a time. A part does not see what the others add, so this
+        suits work that only looks up `contributions`.
+        """
+        if self._waves == 1:
+            return work(self)
+        # The upper bits of a chunk's number are its task, and the lower its place there. Their sum deals evenly.
+        wave, results = F.expr(f"(shiftright(chunk, 33) + (chunk & {2**33 - 1})) % {self._waves}"), []
+        for number in range(self._waves):
+            part = copy.copy(self)
+            part._chunks = self._chunks.where(wave == number)
+            part._answers = None if self._answers is None else self._answers.where(wave == number)
+            results.append(store_outcome(self._chunks.sparkSession, functools.partial(work, part)))
+        return functools.reduce(DataFrame.unionByName, results)
 
     def add_up(self, tally: Callable[[pa.RecordBatch, Totals], Tallies], also: DataFrame | None = None) -> None:
         """Sum the tallies of all chunks, and the `contributions` in `also`. Later steps can look the sums up."""

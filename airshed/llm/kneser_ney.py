@@ -125,16 +125,19 @@ class KneserNey:
             perplexities = np.exp(-np.add.reduceat(logarithms, tokens.starts) / tokens.lengths)
             return pa.table([*batch.drop_columns("text").columns, tokens.lengths, perplexities], schema.names)
 
-        chunks = self.vocabulary.look_up(docs, sizing, other_keys=sum(table.count() for table in self.counts))
-        every_size = range(order + 1)
-        for sizes in (every_size[: _ALWAYS_ASKED + 1], *([size] for size in every_size[_ALWAYS_ASKED + 1 :])):
-            told = (
-                chunks.contributions(table, functools.partial(_statistics, sizes=sizes, order=order))
-                for size, table in enumerate(self.counts, 1)
-                if size in sizes or size - 1 in sizes
-            )
-            chunks.add_up(functools.partial(ask, sizes), also=_union(told))
-        return renamed(chunks.map(score, schema), names)
+        def look_up_and_score(chunks: Chunks) -> DataFrame:
+            every_size = range(order + 1)
+            for sizes in (every_size[: _ALWAYS_ASKED + 1], *([size] for size in every_size[_ALWAYS_ASKED + 1 :])):
+                told = (
+                    chunks.contributions(table, functools.partial(_statistics, sizes=sizes, order=order))
+                    for size, table in enumerate(self.counts, 1)
+                    if size in sizes or size - 1 in sizes
+                )
+                chunks.add_up(functools.partial(ask, sizes), also=_union(told))
+            return chunks.map(score, schema)
+
+        all_chunks = self.vocabulary.look_up(docs, sizing, other_keys=sum(table.count() for table in self.counts))
+        return renamed(all_chunks.in_waves(look_up_and_score), names)
 
 
 class _Tokens:

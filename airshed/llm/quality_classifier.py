@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.count_join import Sizing
 from airshed.llm.kneser_ney import SIZING, KneserNey
-from airshed.llm.storing import content_key, store
+from airshed.llm.storing import content_key, store, store_outcome
 from airshed.operators.joins import MAX_BROADCAST_ROWS, join_lookup
 
 # One trusted text in this many is left out of training, to show how trusted text scores when it is new.
@@ -45,11 +45,14 @@ def classify(
     Without trusted text all perplexities are equal and everything is kept.
     """
     left_out = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-    model = KneserNey.train(trusted.where(~left_out), order, sizing)
     judged = docs.select(*_IDENTITY, content_key(*_IDENTITY).alias("content_key"), F.lit(False).alias("calibrates"))
     calibration = trusted.where(left_out).select("lang", "text", F.lit(True).alias("calibrates"))
-    scored = model.perplexities(judged.unionByName(calibration, allowMissingColumns=True), sizing)
-    scored = store(scored).withColumn("language", F.xxhash64("lang"))
+
+    def train_and_score() -> DataFrame:
+        model = KneserNey.train(trusted.where(~left_out), order, sizing)
+        return model.perplexities(judged.unionByName(calibration, allowMissingColumns=True), sizing)
+
+    scored = store_outcome(docs.sparkSession, train_and_score).withColumn("language", F.xxhash64("lang"))
     thresholds = store(_thresholds(scored, trusted_quantile, corpus_quantile, tolerance))
     return join_lookup(scored.where("NOT calibrates"), thresholds, ["language"], ["perplexity", "doc_id"]).selectExpr(
         "doc_id", "lang", "n_tokens", "perplexity", "threshold", "perplexity <= threshold AS kept", "content_key"

@@ -5,12 +5,15 @@ import string
 from collections import Counter, defaultdict
 from itertools import groupby, product
 
+import pyarrow.parquet as pq
 import pytest
 
 from airshed.llm import queries
 from airshed.llm.count_join import Sizing
 from airshed.llm.kneser_ney import END, START, KneserNey
 from airshed.llm.quality_classifier import classify, keep_accepted, trusted_documents
+from airshed.sources.folders import Location
+from airshed.sources.workspace import scratch_in
 from tests.llm.made_up import document, frame, frame_of_texts, in_order, prose, words_of
 
 
@@ -78,6 +81,16 @@ def test_perplexities_match_a_textbook_model_across_chunks_and_shards(spark, awk
         assert row.perplexity == pytest.approx(math.exp(-sum(logarithms) / row.n_tokens))
 
 
+def test_scoring_in_waves_gives_the_same_verdicts_and_leaves_no_steps_on_disk(spark, tmp_path):
+    rng = random.Random(5)
+    docs = frame(spark, [document(n, prose(rng, 50)) for n in range(40)]).coalesce(2)
+    with scratch_in(Location(spark, str(tmp_path))):
+        in_waves = classify(docs, docs, sizing=Sizing(2000, waves=2, least_wave_positions=1))
+    assert sorted(in_waves.collect()) == sorted(classify(docs, docs).collect())
+    stored_columns = {name for path in tmp_path.rglob("part-*.parquet") for name in pq.read_schema(path).names}
+    assert "perplexity" in stored_columns and not stored_columns & {"chunk", "word", "token_2"}
+
+
 def test_many_frequent_words_and_shapes_do_not_crowd_out_the_others(spark):
     # Made up: a large and a small language, rows of punctuation, and junk of the small language's shape.
     large = " ".join(map("".join, product(string.ascii_lowercase, repeat=3)))
