@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from airshed.schema import STRING, record
+from airshed.sources.tables import constant_rows
+
 SLICE = "_slice"
 
 # Bounds everything that is collected or broadcast here: the cuts, and two summary rows per cut.
@@ -37,8 +40,10 @@ class Slices:
         self._across = Window.partitionBy(*keys).orderBy(SLICE)
         positions = like.select(*keys, *order)
         cuts, key_hashes = _choose_cuts(positions, keys)
-        self._cuts = F.from_json(F.lit(cuts), ArrayType(positions.schema))
-        self._cut_keys = F.from_json(F.lit(cuts), ArrayType(positions.schema[: len(keys)]))
+        # A literal would be spelled out at every step of the search, in every description of the plan.
+        held = constant_rows(like.sparkSession, record(cuts=STRING), [(cuts,)])
+        self._cuts = held.select(F.from_json("cuts", ArrayType(positions.schema))).scalar()
+        self._cut_keys = held.select(F.from_json("cuts", ArrayType(positions.schema[: len(keys)]))).scalar()
         self._strides = [2**bit for bit in reversed(range(len(key_hashes).bit_length()))]
         listed = ", ".join(map(str, sorted(set(key_hashes))))
         self._is_cut = f"xxhash64({', '.join(keys)}) IN ({listed})" if key_hashes else "false"

@@ -1,5 +1,7 @@
 """Sliced windows equal plain ones, and no slice holds much of a frequent key."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -79,3 +81,10 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, rows, monkeypatch, how
     joined = joins.join_lookup(rows, lookup, ["key"], ["id"], how)
     assert ("broadcast" in joined._jdf.queryExecution().analyzed().toString()) == is_hinted
     assert_same_rows(joined.toArrow(), rows.join(lookup, "key", how).toArrow())
+
+
+def test_the_plan_does_not_spell_out_the_cuts(spark):
+    rows = spark.range(ROWS).selectExpr("id % 2 AS key", "concat('place-', id) AS place")
+    totals = Slices(rows, ["key"], ["place"]).running_total(rows, F.lit(1), "rank")
+    assert sorted(row.rank for row in totals.collect()) == sorted([*range(1, ROWS // 2 + 1)] * 2)
+    assert not re.search(r"place-\d", totals._jdf.queryExecution().toString())
