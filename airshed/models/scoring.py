@@ -1,6 +1,7 @@
 """Applying a model to rows, in batch or in a stream. Scoring needs no shuffle and no state.
 
-A trained pipeline is applied by MLlib, in the JVM. A `Forest` from a node table is applied to Arrow batches.
+Forests are applied to Arrow batches, whether they come from a node table or from a trained pipeline. MLlib, which
+takes one row at a time, applies small pipelines and those that a `Forest` cannot express.
 """
 
 from collections.abc import Sequence
@@ -14,10 +15,14 @@ from pyspark.sql import functions as F
 from airshed.functions.clock import FORECAST_MINUTES, as_timestamp, shift_horizon
 from airshed.functions.validity import all_present
 from airshed.models.forest import Forest
+from airshed.models.store import as_forest
 from airshed.schema import POLLUTANTS
 
 Model = PipelineModel | Forest
 
+# Up to this size a pipeline stays in the JVM, which spares its rows the trip to Python.
+_MOST_MLLIB_NODES = 2_000
+
 
 def features_of(model: Model) -> tuple[str, ...]:
     """The columns that a model reads, in order."""
@@ -39,7 +44,7 @@ def prediction(forest: Forest | None) -> Column:
         matrix = feature_matrix(columns)
         return pa.array(forest.predict(matrix), mask=np.isnan(matrix).any(axis=1))
 
-    return predict_aqi(*forest.features)
+    return predict_aqi(*(F.col(name).cast("double") for name in forest.features))
 
 
 def contributions(forest: Forest) -> Column:
@@ -55,6 +60,8 @@ def contributions(forest: Forest) -> Column:
 
 def with_prediction(rows: DataFrame, model: Model | None, name: str = "pred_aqi") -> DataFrame:
     """Add the prediction for the present. It is null without a model, and for a row with a null or NaN feature."""
+    if isinstance(model, PipelineModel) and getattr(model.stages[-1], "totalNumNodes", 0) > _MOST_MLLIB_NODES:
+        model = as_forest(model) or model
     if not isinstance(model, PipelineModel):
         return rows.withColumn(name, prediction(model))
     # The pipeline refuses missing features and adds columns of its own, so it gets a filled-in copy beside the row.

@@ -4,13 +4,16 @@ Trained models are MLlib pipelines, and deployed ones are rows of a node table.
 `None`; one that is present but damaged raises an error.
 """
 
+import functools
 import json
+import re
 
 import numpy as np
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +33,8 @@ MAX_NODES = 1_000_000
 _VERSION_PREFIX = "version-"
 _TREE_PARAMETERS = ("labelCol", "impurity", "maxDepth", "maxBins", "seed")
 
+_DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+
 
 def load_deployed(forest_nodes: DataFrame, name: str) -> Forest | None:
     """The model of that name in a node table."""
@@ -96,6 +101,46 @@ def model_nodes(spark: SparkSession, path: str, name: str) -> DataFrame:
     )
 
 
+@functools.lru_cache(maxsize=1)
+def as_forest(model: PipelineModel) -> Forest | None:
+    """The splits and leaves of a pipeline, or `None` unless it is an assembler and a forest with numeric splits.
+
+    They are read from the forest's description, which has every number in full and needs no Spark job. Inner nodes
+    have no value there, so the result serves for predictions and not for contributions.
+    """
+    if list(map(type, model.stages)) != [VectorAssembler, RandomForestRegressionModel]:
+        return None
+    features, trees = model.stages[0].getInputCols(), model.stages[1]
+    if trees.totalNumNodes > MAX_NODES or trees.numFeatures != len(features):
+        return None
+    described = _DESCRIBED_NODE.findall(trees.toDebugString)
+    if len(described) != trees.totalNumNodes:
+        return None
+    # A node is followed by its left branch and then by its right one.
+    awaiting_right, root = [], 0
+    roots, left, right = np.full((3, len(described)), -1)
+    for number, (feature, _, _) in enumerate(described):
+        roots[number] = root
+        if feature:
+            left[number] = number + 1 - root
+            awaiting_right.append(number)
+        elif awaiting_right:
+            right[awaiting_right.pop()] = number + 1 - root
+        else:
+            root = number + 1
+    nodes = {
+        "tree_no": roots,
+        "node_no": np.arange(len(described)) - roots,
+        "feature": [feature and features[int(feature)] for feature, _, _ in described],
+        "threshold": np.array([float(threshold or 0) for _, threshold, _ in described]),
+        "left_no": left,
+        "right_no": right,
+        "node_value": np.array([float(value or 0) for _, _, value in described]),
+    }
+    is_finite = np.isfinite(nodes["threshold"]).all() and np.isfinite(nodes["node_value"]).all()
+    return Forest.from_nodes(nodes, features) if is_finite else None
+
+
 def as_mllib_model(
     spark: SparkSession, forest: Forest, totals: np.ndarray, regressor: RandomForestRegressor
 ) -> RandomForestRegressionModel:

@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from airshed.jobs.training import evaluate_holdout, train_on_history, tune
@@ -144,3 +144,14 @@ def test_a_large_forest_learns_nothing_from_the_test_days(spark, every_table_is_
     history = frame(spark, OBSERVATIONS, (observation(t, 1, t, aqi=1 if t < MIDNIGHT else 5) for t in times))
     held_out = evaluate_holdout(history, str(tmp_path / "report"), ForestSettings(3, 1))
     assert held_out.groupBy("aqi", "baseline", "pred_aqi").count().collect() == [(5, 1.0, 1.0, 288)]
+
+
+def test_a_large_pipeline_is_scored_in_batches_with_the_predictions_of_mllib(spark, monkeypatch):
+    rows = spark.range(4000).selectExpr("id", "id % 61 AS x", "hash(id) / 1e14 AS y", "id % 61 + id % 7 AS aqi")
+    model = fit_forest(rows, ForestSettings(40, 7), ["y", "x"])
+    probes = rows.selectExpr("id", "x / 2 AS x", "if(id = 0, double('inf'), y) AS y")
+    expected = [row.prediction for row in sorted(model.transform(probes).collect())]
+    monkeypatch.setattr(RandomForestRegressionModel, "_transform", lambda *_: pytest.fail("scored row by row"))
+    missing = spark.range(4000, 4002).selectExpr("id", "if(id = 4000, NULL, double('NaN')) AS x", "0D AS y")
+    scored = [row.pred_aqi for row in sorted(with_prediction(probes.union(missing), model).collect())]
+    assert scored[:-2] == pytest.approx(expected, rel=1e-12) and scored[-2:] == [None, None]
