@@ -73,7 +73,10 @@ def with_prediction(rows: DataFrame, model: Model | None, name: str = "pred_aqi"
 
 def similar_together(rows: DataFrame) -> DataFrame:
     """Readings in an order in which neighbours take the same paths through the trees, which speeds up scoring."""
-    return rows.sortWithinPartitions(F.expr("round(8 * log1p(pm2_5))"), *POLLUTANTS[1:])
+    # A sort works out an expression anew for every comparison, so the key becomes a column first.
+    keyed = rows.selectExpr("*", "round(8 * log1p(pm2_5))")
+    key = keyed.columns[-1]
+    return keyed.sortWithinPartitions(key, *POLLUTANTS[1:]).drop(key)
 
 
 def with_forecast(rows: DataFrame, model: Model | None, minutes: int = FORECAST_MINUTES) -> DataFrame:

@@ -12,7 +12,7 @@ from airshed.models import store, training
 from airshed.models.forest import ForestSettings
 from airshed.models.growing import Shard, grow, unsplit_forest
 from airshed.models.large_forest import BinnedTable, _bin_edges, _Block, counted_rows
-from airshed.models.scoring import with_prediction
+from airshed.models.scoring import similar_together, with_prediction
 from airshed.models.training import fit_forest
 from airshed.plans.training import train_aqi_forest
 from airshed.schema import OBSERVATIONS, POLLUTANTS
@@ -155,3 +155,12 @@ def test_a_large_pipeline_is_scored_in_batches_with_the_predictions_of_mllib(spa
     missing = spark.range(4000, 4002).selectExpr("id", "if(id = 4000, NULL, double('NaN')) AS x", "0D AS y")
     scored = [row.pred_aqi for row in sorted(with_prediction(probes.union(missing), model).collect())]
     assert scored[:-2] == pytest.approx(expected, rel=1e-12) and scored[-2:] == [None, None]
+
+
+def test_similar_readings_are_sorted_by_a_key_that_is_worked_out_once(spark):
+    rows = frame(spark, OBSERVATIONS, dusty_history(35)).coalesce(1)
+    ordered = similar_together(rows)
+    assert ordered.columns == rows.columns
+    assert [row.pm10 for row in ordered.collect()] == sorted(row.pm10 for row in rows.collect())
+    sorts = [line for line in ordered._jdf.queryExecution().executedPlan().toString().splitlines() if "Sort [" in line]
+    assert sorts and not any("pm2_5#" in line for line in sorts)
