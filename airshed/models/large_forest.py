@@ -2,12 +2,16 @@
 
 Spark counts equal rows and deals them into blocks of bin numbers. For each level, tasks make histograms of their
 blocks, a shuffle adds those up by tree, and `grow` picks the splits. The size of the sums depends only on the settings.
+
+Whole labels add up exactly. With them only the smaller side of each split is counted, and the other side's histograms
+are what remains of their parent's.
 """
 
 import functools
 import itertools
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -29,6 +33,15 @@ _ROWS_FOR_EDGES = 50_000
 _TABULATED_COPIES = 16
 _QUANTILES = 1 << 16
 
+# Doubles hold whole numbers exactly up to 2**53. This leaves room for rows that are drawn many times.
+_MOST_EXACT_SUM = 2**48
+
+# While their joint histogram has at most this many cells, two features are counted in one pass.
+_MOST_JOINT_CELLS = 4096
+
+# Each task sends whole histograms. Where the order of adding does not matter, it takes up to this many partitions.
+_PARTITIONS_PER_TASK = 4
+
 
 def counted_rows(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Store each distinct row once, as its number of `copies`, a `key` that its values decide, label and features."""
@@ -43,6 +56,8 @@ class BinnedTable:
     def __init__(self, counted: DataFrame, features: Sequence[str], bins: int, tasks: int):
         self._features, self._tasks = tuple(features), tasks
         self._edges = edges = _bin_edges(counted, bins)
+        is_exact = f"bool_and(value_0 = rint(value_0)) AND sum(copies * abs(value_0)) < {_MOST_EXACT_SUM}"
+        self._is_exact = counted.selectExpr(is_exact).first()[0]
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if batches := list(batches):
@@ -52,27 +67,55 @@ class BinnedTable:
 
         dealt = counted.repartition(tasks, "key").sortWithinPartitions(*counted.columns[1:])
         self._blocks = checkpointed(dealt.mapInArrow(pack, "key bigint, copies binary, labels binary, bins binary"))
+        if self._is_exact:
+            cores = counted.sparkSession.sparkContext.defaultParallelism
+            self._blocks = self._blocks.coalesce(cores * math.ceil(tasks / cores / _PARTITIONS_PER_TASK))
 
     def fit(self, settings: ForestSettings) -> tuple[Forest, np.ndarray]:
         """A forest, and four rows on its nodes: the draws, the sums of their labels and squared labels, the rows."""
         settings, bin_numbers = replace(settings, seed=settings.seed % 2**64), np.indices(self._edges.shape)[1]
-        forest = unsplit_forest(self._features, settings)
+        forest, of_all = unsplit_forest(self._features, settings), None
         for _ in range(settings.depth):
-            forest = grow(forest, self._add_up(_Block.histograms, forest, settings, 2), bin_numbers, settings)
+            if self._is_exact:
+                of_all = self._by_subtraction(forest, settings, of_all)
+                histograms = np.take_along_axis(of_all, candidate_features(forest, settings)[None, ..., None], axis=3)
+            else:
+                histograms = self._add_up(_Block.histograms, forest, settings, 2)
+            forest = grow(forest, histograms, bin_numbers, settings)
         levels = [self._add_up(_Block.leaf_totals, forest, settings, 4)]
         for _ in range(settings.depth):
             levels.insert(0, levels[0][..., ::2] + levels[0][..., 1::2])
         thresholds = self._edges[forest.tested, forest.thresholds.astype(int)]
         return replace(forest, thresholds=thresholds), np.concatenate(levels, axis=-1).reshape(4, -1)
 
+    def _by_subtraction(self, forest: Forest, settings: ForestSettings, above: np.ndarray | None) -> np.ndarray:
+        """Draws and their label sums by tree, open node, feature and bin, given those of the level `above`."""
+
+        def count(goes_right: np.ndarray | None) -> np.ndarray:
+            sums = self._add_up(functools.partial(_Block.side_histograms, goes_right=goes_right), forest, settings, 2)
+            return sums.reshape(2, settings.trees, len(self._features), -1, settings.bins).swapaxes(2, 3)
+
+        if above is None:
+            return count(None)
+        trees, places = np.indices(above.shape[1:3])
+        parents = forest.roots[trees] + above.shape[2] - 1 + places
+        is_split, draws = forest.children[2 * parents] != parents, above[0, trees, places, forest.tested[parents]]
+        on_the_right = draws.sum(axis=-1, where=np.arange(settings.bins) > forest.thresholds[parents, None])
+        goes_right = ~is_split | (2 * on_the_right < draws.sum(axis=-1))
+        smaller = count(goes_right)
+        below = np.empty((2, settings.trees, 2**forest.depth, *above.shape[3:]))
+        below[:, trees, 2 * places + goes_right] = smaller
+        below[:, trees, 2 * places + ~goes_right] = above * is_split[..., None, None] - smaller
+        return below
+
     def _add_up(self, measure: Callable, forest: Forest, settings: ForestSettings, quantities: int) -> np.ndarray:
         """The sum over all blocks of what `measure` gives for each tree, by quantity, tree and cell."""
 
         def of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = {}
+            sums = defaultdict(int)
             for block in _rows(batches):
                 for tree, measured in enumerate(measure(_Block(block, settings), forest)):
-                    sums[tree] = sums.get(tree, 0) + measured
+                    sums[tree] += measured
             if sums:
                 packed = [total.tobytes() for total in sums.values()]
                 yield pa.record_batch({"tree": list(sums), "key": [block["key"]] * len(sums), "sums": packed})
@@ -117,7 +160,7 @@ class _Block:
         for root, candidates, draws in zip(forest.roots, candidate_features(forest, self._settings), self._draws()):
             width, tried = candidates.shape
             rows = np.flatnonzero(draws > 0)
-            place = _pick(self._places(forest, root), rows).astype(np.intp)
+            place = _pick(self._places(self._turns(forest, root)), rows).astype(np.intp)
             amounts, first_cell = _pick(pairs, rows), place * bins
             amounts *= _pick(draws, rows)
             sums = np.zeros((tried, width, bins), complex)
@@ -132,12 +175,46 @@ class _Block:
                 sums[:, forest.children[2 * parents] == parents] = 0
             yield np.stack([sums.real, sums.imag]).swapaxes(1, 2)
 
+    def side_histograms(self, forest: Forest, goes_right: np.ndarray | None) -> Iterator[np.ndarray]:
+        """For each tree, draws and their label sums by feature, split of the last level and bin.
+
+        Of each split only the rows on one side count, as `goes_right` says. In a bare root all rows count.
+        """
+        pairs, bins, splits = 1 + 1j * self._labels, self._settings.bins, max(2**forest.depth // 2, 1)
+        is_joint, columns, width = splits * bins**2 <= _MOST_JOINT_CELLS, self._bins, bins
+        if is_joint:
+            columns, width = columns[::2].astype(np.uint16) * bins + np.roll(columns, -1, axis=0)[::2], bins**2
+        # NumPy copies rows of 16 bytes faster than shorter ones.
+        by_row = np.pad(columns, ((0, -len(columns) % (16 // columns.itemsize)), (0, 0))).T.copy()
+        for tree, (root, draws) in enumerate(zip(forest.roots, self._draws())):
+            counts, turns = draws > 0, list(self._turns(forest, root))
+            if turns:
+                members, right = turns.pop()
+                side = np.bitwise_or.reduce(right) ^ np.bitwise_or.reduce(members[~goes_right[tree]])
+                counts &= np.unpackbits(side, count=len(counts)).view(bool)
+            rows = np.flatnonzero(counts)
+            amounts, first_cell = _pick(pairs, rows), _pick(self._places(turns), rows).astype(np.intp) * width
+            amounts *= _pick(draws, rows)
+            sums = np.zeros((len(columns), splits * width), complex)
+            for total, column in zip(sums, by_row.take(rows, axis=0).T):
+                cells = column.astype(np.intp)
+                cells += first_cell
+                np.add.at(total, cells, amounts)
+            sums = np.stack([sums.real, sums.imag])
+            if is_joint:
+                joint, ones = sums.reshape(2, -1, splits, bins, bins), np.ones(bins)
+                sums = np.stack([joint @ ones, ones @ joint], axis=2).reshape(2, -1, splits * bins)
+            yield sums[:, : len(self._bins)]
+
     def leaf_totals(self, forest: Forest) -> Iterator[np.ndarray]:
         """For each tree, by place on its last level: draws, the sums of their labels and squared labels, and rows."""
+        copies = self._copies.astype(float)
         for root, draws in zip(forest.roots, self._draws()):
-            place, drawn_labels = self._places(forest, root).astype(np.intp), draws * self._labels
-            amounts = (draws, drawn_labels, drawn_labels * self._labels, self._copies)
-            yield np.stack([np.bincount(place, amount, 2**forest.depth) for amount in amounts])
+            place, draws = self._places(self._turns(forest, root)).astype(np.intp), draws.astype(float)
+            drawn_labels, sums = draws * self._labels, np.zeros((4, 2**forest.depth))
+            for total, amount in zip(sums, (draws, drawn_labels, drawn_labels * self._labels, copies)):
+                np.add.at(total, place, amount)
+            yield sums
 
     def _draws(self) -> Iterator[np.ndarray]:
         """How often each tree draws each row. The separate Poisson draws of n copies add up to one with mean n."""
@@ -152,18 +229,26 @@ class _Block:
             draws[frequent] = of_frequent
             yield draws
 
-    def _places(self, forest: Forest, root: int) -> np.ndarray:
-        """Where each row ends on a tree's last level, going left from a leaf. A node's rows are a set of bits."""
-        place = np.zeros(len(self._labels), np.min_scalar_type(2**forest.depth - 1))
+    def _turns(self, forest: Forest, root: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each level of a tree, each node's rows and those that go right, as sets of bits. A leaf's go left."""
+        nodes = np.arange(root, root + 2**forest.depth - 1)
+        last_left_bin = np.where(forest.children[2 * nodes] == nodes, -1, forest.thresholds[nodes].astype(int))
+        is_above = self._is_above[forest.tested[nodes], last_left_bin]
         members = np.full_like(self._is_above[0, :1], 0xFF)
         for level in range(forest.depth):
-            nodes = root + np.arange(2**level - 1, 2 ** (level + 1) - 1)
-            last_left_bin = np.where(forest.children[2 * nodes] == nodes, -1, forest.thresholds[nodes].astype(int))
-            right = self._is_above[forest.tested[nodes], last_left_bin]
+            right = is_above[2**level - 1 : 2 ** (level + 1) - 1]
             right &= members
-            place += place + np.unpackbits(np.bitwise_or.reduce(right), count=len(place))
+            yield members, right
             if level + 1 < forest.depth:
-                members = np.stack([members ^ right, right], axis=1).reshape(2 * len(nodes), -1)
+                parents, members = members, right.repeat(2, axis=0)
+                members[::2] ^= parents
+
+    def _places(self, turns: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Where each row is on the level that these `turns` lead to."""
+        place = np.zeros(len(self._labels), np.min_scalar_type(2**self._settings.depth - 1))
+        for _, right in turns:
+            place += place
+            place += np.unpackbits(np.bitwise_or.reduce(right), count=len(place))
         return place
 
 

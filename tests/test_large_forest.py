@@ -164,3 +164,18 @@ def test_similar_readings_are_sorted_by_a_key_that_is_worked_out_once(spark):
     assert [row.pm10 for row in ordered.collect()] == sorted(row.pm10 for row in rows.collect())
     sorts = [line for line in ordered._jdf.queryExecution().executedPlan().toString().splitlines() if "Sort [" in line]
     assert sorts and not any("pm2_5#" in line for line in sorts)
+
+
+def test_counting_only_the_smaller_sides_grows_the_same_forest(spark, monkeypatch):
+    features = list("abcde")
+    values = (f"pmod(hash(id, {seed}), 50) AS {name}" for seed, name in enumerate(features))
+    rows = spark.range(3000).selectExpr(*values, "if(a < 20, -1, (b + e) DIV 20) AS aqi")
+    table, settings = BinnedTable(counted_rows(rows, features, "aqi"), features, 32, tasks=2), ForestSettings(6, 5)
+    with monkeypatch.context() as patch:
+        patch.setattr(_Block, "histograms", None)
+        forest, totals = table.fit(settings)
+    table._is_exact = False
+    expected, expected_totals = table.fit(settings)
+    assert np.array_equal(totals, expected_totals)
+    for name in ("tested", "thresholds", "children", "values"):
+        assert np.array_equal(getattr(forest, name), getattr(expected, name))
