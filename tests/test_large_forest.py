@@ -179,3 +179,15 @@ def test_counting_only_the_smaller_sides_grows_the_same_forest(spark, monkeypatc
     assert np.array_equal(totals, expected_totals)
     for name in ("tested", "thresholds", "children", "values"):
         assert np.array_equal(getattr(forest, name), getattr(expected, name))
+
+
+def test_the_test_days_are_scored_in_batches_by_a_large_forest(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(RandomForestRegressionModel, "_transform", lambda *_: pytest.fail("scored row by row"))
+    dust = np.random.default_rng(2).uniform(0, 30, (3000, len(POLLUTANTS))) + np.arange(3000)[:, None] % 5 * 15
+    history = (
+        observation(n, 1, MIDNIGHT + n * DAY // 500, aqi=1 + n % 5, **dict(zip(POLLUTANTS, values)))
+        for n, values in enumerate(dust.tolist())
+    )
+    rows = evaluate_holdout(frame(spark, OBSERVATIONS, history), str(tmp_path / "report")).toArrow().to_pandas()
+    assert sorted(rows.file_id) == list(range(2000, 3000))
+    assert np.linalg.norm(rows.pred_aqi - rows.aqi) < 0.6 * np.linalg.norm(rows.baseline - rows.aqi)
