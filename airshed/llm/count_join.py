@@ -12,8 +12,8 @@ back. So rows stay full at any size, and even the most frequent key reaches a ta
 
 from __future__ import annotations
 
-import copy
 import functools
+import itertools
 import math
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
@@ -32,6 +32,7 @@ from airshed.llm.storing import store, store_numbered, store_outcome
 
 _MESSAGES = "chunk bigint, topic string, shard bigint, numbers binary"
 _NO_CHUNK = -1
+_BYTES_PER_POSITION = 6
 
 
 class Sizing(NamedTuple):
@@ -40,7 +41,7 @@ class Sizing(NamedTuple):
     chunk_bytes: int = PORTION_BYTES
     shard_keys: int = 2_000_000
     fan_out: int = 512
-    waves: int = 3
+    waves: int = 8
     least_wave_positions: int = 4_000_000
 
 
@@ -95,30 +96,18 @@ class Chunks:
         fan = math.ceil(shards ** (1 / depth))
         self._level = _Level(fan, relays=fan ** (depth - 1))
         self._answers: DataFrame | None = None
-        self._waves = max(1, min(sizing.waves, positions // sizing.least_wave_positions))
 
-    def in_waves(self, work: Callable[[Chunks], DataFrame]) -> DataFrame:
-        """The rows that `work` makes of one part of the chunks after the other.
+    def add_up(
+        self, tally: Callable[[pa.RecordBatch, Totals], Tallies], also: DataFrame | None = None, elect: bool = False
+    ) -> None:
+        """Sum the tallies of all chunks, and the `contributions` in `also`. Later steps can look the sums up.
 
-        Only one part's messages and answers are on disk at a time. A part does not see what the others add, so this
-        suits work that only looks up `contributions`.
+        With `elect`, one of the chunks that name a key is told its last quantity and the others are told zero, so that
+        a later step can count each distinct key once.
         """
-        if self._waves == 1:
-            return work(self)
-        # The upper bits of a chunk's number are its task, and the lower its place there. Their sum deals evenly.
-        wave, results = F.expr(f"(shiftright(chunk, 33) + (chunk & {2**33 - 1})) % {self._waves}"), []
-        for number in range(self._waves):
-            part = copy.copy(self)
-            part._chunks = self._chunks.where(wave == number)
-            part._answers = None if self._answers is None else self._answers.where(wave == number)
-            results.append(store_outcome(self._chunks.sparkSession, functools.partial(work, part)))
-        return functools.reduce(DataFrame.unionByName, results)
-
-    def add_up(self, tally: Callable[[pa.RecordBatch, Totals], Tallies], also: DataFrame | None = None) -> None:
-        """Sum the tallies of all chunks, and the `contributions` in `also`. Later steps can look the sums up."""
         level = self._level
         asked = self._apply(lambda chunk, batch, totals: _messages(chunk, tally(batch, totals), level), _MESSAGES)
-        answers = store(_answered(asked if also is None else asked.unionByName(also), level))
+        answers = store(_answered(asked if also is None else asked.unionByName(also), level, elect))
         self._answers = answers if self._answers is None else self._answers.unionByName(answers)
 
     def contributions(self, table: DataFrame, tally: Callable[[pa.Table], Tallies], rows: int = 500_000) -> DataFrame:
@@ -157,10 +146,23 @@ class Chunks:
         return paired.applyInArrow(run_with_answers, schema)
 
 
-def _answered(messages: DataFrame, level: _Level) -> DataFrame:
+def in_waves(docs: DataFrame, work: Callable[[DataFrame], DataFrame], sizing: Sizing) -> DataFrame:
+    """The rows that `work` makes of one part of `docs` after the other. `docs` is read again for each part.
+
+    Only one part's chunks, messages and answers are on disk at a time. A part does not see what the others add, so
+    this suits work that only looks up `contributions`.
+    """
+    positions = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0] // _BYTES_PER_POSITION
+    waves = max(1, min(sizing.waves, positions // sizing.least_wave_positions))
+    parts = (docs.where(F.pmod(F.hash("text"), F.lit(waves)) == wave) for wave in range(waves))
+    results = [store_outcome(docs.sparkSession, functools.partial(work, part)) for part in parts]
+    return functools.reduce(DataFrame.unionByName, results)
+
+
+def _answered(messages: DataFrame, level: _Level, elect: bool) -> DataFrame:
     """The answer to each message, under the same chunk, topic and shard."""
     if level.relays == 1:
-        return messages.groupBy("topic", "shard").applyInArrow(lambda got: _Inbox(got).answers(), _MESSAGES)
+        return messages.groupBy("topic", "shard").applyInArrow(lambda got: _Inbox(got).answers(elect), _MESSAGES)
     below = _Level(level.fan, level.relays // level.fan)
 
     def ask_below(got: pa.Table) -> pa.Table:
@@ -169,11 +171,11 @@ def _answered(messages: DataFrame, level: _Level) -> DataFrame:
 
     def hand_back(got: pa.Table, answers: pa.Table) -> pa.Table:
         inbox = _Inbox(got)
-        return inbox.answers(_in_key_order(answers.sort_by("shard").to_pylist(), inbox.sums, below))
+        return inbox.answers(elect, _in_key_order(answers.sort_by("shard").to_pylist(), inbox.sums, below))
 
     relay = F.pmod(F.xxhash64("chunk", "numbers"), F.lit(level.relays))
     relays = store(messages.withColumn("relay", relay)).groupBy("topic", "shard", "relay")
-    answers = store(_answered(relays.applyInArrow(ask_below, _MESSAGES), below))
+    answers = store(_answered(relays.applyInArrow(ask_below, _MESSAGES), below, elect))
     by_relay = answers.withColumn("above", F.expr(f"shard DIV {below.fan}")).groupBy("topic", "above", "chunk")
     return relays.cogroup(by_relay).applyInArrow(hand_back, _MESSAGES)
 
@@ -183,7 +185,7 @@ class _Inbox:
 
     def __init__(self, messages: pa.Table):
         self._rows = messages.to_pylist()
-        parts = [_unpack(row["numbers"]) for row in self._rows]
+        parts = [unpack(row["numbers"]) for row in self._rows]
         bounds = offsets_of([len(part[0]) for part in parts])
         keys, entry, _ = grouped(np.concatenate([np.cumsum(part.pop(0)) for part in parts]))
         self._entries = np.split(entry, bounds[1:-1])
@@ -191,11 +193,16 @@ class _Inbox:
         for total, counts in zip(self.sums.counts, zip(*parts)):
             np.add.at(total, entry, np.concatenate(counts, dtype=np.uint64))
 
-    def answers(self, totals: np.ndarray | None = None) -> pa.Table:
+    def answers(self, elect: bool, totals: np.ndarray | None = None) -> pa.Table:
         """Tell each chunk the `totals` of its keys, by default the sums made here."""
         totals = self.sums.counts if totals is None else totals
-        asking = ((row, asked) for row, asked in zip(self._rows, self._entries) if row["chunk"] != _NO_CHUNK)
-        return _message_table([row | {"numbers": _pack(totals[:, asked])} for row, asked in asking])
+        told = []
+        for row, asked in zip(self._rows, self._entries):
+            if row["chunk"] != _NO_CHUNK:
+                told.append(row | {"numbers": pack(totals.take(asked, axis=1))})
+                if elect:
+                    totals[-1, asked] = 0
+        return _message_table(told)
 
 
 def _by_shard(tally: Tally, level: _Level) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -203,13 +210,22 @@ def _by_shard(tally: Tally, level: _Level) -> tuple[np.ndarray, np.ndarray, np.n
     bits_for_relays = (level.relays - 1).bit_length()
     keys, routes = tally.keys >> max(64 - tally.key_bits - bits_for_relays, 0), tally.routes
     if routes is None:
-        keys, remainders = np.divmod(keys, level.fan)
-        routes = (scramble(keys) >> 1) + remainders
-    shard = (routes % level.fan).astype(np.min_scalar_type(level.fan))
+        keys, remainders = _divided(keys, level.fan)
+        routes = scramble(keys)
+        routes >>= 1
+        routes += remainders
+    shard = _divided(routes, level.fan)[1].astype(np.min_scalar_type(level.fan))
     order = np.argsort(shard, kind="stable")
     return order, shard[order], keys
 
 
+def _divided(values: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
+    """Quotients and remainders. NumPy divides by one number several times faster than it takes remainders."""
+    quotients = values // divisor
+    multiples = quotients * divisor
+    return quotients, np.subtract(values, multiples, out=multiples)
+
+
 def _messages(chunk: int, tallies: Tallies, level: _Level, first_shard: int = 0) -> pa.Table:
     rows = []
     for topic, tally in tallies.items():
@@ -217,7 +233,7 @@ def _messages(chunk: int, tallies: Tallies, level: _Level, first_shard: int = 0)
         starts = np.flatnonzero(np.diff(shard.astype(np.int64), prepend=-1))
         for start, part in zip(starts, np.split(order, starts[1:])):
             steps = np.diff(keys[part], prepend=np.uint64(0))
-            numbers = _pack([steps, *(counts[part] for counts in tally.counts)])
+            numbers = pack([steps, *(counts[part] for counts in tally.counts)])
             rows.append({"chunk": chunk, "topic": topic, "shard": first_shard + int(shard[start]), "numbers": numbers})
     return _message_table(rows)
 
@@ -225,7 +241,7 @@ def _messages(chunk: int, tallies: Tallies, level: _Level, first_shard: int = 0)
 def _in_key_order(answers: list[dict], tally: Tally, level: _Level) -> np.ndarray:
     totals = np.zeros((len(tally.counts), len(tally.keys)), np.int64)
     order, *_ = _by_shard(tally, level)
-    for total, parts in zip(totals, zip(*(_unpack(answer["numbers"]) for answer in answers))):
+    for total, parts in zip(totals, zip(*(unpack(answer["numbers"]) for answer in answers))):
         total[order] = np.concatenate(parts)
     return totals
 
@@ -235,23 +251,29 @@ def _message_table(rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema(fields))
 
 
-def _pack(columns: Sequence[np.ndarray]) -> bytes:
+def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Compress equally long arrays of unsigned numbers. Bytes of equal weight are coded together."""
-    widths = [max(1, (int(column.max()).bit_length() + 7) // 8) for column in columns]
+    widths = [max(1, (int(column.max(initial=0)).bit_length() + 7) // 8) for column in columns]
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(widths) * len(columns[0]))
     parts = [bytes([len(widths), *widths])]
     for column, width in zip(columns, widths):
+        digits = np.ascontiguousarray(column, column.dtype.newbyteorder("<")).view(np.uint8)
         for place in range(width):
-            plane = (column >> 8 * place).astype(np.uint8)
+            plane = digits[place :: column.itemsize].copy()
             parts += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, stream.flush()])
 
 
-def _unpack(packed: bytes) -> list[np.ndarray]:
+def unpack(packed: bytes) -> list[np.ndarray]:
+    """The arrays that `pack` was given, each in the smallest type that holds it."""
     widths, frame = packed[1 : 1 + packed[0]], packed[1 + packed[0] :]
     planes = iter(np.frombuffer(zstandard.decompress(frame), np.uint8).reshape(sum(widths), -1))
     columns = []
     for width in widths:
-        kind = np.min_scalar_type(256**width - 1)
-        columns.append(sum(next(planes).astype(kind) << 8 * place for place in range(width)))
+        *lower, highest = itertools.islice(planes, width)
+        column = highest.astype(np.min_scalar_type(256**width - 1))
+        for plane in reversed(lower):
+            column <<= 8
+            column |= plane
+        columns.append(column)
     return columns

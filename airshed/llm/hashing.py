@@ -72,9 +72,12 @@ def grouped(values: np.ndarray) -> Groups:
     value. Values that differ only in the bits lost that way are put right afterwards.
     """
     bits, unused = len(values).bit_length(), 64 - int(values.max(initial=1)).bit_length()
-    order = values << unused >> bits << bits | np.arange(len(values), dtype=np.uint64)
+    order = values << unused
+    order &= 2**64 - 2**bits
+    order |= np.arange(len(values), dtype=np.min_scalar_type(len(values)))
     order.sort()
-    order = (order & (1 << bits) - 1).view(np.int64)
+    order &= 2**bits - 1
+    order = order.view(np.int64)
     ordered = values[order]
     if (ordered[1:] < ordered[:-1]).any():
         order = order[np.argsort(ordered, kind="stable")]

@@ -5,32 +5,35 @@ as `Aa,` or `9.9`, and shares that token's probability with all rare words. A wo
 represented by the length of the run, because an n-gram cannot otherwise tell a stutter from prose.
 
 Words, shapes and n-grams go by 64-bit fingerprints, so no machine has to hold the vocabulary. In a model of a billion
-n-grams, about one lookup in twenty billion finds the counts of another.
+n-grams, about one lookup in twenty billion finds the counts of another. The model is stored as packed, sorted
+fingerprints with their counts, which takes about seven bytes an n-gram.
 """
 
 from __future__ import annotations
 
 import functools
 import string
-from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from airshed.functions.mixing import concatenated, scramble
-from airshed.llm.batches import plainly_named, portions, renamed, texts_of
-from airshed.llm.count_join import Chunks, Sizing, Tallies, Tally, Totals
-from airshed.llm.hashing import grouped, word_count, word_hashes
-from airshed.llm.storing import store
+from airshed.llm.batches import offsets_of, plainly_named, renamed, texts_of
+from airshed.llm.count_join import Chunks, Sizing, Tallies, Tally, Totals, in_waves, pack, unpack
+from airshed.llm.hashing import grouped, word_hashes
+from airshed.llm.storing import store_outcome
+from airshed.schema import LONG, record
 
 # The numbers after these stand for the lengths of runs.
 START, END = 1, 2
 _LONGEST_RUN = 6
+_MARKS = np.arange(END + _LONGEST_RUN + 1, dtype=np.uint64)
 
 # Large chunks ask for fewer n-grams twice.
 SIZING = Sizing(chunk_bytes=12 << 20, shard_keys=2_500_000)
@@ -53,12 +56,21 @@ _CLASSES = bytes.maketrans(
 _STATISTICS = ("count", "followers", "once", "twice", "often")
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# A row of the model holds some n-grams of one size. `census[c]` of them have the count c, up to 5 for more than 4.
+# The rows of size 0 also tell how many words, shapes and rare words training has seen.
+_MODEL = record(size=LONG, numbers=BinaryType(), census=ArrayType(LONG), vocabulary=ArrayType(LONG))
+_CENSUS_SIZE = 6
+
+# What a chunk holds in place of `text`.
+_CODED = ["n_words", "coded"]
+
+_Answer = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A distributed table of the fingerprint of each `word` that is a token, and what else training has seen."""
+    """How many different words are tokens, and what else training has seen."""
 
-    words: DataFrame
     n_words: int
     n_shapes: int
     rare_words: int
@@ -68,28 +80,14 @@ class Vocabulary:
         """How many tokens can be predicted: words, shapes, runs, the end mark and one for all unseen shapes."""
         return self.n_words + self.n_shapes + _LONGEST_RUN + 2
 
-    def look_up(self, docs: DataFrame, sizing: Sizing, other_keys: int = 0) -> Chunks:
-        """`docs` in chunks that have been told which of their words are tokens."""
-
-        def ask(batch: pa.RecordBatch, _: Totals) -> Tallies:
-            return {"words": _question(word_hashes(texts_of(batch).to_pylist())[0], 1)[0]}
-
-        def tell(part: pa.Table) -> Tallies:
-            words = np.sort(part["word"].to_numpy().view(np.uint64))
-            return {"words": Tally(words, None, [np.ones(len(words), np.uint8)])}
-
-        other_keys += self.n_words
-        chunks = Chunks(docs, lambda batch: (batch, word_count(texts_of(batch)) + batch.num_rows), sizing, other_keys)
-        chunks.add_up(ask, also=chunks.contributions(self.words, tell))
-        return chunks
-
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A trained model. `counts[n - 1]` is a distributed table; `discounts[n - 1][min(c, 3)]` is taken off a count."""
+    """A trained model. `counts` is a distributed table; `discounts[n - 1][min(c, 3)]` is taken off a count."""
 
     vocabulary: Vocabulary
-    counts: Sequence[DataFrame]
+    counts: DataFrame
+    n_ngrams: int
     discounts: np.ndarray
 
     @staticmethod
@@ -97,14 +95,28 @@ class KneserNey:
         """Count all n-grams of every `text`. Null is an empty text, and no documents give a uniform model."""
         if order < 1:
             raise ValueError("order must be at least 1")
-        docs = docs.select("text")
-        vocabulary = _learn_vocabulary(docs)
-        counts = _adjusted_counts(vocabulary.look_up(docs, sizing), order)
-        sized = (table.select(F.lit(size).alias("size"), "count") for size, table in enumerate(counts, 1))
-        tallies = _union(sized).where("count <= 4").groupBy("size", "count").agg(F.count("*"))
-        n_with_count = Counter({(size, count): n for size, count, n in tallies.collect()})
-        discounts = [_discounts([n_with_count[size, c] for c in range(1, 5)]) for size in range(1, order + 1)]
-        return KneserNey(vocabulary, counts, np.array(discounts))
+
+        def tally(size: int, batch: pa.RecordBatch, totals: Totals) -> Tallies:
+            return {f"{size}-grams": _Training(batch, totals, order).tally(size)}
+
+        def count() -> DataFrame:
+            chunks = Chunks(docs.select("text"), _Words.coded, sizing)
+            chunks.add_up(lambda batch, _: _Words(batch).tallies(), elect=True)
+            for size in range(order, 0, -1):
+                chunks.add_up(functools.partial(tally, size), elect=True)
+            return chunks.map(lambda batch, totals: _Training(batch, totals, order).model_rows(), _MODEL)
+
+        def sums(name: str, length: int) -> Column:
+            return F.array(*(F.sum(F.get(name, place)) for place in range(length))).alias(name)
+
+        counts = store_outcome(docs.sparkSession, count)
+        census, vocabulary = [[0] * _CENSUS_SIZE] * order, Vocabulary(0, 0, 0)
+        for row in counts.groupBy("size").agg(sums("census", _CENSUS_SIZE), sums("vocabulary", 3)).collect():
+            if row.size:
+                census[row.size - 1] = row.census
+            else:
+                vocabulary = Vocabulary(*row.vocabulary)
+        return KneserNey(vocabulary, counts, sum(map(sum, census)), np.array([_discounts(n[1:5]) for n in census]))
 
     def perplexities(self, docs: DataFrame, sizing: Sizing = SIZING) -> DataFrame:
         """Replace `text` by its `n_tokens` and its `perplexity`. A null or empty text is just the end mark."""
@@ -115,99 +127,188 @@ class KneserNey:
         schema = StructType(docs.drop("text").schema.fields + added.fields)
 
         def ask(sizes: Sequence[int], batch: pa.RecordBatch, totals: Totals) -> Tallies:
-            tokens = _Tokens(batch, totals, order)
-            return {f"{size}-grams": tokens.question(size)[0] for size in sizes}
+            tokens = _Scoring(batch, totals, order)
+            return {f"{size}-grams": tokens.question(size) for size in sizes}
 
         def score(batch: pa.RecordBatch, totals: Totals) -> pa.Table:
-            tokens = _Tokens(batch, totals, order)
-            logarithms = np.log(tokens.probabilities(discounts, uniform) * np.where(tokens.is_exact, 1, rare_share))
+            tokens = _Scoring(batch, totals, order)
+            logarithms = np.log(tokens.probabilities(discounts, uniform) * np.where(tokens.is_exact(), 1, rare_share))
             logarithms[tokens.starts] = 0
             perplexities = np.exp(-np.add.reduceat(logarithms, tokens.starts) / tokens.lengths)
-            return pa.table([*batch.drop_columns("text").columns, tokens.lengths, perplexities], schema.names)
-
-        def look_up_and_score(chunks: Chunks) -> DataFrame:
-            every_size = range(order + 1)
-            for sizes in (every_size[: _ALWAYS_ASKED + 1], *([size] for size in every_size[_ALWAYS_ASKED + 1 :])):
-                told = (
-                    chunks.contributions(table, functools.partial(_statistics, sizes=sizes, order=order))
-                    for size, table in enumerate(self.counts, 1)
-                    if size in sizes or size - 1 in sizes
-                )
-                chunks.add_up(functools.partial(ask, sizes), also=_union(told))
+            return pa.table([*batch.drop_columns(_CODED).columns, tokens.lengths, perplexities], schema.names)
+
+        def look_up_and_score(part: DataFrame) -> DataFrame:
+            chunks = Chunks(part, _Words.coded, sizing, self.n_ngrams)
+            for sizes in ([0, 1], *([size] for size in range(2, order + 1))):
+                told = self.counts.where(F.col("size").isin(sizes)).select("size", "numbers")
+                chunks.add_up(functools.partial(ask, sizes), also=chunks.contributions(told, _statistics, rows=1))
             return chunks.map(score, schema)
 
-        all_chunks = self.vocabulary.look_up(docs, sizing, other_keys=sum(table.count() for table in self.counts))
-        return renamed(all_chunks.in_waves(look_up_and_score), names)
+        return renamed(in_waves(docs, look_up_and_score, sizing), names)
+
+
+class _Words:
+    """The distinct `words` and `shapes` of one chunk, each word's `shape_entry`, and the `entry` of each position."""
 
+    def __init__(self, batch: pa.RecordBatch):
+        (steps, self.shape_entry), (shapes,), (self.entry,) = map(unpack, batch["coded"][0].as_py())
+        self.words, self.shapes = np.cumsum(steps, dtype=np.uint64), shapes.astype(np.uint64)
+        self.offsets = offsets_of(batch["n_words"].to_numpy())
 
-class _Tokens:
+    @staticmethod
+    def coded(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, int]:
+        """Split and hash the texts once for all later steps. The first row carries the words of all rows."""
+        texts = texts_of(batch).to_pylist()
+        hashes, offsets = word_hashes(texts)
+        words, entry, _ = grouped(hashes)
+        shapes = word_hashes([_shapes(texts)])[0][_examples(entry, len(words))]
+        shapes, shape_entry, _ = grouped(scramble(shapes))  # Scrambled, or the shape `a` would be the word `a`.
+        coded = [pack([_steps(words), shape_entry]), pack([shapes]), pack([entry])]
+        rest = batch.drop_columns("text")
+        columns = [*rest.columns, np.diff(offsets), pa.array([coded] + [None] * (len(texts) - 1))]
+        return pa.record_batch(columns, rest.column_names + _CODED), len(entry) + len(texts)
+
+    def tallies(self) -> Tallies:
+        """How often the chunk has each word, and which shapes it has."""
+        return {"words": _standing(self.words, np.bincount(self.entry)), "shapes": _standing(self.shapes)}
+
+
+class _Tokens(ABC):
     """The tokens of one chunk. A document has `START`, which is not predicted, one token per word, and `END`."""
 
     def __init__(self, batch: pa.RecordBatch, totals: Totals, order: int):
-        texts = texts_of(batch).to_pylist()
-        shapes = scramble(word_hashes([_shapes(texts)])[0])  # Scrambled, or the shape `a` would be the word `a`.
-        words, offsets = word_hashes(texts)
-        question, entry = _question(words, 1)
-        is_known, run = (totals("words", question)[0] > 0)[entry], _runs(words, offsets)
-        tokens = np.where(run > 0, END + run, np.where(is_known, words, shapes))
-        edges = np.repeat(offsets, 2)[1:-1]
-        self._tokens = np.insert(tokens, edges, np.tile([START, END], len(texts)))
-        self.is_exact = np.insert(is_known & (run == 0), edges, True)
-        self.starts, self.lengths = offsets[:-1] + 2 * np.arange(len(texts)), np.diff(offsets) + 1
-        self._totals, self._order = totals, order
-
-    def counted(self) -> list[np.ndarray]:
-        """The distinct n-grams of the highest order: one column for each of their tokens, and their counts."""
-        places = np.delete(np.arange(len(self._tokens)), self.starts)
-        _, entry, ordered = grouped(self._ngrams(self._order)[places])
-        counts = np.bincount(entry)
-        examples, tokens, columns = places[ordered[np.cumsum(counts) - 1]], self._tokens, [counts]
-        for _ in range(self._order):
-            columns.insert(0, tokens[examples].view(np.int64))
-            tokens = self._before(tokens)
-        return columns
-
-    def question(self, size: int, shorter: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[Tally, np.ndarray]:
-        """Ask for the n-grams of a `size` that training can have seen. Each token's entry is -1 if it cannot have.
+        self._text, self._totals, self._order = _Words(batch), totals, order
+        self._symbols = np.concatenate([_MARKS, self._text.shapes, self._text.words])
+        self._first_word = len(self._symbols) - len(self._text.words)
+        self._unigrams = grouped(scramble(self._symbols))
+        offsets = self._text.offsets
+        self.starts, self.lengths = offsets[:-1] + 2 * np.arange(batch.num_rows), np.diff(offsets) + 1
+
+    def is_exact(self) -> np.ndarray:
+        """Whether each token stands for itself, and not for a rare or repeated word."""
+        return (self._symbol <= END) | (self._symbol >= self._first_word)
+
+    @abstractmethod
+    def _is_known(self) -> np.ndarray:
+        """Whether each distinct word is a token."""
+
+    @functools.cached_property
+    def _symbol(self) -> np.ndarray:
+        """The place of each token among the marks, shapes and words."""
+        text, own = self._text, np.arange(self._first_word, len(self._symbols))
+        of_words = np.where(self._is_known(), own, len(_MARKS) + text.shape_entry.astype(np.int64))
+        run = _runs(text.entry, text.offsets)
+        symbol = np.where(run > 0, END + run, of_words[text.entry])
+        return np.insert(symbol, np.repeat(text.offsets, 2)[1:-1], np.tile([START, END], len(self.starts)))
+
+    def _distinct(self, size: int, wanted: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending fingerprints of the n-grams, and the entry of the one that ends at each token.
+
+        An n-gram is padded with `START` where its document begins. From size 2, a token that is not `wanted` gets -1.
+        """
+        if size == 0:
+            return np.zeros(1, np.uint64), np.zeros_like(self._symbol)
+        if size == 1:
+            return self._unigrams.distinct, self._unigrams.entry[self._symbol]
+        tokens, ngrams = self._symbols[self._symbol], scramble(self._symbols)[self._symbol]
+        for _ in range(size - 1):
+            ngrams = concatenated(self._before(ngrams), tokens)
+        entry = np.full(len(tokens), -1)
+        keys, entry[wanted], _ = grouped(ngrams[wanted])
+        return keys, entry
 
-        `shorter` is the answer for the size below, if that is at hand.
+    def _before(self, values: np.ndarray) -> np.ndarray:
+        shifted = np.roll(values, 1)
+        shifted[self.starts] = values[self.starts]
+        return shifted
+
+
+class _Training(_Tokens):
+    """A chunk that is counted. Of all chunks that have an n-gram, one is elected to pass it on."""
+
+    def tally(self, size: int) -> Tally:
+        """What the chunk adds to the statistics of its n-grams, once those of the next greater size are added up.
+
+        Below the highest order an n-gram counts the different tokens seen before it, unless it opens a document.
         """
-        possible = slice(None)
-        if size > _ALWAYS_ASKED:
-            (count, followers, *_), entry = shorter or self._answer(size - 1)
-            possible = (count > 0)[entry] & (followers > 0)[self._before(entry)]
-            possible[self.starts] = True
-        entry = np.full(len(self._tokens), -1)
-        question, entry[possible] = _question(self._ngrams(size)[possible], _n_statistics(size, self._order))
-        return question, entry
+        keys, entry = self._distinct(size)
+        if size == self._order:
+            return _standing(keys, np.bincount(np.delete(entry, self.starts), minlength=len(keys)))
+        _, ends, (count, *_) = self._elected(size + 1)
+        opens = ends - np.repeat(self.starts, self.lengths + 1)[ends] < size
+        statistics, contexts = np.zeros((len(_STATISTICS), len(keys)), np.int64), entry[ends - 1]
+        np.add.at(statistics[0], entry[ends], np.where(opens, count, 1))
+        for row, amount in zip(statistics[1:], (count, count == 1, count == 2, count > 2)):
+            np.add.at(row, contexts, amount.astype(np.int64))
+        return _standing(keys, *statistics)
+
+    def model_rows(self) -> pa.Table:
+        """The chunk's part of the model: its share of the empty context, and the n-grams that it is elected for."""
+        (count, words), (shapes,) = (self._totals(*asked) for asked in self._text.tallies().items())
+        is_token = count[words > 0] >= _MIN_WORD_COUNT
+        empty = self.tally(0)
+        numbers, census = [pack([empty.keys, *empty.counts[:-1]])], [None]
+        for size in range(1, self._order + 1):
+            keys, _, statistics = self._elected(size)
+            numbers.append(pack([_steps(keys), *statistics]))
+            census.append(np.bincount(np.minimum(statistics[0], _CENSUS_SIZE - 1), minlength=_CENSUS_SIZE))
+        vocabulary = [np.count_nonzero(each) for each in (is_token, shapes, ~is_token)]
+        return pa.table([np.arange(len(numbers)), numbers, census, [vocabulary] + [None] * self._order], _MODEL.names)
+
+    def _is_known(self) -> np.ndarray:
+        return self._totals("words", _question(self._text.words, 2))[0] >= _MIN_WORD_COUNT
+
+    def _elected(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The n-grams that the chunk passes on, a token at which each ends, and their statistics in all chunks."""
+        keys, entry = self._distinct(size)
+        totals = self._totals(f"{size}-grams", _question(keys, _n_statistics(size, self._order) + 1))
+        own = np.flatnonzero((totals[-1] > 0) & totals[:-1].any(axis=0))
+        return keys[own], _examples(entry, len(keys))[own], totals[:-1].take(own, axis=1)
+
+
+class _Scoring(_Tokens):
+    """A chunk that is scored. It asks for one size of n-grams after the other."""
+
+    def question(self, size: int) -> Tally:
+        """Ask for the n-grams of a `size` that training can have seen. The unigrams tell which words are tokens."""
+        if size > 1:
+            keys, _ = self._possible(size)
+        else:
+            keys = self._unigrams.distinct if size else np.zeros(1, np.uint64)
+        return _question(keys, _n_statistics(size, self._order))
 
     def probabilities(self, discounts: np.ndarray, uniform: float) -> np.ndarray:
         """The probability of each token after those before it."""
-        probabilities, answer = np.full(len(self._tokens), uniform), self._answer(0)
+        probabilities, answer = np.full(len(self._symbol), uniform), self._answer(0)
         for size, discount in enumerate(discounts, 1):
-            statistics, context = answer[0], self._before(answer[1])
-            followers, set_aside = statistics[1, context], sum(map(np.multiply, discount[1:], statistics[2:]))[context]
+            statistics, context = answer[0], self._before(answer[1]) if size > 1 else 0
+            followers, set_aside = statistics[1][context], sum(map(np.multiply, discount[1:], statistics[2:]))[context]
             statistics, entry = answer = self._answer(size, answer)
             discounted = (statistics[0] - discount[np.minimum(statistics[0], 3)])[entry]
-            np.divide(discounted + set_aside * probabilities, followers, out=probabilities, where=followers > 0)
+            discounted += set_aside * probabilities
+            np.divide(discounted, followers, out=probabilities, where=followers > 0)
         return probabilities
 
-    def _answer(self, size: int, shorter: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The statistics that `question` asked for, then zeros for all other n-grams, and each token's entry."""
-        question, entry = self.question(size, shorter)
-        return np.pad(self._totals(f"{size}-grams", question), ((0, 0), (0, 1))), entry
+    def _is_known(self) -> np.ndarray:
+        return self._totals("1-grams", self.question(1))[0, self._unigrams.entry[self._first_word :]] > 0
 
-    def _ngrams(self, size: int) -> np.ndarray:
-        """The fingerprint of the n-gram that ends at each token, padded with `START` where its document begins."""
-        ngrams = np.zeros_like(self._tokens)
-        for _ in range(size):
-            ngrams = concatenated(self._before(ngrams), self._tokens)
-        return ngrams
+    def _possible(self, size: int, shorter: _Answer | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The `_distinct` n-grams of which training has seen both shorter parts.
 
-    def _before(self, values: np.ndarray) -> np.ndarray:
-        shifted = np.roll(values, 1)
-        shifted[self.starts] = values[self.starts]
-        return shifted
+        `shorter` is the answer for the size below, if that is at hand.
+        """
+        if size <= _ALWAYS_ASKED:
+            return self._distinct(size)
+        (count, followers, *_), entry = shorter or self._answer(size - 1)
+        possible = (count > 0)[entry] & (followers > 0)[self._before(entry)]
+        possible[self.starts] = True
+        return self._distinct(size, np.flatnonzero(possible))
+
+    def _answer(self, size: int, shorter: _Answer | None = None) -> _Answer:
+        """The statistics that `question` asked for, then zeros for all other n-grams, and each token's entry."""
+        keys, entry = self._possible(size, shorter)
+        statistics = self._totals(f"{size}-grams", _question(keys, _n_statistics(size, self._order)))
+        return np.pad(statistics, ((0, 0), (0, 1))), entry
 
 
 def _shapes(texts: Iterable[bytes]) -> bytes:
@@ -227,43 +328,6 @@ def _runs(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.minimum(place - np.maximum.accumulate(place * opens_run[:-1]), _LONGEST_RUN).astype(np.uint8)
 
 
-def _learn_vocabulary(docs: DataFrame) -> Vocabulary:
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
-            counts = Counter(b" ".join(texts_of(batch).to_pylist()).split())
-            columns = {
-                "word": word_hashes(counts)[0].view(np.int64),
-                "shape": word_hashes([_shapes(counts)])[0].view(np.int64),
-                "count": pa.array(counts.values(), pa.int64()),
-            }
-            yield pa.record_batch(columns)
-
-    found = docs.mapInArrow(count_words, "word bigint, shape bigint, count bigint")
-    counts = store(found.groupBy("word", "shape").agg(F.sum("count").alias("count")))
-    is_token = F.col("count") >= _MIN_WORD_COUNT
-    sizes = counts.agg(F.count_if(is_token), F.count_distinct("shape"), F.count_if(~is_token)).first()
-    return Vocabulary(counts.where(is_token).select("word"), *sizes)
-
-
-def _adjusted_counts(chunks: Chunks, order: int) -> list[DataFrame]:
-    """For every size from 1, a table of the tokens of each n-gram and its `count`.
-
-    Below the highest order that is the number of different tokens seen before it, unless it opens a document.
-    """
-    columns = [*(f"token_{place}" for place in range(order)), "count"]
-
-    def count_ngrams(batch: pa.RecordBatch, totals: Totals) -> pa.Table:
-        return pa.table(_Tokens(batch, totals, order).counted(), columns)
-
-    found, levels = chunks.map(count_ngrams, ", ".join(f"{name} bigint" for name in columns)), []
-    for first in range(order):
-        tokens = columns[first:-1]
-        if levels:
-            found = levels[-1].selectExpr(*tokens, f"if({tokens[0]} = {START}, count, 1) AS count")
-        levels.append(store(found.groupBy(*tokens).agg(F.sum("count").alias("count")).sortWithinPartitions(*tokens)))
-    return levels[::-1]
-
-
 def _discounts(n: list[int]) -> list[float]:
     """The discounts of counts 0, 1, 2 and more, from the numbers of n-grams with counts 1 to 4."""
     if all(n):
@@ -279,29 +343,30 @@ def _n_statistics(size: int, order: int) -> int:
     return len(_STATISTICS) if size < order else 1
 
 
-def _statistics(counts: pa.Table, sizes: Sequence[int], order: int) -> Tallies:
-    """What some rows of the model add to the statistics of their n-grams and of their contexts, if of these `sizes`."""
-    *tokens, count = (column.to_numpy().view(np.uint64) for column in counts.columns)
-    contexts = functools.reduce(concatenated, tokens[:-1], np.zeros_like(count))
-    tallies = {}
-    for size, ngrams, first_row, amounts in (
-        (len(tokens), concatenated(contexts, tokens[-1]), 0, [count]),
-        (len(tokens) - 1, contexts, 1, [count, count == 1, count == 2, count > 2]),
-    ):
-        if size in sizes:
-            keys, entry, _ = grouped(ngrams)
-            statistics = np.zeros((_n_statistics(size, order), len(keys)), np.int64)
-            for row, amount in zip(statistics[first_row:], amounts):
-                np.add.at(row, entry, amount.astype(np.int64))
-            tallies[f"{size}-grams"] = Tally(keys, None, statistics)
-    return tallies
-
-
-def _question(fingerprints: np.ndarray, n_quantities: int) -> tuple[Tally, np.ndarray]:
-    """A tally that adds nothing and only asks, and the entry of each of the `fingerprints` in it."""
-    keys, entry, _ = grouped(fingerprints)
-    return Tally(keys, None, np.zeros((n_quantities, len(keys)), np.uint8)), entry
-
-
-def _union(tables: Iterable[DataFrame]) -> DataFrame:
-    return functools.reduce(DataFrame.unionByName, tables)
+def _statistics(counts: pa.Table) -> Tallies:
+    """What one row of the model adds to the statistics of its n-grams."""
+    (row,) = counts.to_pylist()
+    steps, *statistics = unpack(row["numbers"])
+    return {f"{row['size']}-grams": Tally(np.cumsum(steps, dtype=np.uint64), None, statistics)}
+
+
+def _question(keys: np.ndarray, n_quantities: int) -> Tally:
+    """A tally that adds nothing and only asks."""
+    return Tally(keys, None, np.zeros((n_quantities, len(keys)), np.uint8))
+
+
+def _standing(keys: np.ndarray, *counts: np.ndarray) -> Tally:
+    """A tally of `counts` with which a chunk stands for election for each of its keys."""
+    return Tally(keys, None, [*counts, np.ones(len(keys), np.uint8)])
+
+
+def _examples(entry: np.ndarray, n_entries: int) -> np.ndarray:
+    """A position at which each entry occurs."""
+    examples = np.zeros(n_entries, np.int64)
+    examples[entry] = np.arange(len(entry))
+    return examples
+
+
+def _steps(keys: np.ndarray) -> np.ndarray:
+    """The gaps between ascending keys, which take fewer bytes than the keys."""
+    return np.diff(keys, prepend=np.uint64(0))

@@ -50,7 +50,7 @@ def classify(
 
     def train_and_score() -> DataFrame:
         model = KneserNey.train(trusted.where(~left_out), order, sizing)
-        return model.perplexities(judged.unionByName(calibration, allowMissingColumns=True), sizing)
+        return model.perplexities(judged.unionByName(store(calibration), allowMissingColumns=True), sizing)
 
     scored = store_outcome(docs.sparkSession, train_and_score).withColumn("language", F.xxhash64("lang"))
     thresholds = store(_thresholds(scored, trusted_quantile, corpus_quantile, tolerance))

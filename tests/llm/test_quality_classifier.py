@@ -152,3 +152,13 @@ def test_only_documents_without_a_bad_label_are_trusted(spark):
 def test_without_trusted_text_everything_stays_with_all_its_columns(cluttered):
     kept = keep_accepted(cluttered, classify(cluttered, cluttered.limit(0)))
     assert in_order(kept.collect()) == in_order(cluttered.collect())
+
+
+def test_training_leaves_only_a_packed_model_with_each_ngram_once(spark, tmp_path):
+    # Made up: 5,000 numbered words in a row, in three chunks.
+    docs = frame_of_texts(spark, [" ".join(f"w{number}" for number in range(5000))] * 3).coalesce(1)
+    with scratch_in(Location(spark, str(tmp_path))):
+        model = KneserNey.train(docs, sizing=Sizing(20_000))
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("part-*.parquet")) == 3 * 4
+    assert (model.vocabulary.n_words, model.vocabulary.n_shapes, model.vocabulary.rare_words) == (5000, 1, 0)
+    assert model.n_ngrams == 3 * 5001 + 2
