@@ -8,6 +8,9 @@ the order asked, so that answers need no keys. The number of shards grows with t
 With very many shards those rows would be nearly empty. The keys then pass through levels of *relays*. A relay adds
 up what some senders have for one range of shards, asks the next level as if it were a chunk, and hands the answers
 back. So rows stay full at any size, and even the most frequent key reaches a task only a few hundred times.
+
+`Lookups` is the same join with counts that are known beforehand. They are sorted into their shards once, and are then
+only searched.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airshed.functions.mixing import scramble
-from airshed.llm.batches import PORTION_BYTES, deserialize, gathered, offsets_of, one_by_one, portions, serialize
+from airshed.llm.batches import PORTION_BYTES, deserialize, offsets_of, one_by_one, portions, serialize
 from airshed.llm.hashing import grouped
 from airshed.llm.storing import store, store_numbered, store_outcome
 
@@ -59,66 +62,74 @@ class Tally(NamedTuple):
     key_bits: int = 64
 
 
+# The sums of the keys that a chunk asked for: one array per quantity, with zeros for unknown keys.
+Answer = Sequence[np.ndarray]
+
+
+class Lookup(NamedTuple):
+    """A `table` whose rows each give a `tally` of some `quantities`, and the ascending hashes that chunks `ask` for."""
+
+    table: DataFrame
+    tally: Callable[[dict], Tally]
+    quantities: int
+    ask: Callable[[pa.RecordBatch, Sequence[Answer]], np.ndarray]
+
+
 class _Level(NamedTuple):
-    """A sender writes to `fan` shards, each of which is spread over `relays` tasks unless it is a final one."""
+    """A sender writes to `fan` shards, each of which is spread over `relays` tasks unless it is a final one.
+
+    With a `span`, each final shard owns a range of that many keys, so ascending keys are in the order of their shards.
+    """
 
     fan: int
     relays: int
+    span: int | None
+
+    @staticmethod
+    def first(n_keys: int, sizing: Sizing, by_range: bool) -> _Level:
+        """The level to which chunks write."""
+        shards = n_keys // sizing.shard_keys + 1
+        depth = max(1, math.ceil(math.log(shards, sizing.fan_out)))
+        fan = math.ceil(shards ** (1 / depth))
+        return _Level(fan, fan ** (depth - 1), 2**64 // fan**depth if by_range else None)
+
+    def below(self) -> _Level:
+        """The level to which the relays of this one write."""
+        return self._replace(relays=self.relays // self.fan)
 
 
 Tallies = dict[str, Tally]
 # Given a topic and the tally that a chunk sent on it, the corpus-wide sums: one row per quantity, one column per key.
 Totals = Callable[[str, Tally], np.ndarray]
+# Turns a portion of documents into the batch to store, and tells how many positions that has.
+Convert = Callable[[pa.RecordBatch], tuple[pa.RecordBatch, int]]
 
 
 class Chunks:
     """Documents stored in chunks, which stay the same however often a task is repeated.
 
-    `convert` turns a portion of documents into the batch to store, and tells how many positions that has.
-    `other_keys` is the number of keys that `contributions` will bring.
+    `by_range` is a cheaper way to pick shards, for keys that are whole 64-bit hashes and have no routes.
     """
 
-    def __init__(
-        self,
-        docs: DataFrame,
-        convert: Callable[[pa.RecordBatch], tuple[pa.RecordBatch, int]],
-        sizing: Sizing,
-        other_keys: int = 0,
-    ):
-        def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch, positions in map(convert, portions(batches, sizing.chunk_bytes)):
-                yield pa.record_batch({"positions": [positions], "batch": [serialize(batch)]})
-
-        self._chunks = store_numbered(docs.mapInArrow(compress, "positions bigint, batch binary"), "chunk")
+    def __init__(self, docs: DataFrame, convert: Convert, sizing: Sizing, by_range: bool = False):
+        self._chunks = _stored_chunks(docs, convert, sizing)
         positions = self._chunks.agg(F.zeroifnull(F.sum("positions"))).first()[0]
-        shards = (positions + other_keys) // sizing.shard_keys + 1
-        depth = max(1, math.ceil(math.log(shards, sizing.fan_out)))
-        fan = math.ceil(shards ** (1 / depth))
-        self._level = _Level(fan, relays=fan ** (depth - 1))
-        self._answers: DataFrame | None = None
+        self._level = _Level.first(positions, sizing, by_range)
+        self._answers: list[DataFrame] = []
 
-    def add_up(
-        self, tally: Callable[[pa.RecordBatch, Totals], Tallies], also: DataFrame | None = None, elect: bool = False
-    ) -> None:
-        """Sum the tallies of all chunks, and the `contributions` in `also`. Later steps can look the sums up.
+    def add_up(self, tally: Callable[[pa.RecordBatch, Totals], Tallies], elect: bool = False) -> None:
+        """Sum the tallies of all chunks. Later steps can look the sums up.
 
         With `elect`, one of the chunks that name a key is told its last quantity and the others are told zero, so that
         a later step can count each distinct key once.
         """
         level = self._level
-        asked = self._apply(lambda chunk, batch, totals: _messages(chunk, tally(batch, totals), level), _MESSAGES)
-        answers = store(_answered(asked if also is None else asked.unionByName(also), level, elect))
-        self._answers = answers if self._answers is None else self._answers.unionByName(answers)
-
-    def contributions(self, table: DataFrame, tally: Callable[[pa.Table], Tallies], rows: int = 500_000) -> DataFrame:
-        """A table of counts, tallied some `rows` at a time, in the form that `add_up` takes."""
-        level = self._level
 
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in gathered(batches, rows):
-                yield from _messages(_NO_CHUNK, tally(part), level).to_batches()
+        def add(messages: DataFrame) -> DataFrame:
+            return messages.groupBy("topic", "shard").applyInArrow(lambda got: _Inbox(got).answers(elect), _MESSAGES)
 
-        return table.mapInArrow(send, _MESSAGES)
+        asked = self._apply(lambda chunk, batch, totals: _messages(chunk, tally(batch, totals), level), _MESSAGES)
+        self._answers.append(store(_answered(asked, level, add, elect)))
 
     def map(self, compute: Callable[[pa.RecordBatch, Totals], pa.Table], schema: StructType | str) -> DataFrame:
         """The rows that `compute` makes of each chunk and the sums so far."""
@@ -127,57 +138,162 @@ class Chunks:
     def _apply(self, compute: Callable[[int, pa.RecordBatch, Totals], pa.Table], schema: StructType | str) -> DataFrame:
         level = self._level
 
-        def run(chunk: dict, answers: list[dict]) -> pa.Table:
+        def run(chunk: int, batch: pa.RecordBatch, answers: list[dict]) -> pa.Table:
             def totals(topic: str, tally: Tally) -> np.ndarray:
                 return _in_key_order([answer for answer in answers if answer["topic"] == topic], tally, level)
 
-            return compute(chunk["chunk"], deserialize(chunk["batch"]), totals)
+            return compute(chunk, batch, totals)
 
-        def run_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in one_by_one(batches):
-                yield from run(chunk, []).to_batches()
+        return _map_chunks(self._chunks, self._answers, run, schema)
 
-        def run_with_answers(chunks: pa.Table, answers: pa.Table) -> pa.Table:
-            return run(chunks.to_pylist()[0], answers.sort_by("shard").to_pylist())
 
-        if self._answers is None:
-            return self._chunks.mapInArrow(run_alone, schema)
-        paired = self._chunks.groupBy("chunk").cogroup(self._answers.groupBy("chunk"))
-        return paired.applyInArrow(run_with_answers, schema)
+class Lookups:
+    """Documents whose chunks make some `lookups` one after the other, each in the light of the answers before it.
 
+    The tables, with `n_keys` keys in all, are read and sorted only here. They are not needed afterwards.
+    """
 
-def in_waves(docs: DataFrame, work: Callable[[DataFrame], DataFrame], sizing: Sizing) -> DataFrame:
-    """The rows that `work` makes of one part of `docs` after the other. `docs` is read again for each part.
+    def __init__(self, docs: DataFrame, convert: Convert, lookups: Sequence[Lookup], n_keys: int, sizing: Sizing):
+        self._convert, self._lookups, self._sizing = convert, lookups, sizing
+        text_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+        positions = text_bytes // _BYTES_PER_POSITION
+        waves = max(1, min(sizing.waves, positions // sizing.least_wave_positions))
+        # A wave takes only a part of each partition, so it needs several of them to fill a chunk.
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(text_bytes / waves / sizing.chunk_bytes))
+        wave = F.pmod(F.hash("text"), F.lit(waves))
+        self._waves = [docs.where(wave == number).coalesce(tasks) for number in range(waves)]
+        self._level = _Level.first(positions // waves + n_keys, sizing, by_range=True)
+        self._shards = [store(_sorted_shards(lookup.table, lookup.tally, self._level)) for lookup in lookups]
+
+    def map(
+        self, compute: Callable[[pa.RecordBatch, Sequence[Answer]], pa.Table], schema: StructType | str
+    ) -> DataFrame:
+        """The rows that `compute` makes of each chunk and all its answers.
+
+        The documents are read again for each wave. Only one wave's chunks, messages and answers are on disk at a time.
+        """
+        level, quantities = self._level, [lookup.quantities for lookup in self._lookups]
 
-    Only one part's chunks, messages and answers are on disk at a time. A part does not see what the others add, so
-    this suits work that only looks up `contributions`.
-    """
-    positions = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0] // _BYTES_PER_POSITION
-    waves = max(1, min(sizing.waves, positions // sizing.least_wave_positions))
-    parts = (docs.where(F.pmod(F.hash("text"), F.lit(waves)) == wave) for wave in range(waves))
-    results = [store_outcome(docs.sparkSession, functools.partial(work, part)) for part in parts]
-    return functools.reduce(DataFrame.unionByName, results)
+        def send(topic: str, ask: Callable, chunk: int, batch: pa.RecordBatch, told: list[dict]) -> pa.Table:
+            return _messages(chunk, {topic: Tally(ask(batch, _answers(told, quantities)), None, [])}, level)
 
+        def finish(_: int, batch: pa.RecordBatch, told: list[dict]) -> pa.Table:
+            return compute(batch, _answers(told, quantities))
 
-def _answered(messages: DataFrame, level: _Level, elect: bool) -> DataFrame:
-    """The answer to each message, under the same chunk, topic and shard."""
-    if level.relays == 1:
-        return messages.groupBy("topic", "shard").applyInArrow(lambda got: _Inbox(got).answers(elect), _MESSAGES)
-    below = _Level(level.fan, level.relays // level.fan)
+        def work(wave: DataFrame) -> DataFrame:
+            chunks, answers = _stored_chunks(wave, self._convert, self._sizing), []
+            for number, (lookup, shards) in enumerate(zip(self._lookups, self._shards)):
+                asked = _map_chunks(chunks, answers, functools.partial(send, str(number), lookup.ask), _MESSAGES)
+                answers.append(store(_answered(asked, level, functools.partial(_searched, shards, lookup.quantities))))
+            return _map_chunks(chunks, answers, finish, schema)
 
-    def ask_below(got: pa.Table) -> pa.Table:
-        topic, shard, relay = (got[name][0].as_py() for name in ("topic", "shard", "relay"))
-        return _messages(relay, {topic: _Inbox(got).sums}, below, first_shard=shard * below.fan)
+        results = [store_outcome(wave.sparkSession, functools.partial(work, wave)) for wave in self._waves]
+        return functools.reduce(DataFrame.unionByName, results)
+
+
+def _stored_chunks(docs: DataFrame, convert: Convert, sizing: Sizing) -> DataFrame:
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, positions in map(convert, portions(batches, sizing.chunk_bytes)):
+            yield pa.record_batch({"positions": [positions], "batch": [serialize(batch)]})
+
+    return store_numbered(docs.mapInArrow(compress, "positions bigint, batch binary"), "chunk")
+
+
+def _map_chunks(
+    chunks: DataFrame,
+    answers: Sequence[DataFrame],
+    compute: Callable[[int, pa.RecordBatch, list[dict]], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """The rows that `compute` makes of each chunk's number, its batch and its answers in the order of their shards."""
+
+    def run_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in one_by_one(batches):
+            yield from compute(chunk["chunk"], deserialize(chunk["batch"]), []).to_batches()
+
+    def run_with_answers(own: pa.Table, told: pa.Table) -> pa.Table:
+        (chunk,) = own.to_pylist()
+        return compute(chunk["chunk"], deserialize(chunk["batch"]), told.sort_by("shard").to_pylist())
+
+    if not answers:
+        return chunks.mapInArrow(run_alone, schema)
+    paired = chunks.groupBy("chunk").cogroup(functools.reduce(DataFrame.unionByName, answers).groupBy("chunk"))
+    return paired.applyInArrow(run_with_answers, schema)
+
+
+def _answered(
+    messages: DataFrame, level: _Level, at_shards: Callable[[DataFrame], DataFrame], elect: bool = False
+) -> DataFrame:
+    """The answer to each message, under the same chunk, topic and shard. `at_shards` answers for the final shards."""
+    if level.relays == 1:
+        return at_shards(messages)
+    below = level.below()
 
     def hand_back(got: pa.Table, answers: pa.Table) -> pa.Table:
         inbox = _Inbox(got)
         return inbox.answers(elect, _in_key_order(answers.sort_by("shard").to_pylist(), inbox.sums, below))
 
-    relay = F.pmod(F.xxhash64("chunk", "numbers"), F.lit(level.relays))
-    relays = store(messages.withColumn("relay", relay)).groupBy("topic", "shard", "relay")
-    answers = store(_answered(relays.applyInArrow(ask_below, _MESSAGES), below, elect))
+    relayed = store(_with_relay(messages, level))
+    answers = store(_answered(_passed_on(relayed, below), below, at_shards, elect))
     by_relay = answers.withColumn("above", F.expr(f"shard DIV {below.fan}")).groupBy("topic", "above", "chunk")
-    return relays.cogroup(by_relay).applyInArrow(hand_back, _MESSAGES)
+    return relayed.groupBy("topic", "shard", "relay").cogroup(by_relay).applyInArrow(hand_back, _MESSAGES)
+
+
+def _with_relay(messages: DataFrame, level: _Level) -> DataFrame:
+    return messages.withColumn("relay", F.pmod(F.xxhash64("chunk", "numbers"), F.lit(level.relays)))
+
+
+def _passed_on(relayed: DataFrame, below: _Level) -> DataFrame:
+    """The sums of each relay, as messages to the level `below`."""
+
+    def send(got: pa.Table) -> pa.Table:
+        topic, shard, relay = (got[name][0].as_py() for name in ("topic", "shard", "relay"))
+        return _messages(relay, {topic: _Inbox(got).sums}, below, first_shard=shard * below.fan)
+
+    return relayed.groupBy("topic", "shard", "relay").applyInArrow(send, _MESSAGES)
+
+
+def _sorted_shards(table: DataFrame, tally: Callable[[dict], Tally], first: _Level) -> DataFrame:
+    """One row for each final shard that has keys, with its ascending keys and their sums."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in one_by_one(batches):
+            yield from _messages(_NO_CHUNK, {"known": tally(row)}, first).to_batches()
+
+    def merge(got: pa.Table) -> pa.Table:
+        sums = _Inbox(got).sums
+        return pa.table({"shard": got["shard"][:1], "numbers": [pack([gaps(sums.keys), *sums.counts])]})
+
+    messages, level = table.mapInArrow(send, _MESSAGES), first
+    while level.relays > 1:
+        messages, level = _passed_on(_with_relay(messages, level), level.below()), level.below()
+    return messages.groupBy("shard").applyInArrow(merge, "shard bigint, numbers binary")
+
+
+def _searched(shards: DataFrame, quantities: int, questions: DataFrame) -> DataFrame:
+    """The answers that `_sorted_shards` give."""
+
+    def search(got: pa.Table, known: pa.Table) -> pa.Table:
+        rows = got.to_pylist()
+        steps, *counts = unpack(known["numbers"][0].as_py()) if known else np.zeros((1 + quantities, 1), np.uint8)
+        keys = np.cumsum(steps, dtype=np.uint64)
+        for row in rows:
+            asked = np.cumsum(unpack(row["numbers"])[0], dtype=np.uint64)
+            places = np.searchsorted(keys[:-1], asked)
+            is_known = keys[places] == asked
+            row["numbers"] = pack([each[places] * is_known for each in counts])
+        return _message_table(rows)
+
+    return questions.groupBy("shard").cogroup(shards.groupBy("shard")).applyInArrow(search, _MESSAGES)
+
+
+def _answers(told: list[dict], quantities: Sequence[int]) -> list[Answer]:
+    """The answer to each lookup, from those of its shards in order. It is empty while nothing has been asked."""
+    parts = [[np.zeros((count, 0), np.uint8)] for count in quantities]
+    for row in told:
+        parts[int(row["topic"])].append(unpack(row["numbers"]))
+    return [list(map(np.concatenate, zip(*of_lookup))) for of_lookup in parts]
 
 
 class _Inbox:
@@ -198,10 +314,9 @@ class _Inbox:
         totals = self.sums.counts if totals is None else totals
         told = []
         for row, asked in zip(self._rows, self._entries):
-            if row["chunk"] != _NO_CHUNK:
-                told.append(row | {"numbers": pack(totals.take(asked, axis=1))})
-                if elect:
-                    totals[-1, asked] = 0
+            told.append(row | {"numbers": pack(totals.take(asked, axis=1))})
+            if elect:
+                totals[-1, asked] = 0
         return _message_table(told)
 
 
@@ -226,22 +341,35 @@ def _divided(values: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
     return quotients, np.subtract(values, multiples, out=multiples)
 
 
+def _parts(tally: Tally, level: _Level) -> Iterator[tuple[int, np.ndarray | slice, np.ndarray]]:
+    """Each shard that gets entries of a tally, those entries, and what is sent of their keys."""
+    if level.span:
+        lowest = np.array([shard * level.relays * level.span for shard in range(level.fan)], np.uint64)
+        bounds = np.append(np.searchsorted(tally.keys, lowest), len(tally.keys))
+        for shard in np.flatnonzero(np.diff(bounds)).tolist():
+            part = slice(bounds[shard], bounds[shard + 1])
+            yield shard, part, np.diff(tally.keys[part], prepend=lowest[shard])
+    else:
+        order, shards, keys = _by_shard(tally, level)
+        starts = np.flatnonzero(np.diff(shards.astype(np.int64), prepend=-1))
+        for start, part in zip(starts, np.split(order, starts[1:])):
+            yield int(shards[start]), part, gaps(keys[part])
+
+
 def _messages(chunk: int, tallies: Tallies, level: _Level, first_shard: int = 0) -> pa.Table:
     rows = []
     for topic, tally in tallies.items():
-        order, shard, keys = _by_shard(tally, level)
-        starts = np.flatnonzero(np.diff(shard.astype(np.int64), prepend=-1))
-        for start, part in zip(starts, np.split(order, starts[1:])):
-            steps = np.diff(keys[part], prepend=np.uint64(0))
+        for shard, part, steps in _parts(tally, level):
             numbers = pack([steps, *(counts[part] for counts in tally.counts)])
-            rows.append({"chunk": chunk, "topic": topic, "shard": first_shard + int(shard[start]), "numbers": numbers})
+            rows.append({"chunk": chunk, "topic": topic, "shard": first_shard + shard, "numbers": numbers})
     return _message_table(rows)
 
 
 def _in_key_order(answers: list[dict], tally: Tally, level: _Level) -> np.ndarray:
-    totals = np.zeros((len(tally.counts), len(tally.keys)), np.int64)
-    order, *_ = _by_shard(tally, level)
-    for total, parts in zip(totals, zip(*(unpack(answer["numbers"]) for answer in answers))):
+    quantities = list(zip(*(unpack(answer["numbers"]) for answer in answers)))
+    totals = np.zeros((len(quantities or tally.counts), len(tally.keys)), np.int64)
+    order = slice(None) if level.span else _by_shard(tally, level)[0]
+    for total, parts in zip(totals, quantities):
         total[order] = np.concatenate(parts)
     return totals
 
@@ -251,6 +379,11 @@ def _message_table(rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema(fields))
 
 
+def gaps(keys: np.ndarray) -> np.ndarray:
+    """The gaps between ascending keys, which take fewer bytes than the keys."""
+    return np.diff(keys, prepend=np.uint64(0))
+
+
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Compress equally long arrays of unsigned numbers. Bytes of equal weight are coded together."""
     widths = [max(1, (int(column.max(initial=0)).bit_length() + 7) // 8) for column in columns]

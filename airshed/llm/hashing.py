@@ -34,9 +34,20 @@ def word_count(texts: pa.LargeBinaryArray) -> int:
 
 def word_hashes(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The fingerprints of all words, and the offsets at which the texts start among them."""
+    joined, starts, ends, offsets = joined_words(texts)
+    return span_hashes(joined, starts, ends), offsets
+
+
+def joined_words(texts: Iterable[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts as one, the `word_bounds` in it, and the offsets at which the texts start among the words."""
     texts = list(texts)
     joined = b" ".join([*texts, b" " * 8])
     starts, ends = word_bounds(joined)
+    return joined, starts, ends, np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
+
+
+def span_hashes(joined: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The fingerprints of `joined_words`."""
     eight_bytes_from = np.ndarray(len(joined) - 7, "<u8", joined, strides=1)
     lengths = ends - starts
     hashes, unfinished = lengths.astype(np.uint64), slice(None)
@@ -45,7 +56,7 @@ def word_hashes(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
         hashes[unfinished] = concatenated(hashes[unfinished], part)
         unfinished = np.flatnonzero(lengths > done + 8)
     hashes[unfinished] = [xxhash.xxh3_64_intdigest(joined[starts[word] : ends[word]]) for word in unfinished]
-    return hashes, np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts]))
+    return hashes
 
 
 def window_hashes(words: np.ndarray, length: int, seed: int = 0) -> np.ndarray:

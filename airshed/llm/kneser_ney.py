@@ -14,7 +14,7 @@ from __future__ import annotations
 import functools
 import string
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,8 +25,8 @@ from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from airshed.functions.mixing import concatenated, scramble
 from airshed.llm.batches import offsets_of, plainly_named, renamed, texts_of
-from airshed.llm.count_join import Chunks, Sizing, Tallies, Tally, Totals, in_waves, pack, unpack
-from airshed.llm.hashing import grouped, word_hashes
+from airshed.llm.count_join import Answer, Chunks, Lookup, Lookups, Sizing, Tallies, Tally, Totals, gaps, pack, unpack
+from airshed.llm.hashing import grouped, joined_words, span_hashes, word_hashes
 from airshed.llm.storing import store_outcome
 from airshed.schema import LONG, record
 
@@ -57,14 +57,19 @@ _STATISTICS = ("count", "followers", "once", "twice", "often")
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # A row of the model holds some n-grams of one size. `census[c]` of them have the count c, up to 5 for more than 4.
-# The rows of size 0 also tell how many words, shapes and rare words training has seen.
-_MODEL = record(size=LONG, numbers=BinaryType(), census=ArrayType(LONG), vocabulary=ArrayType(LONG))
+# The rows of size 0 hold the statistics of the `empty` context, and the numbers of words, shapes and rare words.
+_MODEL = record(
+    size=LONG, numbers=BinaryType(), census=ArrayType(LONG), empty=ArrayType(LONG), vocabulary=ArrayType(LONG)
+)
 _CENSUS_SIZE = 6
 
 # What a chunk holds in place of `text`.
 _CODED = ["n_words", "coded"]
 
-_Answer = tuple[np.ndarray, np.ndarray]
+# Few enough n-grams for the work arrays to stay in the processor's cache.
+_HASHED_TOGETHER = 16_384
+
+_Found = tuple[Answer, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -89,6 +94,7 @@ class KneserNey:
     counts: DataFrame
     n_ngrams: int
     discounts: np.ndarray
+    empty_context: tuple[int, ...]
 
     @staticmethod
     def train(docs: DataFrame, order: int = 3, sizing: Sizing = SIZING) -> KneserNey:
@@ -100,7 +106,7 @@ class KneserNey:
             return {f"{size}-grams": _Training(batch, totals, order).tally(size)}
 
         def count() -> DataFrame:
-            chunks = Chunks(docs.select("text"), _Words.coded, sizing)
+            chunks = Chunks(docs.select("text"), _Words.coded, sizing, by_range=True)
             chunks.add_up(lambda batch, _: _Words(batch).tallies(), elect=True)
             for size in range(order, 0, -1):
                 chunks.add_up(functools.partial(tally, size), elect=True)
@@ -110,83 +116,98 @@ class KneserNey:
             return F.array(*(F.sum(F.get(name, place)) for place in range(length))).alias(name)
 
         counts = store_outcome(docs.sparkSession, count)
-        census, vocabulary = [[0] * _CENSUS_SIZE] * order, Vocabulary(0, 0, 0)
-        for row in counts.groupBy("size").agg(sums("census", _CENSUS_SIZE), sums("vocabulary", 3)).collect():
+        census, vocabulary, empty = [[0] * _CENSUS_SIZE] * order, Vocabulary(0, 0, 0), (0,) * len(_STATISTICS)
+        summed = sums("census", _CENSUS_SIZE), sums("empty", len(_STATISTICS)), sums("vocabulary", 3)
+        for row in counts.groupBy("size").agg(*summed).collect():
             if row.size:
                 census[row.size - 1] = row.census
             else:
-                vocabulary = Vocabulary(*row.vocabulary)
-        return KneserNey(vocabulary, counts, sum(map(sum, census)), np.array([_discounts(n[1:5]) for n in census]))
+                vocabulary, empty = Vocabulary(*row.vocabulary), tuple(row.empty)
+        discounts = np.array([_discounts(n[1:5]) for n in census])
+        return KneserNey(vocabulary, counts, sum(map(sum, census)), discounts, empty)
 
     def perplexities(self, docs: DataFrame, sizing: Sizing = SIZING) -> DataFrame:
         """Replace `text` by its `n_tokens` and its `perplexity`. A null or empty text is just the end mark."""
-        discounts, order = self.discounts, len(self.discounts)
+        return self.scorer(docs, sizing)()
+
+    def scorer(self, docs: DataFrame, sizing: Sizing = SIZING) -> Callable[[], DataFrame]:
+        """A function that gives the `perplexities` of `docs` from a sorted copy of `counts`, which is made now."""
+        discounts, order, empty_context = self.discounts, len(self.discounts), self.empty_context
         uniform, rare_share = 1 / self.vocabulary.n_tokens, 1 / (self.vocabulary.rare_words + 1)
         added = StructType.fromDDL("n_tokens bigint, perplexity double")
         docs, names = plainly_named(docs.drop(*added.names))
         schema = StructType(docs.drop("text").schema.fields + added.fields)
 
-        def ask(sizes: Sequence[int], batch: pa.RecordBatch, totals: Totals) -> Tallies:
-            tokens = _Scoring(batch, totals, order)
-            return {f"{size}-grams": tokens.question(size) for size in sizes}
-
-        def score(batch: pa.RecordBatch, totals: Totals) -> pa.Table:
-            tokens = _Scoring(batch, totals, order)
-            logarithms = np.log(tokens.probabilities(discounts, uniform) * np.where(tokens.is_exact(), 1, rare_share))
+        def score(batch: pa.RecordBatch, answers: Sequence[Answer]) -> pa.Table:
+            tokens = _Scoring(batch, answers)
+            logarithms = tokens.probabilities(discounts, empty_context, uniform)
+            logarithms *= tokens.shares(rare_share)
+            np.log(logarithms, out=logarithms)
             logarithms[tokens.starts] = 0
             perplexities = np.exp(-np.add.reduceat(logarithms, tokens.starts) / tokens.lengths)
             return pa.table([*batch.drop_columns(_CODED).columns, tokens.lengths, perplexities], schema.names)
 
-        def look_up_and_score(part: DataFrame) -> DataFrame:
-            chunks = Chunks(part, _Words.coded, sizing, self.n_ngrams)
-            for sizes in ([0, 1], *([size] for size in range(2, order + 1))):
-                told = self.counts.where(F.col("size").isin(sizes)).select("size", "numbers")
-                chunks.add_up(functools.partial(ask, sizes), also=chunks.contributions(told, _statistics, rows=1))
-            return chunks.map(score, schema)
+        def lookup(size: int) -> Lookup:
+            def ask(batch: pa.RecordBatch, answers: Sequence[Answer]) -> np.ndarray:
+                return _Scoring(batch, answers).question(size)
+
+            ngrams = self.counts.where(F.col("size") == size).select("numbers")
+            return Lookup(ngrams, _statistics, _n_statistics(size, order), ask)
 
-        return renamed(in_waves(docs, look_up_and_score, sizing), names)
+        lookups = Lookups(docs, _Words.coded, [lookup(size) for size in range(1, order + 1)], self.n_ngrams, sizing)
+        return lambda: renamed(lookups.map(score, schema), names)
 
 
 class _Words:
-    """The distinct `words` and `shapes` of one chunk, each word's `shape_entry`, and the `entry` of each position."""
+    """The texts of one chunk. A document has `START`, which is not predicted, one position per word, and `END`.
+
+    `symbols` are the ascending fingerprints of the marks, which come first, and of all words and shapes. `shapes` are
+    places among them, and `shape_entry` tells which of these is each word's.
+    """
 
     def __init__(self, batch: pa.RecordBatch):
-        (steps, self.shape_entry), (shapes,), (self.entry,) = map(unpack, batch["coded"][0].as_py())
-        self.words, self.shapes = np.cumsum(steps, dtype=np.uint64), shapes.astype(np.uint64)
-        self.offsets = offsets_of(batch["n_words"].to_numpy())
+        symbols, shapes, self._entry, self._repeated = batch["coded"][0].as_py()
+        (steps, self.shape_entry), (self.shapes,) = unpack(symbols), unpack(shapes)
+        self.symbols = np.cumsum(steps, dtype=np.uint64)
+        self.is_word = np.arange(len(steps)) >= len(_MARKS)
+        self.is_word[self.shapes] = False
 
     @staticmethod
     def coded(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, int]:
         """Split and hash the texts once for all later steps. The first row carries the words of all rows."""
-        texts = texts_of(batch).to_pylist()
-        hashes, offsets = word_hashes(texts)
-        words, entry, _ = grouped(hashes)
-        shapes = word_hashes([_shapes(texts)])[0][_examples(entry, len(words))]
-        shapes, shape_entry, _ = grouped(scramble(shapes))  # Scrambled, or the shape `a` would be the word `a`.
-        coded = [pack([_steps(words), shape_entry]), pack([shapes]), pack([entry])]
+        joined, starts, ends, offsets = joined_words(texts_of(batch).to_pylist())
+        words, word_entry, _ = grouped(span_hashes(joined, starts, ends))
+        shapes = word_hashes([_shapes(joined, starts, _examples(word_entry, len(words)))])[0]
+        shapes, of_words, _ = grouped(scramble(shapes))  # Scrambled, or the shape `a` would be the word `a`.
+        symbols, places, _ = grouped(np.concatenate([words, shapes, _MARKS]))
+        shape_entry = np.zeros(len(symbols), np.int64)
+        shape_entry[places[: len(words)]] = of_words
+        entry = places.astype(np.min_scalar_type(len(symbols)))[word_entry]
+        entry = np.insert(entry, np.repeat(offsets, 2)[1:-1], np.tile([START, END], batch.num_rows))
+        repeats, runs = _runs(entry)
+        repeated, entry[repeats] = entry[repeats], END + runs
+        parts = [gaps(symbols), shape_entry], [places[len(words) : -len(_MARKS)]], [entry], [repeated]
         rest = batch.drop_columns("text")
-        columns = [*rest.columns, np.diff(offsets), pa.array([coded] + [None] * (len(texts) - 1))]
-        return pa.record_batch(columns, rest.column_names + _CODED), len(entry) + len(texts)
+        coded = pa.array([list(map(pack, parts))] + [None] * (batch.num_rows - 1))
+        return pa.record_batch([*rest.columns, np.diff(offsets), coded], rest.column_names + _CODED), len(entry)
+
+    def entry(self) -> np.ndarray:
+        """The place of each position's word or mark. A word that repeats the one before it has the mark of its run."""
+        return unpack(self._entry)[0]
 
     def tallies(self) -> Tallies:
         """How often the chunk has each word, and which shapes it has."""
-        return {"words": _standing(self.words, np.bincount(self.entry)), "shapes": _standing(self.shapes)}
+        counts = np.bincount(np.concatenate([self.entry(), *unpack(self._repeated)]), minlength=len(self.symbols))
+        words = _standing(self.symbols[self.is_word], counts[self.is_word])
+        return {"words": words, "shapes": _standing(self.symbols[self.shapes])}
 
 
 class _Tokens(ABC):
-    """The tokens of one chunk. A document has `START`, which is not predicted, one token per word, and `END`."""
-
-    def __init__(self, batch: pa.RecordBatch, totals: Totals, order: int):
-        self._text, self._totals, self._order = _Words(batch), totals, order
-        self._symbols = np.concatenate([_MARKS, self._text.shapes, self._text.words])
-        self._first_word = len(self._symbols) - len(self._text.words)
-        self._unigrams = grouped(scramble(self._symbols))
-        offsets = self._text.offsets
-        self.starts, self.lengths = offsets[:-1] + 2 * np.arange(batch.num_rows), np.diff(offsets) + 1
+    """The tokens of one chunk: its `_Words`, with shapes in place of the rare ones."""
 
-    def is_exact(self) -> np.ndarray:
-        """Whether each token stands for itself, and not for a rare or repeated word."""
-        return (self._symbol <= END) | (self._symbol >= self._first_word)
+    def __init__(self, batch: pa.RecordBatch):
+        self._text, self.lengths = _Words(batch), batch["n_words"].to_numpy() + 1
+        self.starts = offsets_of(self.lengths + 1)[:-1]
 
     @abstractmethod
     def _is_known(self) -> np.ndarray:
@@ -194,38 +215,33 @@ class _Tokens(ABC):
 
     @functools.cached_property
     def _symbol(self) -> np.ndarray:
-        """The place of each token among the marks, shapes and words."""
-        text, own = self._text, np.arange(self._first_word, len(self._symbols))
-        of_words = np.where(self._is_known(), own, len(_MARKS) + text.shape_entry.astype(np.int64))
-        run = _runs(text.entry, text.offsets)
-        symbol = np.where(run > 0, END + run, of_words[text.entry])
-        return np.insert(symbol, np.repeat(text.offsets, 2)[1:-1], np.tile([START, END], len(self.starts)))
+        """The place of each token among the symbols."""
+        text, own = self._text, np.arange(len(self._text.symbols))
+        rare = own[text.is_word][~self._is_known()]
+        own[rare] = text.shapes[text.shape_entry[rare]]
+        return own[text.entry()]
 
-    def _distinct(self, size: int, wanted: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
-        """The ascending fingerprints of the n-grams, and the entry of the one that ends at each token.
+    def _fingerprints(self, size: int, ends: np.ndarray | None = None) -> np.ndarray:
+        """Those of the n-grams at `ends`, by default at all tokens. `START` pads them where a document begins."""
+        ends = np.arange(len(self._symbol)) if ends is None else ends
+        symbols, openings = self._text.symbols, scramble(self._text.symbols)
 
-        An n-gram is padded with `START` where its document begins. From size 2, a token that is not `wanted` gets -1.
-        """
-        if size == 0:
-            return np.zeros(1, np.uint64), np.zeros_like(self._symbol)
-        if size == 1:
-            return self._unigrams.distinct, self._unigrams.entry[self._symbol]
-        tokens, ngrams = self._symbols[self._symbol], scramble(self._symbols)[self._symbol]
-        for _ in range(size - 1):
-            ngrams = concatenated(self._before(ngrams), tokens)
-        entry = np.full(len(tokens), -1)
-        keys, entry[wanted], _ = grouped(ngrams[wanted])
-        return keys, entry
+        def hashed(length: int, places: np.ndarray) -> np.ndarray:
+            last = self._symbol.take(places)
+            if length == 1:
+                return openings.take(last)
+            return concatenated(hashed(length - 1, places - (last != START)), symbols.take(last))
 
-    def _before(self, values: np.ndarray) -> np.ndarray:
-        shifted = np.roll(values, 1)
-        shifted[self.starts] = values[self.starts]
-        return shifted
+        return np.concatenate([hashed(size, part) for part in np.array_split(ends, len(ends) // _HASHED_TOGETHER + 1)])
 
 
 class _Training(_Tokens):
     """A chunk that is counted. Of all chunks that have an n-gram, one is elected to pass it on."""
 
+    def __init__(self, batch: pa.RecordBatch, totals: Totals, order: int):
+        super().__init__(batch)
+        self._totals, self._order = totals, order
+
     def tally(self, size: int) -> Tally:
         """What the chunk adds to the statistics of its n-grams, once those of the next greater size are added up.
 
@@ -246,17 +262,26 @@ class _Training(_Tokens):
         """The chunk's part of the model: its share of the empty context, and the n-grams that it is elected for."""
         (count, words), (shapes,) = (self._totals(*asked) for asked in self._text.tallies().items())
         is_token = count[words > 0] >= _MIN_WORD_COUNT
-        empty = self.tally(0)
-        numbers, census = [pack([empty.keys, *empty.counts[:-1]])], [None]
+        numbers, census, nothing = [None], [None], [None] * self._order
         for size in range(1, self._order + 1):
             keys, _, statistics = self._elected(size)
-            numbers.append(pack([_steps(keys), *statistics]))
+            numbers.append(pack([gaps(keys), *statistics]))
             census.append(np.bincount(np.minimum(statistics[0], _CENSUS_SIZE - 1), minlength=_CENSUS_SIZE))
+        empty = np.concatenate(self.tally(0).counts[:-1])
         vocabulary = [np.count_nonzero(each) for each in (is_token, shapes, ~is_token)]
-        return pa.table([np.arange(len(numbers)), numbers, census, [vocabulary] + [None] * self._order], _MODEL.names)
+        columns = [np.arange(len(numbers)), numbers, census, [empty, *nothing], [vocabulary, *nothing]]
+        return pa.table(columns, _MODEL.names)
 
     def _is_known(self) -> np.ndarray:
-        return self._totals("words", _question(self._text.words, 2))[0] >= _MIN_WORD_COUNT
+        return self._totals("words", _question(self._text.symbols[self._text.is_word], 2))[0] >= _MIN_WORD_COUNT
+
+    def _distinct(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending fingerprints of the n-grams, and the entry of the one that ends at each token."""
+        if size == 0:
+            return np.zeros(1, np.uint64), np.zeros_like(self._symbol)
+        if size == 1:
+            return self._text.symbols, self._symbol
+        return grouped(self._fingerprints(size))[:2]
 
     def _elected(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The n-grams that the chunk passes on, a token at which each ends, and their statistics in all chunks."""
@@ -269,63 +294,82 @@ class _Training(_Tokens):
 class _Scoring(_Tokens):
     """A chunk that is scored. It asks for one size of n-grams after the other."""
 
-    def question(self, size: int) -> Tally:
+    def __init__(self, batch: pa.RecordBatch, answers: Sequence[Answer]):
+        super().__init__(batch)
+        self._answers = answers
+
+    def question(self, size: int) -> np.ndarray:
         """Ask for the n-grams of a `size` that training can have seen. The unigrams tell which words are tokens."""
-        if size > 1:
-            keys, _ = self._possible(size)
-        else:
-            keys = self._unigrams.distinct if size else np.zeros(1, np.uint64)
-        return _question(keys, _n_statistics(size, self._order))
+        if size == 1:
+            return self._text.symbols
+        keys = self._fingerprints(size, self._possible(size))
+        keys.sort()
+        return keys[np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))]
 
-    def probabilities(self, discounts: np.ndarray, uniform: float) -> np.ndarray:
+    def probabilities(self, discounts: np.ndarray, empty_context: Sequence[int], uniform: float) -> np.ndarray:
         """The probability of each token after those before it."""
-        probabilities, answer = np.full(len(self._symbol), uniform), self._answer(0)
+        probabilities, statistics = np.full(len(self._symbol), uniform), np.array(empty_context)[:, None]
+        context, found = 0, None
         for size, discount in enumerate(discounts, 1):
-            statistics, context = answer[0], self._before(answer[1]) if size > 1 else 0
-            followers, set_aside = statistics[1][context], sum(map(np.multiply, discount[1:], statistics[2:]))[context]
-            statistics, entry = answer = self._answer(size, answer)
-            discounted = (statistics[0] - discount[np.minimum(statistics[0], 3)])[entry]
-            discounted += set_aside * probabilities
+            followers = statistics[1].take(context)
+            set_aside = sum(map(np.multiply, discount[1:], statistics[2:])).take(context)
+            statistics, entry = found = self._found(size, found)
+            discounted = (statistics[0] - discount.take(statistics[0].clip(max=3).astype(np.intp))).take(entry)
+            set_aside *= probabilities
+            discounted += set_aside
             np.divide(discounted, followers, out=probabilities, where=followers > 0)
+            context = self._before(entry)
         return probabilities
 
+    def shares(self, rare_share: float) -> np.ndarray:
+        """1 for each token that stands for itself, and `rare_share` for one that stands for a rare or repeated word."""
+        return np.where(self._text.is_word | (self._text.symbols <= END), 1, rare_share).take(self._symbol)
+
     def _is_known(self) -> np.ndarray:
-        return self._totals("1-grams", self.question(1))[0, self._unigrams.entry[self._first_word :]] > 0
+        return self._answers[0][0][self._text.is_word] > 0
 
-    def _possible(self, size: int, shorter: _Answer | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The `_distinct` n-grams of which training has seen both shorter parts.
+    def _possible(self, size: int, shorter: _Found | None = None) -> np.ndarray:
+        """The tokens that end an n-gram of which training has seen both shorter parts.
 
-        `shorter` is the answer for the size below, if that is at hand.
+        `shorter` is what was found for the size below, if that is at hand.
         """
         if size <= _ALWAYS_ASKED:
-            return self._distinct(size)
-        (count, followers, *_), entry = shorter or self._answer(size - 1)
-        possible = (count > 0)[entry] & (followers > 0)[self._before(entry)]
+            return np.arange(len(self._symbol))
+        (count, followers, *_), entry = shorter or self._found(size - 1)
+        possible = (count > 0).take(entry) & self._before((followers > 0).take(entry))
         possible[self.starts] = True
-        return self._distinct(size, np.flatnonzero(possible))
+        return np.flatnonzero(possible)
 
-    def _answer(self, size: int, shorter: _Answer | None = None) -> _Answer:
+    def _found(self, size: int, shorter: _Found | None = None) -> _Found:
         """The statistics that `question` asked for, then zeros for all other n-grams, and each token's entry."""
-        keys, entry = self._possible(size, shorter)
-        statistics = self._totals(f"{size}-grams", _question(keys, _n_statistics(size, self._order)))
-        return np.pad(statistics, ((0, 0), (0, 1))), entry
+        if size == 1:
+            return self._answers[0], self._symbol
+        ends, entry = self._possible(size, shorter), np.full(len(self._symbol), -1)
+        entry[ends] = grouped(self._fingerprints(size, ends)).entry
+        return [np.pad(each, (0, 1)) for each in self._answers[size - 1]], entry
+
+    def _before(self, values: np.ndarray) -> np.ndarray:
+        shifted = np.roll(values, 1)
+        shifted[self.starts] = values[self.starts]
+        return shifted
 
 
-def _shapes(texts: Iterable[bytes]) -> bytes:
-    """The texts, joined, with each run of capitals as `A`, of other letters as `a` and of digits as `9`."""
-    classes = np.frombuffer(b" ".join([b"", *texts]).translate(_CLASSES), np.uint8)
+def _shapes(text: bytes, starts: np.ndarray, chosen: np.ndarray) -> bytes:
+    """The `chosen` words, with each run of capitals as `A`, of other letters as `a` and of digits as `9`."""
+    buffers = [None, pa.py_buffer(np.append(starts, len(text))), pa.py_buffer(text)]
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).take(chosen)
+    spaced = b"".join([b" ", words.buffers()[2][: words.total_values_length]])
+    classes = np.frombuffer(spaced.translate(_CLASSES), np.uint8)
     own, before = classes[1:], classes[:-1]
     goes_on = (own == before) & ((own == ord("A")) | (own == ord("a")) | (own == ord("9")))
     return own[np.flatnonzero(~goes_on)].tobytes()
 
 
-def _runs(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """How often each word stands right before itself in its text, up to `_LONGEST_RUN`."""
-    opens_run = np.ones(len(words) + 1, bool)
-    opens_run[1:-1] = words[1:] != words[:-1]
-    opens_run[offsets] = True
-    place = np.arange(len(words))
-    return np.minimum(place - np.maximum.accumulate(place * opens_run[:-1]), _LONGEST_RUN).astype(np.uint8)
+def _runs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words that repeat the one before them, and how often each stands right before itself, to `_LONGEST_RUN`."""
+    repeats = np.flatnonzero(words[1:] == words[:-1]) + 1
+    first_repeat = np.maximum.accumulate(repeats * (np.diff(repeats, prepend=-1) > 1))
+    return repeats, np.minimum(repeats - first_repeat + 1, _LONGEST_RUN)
 
 
 def _discounts(n: list[int]) -> list[float]:
@@ -343,11 +387,10 @@ def _n_statistics(size: int, order: int) -> int:
     return len(_STATISTICS) if size < order else 1
 
 
-def _statistics(counts: pa.Table) -> Tallies:
-    """What one row of the model adds to the statistics of its n-grams."""
-    (row,) = counts.to_pylist()
+def _statistics(row: dict) -> Tally:
+    """The n-grams in one row of the model, with their statistics."""
     steps, *statistics = unpack(row["numbers"])
-    return {f"{row['size']}-grams": Tally(np.cumsum(steps, dtype=np.uint64), None, statistics)}
+    return Tally(np.cumsum(steps, dtype=np.uint64), None, statistics)
 
 
 def _question(keys: np.ndarray, n_quantities: int) -> Tally:
@@ -365,8 +408,3 @@ def _examples(entry: np.ndarray, n_entries: int) -> np.ndarray:
     examples = np.zeros(n_entries, np.int64)
     examples[entry] = np.arange(len(entry))
     return examples
-
-
-def _steps(keys: np.ndarray) -> np.ndarray:
-    """The gaps between ascending keys, which take fewer bytes than the keys."""
-    return np.diff(keys, prepend=np.uint64(0))

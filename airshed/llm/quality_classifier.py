@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.count_join import Sizing
 from airshed.llm.kneser_ney import SIZING, KneserNey
-from airshed.llm.storing import content_key, store, store_outcome
+from airshed.llm.storing import content_key, passing, store, store_outcome
 from airshed.operators.joins import MAX_BROADCAST_ROWS, join_lookup
 
 # One trusted text in this many is left out of training, to show how trusted text scores when it is new.
@@ -49,8 +49,9 @@ def classify(
     calibration = trusted.where(left_out).select("lang", "text", F.lit(True).alias("calibrates"))
 
     def train_and_score() -> DataFrame:
-        model = KneserNey.train(trusted.where(~left_out), order, sizing)
-        return model.perplexities(judged.unionByName(store(calibration), allowMissingColumns=True), sizing)
+        with passing(docs.sparkSession, lambda: KneserNey.train(trusted.where(~left_out), order, sizing)) as model:
+            score = model.scorer(judged.unionByName(store(calibration), allowMissingColumns=True), sizing)
+        return score()
 
     scored = store_outcome(docs.sparkSession, train_and_score).withColumn("language", F.xxhash64("lang"))
     thresholds = store(_thresholds(scored, trusted_quantile, corpus_quantile, tolerance))

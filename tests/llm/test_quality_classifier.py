@@ -8,7 +8,7 @@ from itertools import groupby, product
 import pyarrow.parquet as pq
 import pytest
 
-from airshed.llm import queries
+from airshed.llm import kneser_ney, queries
 from airshed.llm.count_join import Sizing
 from airshed.llm.kneser_ney import END, START, KneserNey
 from airshed.llm.quality_classifier import classify, keep_accepted, trusted_documents
@@ -162,3 +162,16 @@ def test_training_leaves_only_a_packed_model_with_each_ngram_once(spark, tmp_pat
     assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("part-*.parquet")) == 3 * 4
     assert (model.vocabulary.n_words, model.vocabulary.n_shapes, model.vocabulary.rare_words) == (5000, 1, 0)
     assert model.n_ngrams == 3 * 5001 + 2
+
+
+@pytest.mark.parametrize("fan_out", [512, 3])
+def test_all_waves_share_one_reading_of_the_model(spark, monkeypatch, fan_out):
+    rng = random.Random(6)
+    docs = frame_of_texts(spark, [prose(rng, 50) for _ in range(30)])
+    model = KneserNey.train(docs.limit(20))
+    expected = sorted(model.perplexities(docs).collect())
+    rows_read, statistics = spark.sparkContext.accumulator(0), kneser_ney._statistics
+    monkeypatch.setattr(kneser_ney, "_statistics", lambda row: rows_read.add(1) or statistics(row))
+    sizing = Sizing(2000, model.n_ngrams // 4, fan_out, waves=2, least_wave_positions=1)
+    assert sorted(model.perplexities(docs, sizing).collect()) == expected
+    assert rows_read.value == model.counts.where("size > 0").count()
