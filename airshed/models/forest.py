@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,11 @@ import numpy as np
 # Rows walked through the trees together: few enough for the work arrays to stay in the processor's cache.
 _ROWS_PER_WALK = 128
 
+# Larger batches are sifted as sets of bits, which takes room for every leaf that could exist.
+_ROWS_PER_SIFT = 1024
+_MOST_SIFTED_DEPTH = 8
+_MOST_SIFTED_LEAVES = 1 << 16
+
 
 class DamagedModelError(ValueError):
     """A model exists but cannot be used. Unlike a missing model, this stops a job."""
@@ -86,7 +92,12 @@ class Forest:
         """
         as_bytes = np.ascontiguousarray(matrix).view(f"V{matrix.itemsize * len(self.features)}").ravel()
         _, firsts, positions = np.unique(as_bytes, return_index=True, return_inverse=True)
-        sums = [_pick(self.values, self.leaves(part)).sum(axis=1) for part in _in_parts(matrix[firsts])]
+        is_shallow = self.depth <= _MOST_SIFTED_DEPTH and len(self.roots) << self.depth <= _MOST_SIFTED_LEAVES
+        if is_shallow and len(firsts) >= _ROWS_PER_SIFT:
+            leaves = map(self._sifted_leaves, _in_parts(matrix[firsts], _ROWS_PER_SIFT))
+        else:
+            leaves = map(self.leaves, _in_parts(matrix[firsts]))
+        sums = [_pick(self.values, part).sum(axis=1) for part in leaves]
         return (np.concatenate(sums) / len(self.roots))[positions]
 
     def contributions(self, matrix: np.ndarray) -> np.ndarray:
@@ -103,6 +114,39 @@ class Forest:
             credits.append(total.reshape(part.shape))
         return np.concatenate(credits) / len(self.roots)
 
+    @functools.cached_property
+    def _sieve(self) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+        """Each feature's distinct thresholds, the numbers of those that each level tests, and each tree's leaves.
+
+        A level lists the left children of all nodes above it, and then the right ones.
+        """
+        cuts, test = [], np.zeros(len(self.tested), np.intp)
+        for feature in range(len(self.features)):
+            distinct, entry = np.unique(self.thresholds[self.tested == feature], return_inverse=True)
+            test[self.tested == feature] = entry + sum(map(len, cuts))
+            cuts.append(distinct)
+        nodes, tests = self.roots[None], []
+        for _ in range(self.depth):
+            tests.append(test[nodes])
+            nodes = self.children[np.concatenate([2 * nodes, 2 * nodes + 1])]
+        return cuts, tests, nodes.T.copy()
+
+    def _sifted_leaves(self, matrix: np.ndarray) -> np.ndarray:
+        """What `leaves` gives. Each distinct test is made once for all trees, and a node has one bit for each row."""
+        cuts, tests, leaves = self._sieve
+        outcomes = np.concatenate([column > each[:, None] for column, each in zip(matrix.T.copy(), cuts)])
+        is_above = np.packbits(outcomes, axis=1)
+        members = np.empty((2**self.depth, len(self.roots), is_above.shape[1]), np.uint8)
+        members[0], place = 0xFF, np.zeros((len(self.roots), len(matrix)), np.uint8)
+        for tested in tests:
+            left, right = members[: len(tested)], members[len(tested) : 2 * len(tested)]
+            np.bitwise_and(left, is_above.take(tested, axis=0), out=right)
+            left ^= right
+            place += np.unpackbits(np.bitwise_or.reduce(right), axis=1, count=len(matrix)) * len(tested)
+        positions = place.T.astype(np.intp, order="C")
+        positions += np.arange(0, leaves.size, 2**self.depth)
+        return _pick(leaves, positions)
+
     def _tested_cells(self, matrix: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         cells = _pick(self.tested, nodes)
         cells += np.arange(0, matrix.size, len(self.features))[:, None]
@@ -119,8 +163,8 @@ def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return values.take(positions, mode="clip")
 
 
-def _in_parts(matrix: np.ndarray) -> Iterator[np.ndarray]:
-    return (matrix[start : start + _ROWS_PER_WALK] for start in range(0, len(matrix) or 1, _ROWS_PER_WALK))
+def _in_parts(matrix: np.ndarray, rows: int = _ROWS_PER_WALK) -> Iterator[np.ndarray]:
+    return (matrix[start : start + rows] for start in range(0, len(matrix) or 1, rows))
 
 
 def _checked_depth(roots: np.ndarray, children: np.ndarray, is_inner: np.ndarray) -> int:

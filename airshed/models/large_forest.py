@@ -16,6 +16,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,12 +37,18 @@ _QUANTILES = 1 << 16
 # Doubles hold whole numbers exactly up to 2**53. This leaves room for rows that are drawn many times.
 _MOST_EXACT_SUM = 2**48
 
+# Likewise for a block's sums in each half of a 64-bit integer.
+_MOST_HALF_SUM = 2**24
+
 # While their joint histogram has at most this many cells, two features are counted in one pass.
 _MOST_JOINT_CELLS = 4096
 
 # Each task sends whole histograms. Where the order of adding does not matter, it takes up to this many partitions.
 _PARTITIONS_PER_TASK = 4
 
+# The rows that one tree counts, their draws, and their cells in each histogram.
+_Counted = tuple[np.ndarray | slice, np.ndarray, Iterable[np.ndarray]]
+
 
 def counted_rows(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Store each distinct row once, as its number of `copies`, a `key` that its values decide, label and features."""
@@ -61,11 +68,14 @@ class BinnedTable:
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if batches := list(batches):
-                table = pa.Table.from_batches(batches)
+                table = pa.Table.from_batches(batches).combine_chunks()
+                batches.clear()
+                order = pc.sort_indices(table, [(name, "ascending") for name in table.column_names[1:]])
                 size = math.ceil(table.num_rows / math.ceil(table.num_rows / _ROWS_PER_BLOCK))
-                yield from (_Block.pack(table.slice(start, size), edges) for start in range(0, table.num_rows, size))
+                for start in range(0, table.num_rows, size):
+                    yield _Block.pack(table.take(order.slice(start, size)), edges)
 
-        dealt = counted.repartition(tasks, "key").sortWithinPartitions(*counted.columns[1:])
+        dealt = counted.repartition(tasks, "key")
         self._blocks = checkpointed(dealt.mapInArrow(pack, "key bigint, copies binary, labels binary, bins binary"))
         if self._is_exact:
             cores = counted.sparkSession.sparkContext.defaultParallelism
@@ -141,6 +151,8 @@ class _Block:
         self._key, self._settings = packed["key"] % 2**64, settings
         self._copies, self._labels = np.frombuffer(packed["copies"], np.int64), np.frombuffer(packed["labels"])
         self._bins = np.frombuffer(packed["bins"], np.min_scalar_type(settings.bins - 1)).reshape(-1, len(self._labels))
+        self._first_quantile = (np.minimum(self._copies, _TABULATED_COPIES) - 1) * _QUANTILES
+        self._frequent = np.flatnonzero(self._copies > _TABULATED_COPIES)
         self._is_above = np.stack([np.packbits(self._bins > last, axis=1) for last in range(settings.bins)], axis=1)
 
     @staticmethod
@@ -180,27 +192,17 @@ class _Block:
 
         Of each split only the rows on one side count, as `goes_right` says. In a bare root all rows count.
         """
-        pairs, bins, splits = 1 + 1j * self._labels, self._settings.bins, max(2**forest.depth // 2, 1)
+        pairs, bins, splits = self._whole_pairs(), self._settings.bins, max(2**forest.depth // 2, 1)
         is_joint, columns, width = splits * bins**2 <= _MOST_JOINT_CELLS, self._bins, bins
         if is_joint:
             columns, width = columns[::2].astype(np.uint16) * bins + np.roll(columns, -1, axis=0)[::2], bins**2
-        # NumPy copies rows of 16 bytes faster than shorter ones.
-        by_row = np.pad(columns, ((0, -len(columns) % (16 // columns.itemsize)), (0, 0))).T.copy()
-        for tree, (root, draws) in enumerate(zip(forest.roots, self._draws())):
-            counts, turns = draws > 0, list(self._turns(forest, root))
-            if turns:
-                members, right = turns.pop()
-                side = np.bitwise_or.reduce(right) ^ np.bitwise_or.reduce(members[~goes_right[tree]])
-                counts &= np.unpackbits(side, count=len(counts)).view(bool)
-            rows = np.flatnonzero(counts)
-            amounts, first_cell = _pick(pairs, rows), _pick(self._places(turns), rows).astype(np.intp) * width
-            amounts *= _pick(draws, rows)
-            sums = np.zeros((len(columns), splits * width), complex)
-            for total, column in zip(sums, by_row.take(rows, axis=0).T):
-                cells = column.astype(np.intp)
-                cells += first_cell
-                np.add.at(total, cells, amounts)
-            sums = np.stack([sums.real, sums.imag])
+        amounts = self._of_sides(forest, goes_right, columns, width) if forest.depth else self._of_roots(columns)
+        for rows, draws, cells in amounts:
+            sums, drawn = np.zeros((len(columns), splits * width), pairs.dtype), draws.astype(pairs.dtype)
+            drawn *= pairs[rows]
+            for total, of_column in zip(sums, cells):
+                np.add.at(total, of_column, drawn)
+            sums = _halves(sums)
             if is_joint:
                 joint, ones = sums.reshape(2, -1, splits, bins, bins), np.ones(bins)
                 sums = np.stack([joint @ ones, ones @ joint], axis=2).reshape(2, -1, splits * bins)
@@ -216,17 +218,46 @@ class _Block:
                 np.add.at(total, place, amount)
             yield sums
 
-    def _draws(self) -> Iterator[np.ndarray]:
-        """How often each tree draws each row. The separate Poisson draws of n copies add up to one with mean n."""
+    def _whole_pairs(self) -> np.ndarray:
+        """One draw of each row and its whole label as the `_halves` of one number, so that one pass adds up both."""
+        if (self._copies * (1 + abs(self._labels))).sum() < _MOST_HALF_SUM:
+            return 1 + (self._labels.astype(np.int64) << 32)
+        return 1 + 1j * self._labels
+
+    def _of_roots(self, columns: np.ndarray) -> Iterator[_Counted]:
+        """All rows, whose cells are the same in every tree."""
+        cells = columns.astype(np.intp)
+        return ((slice(None), draws, cells) for draws in self._draws())
+
+    def _of_sides(self, forest: Forest, goes_right: np.ndarray, columns: np.ndarray, width: int) -> Iterator[_Counted]:
+        """The drawn rows on the sides that count. Only these have their numbers of draws looked up."""
+        # NumPy copies rows of 16 bytes faster than shorter ones.
+        by_row = np.pad(columns, ((0, -len(columns) % (16 // columns.itemsize)), (0, 0))).T.copy()
+        least_chance = (_poisson_quantiles() > 0).argmax(axis=1).astype(np.uint16)[self._first_quantile // _QUANTILES]
+        for tree, (root, (chances, of_frequent)) in enumerate(zip(forest.roots, self._chances())):
+            *turns, (members, right) = self._turns(forest, root)
+            side = np.bitwise_or.reduce(right) ^ np.bitwise_or.reduce(members[~goes_right[tree]])
+            counts = np.unpackbits(side, count=len(chances)).view(bool)
+            counts &= chances >= least_chance
+            rows, counted = np.flatnonzero(counts), counts[self._frequent]
+            draws = _tabulated_draws(self._first_quantile[rows], _pick(chances, rows)).astype(np.int64)
+            draws[rows.searchsorted(self._frequent[counted])] = of_frequent[counted]
+            first_cell = _pick(self._places(turns), rows).astype(np.intp) * width
+            yield rows, draws, map(functools.partial(_added, first_cell), by_row.take(rows, axis=0).T)
+
+    def _chances(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each tree, a random quantile for each row, and the draws of the rows that the table does not cover."""
         random, size = np.random.default_rng([self._settings.seed, 2, self._key]), len(self._copies)
-        first_quantile = (np.minimum(self._copies, _TABULATED_COPIES) - 1) * _QUANTILES
-        frequent = np.flatnonzero(self._copies > _TABULATED_COPIES)
         for _ in range(self._settings.trees):
             chances = random.bit_generator.random_raw(size // 4 + 1).view(np.uint16)[:size]
-            of_frequent = random.poisson(self._copies[frequent])
-            draws = _pick(_poisson_quantiles(), first_quantile + chances)
+            yield chances, random.poisson(self._copies[self._frequent])
+
+    def _draws(self) -> Iterator[np.ndarray]:
+        """How often each tree draws each row. The separate Poisson draws of n copies add up to one with mean n."""
+        for chances, of_frequent in self._chances():
+            draws = _tabulated_draws(self._first_quantile, chances)
             draws = draws.astype(np.min_scalar_type(of_frequent.max(initial=0)), copy=False)
-            draws[frequent] = of_frequent
+            draws[self._frequent] = of_frequent
             yield draws
 
     def _turns(self, forest: Forest, root: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -277,6 +308,23 @@ def _poisson_quantiles() -> np.ndarray:
     return np.array([np.searchsorted(each, chances) for each in at_most], np.uint8)
 
 
+def _tabulated_draws(first_quantiles: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    return _pick(_poisson_quantiles(), _added(first_quantiles, chances))
+
+
+def _added(wide: np.ndarray, narrow: np.ndarray) -> np.ndarray:
+    """`wide + narrow`. NumPy converts and then adds faster than it does both at once."""
+    sums = narrow.astype(wide.dtype)
+    sums += wide
+    return sums
+
+
+def _halves(pairs: np.ndarray) -> np.ndarray:
+    """As doubles, the real and imaginary parts of complex numbers, or the lower and upper halves of integers."""
+    parts = (pairs.real, pairs.imag) if np.iscomplexobj(pairs) else (pairs & 0xFFFFFFFF, pairs >> 32)
+    return np.array(parts, float)
+
+
 def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """`values` at flat positions that are known to be valid, and so need no check."""
     return values.take(positions, mode="wrap")

@@ -8,8 +8,8 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import functions as F
 
 from airshed.jobs.training import evaluate_holdout, train_on_history, tune
-from airshed.models import store, training
-from airshed.models.forest import ForestSettings
+from airshed.models import large_forest, store, training
+from airshed.models.forest import Forest, ForestSettings
 from airshed.models.growing import Shard, grow, unsplit_forest
 from airshed.models.large_forest import BinnedTable, _bin_edges, _Block, counted_rows
 from airshed.models.scoring import similar_together, with_prediction
@@ -191,3 +191,36 @@ def test_the_test_days_are_scored_in_batches_by_a_large_forest(spark, monkeypatc
     rows = evaluate_holdout(frame(spark, OBSERVATIONS, history), str(tmp_path / "report")).toArrow().to_pandas()
     assert sorted(rows.file_id) == list(range(2000, 3000))
     assert np.linalg.norm(rows.pred_aqi - rows.aqi) < 0.6 * np.linalg.norm(rows.baseline - rows.aqi)
+
+
+def grown_on_block(copies, settings):
+    """A block of 2,000 rows with such numbers of copies, and its forest before each level and at the end."""
+    rng = np.random.default_rng(4)
+    bins, edges = rng.integers(8, size=(5, 2000), dtype=np.uint8), np.tile(np.arange(7), (5, 1))
+    labels, copies = np.where(bins[0] < 2, -9.0, bins[1] + bins[2]), rng.choice(copies, 2000)
+    block = _Block({"key": 7, "copies": copies.tobytes(), "labels": labels.tobytes(), "bins": bins.tobytes()}, settings)
+    forests = [unsplit_forest(tuple("abcde"), settings)]
+    for _ in range(settings.depth):
+        forests.append(grow(forests[-1], np.stack(list(block.histograms(forests[-1])), axis=1), edges, settings))
+    return block, forests
+
+
+@pytest.mark.parametrize("most_copies", [400, 10**10])
+def test_draws_are_looked_up_only_for_the_rows_on_the_counted_side(monkeypatch, most_copies):
+    block, (_, forest) = grown_on_block([1, 1, 5, 17, most_copies], ForestSettings(trees=1, depth=1, bins=8))
+    draws = next(block._draws()) * (block._bins[forest.tested[0]] > forest.thresholds[0])
+    picked, pick = [], large_forest._pick
+    monkeypatch.setattr(large_forest, "_pick", lambda values, at: picked.append(len(at)) or pick(values, at))
+    (sums,) = block.side_histograms(forest, np.array([[True]]))
+    expected = [[np.bincount(bins, amount, 8) for bins in block._bins] for amount in (draws, draws * block._labels)]
+    assert np.array_equal(sums, expected)
+    assert max(picked) == np.count_nonzero(draws)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 8])
+def test_a_large_batch_gets_the_predictions_of_a_walk_without_taking_one(monkeypatch, depth):
+    forest = grown_on_block([1, 3], ForestSettings(trees=20, depth=depth, bins=8))[1][-1]
+    matrix = np.random.default_rng(5).choice([*range(8), 2.5, math.inf, -math.inf, math.nan], (2501, 5))
+    expected = forest.values[forest.leaves(matrix)].mean(axis=1)
+    monkeypatch.setattr(Forest, "leaves", lambda *_: pytest.fail("walked node by node"))
+    assert np.array_equal(forest.predict(matrix), expected)
