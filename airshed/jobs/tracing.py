trace_polls: parse the landing folder once for all steps

Symptom: Tracing scanned the landed JSON text seven times and parsed every envelope three times.
Evidence: On 241,160 polls, history, quarantine and alerts each had a parsing stage of 7 CPU seconds, of 47 in all.
Fix: Store the parsed envelopes once, with the unusable ones apart, and let every later step read its columns from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1131 -> 913 s, shuffle 1.10 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 13.13 -> 4.28 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 227 -> 218 MB; at 6 GB of input CPU 2356 -> 2830 s, shuffle 6.81 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 78.80 -> 25.87 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 541 -> 573 MB; with hot keys, at 1 GB of input CPU 755 -> 863 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 13.12 -> 4.28 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 227 -> 218 MB.

@@ -2,18 +2,22 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from airshed.jobs.ingest import land, merge_new, read_history
 from airshed.jobs.quality import QUARANTINED_FILES, quarantine_files
-from airshed.operators.envelopes import landed_observations
+from airshed.operators.envelopes import envelope_defect, has_json_name, landed_observations, parse_envelopes
 from airshed.operators.joins import absent_from
 from airshed.operators.responses import both_endpoints
 from airshed.operators.series import newest_files
+from airshed.schema import ENVELOPE, LANDED_FILES, widen
 from airshed.sources.landing import read_landing_folder
 from airshed.sources.tables import read_parquet
 from airshed.sources.workspace import materialize, scratch_path
 from airshed.streaming.alerts import alerts_of
 
+_PARSED_FILES = widen(LANDED_FILES, envelope=ENVELOPE, is_usable=BooleanType())
+
 
 def trace_polls(weather: DataFrame, air: DataFrame, folder: str) -> DataFrame:
     """Bring `landing`, `history` and `quarantine` under `folder` up to date, and report on each poll.
@@ -24,9 +28,10 @@ def trace_polls(weather: DataFrame, air: DataFrame, folder: str) -> DataFrame:
     spark = weather.sparkSession
     landing, history, aside = (f"{folder}/{name}" for name in ("landing", "history", "quarantine"))
     land(weather, air, landing)
-    files = read_landing_folder(spark, landing)
-    merge_new(landed_observations(files), history)
-    unusable = quarantine_files(files, scratch_path(spark, "unusable"))
+    files = _store_parsed(read_landing_folder(spark, landing))
+    usable = files.where("is_usable")
+    merge_new(landed_observations(usable), history)
+    unusable = quarantine_files(files.where("NOT is_usable"), scratch_path(spark, "unusable"))
     absent_from(unusable, read_parquet(spark, aside, QUARANTINED_FILES), ["file_id"]).write.parquet(aside, "append")
 
     collected = materialize(read_history(spark, history).groupBy("file_id").agg(F.count("*").alias("rows")))
@@ -38,8 +43,8 @@ def trace_polls(weather: DataFrame, air: DataFrame, folder: str) -> DataFrame:
     logged = F.max_by(F.struct("station_id", "poll_epoch"), F.col("endpoint") == "weather")
     polls = both_endpoints(weather, air).groupBy("poll_id")
     polls = polls.agg(logged.alias("logged"), (F.min("endpoint") == F.max("endpoint")).alias("is_unpaired"))
-    newest = newest_files(files.drop("content")).select("file_id", F.lit(True).alias("is_newest"))
-    for outcome in (collected, quarantined, newest, alerts_of(files).select("file_id", "event")):
+    newest = newest_files(files.drop("content", "envelope")).select("file_id", F.lit(True).alias("is_newest"))
+    for outcome in (collected, quarantined, newest, alerts_of(usable).select("file_id", "event")):
         polls = polls.join(outcome.withColumnRenamed("file_id", "poll_id").hint("merge"), "poll_id", "left")
     return polls.selectExpr(
         "poll_id",
@@ -51,3 +56,16 @@ def trace_polls(weather: DataFrame, air: DataFrame, folder: str) -> DataFrame:
         "is_newest IS NOT NULL AS is_newest",
         "event",
     )
+
+
+def _store_parsed(files: DataFrame) -> DataFrame:
+    """The files with their `envelope`, read and parsed once for all later steps.
+
+    A file `is_usable` if it gives a complete row. The others are stored apart, and only they keep their text.
+    """
+    spark = files.sparkSession
+    parsed = parse_envelopes(files).withColumn("is_usable", has_json_name() & envelope_defect().isNull())
+    parsed = parsed.withColumn("content", F.when(~F.col("is_usable"), F.col("content")))
+    path = scratch_path(spark, "parsed")
+    parsed.write.partitionBy("is_usable").parquet(path)
+    return read_parquet(spark, path, _PARSED_FILES)

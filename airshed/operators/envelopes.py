@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from airshed.functions.json_text import is_one_line, parse_object
 from airshed.functions.validity import all_present
@@ -42,7 +42,12 @@ def json_files(files: DataFrame) -> DataFrame:
 
 
 def parse_envelopes(files: DataFrame, schema: StructType = ENVELOPE) -> DataFrame:
-    """Add `envelope`, the parsed `content`. It is null unless that is one JSON object on one line."""
+    """Add `envelope`, the parsed `content`. It is null unless that is one JSON object on one line.
+
+    Files that already have an `envelope` of this schema keep it, so several steps can share one stored parse.
+    """
+    if StructField("envelope", schema) in files.schema.fields:
+        return files
     envelope = F.when(is_one_line("content"), parse_object("content", schema))
     # The optimizer would copy a plain column's expression into each filter on it, and parse once per copy.
     return files.select("*", F.explode(F.array(envelope)).alias("envelope"))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from airshed.plans import dashboard, ingest, legacy, monitoring, reports, steps, trends
+from airshed.plans import dashboard, ingest, legacy, monitoring, quality, reports, steps, trends
 from airshed.sources import dataset
 
 
@@ -81,3 +81,9 @@ def test_the_newest_file_is_chosen_without_sorting_or_shuffling_text(all_plans):
     nodes = all_plans(dashboard.serve_newest_file).splitlines()
     reordering = [node for node in nodes if "Sort" in node or "Aggregate" in node]
     assert reordering and not any("content#" in node for node in reordering)
+
+
+def test_tracing_reads_the_landed_text_once_to_index_it_and_once_to_parse_it(all_plans):
+    plans = all_plans(quality.trace_polls)
+    assert plans.count("FileScan text") == 2
+    assert plans.count("(allowNonNumericNumbers,false)") == 1
