trace_polls: count polls in the passes that store them

Symptom: Making sure that collected and quarantined polls add up to the landed ones read all three tables again.
Evidence: On 241,160 polls, three count jobs took six stages and read 446,102 rows.
Fix: Count history and quarantine rows per file in one aggregate, and observe the totals while it and the parsed envelopes are written. A mismatch still stops the job.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1131 -> 913 s, shuffle 1.10 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 13.13 -> 4.28 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 227 -> 218 MB; at 6 GB of input CPU 2356 -> 2830 s, shuffle 6.81 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 78.80 -> 25.87 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 541 -> 573 MB; with hot keys, at 1 GB of input CPU 755 -> 863 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 13.12 -> 4.28 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 227 -> 218 MB.

@@ -1,6 +1,6 @@
 """Following every poll from the request logs to history, quarantine and alerts, to see where the lost ones stop."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -28,44 +28,57 @@ def trace_polls(weather: DataFrame, air: DataFrame, folder: str) -> DataFrame:
     spark = weather.sparkSession
     landing, history, aside = (f"{folder}/{name}" for name in ("landing", "history", "quarantine"))
     land(weather, air, landing)
-    files = _store_parsed(read_landing_folder(spark, landing))
+    files, landed = _store_parsed(read_landing_folder(spark, landing))
     usable = files.where("is_usable")
     merge_new(landed_observations(usable), history)
     unusable = quarantine_files(files.where("NOT is_usable"), scratch_path(spark, "unusable"))
     absent_from(unusable, read_parquet(spark, aside, QUARANTINED_FILES), ["file_id"]).write.parquet(aside, "append")
-
-    collected = materialize(read_history(spark, history).groupBy("file_id").agg(F.count("*").alias("rows")))
-    quarantined = read_parquet(spark, aside, QUARANTINED_FILES).select("file_id", "reason")
-    counts = [rows.count() for rows in (collected, quarantined, files)]
-    if counts[0] + counts[1] != counts[2]:
-        raise RuntimeError("{} collected and {} quarantined polls do not add up to {}".format(*counts))
+    stored = _reconcile(read_history(spark, history), read_parquet(spark, aside, QUARANTINED_FILES), landed)
 
     logged = F.max_by(F.struct("station_id", "poll_epoch"), F.col("endpoint") == "weather")
     polls = both_endpoints(weather, air).groupBy("poll_id")
     polls = polls.agg(logged.alias("logged"), (F.min("endpoint") == F.max("endpoint")).alias("is_unpaired"))
     newest = newest_files(files.drop("content", "envelope")).select("file_id", F.lit(True).alias("is_newest"))
-    for outcome in (collected, quarantined, newest, alerts_of(usable).select("file_id", "event")):
+    for outcome in (stored, newest, alerts_of(usable).select("file_id", "event")):
         polls = polls.join(outcome.withColumnRenamed("file_id", "poll_id").hint("merge"), "poll_id", "left")
     return polls.selectExpr(
         "poll_id",
         "logged.station_id",
         "logged.poll_epoch AS time_epoch",
-        """CASE WHEN is_unpaired THEN 'unpaired' WHEN reason IS NOT NULL THEN 'quarantined'
-                WHEN rows IS NOT NULL THEN 'collected' ELSE 'bad_body' END AS fate""",
+        """CASE WHEN is_unpaired THEN 'unpaired' WHEN rejections > 0 THEN 'quarantined'
+                WHEN rows > 0 THEN 'collected' ELSE 'bad_body' END AS fate""",
         "zeroifnull(rows) AS history_rows",
         "is_newest IS NOT NULL AS is_newest",
         "event",
     )
 
 
-def _store_parsed(files: DataFrame) -> DataFrame:
-    """The files with their `envelope`, read and parsed once for all later steps.
+def _store_parsed(files: DataFrame) -> tuple[DataFrame, int]:
+    """The files with their `envelope`, read and parsed once for all later steps, and their number.
 
     A file `is_usable` if it gives a complete row. The others are stored apart, and only they keep their text.
     """
     spark = files.sparkSession
     parsed = parse_envelopes(files).withColumn("is_usable", has_json_name() & envelope_defect().isNull())
     parsed = parsed.withColumn("content", F.when(~F.col("is_usable"), F.col("content")))
-    path = scratch_path(spark, "parsed")
-    parsed.write.partitionBy("is_usable").parquet(path)
-    return read_parquet(spark, path, _PARSED_FILES)
+    path, tally = scratch_path(spark, "parsed"), Observation()
+    parsed.observe(tally, F.count("*").alias("files")).write.partitionBy("is_usable").parquet(path)
+    return read_parquet(spark, path, _PARSED_FILES), tally.get.get("files", 0)
+
+
+def _reconcile(history: DataFrame, quarantine: DataFrame, landed: int) -> DataFrame:
+    """For each `file_id`, its number of `rows` in the history and of `rejections` in the quarantine.
+
+    The job fails unless the collected and the quarantined files add up to the `landed` ones.
+    """
+    both = history.selectExpr("file_id", "1 AS rows", "0 AS rejections").unionByName(
+        quarantine.selectExpr("file_id", "0 AS rows", "1 AS rejections")
+    )
+    per_file = both.groupBy("file_id").agg(*(F.sum(name).alias(name) for name in ("rows", "rejections")))
+    tally = Observation()
+    totals = F.expr("count_if(rows > 0) AS collected"), F.expr("zeroifnull(sum(rejections)) AS quarantined")
+    stored = materialize(per_file.observe(tally, *totals))
+    collected, quarantined = (tally.get.get(name, 0) for name in ("collected", "quarantined"))
+    if collected + quarantined != landed:
+        raise RuntimeError(f"{collected} collected and {quarantined} quarantined polls do not add up to {landed}")
+    return stored

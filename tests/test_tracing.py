@@ -64,3 +64,20 @@ def test_a_history_with_a_poll_that_never_landed_stops_the_job(spark, tmp_path):
     weather = [response(poll_id, weather_body()) for poll_id in (1, 2)]
     with pytest.raises(RuntimeError, match="2 collected and 1 quarantined polls do not add up to 2"):
         trace(spark, tmp_path, weather, [response(1, POOR_AIR), response(2, NO_AIR)])
+
+
+def test_landed_and_collected_polls_are_counted_without_passes_of_their_own(spark, tmp_path, monkeypatch):
+    kind = type(spark.range(0))
+    counted, count = [], kind.count
+
+    def recording_count(rows):
+        counted.append(count(rows))
+        return counted[-1]
+
+    monkeypatch.setattr(kind, "count", recording_count)
+    # An unknown class is collected, but gives the alerts nothing to count.
+    bodies = [NO_AIR] + [{"list": [air_element(aqi=0)]}] * 20
+    weather = [response(poll_id, weather_body()) for poll_id in range(len(bodies))]
+    polls = trace(spark, tmp_path, weather, [response(*poll) for poll in enumerate(bodies)])
+    assert [poll[3] for poll in polls] == ["quarantined"] + ["collected"] * 20
+    assert sum(counted) < 20
