rolling_pollutant_means: sum both windows in one shuffle

Symptom: The trailing means shuffled 489 MB for a history of 50 MB.
Evidence: The 24-hour and 8-hour windows each shuffled every station-second twice, with their helper columns: 152 and 121 MB.
Fix: trailing_sums takes shorter windows along. It shuffles the plain sums once by station and day, and both lengths share a sort in each direction. Values are added in the same order as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 722 -> 594 s, shuffle 5.12 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 2743 -> 2843 s, shuffle 30.47 -> 19.70 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 5.92 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 661 -> 627 s, shuffle 4.68 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -83,8 +83,8 @@ def rolling_means(history: DataFrame) -> DataFrame:
     sums = points.groupBy(*second).agg(
         F.count("*").alias("points"), *(F.sum(name).alias(name) for name in ("pm2_5", "pm10", "o3"))
     )
-    sums = trailing_sums(sums, DAY, points_24h="points", pm2_5_sum="pm2_5", pm10_sum="pm10")
-    sums = trailing_sums(sums, 8 * HOUR, points_8h="points", o3_sum="o3")
+    ozone = {"points_8h": ("points", 8 * HOUR), "o3_sum": ("o3", 8 * HOUR)}
+    sums = trailing_sums(sums, DAY, points_24h="points", pm2_5_sum="pm2_5", pm10_sum="pm10", **ozone)
     return join_per_second(points.select("file_id", *second), sums).select(
         "file_id",
         *second,

@@ -4,36 +4,56 @@ The operators take one row per station and second, and cut time into blocks. A w
 bounded by the seconds in a block, however many pollers watch the station and however long its history is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import HOUR, period_start
 
 
-def trailing_sums(per_second: DataFrame, seconds: int, **sources: str) -> DataFrame:
+def trailing_sums(per_second: DataFrame, seconds: int, **sources: str | tuple[str, int]) -> DataFrame:
     """Add, for each `name=column`, the station's sum over the times in `(time_epoch - seconds, time_epoch]`.
 
+    `name=(column, length)` sums over a shorter window in the same shuffle. A length must divide all longer ones.
+
     With blocks as long as the window, a window is the end of one block plus the start of the next. Two
     running sums give both in linear time. Nothing is subtracted, so a huge value that has left the window
     leaves no rounding error behind.
     """
-    time, carried = F.col("time_epoch"), F.col("_carried")
-    rows = per_second.withColumn("_carried", F.explode(F.lit([False, True]))).withColumns(
-        {
-            "_block": period_start(time, seconds) + F.when(carried, seconds).otherwise(0),
-            "_offset": F.pmod(time, F.lit(seconds)),
-        }
+    windows = {name: (source, seconds) if isinstance(source, str) else source for name, source in sources.items()}
+    lengths = [seconds, *sorted({length for _, length in windows.values()} - {seconds}, reverse=True)]
+    if any(longer % shorter for longer, shorter in pairwise(lengths)):
+        raise ValueError(f"each of the window lengths {lengths} must divide the one before it")
+    time, age = F.col("time_epoch"), F.col("_age")
+    block, *inner_blocks = (period_start(time, length) for length in lengths)
+    # Shorter blocks lie within longer ones, so one sort in each direction serves all lengths.
+    forward, backward = [*inner_blocks, time], [*(-start for start in inner_blocks), time.desc(), age]
+
+    def running_sum(amount: Column, length: int, order: list[Column]) -> Column:
+        depth = lengths.index(length)
+        window = Window.partitionBy("station_id", "_block", *order[:depth]).orderBy(*order[depth:])
+        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+    # A row goes to its own block and the next. There it stands at its own time, and wherever it leaves a window.
+    # It is sorted while it is narrow, before the windows add a column for each amount.
+    rows = (
+        per_second.withColumn("_block", F.explode_outer(F.sequence(block, block + seconds, F.lit(seconds))))
+        .repartition("station_id", "_block")
+        .withColumn("_age", F.explode(F.lit([0, *lengths])))
+        .withColumn("time_epoch", F.try_add(time, age))
+        .where(block.eqNullSafe(F.col("_block")))
+        .sortWithinPartitions("station_id", "_block", *backward)
+    )
+    carried = (
+        running_sum(F.when(age == length, F.col(source)), length, backward).alias(f"_carried_{name}")
+        for name, (source, length) in windows.items()
+    )
+    sums = (
+        (running_sum(F.col(source), length, forward) + F.zeroifnull(f"_carried_{name}")).alias(name)
+        for name, (source, length) in windows.items()
     )
-    running = Window.partitionBy("station_id", "_block").rowsBetween(Window.unboundedPreceding, 0)
-    forward, backward = running.orderBy("_offset"), running.orderBy(F.desc("_offset"), carried)
-    sums = [
-        (
-            F.sum(F.when(~carried, F.col(source))).over(forward)
-            + F.zeroifnull(F.sum(F.when(carried, F.col(source))).over(backward))
-        ).alias(name)
-        for name, source in sources.items()
-    ]
-    return rows.select(*per_second.columns, carried, *sums).where(~carried).drop("_carried")
+    return rows.select("*", *carried).where(age == 0).select(*per_second.columns, *sums)
 
 
 def nearest_ahead(per_second: DataFrame, payload: Column, seconds: int, tolerance: int) -> DataFrame:

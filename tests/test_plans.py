@@ -35,6 +35,15 @@ def test_results_that_grow_with_the_history_are_not_broadcast(spark, small_table
     assert "Broadcast" not in physical_plan(spark, query, small_tables)
 
 
+def test_rolling_means_of_both_lengths_share_a_shuffle_and_two_narrow_sorts(spark, small_tables):
+    nodes = physical_plan(spark, trends.rolling_pollutant_means, small_tables).splitlines()
+    by_block = [node for node in nodes if "_block#" in node]
+    assert sum("Exchange" in node for node in by_block) == 1
+    sorts = [number for number, node in enumerate(by_block) if "Sort [" in node]
+    assert len(sorts) == 2
+    assert not any("CASE WHEN" in node for node in by_block[sorts[-1] :])
+
+
 def test_pairing_needs_one_shuffle(spark, small_tables):
     assert physical_plan(spark, steps.assemble_envelope, small_tables).count("Exchange") == 1
 

@@ -3,9 +3,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from airshed.jobs.trends import rolling_means
 from airshed.operators.timeline import nearest_ahead, trailing_sums
-from airshed.schema import DOUBLE, LONG, record
-from tests.made_up import frame
+from airshed.schema import DOUBLE, LONG, OBSERVATIONS, record
+from tests.made_up import DAY, HOUR, frame, observation
 
 SCHEMA = record(station_id=LONG, time_epoch=LONG, value=DOUBLE)
 
@@ -30,6 +31,50 @@ def test_trailing_sums_match_brute_force(spark, values):
         assert row.total == pytest.approx(sum(window))
 
 
+def test_shorter_windows_give_the_same_sums_as_on_their_own(spark, values):
+    apart = rows = per_second(spark, values | {(None, 0): 1.0, (1, None): 2.0, (2, 10): None})
+    for name, seconds in (("short", 100), ("long", 600), ("middle", 200)):
+        apart = trailing_sums(apart, seconds, **{name: "value"})
+    together = trailing_sums(rows, 600, short=("value", 100), long="value", middle=("value", 200))
+    assert sorted(together.collect(), key=repr) == sorted(apart.collect(), key=repr)
+
+
+@pytest.mark.parametrize("length", [250, 200, 1200])
+def test_window_lengths_must_divide_each_other(spark, length):
+    with pytest.raises(ValueError, match="must divide"):
+        trailing_sums(per_second(spark, {}), 600, half=("value", 300), other=("value", length))
+
+
+def test_trailing_sums_keep_rows_without_a_station_or_time(spark):
+    rows = trailing_sums(per_second(spark, {(None, 0): 1.0, (None, 1): 2.0, (1, None): 4.0}), 600, total="value")
+    assert sorted(row.total for row in rows.collect()) == [1.0, 3.0, 4.0]
+
+
+def test_rolling_means_of_odd_rows(spark):
+    rows = [
+        *[observation(1, 1, -1, pm2_5=1.0, o3=1.0)] * 2,
+        observation(2, 1, -1, pm2_5=3.0, o3=None),
+        observation(3, 1, 8 * HOUR - 2, pm2_5=5.0, o3=5.0),
+        observation(4, 1, 8 * HOUR - 1, pm2_5=7.0, o3=7.0),
+        observation(5, 1, DAY - 1, pm2_5=9.0, o3=None),
+        observation(6, 1, 0, pm2_5=-9999.0),
+        observation(6, 1, 0, air_pos=1),
+        observation(7, None, 0),
+        observation(8, 1, None),
+        observation(None, 2, 0, pm2_5=2.0, o3=4.0),
+    ]
+    means = rolling_means(frame(spark, OBSERVATIONS, rows)).orderBy("file_id")
+    assert means.select("file_id", "points_24h", "points_8h", "pm2_5_24h", "o3_8h").collect() == [
+        (None, 1, 1, 2.0, 4.0),
+        (1, 2, 2, 2.0, 0.5),
+        (2, 2, 2, 2.0, 0.5),
+        (3, 3, 3, 3.0, 2.0),
+        (4, 4, 2, 4.0, 6.0),
+        (5, 3, 1, 7.0, None),
+    ]
+    assert rolling_means(frame(spark, OBSERVATIONS, [])).isEmpty()
+
+
 def test_a_huge_value_leaves_no_trace_once_out_of_the_window(spark):
     rows = trailing_sums(per_second(spark, {(1, 10): 1e300, (1, 500): 0.25, (1, 610): 0.5}), 600, total="value")
     assert rows.where("time_epoch = 610").first().total == 0.75
