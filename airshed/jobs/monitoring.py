@@ -101,7 +101,8 @@ def with_outcome(points: DataFrame) -> DataFrame:
 
 def backtest(history: DataFrame, forest: Forest | None) -> DataFrame:
     """Each point's forecast against its outcome, beside the error of assuming that the index stays put."""
-    return with_forecast(with_outcome(plausible_points(history)), forest).select(
+    # Scoring comes first, so that the join shuffles one forecast instead of all the features.
+    return with_outcome(with_forecast(plausible_points(history), forest)).select(
         "file_id",
         "station_id",
         "time_epoch",

@@ -44,6 +44,12 @@ def test_rolling_means_of_both_lengths_share_a_shuffle_and_two_narrow_sorts(spar
     assert not any("CASE WHEN" in node for node in by_block[sorts[-1] :])
 
 
+def test_the_backtest_scores_each_point_once_and_joins_no_features(spark, small_tables):
+    above, below = physical_plan(spark, monitoring.forecast_backtest, small_tables).split("ArrowEvalPython")
+    assert "SortMergeJoin" in above and "humidity" not in above
+    assert "partial_min_by(humidity" in below
+
+
 def test_pairing_needs_one_shuffle(spark, small_tables):
     assert physical_plan(spark, steps.assemble_envelope, small_tables).count("Exchange") == 1
 

@@ -3,10 +3,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from airshed.jobs.monitoring import backtest
 from airshed.jobs.trends import rolling_means
+from airshed.models.store import load_deployed
 from airshed.operators.timeline import nearest_ahead, trailing_sums
-from airshed.schema import DOUBLE, LONG, OBSERVATIONS, record
-from tests.made_up import DAY, HOUR, frame, observation
+from airshed.schema import DOUBLE, FOREST_NODES, LONG, OBSERVATIONS, record
+from tests.made_up import DAY, HOUR, frame, observation, tree_nodes
 
 SCHEMA = record(station_id=LONG, time_epoch=LONG, value=DOUBLE)
 
@@ -87,3 +89,30 @@ def test_nearest_ahead_matches_brute_force(spark, values):
         target = row.time_epoch + 600
         offered = [time for time in range(target - 60, target + 61) if (row.station_id, time) in values]
         assert row.nearest == min(offered, key=lambda time: abs(time - target), default=None)
+
+
+def test_backtest_of_odd_rows(spark):
+    nodes = frame(spark, FOREST_NODES, tree_nodes("main", 0, (3.0, "pm2_5", 20.0, 1.5, 4.5)))
+    forest = load_deployed(nodes, "main")
+    rows = [
+        *[observation(1, 1, -1, pm2_5=30.0)] * 2,
+        observation(1, 1, -1, air_pos=1),
+        observation(2, 1, 599, pm10=-9999.0),
+        observation(2, 1, 599, air_pos=1),
+        observation(3, 1, 659, aqi=5, temp=None),
+        observation(4, 1, 659),
+        observation(5, None, 0),
+        observation(6, None, 600),
+        observation(7, 1, None),
+        observation(None, 1, 1199, aqi=1),
+    ]
+    assert backtest(frame(spark, OBSERVATIONS, rows), forest).orderBy("file_id").collect() == [
+        (None, 1, 1199, 1.5, None, None, None, None),
+        (1, 1, -1, 4.5, 3, 5, -0.5, -3),
+        (3, 1, 659, None, None, None, None, None),
+        (4, 1, 659, 1.5, None, None, None, None),
+        (5, None, 0, 1.5, None, None, None, None),
+        (6, None, 600, 1.5, None, None, None, None),
+        (7, 1, None, 1.5, None, None, None, None),
+    ]
+    assert backtest(frame(spark, OBSERVATIONS, []), forest).isEmpty()
