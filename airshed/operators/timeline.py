@@ -60,33 +60,26 @@ def nearest_ahead(per_second: DataFrame, payload: Column, seconds: int, toleranc
     """For each `station_id` and `time_epoch`, the payload of the station's row nearest to `seconds` later.
 
     `nearest` is null if no row lies within `tolerance` seconds of that moment. Ties go to the earlier row.
+    `seconds` must not be negative.
     """
     time, block_length = F.col("time_epoch"), max(HOUR, 2 * tolerance)
-
-    def entry(moment: Column, block_at: Column, asks: bool) -> Column:
-        block = period_start(block_at, block_length)
-        return F.struct(block.alias("block"), moment.alias("moment"), F.lit(asks).alias("asks"))
-
-    # A row asks in the block of its target, and is offered in each block whose targets it may answer.
-    entries = F.array(
-        entry(time + seconds, time + seconds, asks=True),
-        entry(time, time - tolerance, asks=False),
-        entry(time, time + tolerance, asks=False),
-    )
-    rows = per_second.select("station_id", time, payload.alias("payload"), F.inline(F.array_distinct(entries)))
-    rows = rows.withColumn("offer", F.when(~F.col("asks"), F.struct("moment", "payload")))
-    in_order = Window.partitionBy("station_id", "block").orderBy("moment", "asks")
-    rows = rows.withColumns(
-        {
-            "before": F.expr("lag(offer) IGNORE NULLS").over(in_order),
-            "after": F.expr("lead(offer) IGNORE NULLS").over(in_order),
-        }
+    # A row asks in its own block. It is copied to another only if it may answer a row there.
+    blocks = [period_start(time - lead, block_length) for lead in (0, seconds - tolerance, seconds + tolerance)]
+    rows = per_second.withColumn("_block", F.explode(F.array_distinct(F.array(*blocks))))
+    # The rows are shuffled and sorted as plain columns, which take less room than the offer built from them.
+    rows = rows.repartition("station_id", "_block").sortWithinPartitions("station_id", "_block", time)
+    rows = rows.withColumn("offer", F.struct(time, payload.alias("payload")))
+    in_order = Window.partitionBy("station_id", "_block").orderBy(time)
+    up_to_target = in_order.rangeBetween(Window.unboundedPreceding, seconds)
+    rows = rows.withColumn("next_offer", F.lead("offer").over(in_order)).withColumns(
+        {"before": F.last("offer").over(up_to_target), "after": F.last("next_offer").over(up_to_target)}
     )
-    early, late = F.col("moment") - F.col("before.moment"), F.col("after.moment") - F.col("moment")
+    target = time + seconds
+    early, late = target - F.col("before.time_epoch"), F.col("after.time_epoch") - target
     nearest = F.when(early <= F.least(late, F.lit(tolerance)), F.col("before.payload")).when(
         late <= tolerance, F.col("after.payload")
     )
-    return rows.where("asks").select("station_id", time, nearest.alias("nearest"))
+    return rows.where(F.col("_block").eqNullSafe(blocks[0])).select("station_id", time, nearest.alias("nearest"))
 
 
 def join_per_second(points: DataFrame, per_second: DataFrame, how: str = "inner") -> DataFrame:

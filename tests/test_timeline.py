@@ -18,6 +18,16 @@ def per_second(spark, values):
     return frame(spark, SCHEMA, rows)
 
 
+def shuffled_rows(plan):
+    """The rows that the shuffles of an executed plan have written."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return written + sum(shuffled_rows(plan.children().apply(number)) for number in range(plan.children().size()))
+
+
 @pytest.fixture(scope="module")
 def values():
     """Times on a 20-second grid around 1970, so that window edges and ties are hit exactly."""
@@ -91,6 +101,33 @@ def test_nearest_ahead_matches_brute_force(spark, values):
         assert row.nearest == min(offered, key=lambda time: abs(time - target), default=None)
 
 
+@pytest.mark.parametrize("seconds, tolerance", [(600, 60), (0, 0), (30, 60), (2 * HOUR + 1, 2000)])
+def test_nearest_ahead_reaches_across_blocks_as_far_as_the_tolerance(spark, seconds, tolerance):
+    misses = (-tolerance - 1, -tolerance, 0, tolerance, tolerance + 1)
+    stations = [(time, time + seconds + miss) for time in (-seconds, -1, 0, HOUR - 1) for miss in misses]
+    rows = per_second(spark, {(station, time): 0.0 for station, times in enumerate(stations) for time in times})
+    found = nearest_ahead(rows, F.col("time_epoch"), seconds, tolerance).collect()
+    assert len(found) == rows.count()
+    for row in found:
+        target = row.time_epoch + seconds
+        offered = [time for time in sorted(stations[row.station_id]) if abs(time - target) <= tolerance]
+        assert row.nearest == min(offered, key=lambda time: abs(time - target), default=None)
+
+
+def test_nearest_ahead_keeps_rows_with_nulls(spark):
+    values = {(None, 0): 1.0, (None, 600): 2.0, (1, None): 3.0, (1, 0): 4.0, (1, 600): None, (1, 601): 5.0}
+    rows = nearest_ahead(per_second(spark, values), F.col("value"), 600, 60).collect()
+    assert len(rows) == len(values)
+    assert [row for row in rows if row.nearest is not None] == [(None, 0, 2.0)]
+
+
+def test_nearest_ahead_shuffles_most_rows_only_once(spark):
+    values = {(1, time): 0.0 for time in range(0, 4 * HOUR, 15)}
+    rows = nearest_ahead(per_second(spark, values), F.col("value"), 600, 60)
+    rows.collect()
+    assert len(values) <= shuffled_rows(rows._jdf.queryExecution().executedPlan()) < 1.25 * len(values)
+
+
 def test_backtest_of_odd_rows(spark):
     nodes = frame(spark, FOREST_NODES, tree_nodes("main", 0, (3.0, "pm2_5", 20.0, 1.5, 4.5)))
     forest = load_deployed(nodes, "main")
