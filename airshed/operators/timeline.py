rolling_pollutant_means: keep the window partitions unmerged

Symptom: With Spark's default partition size, the narrower shuffle put more rows into each window task and raised its memory.
Evidence: Adaptive execution merges partitions by shuffled bytes, but a window task that reads 9 MB takes 109 MB to sort.
Fix: Shuffle the blocks into as many partitions as the session starts a shuffle with.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 722 -> 594 s, shuffle 5.12 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 2743 -> 2843 s, shuffle 30.47 -> 19.70 GB, spill 0.00 -> 0.00 GB, read 5.92 -> 5.92 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 661 -> 627 s, shuffle 4.68 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -6,7 +6,7 @@ bounded by the seconds in a block, however many pollers watch the station and ho
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.clock import HOUR, period_start
@@ -38,8 +38,7 @@ def trailing_sums(per_second: DataFrame, seconds: int, **sources: str | tuple[st
     # A row goes to its own block and the next. There it stands at its own time, and wherever it leaves a window.
     # It is sorted while it is narrow, before the windows add a column for each amount.
     rows = (
-        per_second.withColumn("_block", F.explode_outer(F.sequence(block, block + seconds, F.lit(seconds))))
-        .repartition("station_id", "_block")
+        _shuffle_to_blocks(per_second, F.sequence(block, block + seconds, F.lit(seconds)))
         .withColumn("_age", F.explode(F.lit([0, *lengths])))
         .withColumn("time_epoch", F.try_add(time, age))
         .where(block.eqNullSafe(F.col("_block")))
@@ -89,3 +88,15 @@ def join_per_second(points: DataFrame, per_second: DataFrame, how: str = "inner"
     holds too many points, as under a poller whose clock is stuck.
     """
     return points.join(per_second.hint("merge"), ["station_id", "time_epoch"], how)
+
+
+def _shuffle_to_blocks(rows: DataFrame, blocks: Column) -> DataFrame:
+    """One row for each `_block` in the list `blocks`, partitioned by station and block.
+
+    The session's number of partitions is kept. Adaptive execution would merge them by their shuffled size, and
+    these rows take far more room in a sort than in a shuffle.
+    """
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("_block", F.explode_outer(blocks)).repartition(partitions, "station_id", "_block")

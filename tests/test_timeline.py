@@ -62,6 +62,13 @@ def test_trailing_sums_keep_rows_without_a_station_or_time(spark):
     assert sorted(row.total for row in rows.collect()) == [1.0, 3.0, 4.0]
 
 
+def test_trailing_sums_keep_the_number_of_partitions_that_the_session_sets(spark, values):
+    session = spark.newSession()
+    for setting, partitions in (("shuffle.partitions", 5), ("adaptive.coalescePartitions.initialPartitionNum", 11)):
+        session.conf.set(f"spark.sql.{setting}", partitions)
+        assert trailing_sums(per_second(session, values), 600, total="value").rdd.getNumPartitions() == partitions
+
+
 def test_rolling_means_of_odd_rows(spark):
     rows = [
         *[observation(1, 1, -1, pm2_5=1.0, o3=1.0)] * 2,
