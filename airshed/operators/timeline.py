@@ -64,9 +64,9 @@ def nearest_ahead(per_second: DataFrame, payload: Column, seconds: int, toleranc
     time, block_length = F.col("time_epoch"), max(HOUR, 2 * tolerance)
     # A row asks in its own block. It is copied to another only if it may answer a row there.
     blocks = [period_start(time - lead, block_length) for lead in (0, seconds - tolerance, seconds + tolerance)]
-    rows = per_second.withColumn("_block", F.explode(F.array_distinct(F.array(*blocks))))
+    rows = _shuffle_to_blocks(per_second, F.array_distinct(F.array(*blocks)))
     # The rows are shuffled and sorted as plain columns, which take less room than the offer built from them.
-    rows = rows.repartition("station_id", "_block").sortWithinPartitions("station_id", "_block", time)
+    rows = rows.sortWithinPartitions("station_id", "_block", time)
     rows = rows.withColumn("offer", F.struct(time, payload.alias("payload")))
     in_order = Window.partitionBy("station_id", "_block").orderBy(time)
     up_to_target = in_order.rangeBetween(Window.unboundedPreceding, seconds)

@@ -135,6 +135,12 @@ def test_nearest_ahead_shuffles_most_rows_only_once(spark):
     assert len(values) <= shuffled_rows(rows._jdf.queryExecution().executedPlan()) < 1.25 * len(values)
 
 
+def test_nearest_ahead_keeps_the_number_of_partitions_that_the_session_sets(spark, values):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 5)
+    assert nearest_ahead(per_second(session, values), F.col("value"), 600, 60).rdd.getNumPartitions() == 5
+
+
 def test_backtest_of_odd_rows(spark):
     nodes = frame(spark, FOREST_NODES, tree_nodes("main", 0, (3.0, "pm2_5", 20.0, 1.5, 4.5)))
     forest = load_deployed(nodes, "main")
